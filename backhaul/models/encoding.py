@@ -1,11 +1,12 @@
 """Turning a feature table into points that a learner can take."""
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from backhaul.functions.sql import literal, literals
+from backhaul.functions.sql import is_in, literals
 from backhaul.operators.encoders import MISSING, SMOOTHING, Scale, Scaler
 from backhaul.operators.resampling import SIMILARITY_COLUMNS, class_sizes, interpolate_minority
 from backhaul.operators.segments import level_counts
@@ -21,14 +22,13 @@ MIN_LEVEL_SHARE = 0.01
 class FeatureEncoder:
     """Gap fills, scaling and text encoding learned from training rows. It is small and applies as one expression.
 
-    Numbers are filled and standardised. Text becomes one indicator per learned value (``text="one_hot"``) or
-    the value's smoothed return rate (``text="target"``). ``kept`` narrows the result to some of its places.
+    Numbers are filled and standardised. Text becomes one indicator per learned value (``text="one_hot"``) or the
+    value's standardised, smoothed return rate (``text="target"``). ``kept`` narrows a point to some of its places.
     """
 
     scales: dict[str, Scale]
-    rates: dict[str, dict[str, float]]
-    overall_rate: float
-    text: str
+    levels: dict[str, dict[str, float]]
+    text: str = "target"
     kept: Sequence[int] | None = None
 
     @classmethod
@@ -36,62 +36,63 @@ class FeatureEncoder:
         """Learn from the rows of ``train`` only."""
         types = dict(train.dtypes)
         texts = [name for name in features if types[name] == "string"]
-        scaler, (overall_rate, rates) = concurrently(
+        scaler, levels = concurrently(
             train.sparkSession,
             lambda: Scaler.fit(train, [name for name in features if name not in texts], all_medians=False),
-            lambda: _frequent_rates(train, texts),
+            lambda: _learn_levels(train, texts),
         )
-        return cls(scaler.scales, rates, overall_rate, text)
+        return cls(scaler.scales, levels, text)
 
     @property
     def features(self) -> list[str]:
         """The columns that the encoder reads."""
-        return [*self.scales, *self.rates]
+        return [*self.scales, *self.levels]
 
     @property
     def places(self) -> list[tuple[str, str]]:
         """For each place of a point, its source column and its own name."""
         places = [(name, name) for name in self.scales]
-        for name, rates in self.rates.items():
-            places += [(name, f"{name}={value}") for value in rates] if self.text == "one_hot" else [(name, name)]
-        return places if self.kept is None else [places[place] for place in self.kept]
+        for name, levels in self.levels.items():
+            places += [(name, f"{name}={level}") for level in levels] if self.text == "one_hot" else [(name, name)]
+        return places if self.kept is None else [places[place] for place in sorted(self.kept)]
 
     def only(self, features: Collection[str]) -> "FeatureEncoder":
         """The same encoding of some of the columns."""
-        scales, rates = ({name: part[name] for name in part if name in features} for part in (self.scales, self.rates))
-        return replace(self, scales=scales, rates=rates, kept=None)
+        scales = {name: scale for name, scale in self.scales.items() if name in features}
+        levels = {name: values for name, values in self.levels.items() if name in features}
+        return replace(self, scales=scales, levels=levels, kept=None)
 
     @property
     def point(self) -> str:
         """The expression for a row's encoded values, an array of doubles."""
         parts = [f"array({', '.join(scale.standardized(name) for name, scale in self.scales.items())})"]
-        for name, rates in self.rates.items():
-            position = f"int(array_position(array({literals(rates)}), coalesce({name}, '{MISSING}')))" if rates else "0"
+        for name, levels in self.levels.items():
+            found = f"int(array_position(array({literals(levels)}), coalesce({name}, '{MISSING}')))" if levels else "0"
             if self.text == "one_hot":
                 # A window slides over zeros with a single one, which it misses when the value is unknown.
-                strip = [0.0] * (len(rates) - 1) + [1.0] + [0.0] * len(rates)
-                parts.append(f"slice(array({literals(strip)}), {len(rates) + 1} - {position}, {len(rates)})")
+                strip = [0.0] * (len(levels) - 1) + [1.0] + [0.0] * len(levels)
+                parts.append(f"slice(array({literals(strip)}), {len(levels) + 1} - {found}, {len(levels)})")
             else:
-                parts.append(f"array(array({literals([self.overall_rate, *rates.values()])})[{position}])")
+                parts.append(f"array(array({literals([0.0, *levels.values()])})[{found}])")
         whole = f"concat({', '.join(parts)})"
-        return whole if self.kept is None else f"filter({whole}, (_value, _place) -> _place IN ({literals(self.kept)}))"
+        return whole if self.kept is None else f"filter({whole}, (_value, _place) -> {is_in('_place', self.kept)})"
 
     def points(self, rows: DataFrame) -> DataFrame:
         """``order_id``, the label and the encoded ``point`` of each row."""
         return rows.selectExpr("order_id", LABEL, f"{self.point} AS point")
 
     def balanced_points(self, train: DataFrame, seed: int) -> DataFrame:
-        """``points`` plus minority points interpolated between similar orders, until the classes are equal.
+        """``points`` plus minority points, marked ``is_synthetic``, interpolated until the classes are equal.
 
-        Only continuous measures are interpolated. Counts, flags and text keep the base order's value, since a
-        fractional count would tell a tree that the row is synthetic.
+        Only continuous measures are interpolated; a fractional count or flag would tell a tree that the row is
+        made up. A synthetic point keeps its base's ``order_id``, so no later split separates the two.
         """
         points = checkpoint(self.points(train))
         columns = [column for column, _ in self.places]
-        continuous = [place for place, name in enumerate(columns) if name in self.scales and not self.scales[name].is_whole]
+        continuous = [at for at, name in enumerate(columns) if name in self.scales and not self.scales[name].is_whole]
         similar_in = [columns.index(name) for name in SIMILARITY_COLUMNS if name in columns] or [0]
         synthetic = interpolate_minority(points, [f"point[{place}]" for place in similar_in], continuous, seed)
-        return points.union(synthetic.select(*points.columns))
+        return points.selectExpr("*", "false AS is_synthetic").union(synthetic.selectExpr("base_id", LABEL, "point", "true"))
 
     def to_document(self) -> dict:
         """The encoder as JSON-ready values."""
@@ -103,11 +104,18 @@ class FeatureEncoder:
         return cls(**document | {"scales": {name: Scale(**scale) for name, scale in document["scales"].items()}})
 
 
-def _frequent_rates(train: DataFrame, columns: Sequence[str]) -> tuple[float, dict[str, dict[str, float]]]:
+def _learn_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float]]:
+    """Per column and frequent value, its smoothed return rate in deviations from the overall rate."""
+    if not columns:
+        return {}
     kept, returned = class_sizes(train)
-    overall, rates = returned / max(kept + returned, 1), {name: {} for name in columns}
-    if columns:
-        counts = level_counts(train, {name: f"coalesce({name}, '{MISSING}')" for name in columns}, {"returns": f"sum({LABEL})"})
-        for name, value, orders, returns in sorted(counts.where(f"frequency >= {MIN_LEVEL_SHARE * (kept + returned)}").collect()):
-            rates[name][value] = (returns + SMOOTHING * overall) / (orders + SMOOTHING)
-    return overall, rates
+    size = max(kept + returned, 1)
+    counts = level_counts(train, {name: f"coalesce({name}, '{MISSING}')" for name in columns}, {"returns": f"sum({LABEL})"})
+    frequent = sorted(counts.where(f"frequency >= {MIN_LEVEL_SHARE * size}").collect())
+
+    def standardized(rows: list) -> dict[str, float]:
+        excess = {row.value: (row.returns - row.frequency * returned / size) / (row.frequency + SMOOTHING) for row in rows}
+        deviation = math.sqrt(sum(row.frequency * excess[row.value] ** 2 for row in rows) / size) or 1.0
+        return {value: rate / deviation for value, rate in excess.items()}
+
+    return {name: standardized([row for row in frequent if row.column_name == name]) for name in columns}

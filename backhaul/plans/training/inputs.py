@@ -1,0 +1,33 @@
+"""The split feature table that a training job starts from."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from backhaul.models.comparison import part
+from backhaul.models.encoding import FeatureEncoder
+from backhaul.plans.features.versions import featured_and_split, store_features
+from backhaul.sources.store import Store
+
+FOLDS = tuple(f"fold_{number}" for number in range(5))
+FIVE_FOLDS = dict.fromkeys(FOLDS, 1)
+FIVE_FOLDS_AND_TEST = dict.fromkeys(FOLDS, 16) | {"test": 20}
+
+
+def prepare(
+    orders: DataFrame,
+    store: Store,
+    build: Callable[[DataFrame], DataFrame],
+    features: Sequence[str],
+    scheme: Mapping[str, int],
+    seed: int,
+    text: str = "target",
+    late: Sequence[str] = (),
+) -> tuple[DataFrame, FeatureEncoder]:
+    """Store the split feature table and fit an encoder on its 'train' rows.
+
+    ``late`` names columns unknown at order time that an experiment wants on purpose.
+    """
+    columns = tuple(dict.fromkeys([*features, *late]))
+    table = store_features(store, featured_and_split(orders, build, scheme, seed), columns, allow=late)
+    return table, FeatureEncoder.fit(part(table, "train"), columns, text)

@@ -12,19 +12,22 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MAX_CONCURRENT_ACTIONS = 8
 _SPREAD_FROM_BYTES = 1 << 20
 _SPREAD_UP_TO_BYTES = 128 << 20
 
 
 def build_session(app_name: str = "backhaul", master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on. Cluster sizing is left to ``spark-submit``."""
+    """A session with adaptive execution and off-heap stream state. Cluster sizing is left to ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
