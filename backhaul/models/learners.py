@@ -1,8 +1,12 @@
-"""Settings for each model family, and the ``pyspark.ml`` estimator that they stand for."""
+"""Settings for each model family, and the ``pyspark.ml`` estimator that they stand for.
+
+A learner's ``row_cost`` says how much work a row is in one pass, and so how finely to partition the rows.
+"""
 
 import math
 import random
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml import classification
 
@@ -27,6 +31,7 @@ class Boosted:
     column_share: float = 0.9
     min_leaf_rows: int = 20
     stop_tolerance: float | None = 1e-4
+    row_cost: ClassVar[int] = 2
 
     def estimator(self, width: int, seed: int):
         """The estimator for points of ``width`` places."""
@@ -45,6 +50,7 @@ class Forest:
     tree_count: int = 100
     max_depth: int = 10
     min_leaf_rows: int = 20
+    row_cost: ClassVar[int] = 8
 
     def estimator(self, width: int, seed: int):
         """The estimator for points of ``width`` places."""
@@ -61,6 +67,7 @@ class Logistic:
     penalty: float = 0.01
     max_iterations: int = 200
     tolerance: float = 1e-5
+    row_cost: ClassVar[int] = 2
 
     def estimator(self, width: int, seed: int):
         """The estimator for points of ``width`` places."""
@@ -75,6 +82,7 @@ class NeuralNet:
 
     hidden_layers: tuple[int, ...] = (96, 32)
     max_iterations: int = 20
+    row_cost: ClassVar[int] = 8
 
     def estimator(self, width: int, seed: int):
         """The estimator for points of ``width`` places."""
@@ -87,6 +95,8 @@ class NeuralNet:
 class Bayes:
     """Gaussian naive Bayes."""
 
+    row_cost: ClassVar[int] = 1
+
     def estimator(self, width: int, seed: int):
         """The estimator for points of ``width`` places."""
         return classification.NaiveBayes(modelType="gaussian", weightCol=WEIGHT)

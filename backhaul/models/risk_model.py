@@ -17,15 +17,12 @@ from backhaul.models.learners import WATCHED, WEIGHT, Boosted, Learner
 from backhaul.operators.resampling import class_sizes
 from backhaul.operators.skew import slice_count
 from backhaul.roles import DEFAULT_SEED, LABEL
-from backhaul.runtime import map_concurrently, shared_folder
+from backhaul.runtime import checkpoint, map_concurrently
 from backhaul.sources.store import Store
 
 # The share of the training rows on which boosting watches its loss.
 WATCHED_SHARE = 0.15
 
-# A training row costs a task about as much as this many rows of a window.
-_ROWS_PER_POINT = 8
-
 _COLUMNS = {
     "featuresCol": "_features", "labelCol": LABEL, "probabilityCol": "_chances", "rawPredictionCol": "_margins",
     "predictionCol": "_class",
@@ -48,15 +45,14 @@ class RiskModel:
         """Fit on the encoder's ``points``. With ``balance``, all returns together weigh that many times as much as
         all kept orders.
 
-        Rows are laid out by order id first, which makes bagging repeatable and lost partitions recomputable.
+        Rows are laid out by order id, which makes bagging repeatable, and checkpointed, so that the many passes of
+        a fit neither carry nor recompute the feature plan.
         """
-        spark = points.sparkSession
-        shared_folder(spark)
         kept, returned = class_sizes(points)
         if not kept or not returned:
             raise ValueError(f"Training needs both classes, but got {kept} kept and {returned} returned orders.")
         positive_weight = 1.0 if balance is None else balance * kept / returned
-        laid_out = points.repartition(slice_count(spark, (kept + returned) * _ROWS_PER_POINT), "order_id")
+        laid_out = points.repartition(slice_count(points.sparkSession, (kept + returned) * learner.row_cost), "order_id")
         matrix = laid_out.sortWithinPartitions("order_id", "point").select(
             array_to_vector("point").alias("_features"),
             LABEL,
@@ -64,10 +60,7 @@ class RiskModel:
             F.expr(f"{uniform('order_id', 'watched', seed)} < {WATCHED_SHARE} AS {WATCHED}"),
         )
         estimator, started = learner.estimator(len(encoder.places), seed), time.perf_counter()
-        try:
-            classifier = estimator.fit(matrix.persist(), {estimator.getParam(role): name for role, name in _COLUMNS.items()})
-        finally:
-            matrix.unpersist()
+        classifier = estimator.fit(checkpoint(matrix), {estimator.getParam(role): name for role, name in _COLUMNS.items()})
         notes = {
             "learner": type(learner).__name__, "settings": asdict(learner), "seed": seed, "training_rows": kept + returned,
             "positive_weight": positive_weight, "train_seconds": time.perf_counter() - started,
