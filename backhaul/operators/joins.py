@@ -9,22 +9,27 @@ from pyspark.sql import functions as F
 from backhaul.functions.dates import month_number
 from backhaul.functions.sql import with_sql
 from backhaul.operators.running import over
-from backhaul.operators.skew import find_hot_keys
+from backhaul.operators.skew import find_hot_keys, slice_count
 from backhaul.runtime import fits_broadcast, small_table
 
+# More salts than tasks, so that hashing them onto tasks comes out even.
+_SALTS_PER_SLICE = 8
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, salt_from: str = "order_id") -> DataFrame:
     """Left-join a table that has one row per ``key``.
 
     A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast by Spark itself. A larger one is
-    joined by shuffle, except for the hot keys of ``facts``: their rows stay where they are and meet a broadcast
-    of just those keys, which is one row each from a bounded list.
+    joined by shuffle with the hot keys of ``facts`` salted: their rows are spread by a hash of the ``salt_from``
+    column(s), and only their few dimension rows are repeated.
     """
     hot = None if fits_broadcast(dimension) else find_hot_keys(facts, key)
     if not hot:
         return facts.join(dimension, key, "left")
-    ordinary = facts.where(f"NOT {hot.condition}").join(dimension, key, "left")
-    return ordinary.unionByName(facts.where(hot.condition).join(F.broadcast(dimension.where(hot.condition)), key, "left"))
+    salts = _SALTS_PER_SLICE * slice_count(facts.sparkSession, max(hot.counts.values()))
+    salted = with_sql(facts, {"_salt": f"IF({hot.condition}, pmod(hash({salt_from}), {salts}), 0)"})
+    repeated = dimension.selectExpr("*", f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0))) AS _salt")
+    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
 def having_key(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

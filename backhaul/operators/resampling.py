@@ -46,7 +46,7 @@ def draw_with_replacement(
     pool_size = pool.count() if pool_size is None else pool_size
     numbered = with_row_number(pool, [pool_key], "_drawn", rows=pool_size)
     wanted = with_sql(draws, {"_drawn": f"1 + {uniform_index(identity, 'source', seed, max(pool_size, 1))}"})
-    return lookup(wanted, numbered, "_drawn").drop("_drawn")
+    return lookup(wanted, numbered, "_drawn", identity).drop("_drawn")
 
 
 def dilute_returns(orders: DataFrame, target_rate: float = TARGET_RETURN_RATE, seed: int = DEFAULT_SEED) -> DataFrame:

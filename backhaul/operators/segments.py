@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from backhaul.functions.numbers import ratio
-from backhaul.functions.sql import aliased, named, stacked, with_sql
+from backhaul.functions.sql import aliased, first_match, literal, named, recode, stacked, with_sql
 from backhaul.operators.joins import lookup
 from backhaul.operators.running import with_average_rank
 from backhaul.roles import LABEL
@@ -39,7 +39,7 @@ def with_share(counts: DataFrame, by: Sequence[str], count: str, name: str) -> D
     """Add each row's fraction of its group's ``count``. Totals are joined back, so a group may be of any size."""
     keyed = with_sql(counts, {"_group": f"to_json(struct({', '.join(by)}))"})
     totals = keyed.groupBy("_group").agg(*named({"_whole": f"sum({count})"}))
-    return lookup(keyed, totals, "_group").selectExpr(*counts.columns, f"{count} / _whole AS {name}")
+    return lookup(keyed, totals, "_group", ", ".join(counts.columns)).selectExpr(*counts.columns, f"{count} / _whole AS {name}")
 
 
 def rate_correlations(rates: DataFrame, by: str) -> DataFrame:
@@ -51,7 +51,7 @@ def rate_correlations(rates: DataFrame, by: str) -> DataFrame:
     counts = {"orders": "sum(order_count)", "returns": "sum(return_count)"}
     levels = checkpoint(rates.groupBy(by, "return_rate").agg(*named(counts)))
     totals = levels.groupBy(by).agg(*named({"order_count": "sum(orders)", "mean": "sum(returns) / sum(orders)"}))
-    ranked = lookup(with_average_rank(levels, "return_rate", "orders", "rank", [by]), totals, by)
+    ranked = lookup(with_average_rank(levels, "return_rate", "orders", "rank", [by]), totals, by, "return_rate")
 
     def correlation(deviation: str) -> str:
         together = f"sum({deviation} * (returns - orders * mean))"
@@ -73,3 +73,12 @@ def most_frequent(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """Each text column's most frequent non-null value, the lowest on ties. Columns without one are left out."""
     counts = level_counts(df, {name: name for name in columns})
     return dict(counts.groupBy("column_name").agg(*named({"top": "min_by(value, struct(-frequency, value))"})).collect())
+
+
+def rates_between(orders: DataFrame, column: str, edges: Sequence[float], labels: Sequence, name: str) -> DataFrame:
+    """Edges, ``order_count`` and ``return_rate`` of the ranges between ``edges``, which include their upper edge."""
+    lower, upper = dict(zip(labels, edges)), dict(zip(labels, edges[1:]))
+    label = first_match({label: f"double({column}) <= {literal(edge)}" for label, edge in upper.items()})
+    rates = with_sql(orders.where(f"{column} IS NOT NULL"), {name: label}).groupBy(name).agg(*named(RATE_MEASURES))
+    bounds = {"lower_edge": f"double({recode(name, lower)})", "upper_edge": f"double({recode(name, upper)})"}
+    return rates.selectExpr(name, *aliased(bounds), "order_count", "return_rate")

@@ -30,7 +30,7 @@ def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = metrics.score_levels(_test_scores(spark, data_dir), [MODEL])
     classes = levels.groupBy(MODEL).agg(*named({"returned": "sum(positives)", "kept": "sum(negatives)"}))
     rates = {"recall": ratio("tp", "returned"), "false_positive_rate": ratio("fp", "kept"), "precision": "tp / (tp + fp)"}
-    return lookup(metrics.curve_points(levels, [MODEL]), classes, MODEL).selectExpr(
+    return lookup(metrics.curve_points(levels, [MODEL]), classes, MODEL, "probability").selectExpr(
         MODEL, "point_no", "probability AS threshold", "tp", "fp", *aliased(rates)
     )
 

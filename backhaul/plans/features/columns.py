@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from backhaul.features import history, sets, tables
 from backhaul.functions.rules import DELIVERY_FLAGS, DELIVERY_GAP, ORDER_TIME_FLAGS
 from backhaul.functions.sql import aliased
+from backhaul.operators.profiling import correlations
 from backhaul.operators.segments import overall_return_rate
+from backhaul.roles import LABEL
+from backhaul.runtime import checkpoint
 from backhaul.sources.tables import read_history
 
 
@@ -42,3 +45,11 @@ def category_trailing_return_rate(spark: SparkSession, data_dir: str) -> DataFra
     orders = read_history(spark, data_dir)
     rated = history.category_history(orders, overall_return_rate(orders))
     return rated.select("order_id", "category", "window_orders", "return_rate_by_category")
+
+
+def feature_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each number feature of the first-generation table correlates with the label."""
+    table = checkpoint(tables.with_baseline_features(read_history(spark, data_dir)).selectExpr(*sets.BASELINE, LABEL))
+    pairs = correlations(table, [name for name, kind in table.dtypes if kind != "string"])
+    with_label = pairs.where(f"column_b = '{LABEL}' AND column_a != '{LABEL}'")
+    return with_label.selectExpr("column_a AS feature", "pair_count", "correlation")

@@ -38,3 +38,13 @@ def feature_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = first_per_key(grouped, keys, ["feature"], EXAMPLES, "place").groupBy(*keys)
     counts = grouped.groupBy(*keys).agg(*named({"feature_count": "count(1)"}))
     return counts.join(examples.agg(*named({"examples": "sort_array(collect_list(feature))"})), keys)
+
+
+def feature_name_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen every feature name for fragments of barred columns, and mark the used ones that have one for review.
+
+    This finds what exact lists miss, such as an indicator ``risk_tier_High``, at the price of some false alarms.
+    """
+    audit = governance.audit_features(read_table(spark, data_dir, "feature_lists"))
+    screened = audit.selectExpr("model_version", "feature", "is_used", f"{governance.NAME_SUSPICION} AS suspicion")
+    return with_sql(screened, {"needs_review": "is_used AND suspicion != 'none'"})

@@ -8,6 +8,7 @@ from backhaul.functions.numbers import ratio, ratio_or_zero
 from backhaul.functions.sql import literal, named, stacked, with_sql
 from backhaul.operators.joins import union_all, with_every
 from backhaul.operators.quantiles import quantile_summaries
+from backhaul.operators.running import over
 from backhaul.roles import LABEL, WINDOW_DAYS
 from backhaul.runtime import small_table
 from backhaul.sources.tables import read_history
@@ -90,3 +91,16 @@ def repeat_return_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     gaps = order_gaps(_dated_orders(spark, data_dir).where(f"{LABEL} = 1")).where("gap_days > 0")
     size, quantiles = quantile_summaries(gaps, ["gap_days"], [0.5, 0.75, 0.8, 0.9])["gap_days"]
     return small_table(spark, [(size, *quantiles)], "gap_count bigint, p50 double, p75 double, p80 double, p90 double")
+
+
+def customer_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders and returns in every month from their first order to their last, empty months included."""
+    orders = with_sql(_dated_orders(spark, data_dir), {"order_month": "trunc(date(order_date), 'month')"})
+    counts = {"order_count": "count(1)", "return_count": f"sum({LABEL})"}
+    active = orders.groupBy("customer_id", "order_month").agg(*named(counts))
+    following = f"lead(order_month) {over(['customer_id'], ['order_month'])}"
+    spans = with_sql(active, {"until": f"coalesce(add_months({following}, -1), order_month)"})
+    months = spans.selectExpr("*", "posexplode(sequence(order_month, until, INTERVAL 1 MONTH)) AS (idle, month)")
+    return months.selectExpr(
+        "customer_id", "month AS order_month", *(f"IF(idle = 0, {name}, 0) AS {name}" for name in counts)
+    )

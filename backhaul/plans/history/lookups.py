@@ -1,8 +1,12 @@
 """Each order's customer history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.features.history import LIFETIME_COLUMNS, lifetime_history, strict_history, window_columns
+from backhaul.functions.sql import literal
+from backhaul.runtime import small_table
 from backhaul.sources.tables import read_history, read_once
 
 
@@ -18,3 +22,10 @@ def history_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "customer_id", "hist_order_count", "hist_return_count", "hist_return_rate", "hist_spend_sum",
         *window_columns([90]),
     )
+
+
+def customer_history_at(history: DataFrame, customer_id: str, moment: datetime) -> DataFrame:
+    """One customer's lifetime and 90-day totals just before a moment, for answering a single enquiry."""
+    schema = "order_id string, customer_id string, order_date timestamp_ntz"
+    enquiry = small_table(history.sparkSession, [("", customer_id, moment)], schema)
+    return strict_history(enquiry, [90], history.where(f"customer_id = {literal(customer_id)}")).drop("order_id")

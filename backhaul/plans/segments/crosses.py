@@ -92,3 +92,9 @@ def segment_signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     groupings = {name: (column, "''") for name, column in singles.items()} | {name: CROSSES[name] for name in _STUDIED_CROSSES}
     rates = rate_table(read_history(spark, data_dir), groupings, ("feature", "first_value", "second_value"))
     return with_every(rate_correlations(rates, "feature"), zip(groupings), "feature string", {"order_count": 0})
+
+
+def timing_heatmap_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of two heat maps of the return rate: channel by hour of ordering, and province by days of delay."""
+    maps = {"channel_hour": ("channel_type", "order_hour"), "province_delivery_gap": ("province", DELIVERY_GAP)}
+    return rate_table(read_history(spark, data_dir), maps, ("heatmap", "segment", "step"))

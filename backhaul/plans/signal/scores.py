@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from backhaul.functions.explanations import last_entries, parse_weights
 from backhaul.functions.rules import risk_signal
 from backhaul.functions.sql import aliased, named
-from backhaul.operators.calibration import calibrate
+from backhaul.operators.calibration import calibrate, tier_ranges
 from backhaul.operators.relabelling import relabel, with_amount_rank
 from backhaul.roles import LABEL
 from backhaul.runtime import checkpoint
@@ -43,3 +43,8 @@ def explanation_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.where("weight IS NOT NULL").groupBy("risk_tier", "factor").agg(*named({
         "weight_count": "count(1)", "mean_abs_weight": "avg(abs(weight))", "min_weight": "min(weight)", "max_weight": "max(weight)",
     }))
+
+
+def risk_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored risk tier's orders, score range and actual return rate: the template that calibration follows."""
+    return tier_ranges(read_history(spark, data_dir))

@@ -27,12 +27,14 @@ def _key(table: str) -> str:
 
 
 def _keys_and_orphans(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows, dangling = tables[name], ["false"]
-    for parent in PARENTS.get(name, ()):
-        link = _key(parent)
-        rows = lookup(rows, tables[parent].select(link).distinct().selectExpr(link, f"true AS in_{parent}"), link)
+    """One row per key of a table, with its number of copies and whether it points to a missing parent."""
+    links = {parent: _key(parent) for parent in PARENTS.get(name, ())}
+    rows, dangling = tables[name].groupBy(_key(name), *links.values()).count(), ["false"]
+    for parent, link in links.items():
+        known = tables[parent].select(link).distinct().selectExpr(link, f"true AS in_{parent}")
+        rows = lookup(rows, known, link, _key(name))
         dangling.append(f"{link} IS NOT NULL AND in_{parent} IS NULL")
-    return rows.selectExpr(*aliased({"table_name": literal(name), "key": _key(name), "is_orphan": " OR ".join(dangling)}))
+    return rows.selectExpr("count", *aliased({"table_name": literal(name), "is_orphan": " OR ".join(dangling)}))
 
 
 def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,10 +43,9 @@ def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns each stored table's rows, distinct keys and orphans: rows that point to an id their parent lacks.
     """
     stored = Store(spark, out_dir).write_all({name: read_table(spark, data_dir, name) for name in SHOP_TABLES})
-    per_key = union_all(_keys_and_orphans(name, stored) for name in stored).groupBy("table_name", "key")
-    counted = per_key.agg(*named({"copies": "count(1)", "orphans": "count_if(is_orphan)"}))
-    measures = {"row_count": "sum(copies)", "distinct_keys": "count(key)", "orphan_rows": "sum(orphans)"}
-    report = counted.groupBy("table_name").agg(*named(measures))
+    keys = union_all(_keys_and_orphans(name, stored) for name in stored)
+    measures = {"row_count": "sum(count)", "distinct_keys": "count(1)", "orphan_rows": "sum(IF(is_orphan, count, 0))"}
+    report = keys.groupBy("table_name").agg(*named(measures))
     return with_every(report, zip(stored), "table_name string", dict.fromkeys(measures, 0))
 
 

@@ -2,16 +2,23 @@
 
 import math
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from backhaul.operators.skew import MIN_SLICE_ROWS
 from backhaul.runtime import build_session, small_table
 from backhaul.sources.schemas import TABLES, ddl
 
+# Session settings under which even test tables take the routes meant for huge, skewed ones.
+CROWDED = {MIN_SLICE_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def local_session(checkpoint_dir: str) -> SparkSession:
     """A small local session that keeps its checkpoints in the given folder."""
@@ -93,3 +100,25 @@ def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
     for got, wanted in zip(ordered(found), ordered(expected)):
         wrong = {name: (got[name], wanted[name]) for name in columns if not _same(got[name], wanted[name])}
         assert not wrong, f"(found, expected) {wrong} in {list(wanted.values())[:3]}"
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The share of positive-negative pairs that the scores put in the right order, ties counting half."""
+    labels, scores = np.array(labels), np.array(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+class SideBySide:
+    """Runs the jobs that a test module was asked about a few at a time. A failure surfaces in that job's test."""
+
+    def __init__(self, run: Callable[[str], object], names: Iterable[str]):
+        with ThreadPoolExecutor(4) as pool:
+            self._outcomes = {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+
+    def __getitem__(self, name: str):
+        return self._outcomes[name].result()
+
+
+def selected_jobs(request, fixture: str) -> list[str]:
+    """The values of the parameter ``job`` among the selected tests that use a fixture."""
+    return [item.callspec.params["job"] for item in request.session.items if fixture in item.fixturenames]
