@@ -71,14 +71,15 @@ def with_warehouse_features(orders: DataFrame) -> DataFrame:
 
 def with_baseline_features(orders: DataFrame) -> DataFrame:
     """``sets.BASELINE``: windows of the previous order, for the customer and for the category."""
+    purchases = orders.select(*ROW_IDS, LABEL, "total_amount")
+    sales = orders.select("order_id", "order_date", "category", LABEL)
     by_customer, by_category = concurrently(
         orders.sparkSession,
-        lambda: history.shifted_history(orders, sets.BASELINE_WINDOW_DAYS),
-        lambda: history.category_history(
-            orders.select("order_id", "order_date", "category", LABEL), overall_return_rate(orders)
-        ),
+        lambda: history.shifted_history(purchases, sets.BASELINE_WINDOW_DAYS),
+        lambda: history.category_history(sales, overall_return_rate(orders)),
     )
-    joined = by_customer.join(by_category.select("order_id", "return_rate_by_category"), "order_id")
+    joined = orders.join(by_customer.selectExpr("order_id", *sets.BASELINE_HISTORY), "order_id")
+    joined = joined.join(by_category.select("order_id", "return_rate_by_category"), "order_id")
     return with_sql(joined, order_time.EARLY_FEATURES)
 
 

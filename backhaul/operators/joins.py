@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from backhaul.functions.dates import month_number
 from backhaul.functions.sql import with_sql
 from backhaul.operators.running import over
-from backhaul.operators.skew import find_hot_keys, slice_count
+from backhaul.operators.skew import HotKeys, find_hot_keys, slice_count
 from backhaul.runtime import fits_broadcast, small_table
 
 # More salts than tasks, so that hashing them onto tasks comes out even.
@@ -26,12 +26,27 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, salt_from: str = "o
     hot = None if fits_broadcast(dimension) else find_hot_keys(facts, key)
     if not hot:
         return facts.join(dimension, key, "left")
-    salts = _SALTS_PER_SLICE * slice_count(facts.sparkSession, max(hot.counts.values()))
-    salted = with_sql(facts, {"_salt": f"IF({hot.condition}, pmod(hash({salt_from}), {salts}), 0)"})
-    repeated = dimension.selectExpr("*", f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0))) AS _salt")
+    salted, repeated = _salt(facts, dimension, hot, salt_from)
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
+def with_children(parents: DataFrame, children: DataFrame, key: str, salt_from: str) -> DataFrame:
+    """Left-join a table that has any number of rows per ``key`` to one that has one. Hot keys are salted."""
+    hot = None if fits_broadcast(children) else find_hot_keys(children, key)
+    if not hot:
+        return parents.join(children, key, "left")
+    salted, repeated = _salt(with_sql(children, {"_is_child": "true"}), parents, hot, salt_from)
+    joined = repeated.join(salted, [key, "_salt"], "left")
+    # A hot parent has children, so a repeat of it that met none is surplus.
+    return joined.where(f"_is_child OR NOT {hot.condition}").drop("_salt", "_is_child")
+
+
+def _salt(many: DataFrame, one: DataFrame, hot: HotKeys, salt_from: str) -> tuple[DataFrame, DataFrame]:
+    salts = _SALTS_PER_SLICE * slice_count(many.sparkSession, max(hot.counts.values()))
+    salted = with_sql(many, {"_salt": f"IF({hot.condition}, pmod(hash({salt_from}), {salts}), 0)"})
+    return salted, one.selectExpr("*", f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0))) AS _salt")
+
+
 def having_key(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of ``facts`` whose ``key`` occurs in ``wanted``: a semi-join that is as skew-proof as ``lookup``."""
     marked = lookup(facts, wanted.select(key).distinct().selectExpr(key, "true AS _wanted"), key)

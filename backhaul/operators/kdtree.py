@@ -1,84 +1,89 @@
-"""The in-task part of the neighbour search: median splits of a point set and a vectorised walk over them."""
+"""The in-task part of the neighbour search: median splits of a point set, walked for all queries at once."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-_LEAF_POINTS = 48
+_LEAF_POINTS = 16
+_QUERIES_AT_ONCE = 256
 
 
-class Split(NamedTuple):
-    """An inner node. A child is another split or the number of a leaf."""
+class Tree(NamedTuple):
+    """Per level, the axis and the cut of each node from left to right."""
 
-    axis: int
-    cut: float
-    low: "Split | int"
-    high: "Split | int"
+    axes: list[np.ndarray]
+    cuts: list[np.ndarray]
 
 
-def grow(points: np.ndarray, leaf_points: int) -> tuple[Split | int, list[np.ndarray]]:
-    """Halve the points along their most varied axis until each leaf is small. Returns the tree and its leaves."""
-    leaves = []
+def grow(points: np.ndarray, depth: int) -> tuple[Tree, np.ndarray]:
+    """Halve the points ``depth`` times along their most varied axis. Returns the tree and each leaf's indexes.
 
-    def divide(members: np.ndarray) -> Split | int:
-        if len(members) <= leaf_points:
-            leaves.append(members)
-            return len(leaves) - 1
-        axis = int(points[members].std(axis=0).argmax())
-        low, high = np.array_split(members[points[members, axis].argsort()], 2)
-        return Split(axis, float(points[low[-1], axis] + points[high[0], axis]) / 2, divide(low), divide(high))
-
-    return divide(np.arange(len(points))), leaves
-
-
-def leaves_within(tree: Split | int, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf with the queries whose squared distance to its region is at most their ``reach``."""
-    pending = [(tree, np.arange(len(queries)), np.zeros_like(queries))]
-    while pending:
-        node, asking, gaps = pending.pop()
-        near = (gaps**2).sum(axis=1) <= reach[asking]
-        asking, gaps = asking[near], gaps[near]
-        if not len(asking):
-            continue
-        if isinstance(node, int):
-            yield node, asking
-            continue
-        beyond = queries[asking, node.axis] - node.cut
-        for child, outside in ((node.low, beyond), (node.high, -beyond)):
-            widened = gaps.copy()
-            widened[:, node.axis] = np.maximum(gaps[:, node.axis], outside)
-            pending.append((child, asking, widened))
-
-
-def home_leaves(tree: Split | int, queries: np.ndarray) -> np.ndarray:
+    Leaves are filled up to equal size with indexes past the end, which stand for no point.
+    """
+    tree = Tree([], [])
+    members = np.arange(len(points) + -len(points) % (1 << depth)).reshape(1, -1)
+    for _ in range(depth):
+        located = points[members % len(points)]
+        axes = located.std(axis=1).argmax(axis=1)
+        along = located[np.arange(len(members)), :, axes]
+        order, half = along.argsort(axis=1), members.shape[1] // 2
+        tree.axes.append(axes)
+        tree.cuts.append(np.take_along_axis(along, order[:, half - 1 : half + 1], axis=1).mean(axis=1))
+        members = np.take_along_axis(members, order, axis=1).reshape(-1, half)
+    return tree, members
+
+
+def home_leaves(tree: Tree, queries: np.ndarray) -> np.ndarray:
     """The leaf whose region holds each query."""
-    homes = np.zeros(len(queries), dtype=np.int32)
-    for leaf, asking in leaves_within(tree, queries, np.zeros(len(queries))):
-        homes[asking] = leaf
-    return homes
+    nodes = np.zeros(len(queries), dtype=np.int32)
+    for axes, cuts in zip(*tree):
+        nodes = 2 * nodes + (queries[np.arange(len(queries)), axes[nodes]] > cuts[nodes])
+    return nodes
+
+
+def leaves_within(tree: Tree, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query index, ascending, and leaf whose region is within that query's squared ``reach``."""
+    asking, nodes, gaps = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int32), np.zeros_like(queries)
+    for axes, cuts in zip(*tree):
+        axis = axes[nodes]
+        beyond = queries[asking, axis] - cuts[nodes]
+        before = gaps[np.arange(len(asking)), axis]
+        after = np.maximum(before[:, None], np.stack([beyond, -beyond], axis=1).clip(min=0) ** 2)
+        parent, side = np.nonzero(after + (gaps.sum(axis=1) - before)[:, None] <= reach[asking, None])
+        asking, nodes, gaps = asking[parent], 2 * nodes[parent] + side, gaps[parent]
+        gaps[np.arange(len(asking)), axis[parent]] = after[parent, side]
+    return asking, nodes
 
 
 def nearest(points: np.ndarray, queries: np.ndarray, count: int, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes and squared distances, nearest first, of each query's ``count`` nearest points.
+    """Indexes and squared distances, nearest first, of each query's ``count`` nearest points within squared ``reach``.
 
-    Regions beyond a query's squared ``reach`` are skipped; places left empty have an infinite distance.
+    Places left empty have an infinite distance.
     """
-    tree, leaves = grow(points, _LEAF_POINTS)
+    tree, members = grow(points, (len(points) // (2 * max(_LEAF_POINTS, 2 * count))).bit_length())
+    padded = np.vstack([points, np.full((members.size - len(points), points.shape[1]), np.inf)])
+    by_axis = [coordinate[members] for coordinate in padded.T]
     indexes, distances = np.zeros((len(queries), count), dtype=int), np.full((len(queries), count), np.inf)
-    reach, homes = reach.copy(), home_leaves(tree, queries)
-
-    def consider(leaf: int, asking: np.ndarray) -> None:
-        members = leaves[leaf]
-        measured = sum((queries[asking, axis, None] - points[members, axis]) ** 2 for axis in range(points.shape[1]))
-        pooled = np.hstack([distances[asking], measured])
-        best = pooled.argsort(axis=1)[:, :count]
-        indexes[asking] = np.take_along_axis(np.hstack([indexes[asking], np.broadcast_to(members, measured.shape)]), best, 1)
-        distances[asking] = np.take_along_axis(pooled, best, 1)
-        reach[asking] = np.minimum(reach[asking], distances[asking, -1])
-
-    for leaf, asking in leaves_within(tree, queries, np.zeros(len(queries))):
-        consider(leaf, asking[homes[asking] == leaf])
-    for leaf, asking in leaves_within(tree, queries, reach):
-        consider(leaf, asking[homes[asking] != leaf])
+
+    def measure(asked: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        squares = np.zeros((len(leaf), members.shape[1]))
+        for axis, coordinates in enumerate(by_axis):
+            offsets = coordinates.take(leaf, axis=0)
+            offsets -= asked[:, axis, None]
+            squares += np.square(offsets, out=offsets)
+        return squares
+
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        asked, limit = queries[start : start + _QUERIES_AT_ONCE], reach[start : start + _QUERIES_AT_ONCE]
+        if members.shape[1] >= count:
+            limit = np.minimum(limit, np.sort(measure(asked, home_leaves(tree, asked)))[:, count - 1])
+        asking, leaf = leaves_within(tree, asked, limit)
+        measured = measure(asked[asking], leaf)
+        pair, place = np.divmod(np.flatnonzero(measured <= np.nan_to_num(limit)[asking, None]), members.shape[1])
+        order = np.lexsort((measured[pair, place], asking[pair]))
+        pair, place = pair[order], place[order]
+        rank = np.arange(len(pair)) - np.searchsorted(asking[pair], asking[pair])
+        pair, place, rank = (values[rank < count] for values in (pair, place, rank))
+        indexes[start + asking[pair], rank] = members[leaf[pair], place]
+        distances[start + asking[pair], rank] = measured[pair, place]
     return indexes, distances

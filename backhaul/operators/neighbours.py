@@ -29,6 +29,13 @@ _ROWS_PER_POINT = 8
 _FOUND = "order_id string, neighbours array<string>, distances array<double>"
 
 
+def _cut_into_cells(coordinates: DataFrame, rows: int) -> kdtree.Tree:
+    """Median cuts, learned from a few dozen sampled points per cell."""
+    depth = (slice_count(coordinates.sparkSession, rows * _ROWS_PER_POINT) - 1).bit_length()
+    sample = coordinates.sample(min(1.0, (SAMPLES_PER_SLICE << depth) / rows), seed=0).collect() if depth else []
+    return kdtree.grow(np.array(sample), depth)[0] if sample else kdtree.Tree([], [])
+
+
 def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int, rows: int) -> DataFrame:
     """``order_id`` and its ``neighbours``: the ids of the ``count`` nearest other points, nearest first.
 
@@ -40,9 +47,8 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
     }
     axes = list(jittered)
     placed = points.selectExpr("order_id", *aliased(jittered))
-    cells = slice_count(points.sparkSession, rows * _ROWS_PER_POINT)
-    sample = placed.select(*axes).sample(min(1.0, SAMPLES_PER_SLICE * cells / rows), seed=0).collect() if cells > 1 else []
-    tree, leaves = kdtree.grow(np.array(sample), max(1, -(-len(sample) // cells)))
+    tree = _cut_into_cells(placed.select(*axes), rows)
+    cells = 1 << len(tree.cuts)
 
     def found(members: pd.DataFrame, indexes: np.ndarray, distances: np.ndarray) -> dict:
         ids, sizes = members["order_id"].to_numpy()[indexes], np.isfinite(distances).sum(axis=1)
@@ -58,11 +64,8 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
     def search_at_home(members: pd.DataFrame) -> pd.DataFrame:
         located = members[axes].to_numpy()
         indexes, distances = kdtree.nearest(located, located, count + 1, np.full(len(located), np.inf))
-        visits = [[] for _ in located]
-        for cell, asking in kdtree.leaves_within(tree, located, distances[:, -1]):
-            if cell != members["cell"].iat[0]:
-                for index in asking:
-                    visits[index].append(cell)
+        asking, reached = kdtree.leaves_within(tree, located, distances[:, -1])
+        visits = np.split(reached, np.searchsorted(asking, np.arange(1, len(located))))
         return members.assign(**found(members, indexes, distances), reach=distances[:, -1], visits=visits)
 
     def search_away(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -72,14 +75,14 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
         return visitors[["order_id"]].assign(**found(members, *nearest))
 
     def by_cell(df: DataFrame):
-        return df.repartition(4 * len(leaves), "cell").groupBy("cell")
+        return df.repartitionById(cells, "cell").groupBy("cell")
 
     position = ", ".join(f"{axis} double" for axis in axes) + ", cell int"
     residents = placed.mapInPandas(place_in_cells, f"order_id string, {position}")
     home = checkpoint(by_cell(residents).applyInPandas(search_at_home, f"{_FOUND}, {position}, reach double, visits array<int>"))
     candidates = home.select("order_id", "neighbours", "distances")
-    if len(leaves) > 1:
-        visitors = by_cell(home.selectExpr("order_id", *axes, "reach", "explode(visits) AS cell"))
+    if cells > 1:
+        visitors = by_cell(home.selectExpr("order_id", *axes, "reach", "explode(array_remove(visits, cell)) AS cell"))
         hosts = by_cell(home.select("order_id", *axes, "cell"))
         candidates = candidates.union(visitors.cogroup(hosts).applyInPandas(search_away, _FOUND))
     ranked = "sort_array(flatten(collect_list(arrays_zip(distances, neighbours)))).neighbours"

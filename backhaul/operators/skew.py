@@ -1,5 +1,6 @@
 """Finding oversized keys, and cutting an ordered table into slices of about equal size."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -63,24 +64,39 @@ def find_hot_keys(df: DataFrame, column: str) -> HotKeys:
     return HotKeys(column, {key: count for key, count in largest.collect()})
 
 
-def slice_number(df: DataFrame, order: Sequence[str], rows: int, slices: int) -> str:
-    """An expression from 0 to ``slices - 1`` that never falls along ``order``.
+@dataclass(frozen=True)
+class Slices:
+    """``count`` slices, the ``boundaries`` at which they begin, and the expression for a row's slice ``number``."""
+
+    count: int
+    boundaries: list[dict]
+    number: str
+
+    def cut_values(self, column: str) -> list:
+        """The non-null values that a sort column has at the boundaries."""
+        return sorted({boundary[column] for boundary in self.boundaries if column in boundary})
+
 
-    The boundaries come from a sample of about ``SAMPLES_PER_SLICE * slices`` positions and are fixed in the
+def cut_slices(df: DataFrame, order: Sequence[str], rows: int) -> Slices:
+    """Cut a table of about ``rows`` rows into even slices, numbered from 0 along the columns of ``order``.
+
+    The boundaries come from a sample of about ``SAMPLES_PER_SLICE`` positions per slice and are fixed in the
     expression, so a retried task puts each row in the same slice. A poor sample costs balance, never accuracy.
     """
+    count = slice_count(df.sparkSession, rows)
+    if count == 1:
+        return Slices(1, [], "0")
     position = f"struct({', '.join(order)})"
     positions = df.selectExpr(f"{position} AS position")
-    sample = positions.sample(min(1.0, SAMPLES_PER_SLICE * slices / rows), seed=0)
-    evenly_spaced = f"transform(sequence(1, {slices - 1}), i -> get(sorted, int(bigint(i) * size(sorted) div {slices})))"
-    as_json = (
-        sample.agg(F.expr("sort_array(collect_list(position)) AS sorted"))
-        .selectExpr(f"to_json(array_compact({evenly_spaced}))")
-        .first()[0]
-    )
+    sample = positions.sample(min(1.0, SAMPLES_PER_SLICE * count / rows), seed=0)
+    in_order = sample.agg(F.expr("sort_array(collect_list(position)) AS sorted"))
+    evenly_spaced = f"transform(sequence(1, {count - 1}), i -> get(sorted, int(bigint(i) * size(sorted) div {count})))"
+    (as_json,) = in_order.selectExpr(f"to_json(array_compact({evenly_spaced}))").first()
+
     boundaries = f"sort_array(from_json({literal(as_json)}, 'array<{positions.dtypes[0][1]}>'))"
-    strides = [1 << power for power in reversed(range((slices - 1).bit_length()))]
-    return (
+    strides = [1 << power for power in reversed(range((count - 1).bit_length()))]
+    binary_search = (
         f"aggregate(array({literals(strides)}), 0, (_passed, _stride) -> "
         f"IF(get({boundaries}, _passed + _stride - 1) <= {position}, _passed + _stride, _passed))"
     )
+    return Slices(count, json.loads(as_json), binary_search)

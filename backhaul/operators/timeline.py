@@ -3,20 +3,23 @@
 Every lookback is phrased as a total over "the key's rows that are at least this old". A trailing window is the
 difference of two such totals, which Spark evaluates in one linear pass where a sliding frame would be quadratic.
 
-Ordinary keys take one shuffle and plain windows. Keys too large for one task take a second route: each row is
-echoed at the moments when it becomes old enough to count, which turns every lookback into a running total that
-can be cut anywhere, even inside one instant. Both routes give the same values.
+Ordinary keys take one shuffle and plain windows. A key too large for one task is cut by *time of day*. Windows
+are whole days long, so both ends of a row's windows lie in the row's own slice, and whatever the other slices
+hold can be summed up beforehand into a few stand-in rows per day. The same windows then run on every slice, and
+no row is copied.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from backhaul.functions.sql import with_sql
+from backhaul.functions.dates import DAY
+from backhaul.functions.sql import is_in, named, stacked, with_sql
 from backhaul.operators.running import EARLIER_ROWS, Total, over, running_totals
-from backhaul.operators.skew import HotKeys, find_hot_keys
-from backhaul.runtime import checkpoint
+from backhaul.operators.skew import HotKeys, cut_slices, find_hot_keys
+from backhaul.runtime import checkpoint, parallelism
 
 # The column with a row's time in microseconds. Rows where it is null see nothing and count for nobody.
 TIME = "_time"
@@ -27,8 +30,9 @@ SEQUENCE = (TIME, "order_id")
 class Past:
     """The sum (or ``max``) of ``value`` over the same key's rows that are at least ``age`` microseconds older.
 
-    Age 0 takes every row earlier in the (time, order_id) sequence, also at the same instant; age 1 takes
-    strictly earlier times. ``within`` names further columns that must agree.
+    Age 0 takes every row earlier in the (time, order_id) sequence, also at the same instant; age 1 takes strictly
+    earlier times. Longer ages are whole days, or one microsecond more. ``within`` names further columns that must
+    agree; it can be used where all totals have age 0.
     """
 
     name: str
@@ -47,20 +51,24 @@ def look_back(
 ) -> DataFrame:
     """Add ``totals`` to rows that have ``key``, ``_time`` and ``order_id``; a total over nothing is null.
 
-    ``previous`` adds columns evaluated on the key's preceding row; they may use that row's totals.
-    ``hot`` reuses an earlier ``find_hot_keys`` over the same rows.
+    ``previous`` adds columns evaluated on the key's preceding row; they may use that row's totals. For hot keys
+    this takes a checkpoint, so pass only the columns that are needed. ``hot`` reuses an earlier ``find_hot_keys``.
     """
-    inputs = {value: f"_input{i}" for i, value in enumerate(dict.fromkeys(total.value for total in totals))}
-    valued = with_sql(rows, {name: _if_dated(value) for value, name in inputs.items()})
-    totals = [replace(total, value=inputs[total.value]) for total in totals]
+    if any(total.age % DAY > 1 for total in totals):
+        raise ValueError("An age must be a whole number of days, or one microsecond more.")
+    if any(total.age for total in totals) and any(total.within for total in totals):
+        raise ValueError("Totals within further columns can't be mixed with totals that have an age.")
+    inputs = {term: f"_input{i}" for i, term in enumerate(dict.fromkeys((t.combine, t.value) for t in totals))}
+    valued = with_sql(rows, {name: _if_dated(value) for (_, value), name in inputs.items()})
+    totals = [replace(total, value=inputs[total.combine, total.value]) for total in totals]
     previous = {name: _if_dated(value) for name, value in (previous or {}).items()}
 
     hot = find_hot_keys(rows, key) if hot is None else hot
+    result = _with_frames(valued.where(f"NOT {hot.condition}") if hot else valued, [key], SEQUENCE, totals)
+    result = with_sql(result, {name: f"lag({value}) {over([key], SEQUENCE)}" for name, value in previous.items()})
     if hot:
-        ordinary = _with_frames(valued.where(f"NOT {hot.condition}"), key, totals, previous)
-        result = ordinary.unionByName(_with_echoes(valued.where(hot.condition), key, totals, previous, hot.rows))
-    else:
-        result = _with_frames(valued, key, totals, previous)
+        sliced = _in_slices(valued.where(hot.condition), key, totals, hot.rows)
+        result = result.unionByName(_with_previous(sliced, key, previous, hot.rows) if previous else sliced)
     return result.drop(*inputs.values())
 
 
@@ -68,40 +76,71 @@ def _if_dated(value: str) -> str:
     return f"IF({TIME} IS NULL, NULL, {value})"
 
 
-def _with_frames(rows: DataFrame, key: str, totals: Sequence[Past], previous: Mapping[str, str]) -> DataFrame:
+def _at_least(distance: int) -> str:
+    return f"RANGE BETWEEN UNBOUNDED PRECEDING AND {distance} PRECEDING"
+
+
+def _with_frames(rows: DataFrame, keys: Sequence[str], sequence: Sequence[str], totals: Sequence[Past]) -> DataFrame:
     def window(total: Past) -> str:
-        partition = [key, *total.within]
-        if total.age == 0:
-            return over(partition, SEQUENCE, EARLIER_ROWS)
-        return over(partition, [TIME], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {total.age}L PRECEDING")
+        partition = [*keys, *total.within]
+        return over(partition, [TIME], _at_least(total.age)) if total.age else over(partition, sequence, EARLIER_ROWS)
 
     # Row frames go first, because their sort also serves the range frames.
     in_sort_order = sorted(totals, key=lambda total: (total.within, total.age))
-    result = with_sql(rows, {t.name: f"{t.combine}({t.value}) {window(t)}" for t in in_sort_order})
-    if not previous:
-        return result
-    return with_sql(result, {name: f"lag({value}) {over([key], SEQUENCE)}" for name, value in previous.items()})
+    return with_sql(rows, {t.name: f"{t.combine}({t.value}) {window(t)}" for t in in_sort_order})
 
 
-def _with_echoes(
-    rows: DataFrame, key: str, totals: Sequence[Past], previous: Mapping[str, str], row_count: int
-) -> DataFrame:
-    ages = sorted({total.age for total in totals} - {0})
-    events = with_sql(rows, {"_age": "0L"})
-    if ages:
-        carried = dict.fromkeys(name for total in totals if total.age for name in (*total.within, total.value))
-        each_age = f"explode(array({', '.join(f'{age}L' for age in ages)})) AS _age"
-        events = events.unionByName(rows.selectExpr(key, *SEQUENCE, *carried, each_age), allowMissingColumns=True)
-
-    # At one moment, echoes sort before the rows that are to see them.
-    events = with_sql(events, {"_moment": f"{TIME} + _age", "_is_row": "_age = 0"})
-    running = [Total(t.name, f"IF(_age = {t.age}L, {t.value}, NULL)", (key, *t.within), t.combine) for t in totals]
-    result = running_totals(events, [key, "_moment", "_is_row", "order_id"], running, row_count * (1 + len(ages)))
-    result = result.where("_is_row").drop("_age", "_moment", "_is_row")
-    if not previous:
-        return result
+def _in_slices(rows: DataFrame, key: str, totals: Sequence[Past], row_count: int) -> DataFrame:
+    if not any(total.age for total in totals):
+        running = [Total(total.name, total.value, (key, *total.within), total.combine) for total in totals]
+        return running_totals(rows, [key, *SEQUENCE], running, row_count)
+
+    clocked = with_sql(rows, {"_clock": f"pmod({TIME}, {DAY})", "_side": "0"})
+    slices = cut_slices(clocked, [key, "_clock", "order_id"], row_count)
+    sliced = with_sql(clocked, {"_slice": slices.number})
+    stand_ins = _stand_ins(sliced, key, {total.value: total.combine for total in totals}, slices.cut_values("_clock"))
+    together = sliced.unionByName(stand_ins, allowMissingColumns=True).repartitionById(slices.count, "_slice")
+    result = _with_frames(together, [key, "_slice"], [TIME, "_side", "order_id"], totals)
+    return result.where("_side = 0").drop("_clock", "_side", "_slice")
 
+
+def _stand_ins(sliced: DataFrame, key: str, inputs: Mapping[str, str], cut_clocks: Collection[int]) -> DataFrame:
+    """For each slice and day, up to four rows that sum up the key's other slices on that day.
+
+    On each ``_side`` of the slice (-1 before, 1 after), one row lies a microsecond beyond its end and stands for all
+    other times. The second lies on the end itself, for the rest of an instant that was cut between slices.
+    """
+    span = {"_opens": "min(_opens)", "_closes": "max(_closes)"}
+    placed = with_sql(sliced.where(f"{TIME} IS NOT NULL"), {
+        "_day": f"{TIME} - _clock",
+        "_cut": f"IF({is_in('_clock', cut_clocks)}, _clock, NULL)",
+        **dict.fromkeys(span, "_clock"),
+    })
+    combined = {name: f"{combine}({name})" for name, combine in inputs.items()}
+    cells = checkpoint(placed.groupBy(key, "_slice", "_day", "_cut").agg(*named(span | combined)))
+
+    spans = cells.groupBy(key, "_slice").agg(*named(span | {"_is_end": "true"})).withColumnRenamed(key, "_owner")
+    days = cells.select(key, "_day").repartition(parallelism(cells.sparkSession), key, "_day").distinct()
+    daily_spans = days.join(spans, F.expr(f"{key} <=> _owner"))
+    both_sides = daily_spans.unionByName(cells, allowMissingColumns=True).selectExpr(
+        "*", stacked({-1: "_opens", 1: "_closes"}, "_side", "_end")
+    )
+    windows = {
+        1: over([key, "_day", "_side"], ["-_side * _end"], _at_least(1)),
+        0: over([key, "_day", "_side", "_end"], ["-_side * _slice"], _at_least(1)),
+    }
+    outside = with_sql(both_sides, {
+        f"{name}_{step}": f"{total} {window}" for step, window in windows.items() for name, total in combined.items()
+    })
+    steps = stacked({step: [f"{name}_{step}" for name in inputs] for step in windows}, "_step", *inputs)
+    stand_ins = outside.where("_is_end").selectExpr(key, "_slice", "_side", "_day", "_end", steps)
+    return stand_ins.dropna("all", subset=list(inputs)).selectExpr(
+        key, "_slice", "_side", f"_day + _end + _side * _step AS {TIME}", *inputs
+    )
+
+
+def _with_previous(rows: DataFrame, key: str, previous: Mapping[str, str], row_count: int) -> DataFrame:
     fields = ", ".join([*SEQUENCE, *(f"{value} AS {name}" for name, value in previous.items())])
     latest = Total("_previous", f"struct({fields})", (key,), "max")
-    shifted = running_totals(checkpoint(result), [key, *SEQUENCE], [latest], row_count)
+    shifted = running_totals(checkpoint(rows), [key, *SEQUENCE], [latest], row_count)
     return with_sql(shifted, {name: f"_previous.{name}" for name in previous}).drop("_previous")

@@ -42,7 +42,7 @@ def category_trailing_return_rate(spark: SparkSession, data_dir: str) -> DataFra
 
     Orders without such a predecessor get the rate of the whole table, which does include later orders.
     """
-    orders = read_history(spark, data_dir)
+    orders = read_history(spark, data_dir).select("order_id", "order_date", "category", LABEL)
     rated = history.category_history(orders, overall_return_rate(orders))
     return rated.select("order_id", "category", "window_orders", "return_rate_by_category")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.functions.sql import aliased, flag, literal, with_sql
-from backhaul.operators.joins import lookup, union_all
+from backhaul.operators.joins import lookup, union_all, with_children
 from backhaul.operators.star import denormalize, extract_dimension, merge_rows
 from backhaul.runtime import spread
 from backhaul.sources.csv_files import read_exported_csv
@@ -53,7 +53,8 @@ def collect_labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, (key, *attributes) in lookups.items():
         orders = lookup(orders, read_table(spark, data_dir, name).selectExpr(key, f"{key} AS _{key}", *attributes), key)
         shown += [f"_{key} AS {key}", *attributes]
-    labelled = orders.join(read_once(spark, data_dir, "order_returns", "order_id", *returned), "order_id", "left")
+    returns = read_once(spark, data_dir, "order_returns", "order_id", *returned)
+    labelled = with_children(orders, returns, "order_id", salt_from="return_id")
     return labelled.selectExpr(
         "order_id", "order_date", *shown, *sale, "return_id", *returned, f"{flag('return_id IS NOT NULL')} AS is_returned"
     ).withColumnRenamed("discount_rate", "promo_discount_rate")

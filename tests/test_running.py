@@ -6,9 +6,9 @@ import pytest
 from backhaul.operators.joins import align, lookup
 from backhaul.operators.quantiles import exact_medians, quantile_summaries
 from backhaul.operators.running import Total, running_totals
-from backhaul.operators.skew import find_hot_keys, slice_number
+from backhaul.operators.skew import MIN_SLICE_ROWS, cut_slices, find_hot_keys
 from backhaul.runtime import small_table
-from tests.support import by_key, records
+from tests.support import by_key, records, settings
 
 
 def test_running_totals_match_a_loop_for_several_groupings(spark, crowded):
@@ -29,7 +29,8 @@ def test_running_totals_match_a_loop_for_several_groupings(spark, crowded):
 
 def test_slices_are_ordered_and_even_when_most_rows_share_one_instant(spark):
     rows = spark.range(40_000).selectExpr("IF(id % 4 = 0, id, 7) AS moment", "string(id) AS order_id")
-    number = slice_number(rows, ["moment", "order_id"], rows=40_000, slices=7)
+    with settings(spark, {MIN_SLICE_ROWS: 6000}):
+        number = cut_slices(rows, ["moment", "order_id"], rows=40_000).number
     sliced = sorted(rows.selectExpr("*", f"{number} AS slice").collect())
 
     numbers = [row.slice for row in sliced]
