@@ -263,8 +263,10 @@ def unknown_return_history(orders: DataFrame, windows: Sequence[int] = WINDOW_DA
     them that nobody could have known at order time."""
     totals = _window_totals(_EARLIER_TIMES, windows, ["_returns"])
     timeline = _with_known_returns(_timed(orders, ["_returns"]), orders, "order_date", windows, totals)
-    features = {f"counted_returns_{days}d": _recent("_returns", days) for days in windows}
-    features |= {f"unknown_returns_{days}d": f"{_recent('_returns', days)} - {_recent('_known', days)}" for days in windows}
+    features = {}
+    for days in windows:
+        counted, known = _recent("_returns", days), _recent("_known", days)
+        features |= {f"counted_returns_{days}d": counted, f"unknown_returns_{days}d": f"{counted} - {known}"}
     return _publish(timeline, orders, features)
 
 
@@ -281,8 +283,9 @@ def lagged_label_history(orders: DataFrame, windows: Sequence[int]) -> DataFrame
         totals += _totals(f"{days}d", days * DAY, _COUNTS)
         totals.append(Past(edge, f"struct({', '.join(SEQUENCE)}, _returns)", days * DAY, "max"))
         labels = f"{_recent('_orders', days)} + {flag(f'{edge} IS NOT NULL')}"
+        returns = f"{_recent('_returns', days)} + coalesce({edge}._returns, 0)"
         features[f"lagged_order_count_{days}d"] = labels
-        features[f"lagged_return_rate_{days}d"] = ratio(f"{_recent('_returns', days)} + coalesce({edge}._returns, 0)", labels)
+        features[f"lagged_return_rate_{days}d"] = ratio(returns, labels)
     return _publish(look_back(_timed(orders, _COUNTS), CUSTOMER, totals), orders, features)
 
 

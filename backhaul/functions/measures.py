@@ -43,6 +43,7 @@ RELEASE_RATINGS = {
     "C": "accuracy >= 0.60 AND f1 >= 0.42",
     "D": "true",
 }
+FINAL_RATINGS = RELEASE_RATINGS | {"B+": "accuracy >= 0.68 AND f1 >= 0.50 AND recall >= 0.60 AND cost <= 30000"}
 BENCHMARK_RATINGS = {
     "A": "accuracy >= 0.80 AND f1 >= 0.60 AND recall >= 0.60",
     "B": "accuracy >= 0.70 AND f1 >= 0.50 AND recall >= 0.50",
@@ -51,7 +52,16 @@ BENCHMARK_RATINGS = {
     "E": "true",
 }
 ACCURACY_RATINGS = {
-    "A": "accuracy >= 0.75", "B": "accuracy >= 0.70", "C": "accuracy >= 0.65", "D": "accuracy >= 0.60", "E": "true",
+    "A": "accuracy >= 0.75",
+    "B": "accuracy >= 0.70",
+    "C": "accuracy >= 0.65",
+    "D": "accuracy >= 0.60",
+    "E": "true",
+}
+COST_RATINGS = {
+    "A+": "accuracy >= 0.90 AND cost <= 15000",
+    **ACCURACY_RATINGS,
+    "A": "accuracy >= 0.80 AND cost <= 20000",
 }
 
 
@@ -68,6 +78,11 @@ class Policy:
     lowest: int = 1
     highest: int = 99
 
+    @property
+    def considers(self) -> str:
+        """Whether a row's ``threshold_pct`` is in the policy's range."""
+        return f"threshold_pct BETWEEN {self.lowest} AND {self.highest}"
+
 
 # Merits are decimals, so that equal fractions tie. Blends drop the last digits, where their terms were rounded.
 _ACCURACY, _RECALL, _F1 = (exact_share(*_FRACTIONS[name]) for name in ("accuracy", "recall", "f1"))

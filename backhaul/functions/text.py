@@ -5,9 +5,10 @@ from backhaul.functions.sql import flag, is_in, literal
 UNKNOWN = "Unknown"
 
 # The code points with Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+_WHITE_SPACE_POINTS = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
 # How exports spell a missing cell and a true flag.
 GAP_SPELLINGS = ("", "nan", "None")

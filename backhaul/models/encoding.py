@@ -62,6 +62,12 @@ class FeatureEncoder:
         levels = {name: values for name, values in self.levels.items() if name in features}
         return replace(self, scales=scales, levels=levels, kept=None)
 
+    def without_first_levels(self) -> "FeatureEncoder":
+        """The one-hot encoding without each column's first indicator, which the others imply."""
+        columns = [column for column, _ in replace(self, kept=None).places]
+        kept = [place for place, name in enumerate(columns) if name in self.scales or columns.index(name) < place]
+        return replace(self, kept=kept)
+
     @property
     def point(self) -> str:
         """The expression for a row's encoded values, an array of doubles."""
@@ -92,7 +98,8 @@ class FeatureEncoder:
         continuous = [at for at, name in enumerate(columns) if name in self.scales and not self.scales[name].is_whole]
         similar_in = [columns.index(name) for name in SIMILARITY_COLUMNS if name in columns] or [0]
         synthetic = interpolate_minority(points, [f"point[{place}]" for place in similar_in], continuous, seed)
-        return points.selectExpr("*", "false AS is_synthetic").union(synthetic.selectExpr("base_id", LABEL, "point", "true"))
+        real = points.selectExpr("*", "false AS is_synthetic")
+        return real.union(synthetic.selectExpr("base_id", LABEL, "point", "true"))
 
     def to_document(self) -> dict:
         """The encoder as JSON-ready values."""
@@ -110,7 +117,8 @@ def _learn_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, dict[st
         return {}
     kept, returned = class_sizes(train)
     size = max(kept + returned, 1)
-    counts = level_counts(train, {name: f"coalesce({name}, '{MISSING}')" for name in columns}, {"returns": f"sum({LABEL})"})
+    values = {name: f"coalesce({name}, '{MISSING}')" for name in columns}
+    counts = level_counts(train, values, {"returns": f"sum({LABEL})"})
     frequent = sorted(counts.where(f"frequency >= {MIN_LEVEL_SHARE * size}").collect())
 
     def standardized(rows: list) -> dict[str, float]:

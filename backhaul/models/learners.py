@@ -29,18 +29,25 @@ class Boosted:
     learning_rate: float = 0.045
     subsample: float = 0.9
     column_share: float = 0.9
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 100
     stop_tolerance: float | None = 1e-4
     row_cost: ClassVar[int] = 2
 
     def estimator(self, width: int, seed: int):
         """The estimator for points of ``width`` places."""
-        stopping = {} if self.stop_tolerance is None else {"validationIndicatorCol": WATCHED, "validationTol": self.stop_tolerance}
-        return classification.GBTClassifier(
-            maxIter=self.tree_count, maxDepth=self.max_depth, stepSize=self.learning_rate, subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(float(self.column_share)), minInstancesPerNode=self.min_leaf_rows,
-            weightCol=WEIGHT, seed=seed, **stopping,
+        trees = classification.GBTClassifier(
+            maxIter=self.tree_count,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy=str(float(self.column_share)),
+            minInstancesPerNode=self.min_leaf_rows,
+            weightCol=WEIGHT,
+            seed=seed,
         )
+        if self.stop_tolerance is None:
+            return trees
+        return trees.setParams(validationIndicatorCol=WATCHED, validationTol=self.stop_tolerance)
 
 
 @dataclass(frozen=True)
@@ -49,7 +56,7 @@ class Forest:
 
     tree_count: int = 100
     max_depth: int = 10
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 50
     row_cost: ClassVar[int] = 8
 
     def estimator(self, width: int, seed: int):

@@ -52,15 +52,18 @@ class RiskModel:
         if not kept or not returned:
             raise ValueError(f"Training needs both classes, but got {kept} kept and {returned} returned orders.")
         positive_weight = 1.0 if balance is None else balance * kept / returned
-        laid_out = points.repartition(slice_count(points.sparkSession, (kept + returned) * learner.row_cost), "order_id")
-        matrix = laid_out.sortWithinPartitions("order_id", "point").select(
+        tasks = slice_count(points.sparkSession, (kept + returned) * learner.row_cost)
+        laid_out = points.repartition(tasks, "order_id").sortWithinPartitions("order_id", "point")
+        matrix = laid_out.select(
             array_to_vector("point").alias("_features"),
             LABEL,
             F.expr(f"IF({LABEL} = 1, {literal(positive_weight)}, 1D) AS {WEIGHT}"),
             F.expr(f"{uniform('order_id', 'watched', seed)} < {WATCHED_SHARE} AS {WATCHED}"),
         )
-        estimator, started = learner.estimator(len(encoder.places), seed), time.perf_counter()
-        classifier = estimator.fit(checkpoint(matrix), {estimator.getParam(role): name for role, name in _COLUMNS.items()})
+        estimator = learner.estimator(len(encoder.places), seed)
+        columns = {estimator.getParam(role): name for role, name in _COLUMNS.items()}
+        started = time.perf_counter()
+        classifier = estimator.fit(checkpoint(matrix), columns)
         notes = {
             "learner": type(learner).__name__, "settings": asdict(learner), "seed": seed, "training_rows": kept + returned,
             "positive_weight": positive_weight, "train_seconds": time.perf_counter() - started,
@@ -84,7 +87,8 @@ class RiskModel:
 
     def place_importances(self) -> list[float]:
         """Per encoded place: a tree model's share of impurity reduction, or a linear model's absolute weight."""
-        weights = self.classifier.coefficients if hasattr(self.classifier, "coefficients") else self.classifier.featureImportances
+        is_linear = hasattr(self.classifier, "coefficients")
+        weights = self.classifier.coefficients if is_linear else self.classifier.featureImportances
         return [abs(weight) for weight in weights.toArray().tolist()]
 
     def feature_importances(self) -> dict[str, float]:

@@ -31,8 +31,9 @@ def _level(column: str, null_as: str) -> str:
 def _with_codes(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], null_as: str, code: str) -> DataFrame:
     """Add ``_<column>``: the vocabulary's ``code`` expression for the row's value, null if it is unknown."""
     for column in columns:
-        entries = vocabulary.where(f"column_name = {literal(column)}").selectExpr("value AS _level", f"{code} AS _{column}")
-        df = lookup(with_sql(df, {"_level": _level(column, null_as)}), entries, "_level").drop("_level")
+        entries = vocabulary.where(f"column_name = {literal(column)}")
+        codes = entries.selectExpr("value AS _level", f"{code} AS _{column}")
+        df = lookup(with_sql(df, {"_level": _level(column, null_as)}), codes, "_level").drop("_level")
     return df
 
 
@@ -86,7 +87,7 @@ class SlotEncoder:
         return cls(columns, slot_count, numbered.selectExpr("int(number - 1) AS slot", "column_name", "value", f"{name} AS name"))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``slot_count`` and the ascending ``active_slots`` with their ``active_names``. Unseen values have none."""
+        """Add ``slot_count``, the ascending ``active_slots`` and their ``active_names``. Unseen values have none."""
         active = f"array_compact(array({', '.join(f'_{name}' for name in self.columns)}))"
         return _with_codes(df, self.slots, self.columns, UNKNOWN, "struct(slot, name)").selectExpr(
             *df.columns, f"{self.slot_count} AS slot_count", f"{active}.slot AS active_slots", f"{active}.name AS active_names"

@@ -57,7 +57,8 @@ def sweep_thresholds(scores: DataFrame, keys: Sequence[str], costs: Costs = STAN
     ladders = steps.groupBy(*keys).agg(*named({"steps": "collect_list(struct(reached, positives, negatives))"}))
 
     def tally(side: str, comparison: str) -> str:
-        return f"aggregate(steps, 0L, (total, step) -> total + IF(step.reached {comparison} threshold_pct, step.{side}, 0))"
+        counted = f"IF(step.reached {comparison} threshold_pct, step.{side}, 0)"
+        return f"aggregate(steps, 0L, (total, step) -> total + {counted})"
 
     counts = {
         "tp": tally("positives", ">="), "fp": tally("negatives", ">="),
@@ -72,7 +73,7 @@ def choose_thresholds(sweep: DataFrame, keys: Sequence[str], policies: Mapping[s
 
     def pick(policy: Policy) -> str:
         merits = ", ".join([*policy.merits, "-threshold_pct"])
-        return f"max_by(threshold_pct, struct({merits})) FILTER (WHERE threshold_pct BETWEEN {policy.lowest} AND {policy.highest})"
+        return f"max_by(threshold_pct, struct({merits})) FILTER (WHERE {policy.considers})"
 
     picks = sweep.groupBy(*keys).agg(*named({f"_{name}": pick(policy) for name, policy in policies.items()}))
     return picks.selectExpr(*keys, stacked({name: f"_{name}" for name in policies}, "policy", "threshold_pct"))

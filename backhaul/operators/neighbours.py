@@ -79,11 +79,13 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
 
     position = ", ".join(f"{axis} double" for axis in axes) + ", cell int"
     residents = placed.mapInPandas(place_in_cells, f"order_id string, {position}")
-    home = checkpoint(by_cell(residents).applyInPandas(search_at_home, f"{_FOUND}, {position}, reach double, visits array<int>"))
+    searched = f"{_FOUND}, {position}, reach double, visits array<int>"
+    home = checkpoint(by_cell(residents).applyInPandas(search_at_home, searched))
     candidates = home.select("order_id", "neighbours", "distances")
     if cells > 1:
         visitors = by_cell(home.selectExpr("order_id", *axes, "reach", "explode(array_remove(visits, cell)) AS cell"))
         hosts = by_cell(home.select("order_id", *axes, "cell"))
         candidates = candidates.union(visitors.cogroup(hosts).applyInPandas(search_away, _FOUND))
     ranked = "sort_array(flatten(collect_list(arrays_zip(distances, neighbours)))).neighbours"
-    return candidates.groupBy("order_id").agg(*named({"neighbours": f"slice(array_remove({ranked}, order_id), 1, {count})"}))
+    nearest_others = f"slice(array_remove({ranked}, order_id), 1, {count})"
+    return candidates.groupBy("order_id").agg(*named({"neighbours": nearest_others}))

@@ -4,7 +4,7 @@ import math
 from collections.abc import Collection, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from backhaul.functions.dates import from_micros, micros
 from backhaul.functions.draws import normal, uniform, uniform_index
@@ -29,9 +29,9 @@ SIMILARITY_COLUMNS = ("age", "product_rating", "unit_price", "total_discount_pct
 _REPRICED = ("age", "product_rating", "unit_price", "total_discount_pct", "discount_applied_amount", "total_amount")
 
 
-def class_sizes(orders: DataFrame) -> tuple[int, int]:
-    """The number of kept and of returned orders."""
-    return tuple(orders.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first())
+def class_sizes(orders: DataFrame) -> Row:
+    """The number of ``kept`` and of ``returned`` orders."""
+    return orders.selectExpr(f"count_if({LABEL} = 0) AS kept", f"count_if({LABEL} = 1) AS returned").first()
 
 
 def _numbered(like: DataFrame, count: int) -> DataFrame:
@@ -68,7 +68,9 @@ def dilute_returns(orders: DataFrame, target_rate: float = TARGET_RETURN_RATE, s
 
     age, rating, price = (f"coalesce({name}, {literal(median)})" for name, median in medians.items())
     moment = "bigint(NULL)" if first is None else f"{first} + {uniform_index('_copy', 'date', seed, last - first + 1)}"
-    drawn = draw_with_replacement(_numbered(orders, missing), "_copy", originals.where(f"{LABEL} = 0"), "order_id", seed, kept)
+    pool = originals.where(f"{LABEL} = 0")
+    discount = "double(coalesce(tier_discount_pct, 0) + coalesce(campaign_discount_pct, 0))"
+    drawn = draw_with_replacement(_numbered(orders, missing), "_copy", pool, "order_id", seed, kept)
     perturbed = with_sql(drawn, {
         "order_id": serial_id("ORD_SYN_", "_copy", 6),
         "is_synthetic": "true",
@@ -80,7 +82,7 @@ def dilute_returns(orders: DataFrame, target_rate: float = TARGET_RETURN_RATE, s
         "product_rating": f"{rating} + 0.1D * {normal('_copy', 'rating', seed)}",
         "unit_price": f"greatest({price} * (1 + 0.06D * {normal('_copy', 'price', seed)}), 1D)",
         "quantity": f"IF({uniform('_copy', 'quantity', seed)} < 0.65, 1, 2)",
-        "total_discount_pct": clip("double(coalesce(tier_discount_pct, 0) + coalesce(campaign_discount_pct, 0))", 0, 0.6),
+        "total_discount_pct": clip(discount, 0, 0.6),
     })
     copies = with_sql(perturbed, {
         "age": clip("age", 18, 75),

@@ -50,7 +50,8 @@ def running_totals(df: DataFrame, order: Sequence[str], totals: Sequence[Total],
 
     def within_slice(total: Total) -> str:
         counted = f"IF(_grouping != {grouping_ids[total.by]}, NULL, {terms[total.combine, total.value]})"
-        return f"{total.combine}({counted}) {over([*total.by, '_slice'], ['_grouping NULLS LAST', *order], EARLIER_ROWS)}"
+        balances_first = over([*total.by, "_slice"], ["_grouping NULLS LAST", *order], EARLIER_ROWS)
+        return f"{total.combine}({counted}) {balances_first}"
 
     accumulated = with_sql(ledger, {total.name: within_slice(total) for total in totals})
     return accumulated.where("_grouping IS NULL").drop("_slice", "_grouping", *terms.values())

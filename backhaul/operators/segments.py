@@ -39,7 +39,8 @@ def with_share(counts: DataFrame, by: Sequence[str], count: str, name: str) -> D
     """Add each row's fraction of its group's ``count``. Totals are joined back, so a group may be of any size."""
     keyed = with_sql(counts, {"_group": f"to_json(struct({', '.join(by)}))"})
     totals = keyed.groupBy("_group").agg(*named({"_whole": f"sum({count})"}))
-    return lookup(keyed, totals, "_group", ", ".join(counts.columns)).selectExpr(*counts.columns, f"{count} / _whole AS {name}")
+    joined = lookup(keyed, totals, "_group", salt_from=", ".join(counts.columns))
+    return joined.selectExpr(*counts.columns, f"{count} / _whole AS {name}")
 
 
 def rate_correlations(rates: DataFrame, by: str) -> DataFrame:
@@ -72,7 +73,8 @@ def level_counts(df: DataFrame, values: Mapping[str, str], more: Mapping[str, st
 def most_frequent(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """Each text column's most frequent non-null value, the lowest on ties. Columns without one are left out."""
     counts = level_counts(df, {name: name for name in columns})
-    return dict(counts.groupBy("column_name").agg(*named({"top": "min_by(value, struct(-frequency, value))"})).collect())
+    leaders = counts.groupBy("column_name").agg(*named({"top": "min_by(value, struct(-frequency, value))"}))
+    return dict(leaders.collect())
 
 
 def rates_between(orders: DataFrame, column: str, edges: Sequence[float], labels: Sequence, name: str) -> DataFrame:

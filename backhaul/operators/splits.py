@@ -86,10 +86,11 @@ def _ticket_limits(tickets: DataFrame, shares: Iterable[Fraction]) -> dict[Fract
     histogram = _histogram(tickets, bits)
     sizes = {label: sum(rows for _, rows in buckets) for label, buckets in histogram.items()}
     searches = {
-        (share, label): _Search(label, 0, _TICKET_BITS, size, int(share * size + Fraction(1, 2))).narrowed(histogram, bits)
+        (share, label): _Search(label, 0, _TICKET_BITS, size, skip=int(share * size + Fraction(1, 2)))
         for share in shares
         for label, size in sizes.items()
     }
+    searches = {key: search.narrowed(histogram, bits) for key, search in searches.items()}
     while unsettled := [search for search in searches.values() if not search.settled]:
         few_left = max(search.rows for search in unsettled) <= 1 << _BITS_PER_PASS
         ranges = " OR ".join(f"label = {s.label} AND shiftright(ticket, {bits}) = {s.start >> bits}" for s in unsettled)

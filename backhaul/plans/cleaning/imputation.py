@@ -18,7 +18,8 @@ def impute(df: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataF
     """Fill ``numbers`` with their exact median and ``texts`` with their most frequent value; adds ``filled_cells``."""
     medians, modes = concurrently(df.sparkSession, lambda: exact_medians(df, numbers), lambda: most_frequent(df, texts))
     fills = medians | dict.fromkeys(texts, UNKNOWN) | modes
-    return fill_gaps(with_sql(df, {"filled_cells": count_nulls(fills)}), {name: literal(fill) for name, fill in fills.items()})
+    counted = with_sql(df, {"filled_cells": count_nulls(fills)})
+    return fill_gaps(counted, {name: literal(fill) for name, fill in fills.items()})
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

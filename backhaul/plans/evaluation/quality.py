@@ -71,6 +71,7 @@ def monthly_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         *aliased({"order_month": "trunc(date(order_date), 'month')", "y_true": LABEL, "probability": "double(risk_score)"})
     )
     drift = {"scored_orders": "count(1)", "return_rate": "avg(y_true)", "mean_score": "avg(probability)"}
-    months = metrics.with_measures(scores.groupBy("order_month").agg(*named(drift | metrics.confusion_cells())), DEPLOYMENT_COSTS)
+    counts = scores.groupBy("order_month").agg(*named(drift | metrics.confusion_cells()))
+    months = metrics.with_measures(counts, DEPLOYMENT_COSTS)
     ranked = months.join(metrics.ranking_quality(scores, ["order_month"]), "order_month")
     return ranked.selectExpr("order_month", *drift, *MEASURES, "cost", "auc")

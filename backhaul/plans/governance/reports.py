@@ -24,8 +24,8 @@ def feature_inventory_by_version(spark: SparkSession, data_dir: str, out_dir: st
 
     Stores the ``feature_inventory``, the ``version_summary`` and a ``release_checklist``.
     """
-    store = Store(spark, out_dir)
-    inventory = store.write("feature_inventory", governance.inventory_features(read_table(spark, data_dir, "feature_lists")))
+    store, lists = Store(spark, out_dir), read_table(spark, data_dir, "feature_lists")
+    inventory = store.write("feature_inventory", governance.inventory_features(lists))
     summary = store.write("version_summary", governance.summarize_versions(inventory))
     store.write("release_checklist", governance.release_checklist(summary))
     return summary.drop("identifiers_used")
@@ -33,7 +33,8 @@ def feature_inventory_by_version(spark: SparkSession, data_dir: str, out_dir: st
 
 def feature_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each version's inputs belong to each business theme, with the first five as examples."""
-    used = read_table(spark, data_dir, "feature_lists").where("stage = 'used'").select("model_version", "feature").distinct()
+    lists = read_table(spark, data_dir, "feature_lists")
+    used = lists.where("stage = 'used'").select("model_version", "feature").distinct()
     grouped, keys = with_sql(used, {"feature_group": governance.FEATURE_GROUP}), ["model_version", "feature_group"]
     examples = first_per_key(grouped, keys, ["feature"], EXAMPLES, "place").groupBy(*keys)
     counts = grouped.groupBy(*keys).agg(*named({"feature_count": "count(1)"}))

@@ -58,8 +58,9 @@ def audit_stored_history(spark: SparkSession, data_dir: str, out_dir: str | None
 def customer_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders and returns, with their first twelve returned and kept order ids as evidence."""
     orders = read_history(spark, data_dir)
+    sequence = f"struct({', '.join(ORDER_SEQUENCE)})"
     summary = orders.groupBy("customer_id").agg(*named({
-        "customer_name": f"min_by(customer_name, struct({', '.join(ORDER_SEQUENCE)})) FILTER (WHERE customer_name IS NOT NULL)",
+        "customer_name": f"min_by(customer_name, {sequence}) FILTER (WHERE customer_name IS NOT NULL)",
         **_TOTALS,
         "return_rate": f"sum({LABEL}) / count(1)",
         "formula": f"concat(sum({LABEL}), '/', count(1))",
@@ -68,7 +69,8 @@ def customer_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     }))
 
     def listed(label: int) -> str:
-        return f"array_join(sort_array(collect_list(IF({LABEL} = {label}, struct(place, order_id), NULL))).order_id, ', ')"
+        in_sequence = f"sort_array(collect_list(IF({LABEL} = {label}, struct(place, order_id), NULL)))"
+        return f"array_join({in_sequence}.order_id, ', ')"
 
     earliest = first_per_key(orders, ["customer_id", LABEL], ORDER_SEQUENCE, EVIDENCE_ORDERS, "place")
     evidence = earliest.groupBy("customer_id").agg(*named({"returned_order_ids": listed(1), "kept_order_ids": listed(0)}))

@@ -43,7 +43,8 @@ def lookback_signal_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_return_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window length, how many of the returns that plain rolling counts include were unknown at order time."""
     counts = {days: (f"counted_returns_{days}d", f"unknown_returns_{days}d") for days in WINDOW_DAYS}
-    windows = unknown_return_history(_dated_orders(spark, data_dir)).selectExpr(stacked(counts, "window_days", "counted", "early"))
+    orders = unknown_return_history(_dated_orders(spark, data_dir))
+    windows = orders.selectExpr(stacked(counts, "window_days", "counted", "early"))
     totals = {
         "order_count": "count(1)",
         "counted_returns": "sum(counted)",

@@ -23,7 +23,8 @@ def target_encode_orders(spark: SparkSession, data_dir: str, out_dir: str | None
     """Five text values of each new order as their smoothed return rates in the history."""
     columns = ("channel_type", "payment_method", "province", "category", "brand")
     encoder = _reloaded(TargetEncoder.fit(read_history(spark, data_dir), columns), Store(spark, out_dir))
-    return encoder.transform(_described_orders(spark, data_dir)).selectExpr("order_id", *(f"{name}_enc" for name in columns))
+    encoded = encoder.transform(_described_orders(spark, data_dir))
+    return encoded.selectExpr("order_id", *(f"{name}_enc" for name in columns))
 
 
 def one_hot_encode_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,7 +28,8 @@ def cross_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         standing = f"IF(order_count >= {MIN_CELL_ORDERS}, struct({rate} AS rate, first_value, second_value), NULL)"
         return f"coalesce({standing} = min({standing}) OVER (PARTITION BY cross_name), false)"
 
-    return with_sql(cells, {"is_highest": leads("-return_rate"), "is_lowest": leads("return_rate")}).drop("return_count")
+    extremes = {"is_highest": leads("-return_rate"), "is_lowest": leads("return_rate")}
+    return with_sql(cells, extremes).drop("return_count")
 
 
 def province_payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def province_payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_logistics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province: delivery performance, cash use, leading courier, and returns after late and punctual delivery."""
     orders = read_history(spark, data_dir).where("province IS NOT NULL")
-    return with_sql(orders, {"gap": DELIVERY_GAP, "is_late": flag(f"{DELIVERY_GAP} > 0")}).groupBy("province").agg(*named({
+    timed = with_sql(orders, {"gap": DELIVERY_GAP, "is_late": flag(f"{DELIVERY_GAP} > 0")})
+    return timed.groupBy("province").agg(*named({
         "total_orders": "count(1)",
         "mean_delivery_days": "avg(delivery_days)",
         "mean_gap": "avg(gap)",
@@ -89,7 +91,8 @@ def segment_signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     singles = {
         "category": "category", "payment": "payment_method", "channel": "channel_type", "province": "province", "gender": "gender",
     }
-    groupings = {name: (column, "''") for name, column in singles.items()} | {name: CROSSES[name] for name in _STUDIED_CROSSES}
+    groupings = {name: (column, "''") for name, column in singles.items()}
+    groupings |= {name: CROSSES[name] for name in _STUDIED_CROSSES}
     rates = rate_table(read_history(spark, data_dir), groupings, ("feature", "first_value", "second_value"))
     return with_every(rate_correlations(rates, "feature"), zip(groupings), "feature string", {"order_count": 0})
 

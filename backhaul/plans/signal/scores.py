@@ -15,7 +15,8 @@ from backhaul.sources.tables import read_history, read_once
 
 def rule_risk_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's return risk by the fixed additive rules, without a trained model."""
-    return with_amount_rank(read_history(spark, data_dir)).selectExpr("order_id", "amount_rank", f"{risk_signal()} AS signal")
+    ranked = with_amount_rank(read_history(spark, data_dir))
+    return ranked.selectExpr("order_id", "amount_rank", f"{risk_signal()} AS signal")
 
 
 def relabel_by_risk_signal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

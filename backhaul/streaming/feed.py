@@ -22,7 +22,8 @@ def order_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{escape_glob(str(folder).rstrip('/'))}/{{shop_orders.parquet}}").dropDuplicates(["order_id"])
+    pattern = f"{escape_glob(str(folder).rstrip('/'))}/{{shop_orders.parquet}}"
+    return reader.parquet(pattern).dropDuplicates(["order_id"])
 
 
 def catch_up(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
@@ -51,9 +52,9 @@ class StreamTable:
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return a scan of what was stored, with the batch number in ``_batch``."""
         rows = with_sql(rows, {BATCH: f"{batch}L"})
-        earlier = {number: folder for number, folder in self._batches().items() if number < batch} if self._is_snapshot(batch) else {}
-        if earlier:
-            rows = self._newest(self._scan(earlier).unionByName(rows))
+        if self._is_snapshot(batch):
+            earlier = {number: folder for number, folder in self._batches().items() if number < batch}
+            rows = self._newest(self._scan(earlier).unionByName(rows)) if earlier else rows
         return self._store.write(f"batch-{batch:010d}", rows)
 
     def read(self) -> DataFrame:

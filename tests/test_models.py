@@ -45,7 +45,8 @@ def test_encoding_fills_gaps_and_ignores_unseen_values(spark):
 def test_a_reloaded_boosted_model_scores_alike_and_its_attributions_add_up(spark, orders, tmp_path):
     train, test = orders.where("int(order_id) < 400"), orders.where("int(order_id) >= 400")
     encoder, store = FeatureEncoder.fit(train, FEATURES), Store(spark, tmp_path)
-    model = RiskModel.fit(Boosted(tree_count=4, max_depth=3, stop_tolerance=None), encoder, encoder.points(train), balance=1)
+    learner = Boosted(tree_count=4, max_depth=3, min_leaf_rows=20, stop_tolerance=None)
+    model = RiskModel.fit(learner, encoder, encoder.points(train), balance=1)
     model.tuned(0.4).save(store)
     reloaded, scored = RiskModel.load(store), by_key(model.score(test))
 
