@@ -18,11 +18,15 @@ def _setting(text: str) -> tuple[str, object]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store its result as ``result`` beside its other outputs and show the first rows."""
     available = jobs()
-    parser = argparse.ArgumentParser(prog="backhaul", description="Order-history analytics and return-risk models on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="backhaul", description="Order-history analytics and return-risk models on Spark."
+    )
     parser.add_argument("job", nargs="?", choices=sorted(available), metavar="JOB", help="leave out to list all jobs")
     parser.add_argument("data_dir", nargs="?", metavar="DATA_DIR", help="folder with the input tables")
     parser.add_argument("--out", help="output folder (default: a new one inside spark.checkpoint.dir)")
-    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="such as seed=7")
+    parser.add_argument(
+        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="such as seed=7"
+    )
     arguments = parser.parse_args(argv)
 
     if arguments.job is None:

@@ -21,8 +21,8 @@ STORED_COUNTERS = ("is_repurchased_item", "days_since_last_order", "hist_order_c
 # Known only later: for experiments, never for scoring.
 DELIVERY = ("delivery_days", "delay_days")
 OUTCOME = (
-    "return_id", "return_reason", "return_scenario", "item_condition", "return_status", "refund_amount",
-    "risk_score", "risk_tier",
+    "return_id", "return_reason", "return_scenario", "item_condition", "return_status", "refund_amount", "risk_score",
+    "risk_tier",
 )
 
 CALENDAR = ("customer_tenure_months", "order_month", "order_dayofweek", "is_weekend")
@@ -36,17 +36,24 @@ PLAIN = _combine(CUSTOMER, PRODUCT, COURIER, PROMOTION, SALE, STORED_COUNTERS, C
 # The columns that every compact set starts from.
 CORE = _combine(
     STORED_COUNTERS,
-    ("category", "brand", "province", "payment_method", "channel_type", "product_rating", "total_amount",
-     "total_discount_pct", "delivery_time_expected_days", "order_hour"),
+    (
+        "category", "brand", "province", "payment_method", "channel_type", "product_rating", "total_amount",
+        "total_discount_pct", "delivery_time_expected_days", "order_hour",
+    ),
     ALERTS,
 )
 
 # The main model's 71 inputs; the row-exclusive and warehouse tables have the same columns.
 MAIN = _combine(
     PLAIN,
-    ("discount_amount_ratio", "amount_per_item", "log_total_amount", "high_value_order", "days_since_last_return",
-     "age_group", "is_bank_transfer", "is_credit_card", "logistics_risk"),
-    ALERTS, CORE_CROSSES, ["tier_payment"], window_columns(),
+    (
+        "discount_amount_ratio", "amount_per_item", "log_total_amount", "high_value_order", "days_since_last_return",
+        "age_group", "is_bank_transfer", "is_credit_card", "logistics_risk",
+    ),
+    ALERTS,
+    CORE_CROSSES,
+    ["tier_payment"],
+    window_columns(),
 )
 
 # The target-encoded version, with and without rolling windows and delivery times.
@@ -64,18 +71,30 @@ BASELINE_HISTORY = _combine(
     ("is_first_order", "is_high_risk_customer"),
 )
 BASELINE_BUSINESS = _combine(
-    ("channel_type", "payment_method", "membership_tier", "province", "category", "product_rating", "unit_price",
-     "promo_discount_pct", "total_amount", "delivery_time_expected_days", "return_rate_by_category"),
-    LOG_AMOUNTS, ALERTS, PATTERNS, ["is_impulse_buy", "gender_province"], CORE_CROSSES,
+    (
+        "channel_type", "payment_method", "membership_tier", "province", "category", "product_rating", "unit_price",
+        "promo_discount_pct", "total_amount", "delivery_time_expected_days", "return_rate_by_category",
+    ),
+    LOG_AMOUNTS,
+    ALERTS,
+    PATTERNS,
+    ["is_impulse_buy", "gender_province"],
+    CORE_CROSSES,
 )
 BASELINE = _combine(
     BASELINE_BUSINESS,
-    ("order_hour", "order_dayofweek", "is_weekend", "quantity", "is_fragile", "age", "customer_age_days",
-     "is_repurchased_item", "days_since_last_order"),
+    (
+        "order_hour", "order_dayofweek", "is_weekend", "quantity", "is_fragile", "age", "customer_age_days",
+        "is_repurchased_item", "days_since_last_order",
+    ),
     BASELINE_HISTORY,
 )
 _BASELINE_REDUCED = _combine(
-    CORE, ("customer_age_days", "age", "promo_discount_pct", "return_rate_by_category", "category_payment", "category_channel")
+    CORE,
+    (
+        "customer_age_days", "age", "promo_discount_pct", "return_rate_by_category", "category_payment",
+        "category_channel",
+    ),
 )
 EXPERIMENTS = {
     "plain": PLAIN,
@@ -92,21 +111,36 @@ HABITS = (
     "cust_category_return_rate_pti", "is_high_risk_customer_pti",
 )
 MANY_KEY = _combine(
-    PLAIN, ("age_group", "discount_amount_ratio", "is_bracketing", "is_first_order"), LOG_AMOUNTS, ALERTS, PATTERNS,
-    CORE_CROSSES, ("brand_channel", "courier_province", "category_province", "age_payment"),
-    HABITS, prior_columns(PRIOR_GROUPINGS),
+    PLAIN,
+    ("age_group", "discount_amount_ratio", "is_bracketing", "is_first_order"),
+    LOG_AMOUNTS,
+    ALERTS,
+    PATTERNS,
+    CORE_CROSSES,
+    ("brand_channel", "courier_province", "category_province", "age_payment"),
+    HABITS,
+    prior_columns(PRIOR_GROUPINGS),
 )
 MANY_KEY_COMPACT = _combine(
     CORE,
-    ("log_total_amount", "is_fashion_tv", "is_bracketing", "is_low_commitment", "cust_orders_before", "cust_returns_before"),
-    [f"{prefix}_return_rate_pti"
-     for prefix in ("cust", "cust_category", "sku", "brand", "cat", "pay", "channel", "cat_pay", "cat_channel")],
+    (
+        "log_total_amount", "is_fashion_tv", "is_bracketing", "is_low_commitment", "cust_orders_before",
+        "cust_returns_before",
+    ),
+    [
+        f"{prefix}_return_rate_pti"
+        for prefix in ("cust", "cust_category", "sku", "brand", "cat", "pay", "channel", "cat_pay", "cat_channel")
+    ],
 )
 CUSTOMER_WINDOW_DAYS = (7, 30, 60, 90, 180, 365)
 CUSTOMER_WINDOWS = window_columns(CUSTOMER_WINDOW_DAYS, "cust")
 
 REBALANCED_GROUPINGS = ("cust", "cat", "brand", "province", "pay", "channel", "courier")
 REBALANCED = _combine(
-    PLAIN, ("age_group", "discount_amount_ratio"), LOG_AMOUNTS, ALERTS, CORE_CROSSES,
+    PLAIN,
+    ("age_group", "discount_amount_ratio"),
+    LOG_AMOUNTS,
+    ALERTS,
+    CORE_CROSSES,
     [name for name in prior_columns(REBALANCED_GROUPINGS) if not name.endswith("avg_amount_before")],
 )

@@ -11,7 +11,7 @@ from backhaul.features import history, order_time, sets
 from backhaul.functions.sql import flag, with_sql
 from backhaul.operators.quantiles import exact_quantile, exact_quantiles
 from backhaul.operators.segments import overall_return_rate
-from backhaul.roles import LABEL, ROW_IDS, SPLIT, unsafe_inputs
+from backhaul.roles import LABEL, ROW_IDS
 from backhaul.runtime import checkpoint, concurrently
 
 UPPER_QUARTILE = 0.75
@@ -65,7 +65,9 @@ def with_row_exclusive_features(orders: DataFrame) -> DataFrame:
 
 def with_warehouse_features(orders: DataFrame) -> DataFrame:
     """``sets.MAIN`` by the warehouse's conventions, with strictly earlier history."""
-    flags, timed = concurrently(orders.sparkSession, lambda: _quartile_flags(orders), lambda: history.strict_history(orders))
+    flags, timed = concurrently(
+        orders.sparkSession, lambda: _quartile_flags(orders), lambda: history.strict_history(orders)
+    )
     return with_sql(timed, order_time.WAREHOUSE_FEATURES | flags)
 
 
@@ -100,14 +102,3 @@ def with_many_key_features(orders: DataFrame) -> DataFrame:
         orders.sparkSession, lambda: with_prior_rate_features(orders, tuple(history.PRIOR_GROUPINGS)), by_customer
     )
     return with_sql(priors.join(customers, "order_id"), {"is_first_order": flag("cust_orders_before = 0")})
-
-
-def feature_table(featured: DataFrame, features: Sequence[str], allow: Sequence[str] = ()) -> DataFrame:
-    """Keep the row ids, ``features``, the label and the split, if there is one.
-
-    Refuses identifiers and anything unknown at order time, unless it is named in ``allow``.
-    """
-    if unsafe := [name for name in unsafe_inputs(features) if name not in allow]:
-        raise ValueError(f"Not safe to use at order time: {', '.join(unsafe)}")
-    split = [SPLIT] if SPLIT in featured.columns else []
-    return featured.selectExpr(*ROW_IDS, *dict.fromkeys(features), LABEL, *split)

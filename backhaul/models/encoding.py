@@ -13,9 +13,9 @@ from backhaul.operators.segments import level_counts
 from backhaul.roles import LABEL
 from backhaul.runtime import checkpoint, concurrently
 
-# A text value needs this share of the training rows to be learned, which bounds a column to 100 values.
-# Rarer ones are treated like values never seen.
-MIN_LEVEL_SHARE = 0.01
+# The share of the training rows that a text value needs to be learned. It bounds a column to 100 indicators or
+# 1,000 rates; rarer values are treated like values never seen.
+MIN_LEVEL_SHARE = {"one_hot": 0.01, "target": 0.001}
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class FeatureEncoder:
         scaler, levels = concurrently(
             train.sparkSession,
             lambda: Scaler.fit(train, [name for name in features if name not in texts], all_medians=False),
-            lambda: _learn_levels(train, texts),
+            lambda: _learn_levels(train, texts, MIN_LEVEL_SHARE[text]),
         )
         return cls(scaler.scales, levels, text)
 
@@ -111,7 +111,7 @@ class FeatureEncoder:
         return cls(**document | {"scales": {name: Scale(**scale) for name, scale in document["scales"].items()}})
 
 
-def _learn_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float]]:
+def _learn_levels(train: DataFrame, columns: Sequence[str], min_share: float) -> dict[str, dict[str, float]]:
     """Per column and frequent value, its smoothed return rate in deviations from the overall rate."""
     if not columns:
         return {}
@@ -119,10 +119,12 @@ def _learn_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, dict[st
     size = max(kept + returned, 1)
     values = {name: f"coalesce({name}, '{MISSING}')" for name in columns}
     counts = level_counts(train, values, {"returns": f"sum({LABEL})"})
-    frequent = sorted(counts.where(f"frequency >= {MIN_LEVEL_SHARE * size}").collect())
+    frequent = sorted(counts.where(f"frequency >= {min_share * size}").collect())
 
     def standardized(rows: list) -> dict[str, float]:
-        excess = {row.value: (row.returns - row.frequency * returned / size) / (row.frequency + SMOOTHING) for row in rows}
+        excess = {
+            row.value: (row.returns - row.frequency * returned / size) / (row.frequency + SMOOTHING) for row in rows
+        }
         deviation = math.sqrt(sum(row.frequency * excess[row.value] ** 2 for row in rows) / size) or 1.0
         return {value: rate / deviation for value, rate in excess.items()}
 

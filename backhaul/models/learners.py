@@ -62,8 +62,12 @@ class Forest:
     def estimator(self, width: int, seed: int):
         """The estimator for points of ``width`` places."""
         return classification.RandomForestClassifier(
-            numTrees=self.tree_count, maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt", weightCol=WEIGHT, seed=seed,
+            numTrees=self.tree_count,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            weightCol=WEIGHT,
+            seed=seed,
         )
 
 
@@ -134,7 +138,12 @@ class SearchSpace:
 
         whole = [map(math.floor, spread(low, high + 1)) for low, high in (self.tree_count, self.max_depth)]
         rates = map(math.exp, spread(*map(math.log, self.learning_rate)))
-        return [Boosted(*settings) for settings in zip(*whole, rates, spread(*self.subsample), spread(*self.column_share))]
+        return [
+            Boosted(*settings) for settings in zip(*whole, rates, spread(*self.subsample), spread(*self.column_share))
+        ]
 
 
-WIDE_SEARCH = SearchSpace((100, 800), (3, 10), (0.01, 0.3), (0.6, 1.0), (0.6, 1.0))
+ROUTINE_SEARCH = SearchSpace()
+WIDE_SEARCH = SearchSpace(
+    tree_count=(100, 800), max_depth=(3, 10), learning_rate=(0.01, 0.3), subsample=(0.6, 1.0), column_share=(0.6, 1.0)
+)

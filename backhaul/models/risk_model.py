@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.functions.draws import uniform
-from backhaul.functions.sql import literal, with_sql
+from backhaul.functions.sql import literal
 from backhaul.models.encoding import FeatureEncoder
 from backhaul.models.learners import WATCHED, WEIGHT, Boosted, Learner
 from backhaul.operators.resampling import class_sizes
@@ -24,7 +24,10 @@ from backhaul.sources.store import Store
 WATCHED_SHARE = 0.15
 
 _COLUMNS = {
-    "featuresCol": "_features", "labelCol": LABEL, "probabilityCol": "_chances", "rawPredictionCol": "_margins",
+    "featuresCol": "_features",
+    "labelCol": LABEL,
+    "probabilityCol": "_chances",
+    "rawPredictionCol": "_margins",
     "predictionCol": "_class",
 }
 
@@ -40,7 +43,12 @@ class RiskModel:
 
     @classmethod
     def fit(
-        cls, learner: Learner, encoder: FeatureEncoder, points: DataFrame, balance: float | None = None, seed: int = DEFAULT_SEED
+        cls,
+        learner: Learner,
+        encoder: FeatureEncoder,
+        points: DataFrame,
+        balance: float | None = None,
+        seed: int = DEFAULT_SEED,
     ) -> "RiskModel":
         """Fit on the encoder's ``points``. With ``balance``, all returns together weigh that many times as much as
         all kept orders.
@@ -65,8 +73,12 @@ class RiskModel:
         started = time.perf_counter()
         classifier = estimator.fit(checkpoint(matrix), columns)
         notes = {
-            "learner": type(learner).__name__, "settings": asdict(learner), "seed": seed, "training_rows": kept + returned,
-            "positive_weight": positive_weight, "train_seconds": time.perf_counter() - started,
+            "learner": type(learner).__name__,
+            "settings": asdict(learner),
+            "seed": seed,
+            "training_rows": kept + returned,
+            "positive_weight": positive_weight,
+            "train_seconds": time.perf_counter() - started,
         }
         grown = {"trees_grown": classifier.getNumTrees} if isinstance(learner, Boosted) else {}
         return cls(encoder, classifier, notes=notes | grown)
@@ -103,8 +115,11 @@ class RiskModel:
     def save(self, store: Store, name: str = "model") -> None:
         """Replace the stored model ``name``."""
         document = {
-            "classifier": type(self.classifier).__name__, "threshold": self.threshold, "features": self.encoder.features,
-            "notes": self.notes, "encoder": self.encoder.to_document(),
+            "classifier": type(self.classifier).__name__,
+            "threshold": self.threshold,
+            "features": self.encoder.features,
+            "notes": self.notes,
+            "encoder": self.encoder.to_document(),
         }
         with store.replacing(name, document) as folder:
             self.classifier.save(f"{folder}/classifier")
@@ -114,7 +129,9 @@ class RiskModel:
         """The model last saved as ``name``."""
         document = store.read_document(name)
         classifier = getattr(classification, document["classifier"]).load(f"{store.location(name)}/classifier")
-        return cls(FeatureEncoder.from_document(document["encoder"]), classifier, document["threshold"], document["notes"])
+        return cls(
+            FeatureEncoder.from_document(document["encoder"]), classifier, document["threshold"], document["notes"]
+        )
 
 
 @dataclass(frozen=True)

@@ -84,13 +84,18 @@ class SlotEncoder:
         placed = with_sql(levels, {"place": recode("column_name", {name: i for i, name in enumerate(columns)})})
         numbered = with_row_number(placed, ["place", "value"], "number", rows=slot_count)
         name = safe_name("concat(column_name, '_', value)")
-        return cls(columns, slot_count, numbered.selectExpr("int(number - 1) AS slot", "column_name", "value", f"{name} AS name"))
+        return cls(
+            columns,
+            slot_count,
+            numbered.selectExpr("int(number - 1) AS slot", "column_name", "value", f"{name} AS name"),
+        )
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``slot_count``, the ascending ``active_slots`` and their ``active_names``. Unseen values have none."""
         active = f"array_compact(array({', '.join(f'_{name}' for name in self.columns)}))"
         return _with_codes(df, self.slots, self.columns, UNKNOWN, "struct(slot, name)").selectExpr(
-            *df.columns, f"{self.slot_count} AS slot_count", f"{active}.slot AS active_slots", f"{active}.name AS active_names"
+            *df.columns, f"{self.slot_count} AS slot_count", f"{active}.slot AS active_slots",
+            f"{active}.name AS active_names",
         )
 
     def save(self, store: Store, name: str) -> None:
@@ -135,8 +140,13 @@ class Scaler:
             return cls({})
         cells = orders.selectExpr(stacked({name: f"double({name})" for name in columns}, "name", "value"))
         found = cells.groupBy("name").agg(*named({
-            "size": "count(1)", "filled": "count(value)", "mean": "avg(value)", "variance": "var_pop(value)",
-            "lowest": "min(value)", "highest": "max(value)", "is_whole": "every(value = rint(value))",
+            "size": "count(1)",
+            "filled": "count(value)",
+            "mean": "avg(value)",
+            "variance": "var_pop(value)",
+            "lowest": "min(value)",
+            "highest": "max(value)",
+            "is_whole": "every(value = rint(value))",
         })).collect()
         moments = {row.name: row for row in found if row.filled}
         medians = exact_medians(orders, [name for name, row in moments.items() if all_medians or row.filled < row.size])

@@ -11,6 +11,7 @@ from backhaul.functions.measures import MEASURES, STANDARD_COSTS, Costs, Policy
 from backhaul.functions.numbers import ratio
 from backhaul.functions.sql import aliased, flag, named, stacked, with_sql
 from backhaul.operators.running import Total, running_totals
+from backhaul.operators.splits import part
 from backhaul.roles import SPLIT
 from backhaul.runtime import checkpoint
 
@@ -61,8 +62,10 @@ def sweep_thresholds(scores: DataFrame, keys: Sequence[str], costs: Costs = STAN
         return f"aggregate(steps, 0L, (total, step) -> total + {counted})"
 
     counts = {
-        "tp": tally("positives", ">="), "fp": tally("negatives", ">="),
-        "fn": tally("positives", "<"), "tn": tally("negatives", "<"),
+        "tp": tally("positives", ">="),
+        "fp": tally("negatives", ">="),
+        "fn": tally("positives", "<"),
+        "tn": tally("negatives", "<"),
     }
     thresholds = ladders.selectExpr("*", "explode(sequence(1, 99)) AS threshold_pct")
     return with_measures(thresholds.selectExpr(*keys, "threshold_pct", *aliased(counts)), costs)
@@ -81,8 +84,8 @@ def choose_thresholds(sweep: DataFrame, keys: Sequence[str], policies: Mapping[s
 
 def tune_then_test(sweep: DataFrame, keys: Sequence[str], policies: Mapping[str, Policy]) -> DataFrame:
     """Choose thresholds on the validation part of a sweep and return its test part at those thresholds."""
-    chosen = choose_thresholds(sweep.where(f"{SPLIT} = 'validation'"), keys, policies)
-    return chosen.join(sweep.where(f"{SPLIT} = 'test'").drop(SPLIT), [*keys, "threshold_pct"])
+    chosen = choose_thresholds(part(sweep, "validation"), keys, policies)
+    return chosen.join(part(sweep, "test").drop(SPLIT), [*keys, "threshold_pct"])
 
 
 def score_levels(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

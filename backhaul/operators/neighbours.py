@@ -71,7 +71,9 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
     def search_away(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or members.empty:
             return pd.DataFrame()
-        nearest = kdtree.nearest(members[axes].to_numpy(), visitors[axes].to_numpy(), count, visitors["reach"].to_numpy())
+        nearest = kdtree.nearest(
+            members[axes].to_numpy(), visitors[axes].to_numpy(), count, visitors["reach"].to_numpy()
+        )
         return visitors[["order_id"]].assign(**found(members, *nearest))
 
     def by_cell(df: DataFrame):

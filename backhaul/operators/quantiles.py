@@ -42,7 +42,9 @@ def quantile_summaries(
         below, above = found[name, math.floor(position)], found[name, math.ceil(position)]
         return below if below == above else below + (above - below) * float(position % 1)
 
-    summaries = {row.name: Summary(row.size, [interpolate(row.name, at) for at in positions[row.name]]) for row in sizes}
+    summaries = {
+        row.name: Summary(row.size, [interpolate(row.name, at) for at in positions[row.name]]) for row in sizes
+    }
     return {name: summaries.get(name, Summary(0, [None] * len(shares))) for name in values}
 
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from backhaul.functions.draws import random_bits, uniform
-from backhaul.functions.sql import first_match, recode, with_sql
+from backhaul.functions.sql import first_match, literal, recode, with_sql
 from backhaul.roles import DEFAULT_SEED, LABEL, SPLIT
 
 # Split schemes, as the relative size of each part.
@@ -22,6 +22,10 @@ SPLIT_64_16_20 = {"train": 64, "validation": 16, "test": 20}
 SPLIT_70_15_15 = {"train": 70, "validation": 15, "test": 15}
 SPLIT_60_20_20 = {"train": 60, "validation": 20, "test": 20}
 
+FOLDS = tuple(f"fold_{number}" for number in range(5))
+FIVE_FOLDS = dict.fromkeys(FOLDS, 20)
+FIVE_FOLDS_AND_TEST = dict.fromkeys(FOLDS, 16) | {"test": 20}
+
 _TICKET_BITS = 62
 _BITS_PER_PASS = 10
 
@@ -75,6 +79,16 @@ def split_by_id(train_share: float = 0.8) -> str:
     return f"IF({uniform('order_id', 'fixed split', 0)} < {train_share}, 'train', 'test')"
 
 
+def part(table: DataFrame, split: str) -> DataFrame:
+    """The rows of one split."""
+    return table.where(f"{SPLIT} = {literal(split)}")
+
+
+def all_but(table: DataFrame, split: str) -> DataFrame:
+    """The rows outside one split."""
+    return table.where(f"{SPLIT} != {literal(split)}")
+
+
 def _cumulative_shares(parts: Mapping) -> dict:
     whole = sum(parts.values())
     return {part: Fraction(reached) / Fraction(whole) for part, reached in zip(parts, accumulate(parts.values()))}

@@ -29,7 +29,11 @@ def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each model's ROC and precision-recall curves on its test orders, one per distinct score."""
     levels = metrics.score_levels(_test_scores(spark, data_dir), [MODEL])
     classes = levels.groupBy(MODEL).agg(*named({"returned": "sum(positives)", "kept": "sum(negatives)"}))
-    rates = {"recall": ratio("tp", "returned"), "false_positive_rate": ratio("fp", "kept"), "precision": "tp / (tp + fp)"}
+    rates = {
+        "recall": ratio("tp", "returned"),
+        "false_positive_rate": ratio("fp", "kept"),
+        "precision": "tp / (tp + fp)",
+    }
     return lookup(metrics.curve_points(levels, [MODEL]), classes, MODEL, "probability").selectExpr(
         MODEL, "point_no", "probability AS threshold", "tp", "fp", *aliased(rates)
     )
@@ -59,16 +63,21 @@ def model_version_comparison(spark: SparkSession, data_dir: str, out_dir: str |
         "inaccuracy": "-accuracy",
     })
     ranked = with_row_number(checkpoint(rated), ["shortfall", "inaccuracy", MODEL], "place")
-    return Store(spark, out_dir).write("version_comparison", ranked.selectExpr(
-        MODEL, "test_rows", "accuracy", "recall", "f1", "cost", "cost_per_1000", "rating", "performance_score",
-        "int(place) AS model_rank",
-    ))
+    return Store(spark, out_dir).write(
+        "version_comparison",
+        ranked.selectExpr(
+            MODEL, "test_rows", "accuracy", "recall", "f1", "cost", "cost_per_1000", "rating", "performance_score",
+            "int(place) AS model_rank",
+        ),
+    )
 
 
 def monthly_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality, cost and drift of the deployed risk score for each calendar month of the order history."""
     scores = read_history(spark, data_dir).where("order_date IS NOT NULL AND risk_score IS NOT NULL").selectExpr(
-        *aliased({"order_month": "trunc(date(order_date), 'month')", "y_true": LABEL, "probability": "double(risk_score)"})
+        *aliased(
+            {"order_month": "trunc(date(order_date), 'month')", "y_true": LABEL, "probability": "double(risk_score)"}
+        )
     )
     drift = {"scored_orders": "count(1)", "return_rate": "avg(y_true)", "mean_score": "avg(probability)"}
     counts = scores.groupBy("order_month").agg(*named(drift | metrics.confusion_cells()))

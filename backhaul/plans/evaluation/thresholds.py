@@ -22,7 +22,11 @@ SCENARIOS = {
     "accuracy_80": measures.nearest_accuracy(0.80),
     "accuracy_85": measures.nearest_accuracy(0.85),
 }
-POLICIES = {"balanced": measures.BALANCED, "recall_floor": measures.RECALL_FLOOR, "accuracy_first": measures.ACCURACY_FIRST}
+POLICIES = {
+    "balanced": measures.BALANCED,
+    "recall_floor": measures.RECALL_FLOOR,
+    "accuracy_first": measures.ACCURACY_FIRST,
+}
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,11 @@ def export_test_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
     predictions = store.write(
         "predictions", described.selectExpr(MODEL, "order_id", "y_true", "probability", *aliased(judged), *features)
     )
-    both = predictions.selectExpr("*", stacked({"default": "50", "optimal": "cost_threshold_pct"}, "scenario", "threshold_pct"))
+    both = predictions.selectExpr(
+        "*", stacked({"default": "50", "optimal": "cost_threshold_pct"}, "scenario", "threshold_pct")
+    )
     summary = evaluate_at(both, [MODEL, "scenario", "threshold_pct"], "threshold_pct / 100")
-    concurrently(spark, lambda: store.write_csv("predictions_csv", predictions), lambda: store.write("metric_summary", summary))
+    concurrently(
+        spark, lambda: store.write_csv("predictions_csv", predictions), lambda: store.write("metric_summary", summary)
+    )
     return predictions

@@ -28,18 +28,25 @@ def audit_stored_history(spark: SparkSession, data_dir: str, out_dir: str | None
     store = Store(spark, out_dir)
     error = "abs(hist_return_rate - prior_return_rate)"
     checks = lifetime_history(read_history(spark, data_dir).where("order_date IS NOT NULL")).selectExpr(
-        "order_id", "customer_id", "prior_orders", "prior_returns", *aliased({
+        "order_id",
+        "customer_id",
+        "prior_orders",
+        "prior_returns",
+        *aliased({
             "expected_rate": "prior_return_rate",
             "running_rate": f"(prior_returns + {LABEL}) / (prior_orders + 1)",
             "count_match": "hist_order_count = prior_orders",
             "rate_match": f"{error} <= 0.0001D + 0.00001D * prior_return_rate",
             "formula": "concat(prior_returns, '/', prior_orders)",
             "rate_error": error,
-        }), LABEL,
+        }),
+        LABEL,
     )
     checks = store.write("order_checks", checks)
     per_customer = checks.groupBy("customer_id").agg(*named({
-        "orders_checked": "count(1)", "return_count": f"sum({LABEL})", "final_rate": f"avg({LABEL})",
+        "orders_checked": "count(1)",
+        "return_count": f"sum({LABEL})",
+        "final_rate": f"avg({LABEL})",
         "largest_rate_error": "max(rate_error)",
     }))
     totals = checks.agg(*named({
@@ -73,7 +80,9 @@ def customer_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join({in_sequence}.order_id, ', ')"
 
     earliest = first_per_key(orders, ["customer_id", LABEL], ORDER_SEQUENCE, EVIDENCE_ORDERS, "place")
-    evidence = earliest.groupBy("customer_id").agg(*named({"returned_order_ids": listed(1), "kept_order_ids": listed(0)}))
+    evidence = earliest.groupBy("customer_id").agg(
+        *named({"returned_order_ids": listed(1), "kept_order_ids": listed(0)})
+    )
     return summary.join(evidence, "customer_id")
 
 

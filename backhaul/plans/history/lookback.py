@@ -24,7 +24,9 @@ def lookback_signal_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """For seven lookback lengths: how complete a customer's recent return rate and order count are, and how well
     they correlate with the next return."""
     series = [(measure, days) for measure in ("return_rate", "order_count") for days in LOOKBACK_DAYS]
-    columns = {place: (literal(m), literal(days), f"double(lagged_{m}_{days}d)") for place, (m, days) in enumerate(series)}
+    columns = {
+        place: (literal(m), literal(days), f"double(lagged_{m}_{days}d)") for place, (m, days) in enumerate(series)
+    }
     values = lagged_label_history(_dated_orders(spark, data_dir), LOOKBACK_DAYS).selectExpr(
         LABEL, stacked(columns, "place", "measure", "window_days", "value")
     )
@@ -64,7 +66,11 @@ def customer_activity_density(spark: SparkSession, data_dir: str) -> DataFrame:
     grains = {"month": month_number("order_date"), "week": week_number("order_date")}
     orders = _dated_orders(spark, data_dir).selectExpr("customer_id", LABEL, stacked(grains, "grain", "period"))
     periods = orders.groupBy("grain", "customer_id", "period").agg(*named({"has_return": f"max({LABEL})"}))
-    counts = {"customer_periods": "max(period) - min(period) + 1", "active_periods": "count(1)", "return_periods": "sum(has_return)"}
+    counts = {
+        "customer_periods": "max(period) - min(period) + 1",
+        "active_periods": "count(1)",
+        "return_periods": "sum(has_return)",
+    }
     customers = periods.groupBy("grain", "customer_id").agg(*named(counts))
     totals = customers.groupBy("grain").agg(*named({name: f"sum({name})" for name in counts}))
     return with_sql(with_every(totals, zip(grains), "grain string", dict.fromkeys(counts, 0)), {
@@ -82,7 +88,8 @@ def customer_timeline_distributions(spark: SparkSession, data_dir: str) -> DataF
         "returns_per_customer": (orders.groupBy("customer_id").agg(*named({"returns": f"sum({LABEL})"})), "returns"),
     }
     values = union_all(
-        rows.selectExpr(f"{literal(measure)} AS measure", f"bigint({value}) AS value") for measure, (rows, value) in measures.items()
+        rows.selectExpr(f"{literal(measure)} AS measure", f"bigint({value}) AS value")
+        for measure, (rows, value) in measures.items()
     )
     return values.where("value IS NOT NULL").groupBy("measure", "value").agg(*named({"frequency": "count(1)"}))
 

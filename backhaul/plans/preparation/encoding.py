@@ -11,7 +11,9 @@ from backhaul.sources.tables import read_history, read_once, read_table
 
 def _described_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_once(spark, data_dir, "shop_orders", "customer_id", "product_id", "channel_type", "payment_method")
-    return attach_dimensions(orders, {name: read_table(spark, data_dir, name) for name in ("shop_customers", "shop_products")})
+    return attach_dimensions(
+        orders, {name: read_table(spark, data_dir, name) for name in ("shop_customers", "shop_products")}
+    )
 
 
 def _reloaded(encoder, store: Store):
@@ -32,13 +34,16 @@ def one_hot_encode_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
     columns = ("channel_type", "payment_method", "province", "category")
     encoder = _reloaded(SlotEncoder.fit(read_history(spark, data_dir), columns), Store(spark, out_dir))
     return encoder.transform(_described_orders(spark, data_dir)).selectExpr(
-        "order_id", "slot_count", "active_slots", "active_names", f"{recode('membership_tier', TIER_ORDINALS)} AS tier_ordinal"
+        "order_id", "slot_count", "active_slots", "active_names",
+        f"{recode('membership_tier', TIER_ORDINALS)} AS tier_ordinal",
     )
 
 
 def standardize_new_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Six measures of each new order, filled and standardised with the history's medians, means and deviations."""
-    columns = ("quantity", "unit_price", "total_discount_pct", "total_amount", "delivery_time_expected_days", "order_hour")
+    columns = (
+        "quantity", "unit_price", "total_discount_pct", "total_amount", "delivery_time_expected_days", "order_hour",
+    )
     scaler = _reloaded(Scaler.fit(read_history(spark, data_dir), columns), Store(spark, out_dir))
     scaled = scaler.transform(read_once(spark, data_dir, "shop_orders", *columns))
     return scaled.selectExpr("order_id", *(f"{name}_z" for name in columns))

@@ -27,13 +27,17 @@ def numeric_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and upper cut-offs of the key number columns from one pass of sketches, within 0.1% in rank."""
-    return profiling.estimate_quantiles(read_history(spark, data_dir), KEY_NUMBERS, (25, 50, 75, 80, 90), rank_error=0.001)
+    return profiling.estimate_quantiles(
+        read_history(spark, data_dir), KEY_NUMBERS, (25, 50, 75, 80, 90), rank_error=0.001
+    )
 
 
 def top_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full correlation matrix of the sixteen number columns most correlated with the label."""
     pairs = profiling.correlations(read_history(spark, data_dir), NUMBER_COLUMNS).collect()
-    strength = sorted((-abs(p.correlation), p.column_a) for p in pairs if p.column_b == LABEL and p.correlation is not None)
+    strength = sorted(
+        (-abs(p.correlation), p.column_a) for p in pairs if p.column_b == LABEL and p.correlation is not None
+    )
     ranks = {name: rank for rank, (_, name) in enumerate(strength[:CORRELATED_COLUMNS], 1)}
     return small_table(
         spark,
@@ -57,7 +61,9 @@ def discount_spread_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_history(spark, data_dir)
     discounts = {str(label): f"IF({LABEL} = {label}, total_discount_pct, NULL)" for label in (0, 1)}
     labels, summaries = concurrently(
-        spark, orders.select(LABEL).distinct().collect, lambda: quantile_summaries(orders, discounts, [0, 0.25, 0.5, 0.75, 1])
+        spark,
+        orders.select(LABEL).distinct().collect,
+        lambda: quantile_summaries(orders, discounts, [0, 0.25, 0.5, 0.75, 1]),
     )
     return small_table(
         spark,

@@ -69,7 +69,9 @@ def behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     measures = {LABEL: LABEL, "delivery_gap": DELIVERY_GAP} | {name: flags[name] for name in patterns}
     orders = read_history(spark, data_dir).where("category IS NOT NULL AND province IS NOT NULL")
-    means = orders.groupBy("category", "province").agg(*named({name: f"avg({value})" for name, value in measures.items()}))
+    means = orders.groupBy("category", "province").agg(
+        *named({name: f"avg({value})" for name, value in measures.items()})
+    )
     return means.selectExpr("category", "province", stacked({name: name for name in measures}, "measure", "mean_value"))
 
 
@@ -89,7 +91,11 @@ def segment_signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether crossed categories say more about returns than single ones: how each grouping's return rate
     correlates with the label, linearly and by rank."""
     singles = {
-        "category": "category", "payment": "payment_method", "channel": "channel_type", "province": "province", "gender": "gender",
+        "category": "category",
+        "payment": "payment_method",
+        "channel": "channel_type",
+        "province": "province",
+        "gender": "gender",
     }
     groupings = {name: (column, "''") for name, column in singles.items()}
     groupings |= {name: CROSSES[name] for name in _STUDIED_CROSSES}

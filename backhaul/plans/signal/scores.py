@@ -42,7 +42,10 @@ def explanation_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     weights = scores.selectExpr("risk_tier", f"inline({last_entries('weights')}) AS (factor, weight)")
     return weights.where("weight IS NOT NULL").groupBy("risk_tier", "factor").agg(*named({
-        "weight_count": "count(1)", "mean_abs_weight": "avg(abs(weight))", "min_weight": "min(weight)", "max_weight": "max(weight)",
+        "weight_count": "count(1)",
+        "mean_abs_weight": "avg(abs(weight))",
+        "min_weight": "min(weight)",
+        "max_weight": "max(weight)",
     }))
 
 

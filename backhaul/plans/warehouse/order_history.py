@@ -31,7 +31,8 @@ def build_order_history(spark: SparkSession, data_dir: str, out_dir: str | None
     return wide.selectExpr(
         "order_id", "order_date", "customer_id", "membership_tier", "province", "product_id", "category",
         "supplier_name", "supplier_contact", "courier_name", "promo_name", "promo_discount_rate", "unit_price",
-        "total_amount", "delay_days", "return_id", "return_date", "refund_amount", "score_id", "risk_score", "is_returned",
+        "total_amount", "delay_days", "return_id", "return_date", "refund_amount", "score_id", "risk_score",
+        "is_returned",
     )
 
 
@@ -56,7 +57,8 @@ def collect_labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     returns = read_once(spark, data_dir, "order_returns", "order_id", *returned)
     labelled = with_children(orders, returns, "order_id", salt_from="return_id")
     return labelled.selectExpr(
-        "order_id", "order_date", *shown, *sale, "return_id", *returned, f"{flag('return_id IS NOT NULL')} AS is_returned"
+        "order_id", "order_date", *shown, *sale, "return_id", *returned,
+        f"{flag('return_id IS NOT NULL')} AS is_returned",
     ).withColumnRenamed("discount_rate", "promo_discount_rate")
 
 
@@ -99,11 +101,16 @@ def extract_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns one row per member with that order, its name and its chief attribute.
     """
     history = read_history(spark, data_dir)
-    stored = Store(spark, out_dir).write_all({table: extract_dimension(history, table) for table, *_ in DIMENSIONS.values()})
+    stored = Store(spark, out_dir).write_all(
+        {table: extract_dimension(history, table) for table, *_ in DIMENSIONS.values()}
+    )
     return union_all(
         stored[table].selectExpr(*aliased({
-            "dimension": literal(dimension), "member_id": key, "source_order_id": "source_order_id",
-            "member_name": name, "attribute": attribute,
+            "dimension": literal(dimension),
+            "member_id": key,
+            "source_order_id": "source_order_id",
+            "member_name": name,
+            "attribute": attribute,
         }))
         for dimension, (table, key, name, attribute) in DIMENSIONS.items()
     )

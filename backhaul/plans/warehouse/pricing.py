@@ -38,5 +38,6 @@ def active_promotion_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     total = clip("campaign_pct + tier_pct", 0, MAX_DISCOUNT)
     return with_sql(matched, discounts).selectExpr(
-        "order_id", *discounts, f"{total} AS total_pct", f"double(unit_price) * quantity * (1 - {total}) AS priced_amount"
+        "order_id", *discounts, f"{total} AS total_pct",
+        f"double(unit_price) * quantity * (1 - {total}) AS priced_amount",
     )

@@ -9,8 +9,8 @@ ROW_IDS = ("order_id", "customer_id", "order_date")
 
 # Columns filled in by a return or by an earlier scorer. They give the label away.
 OUTCOME_COLUMNS = (
-    "return_id", "return_date", "return_reason", "return_scenario", "item_condition", "return_status",
-    "refund_amount", "score_id", "risk_score", "risk_tier", "scored_at", "shap_values",
+    "return_id", "return_date", "return_reason", "return_scenario", "item_condition", "return_status", "refund_amount",
+    "score_id", "risk_score", "risk_tier", "scored_at", "shap_values",
 )
 
 # Columns known only once the parcel has arrived.

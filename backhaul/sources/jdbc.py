@@ -28,8 +28,13 @@ def read_database_table(
     """
     column, lowest, highest = split_by
     reader = spark.read.format("jdbc").options(
-        dbtable=table, partitionColumn=column, lowerBound=lowest, upperBound=highest, numPartitions=connections,
-        fetchsize=10_000, preferTimestampNTZ=True,
+        dbtable=table,
+        partitionColumn=column,
+        lowerBound=lowest,
+        upperBound=highest,
+        numPartitions=connections,
+        fetchsize=10_000,
+        preferTimestampNTZ=True,
     )
     return _as_declared(reader.options(**connection).load(), layout)
 

@@ -63,26 +63,25 @@ SHOP_TABLES = {
     "shop_orders": _typed_as_wide(
         "order_id", "customer_id", "product_id", "courier_id", "promo_id", "order_date", "expected_delivery_date",
         "delivery_date", "delivery_time_expected_days", "channel_type", "payment_method", "quantity", "unit_price",
-        "tier_discount_pct", "campaign_discount_pct", "total_discount_pct", "discount_applied_amount",
-        "total_amount", "delivery_days", "is_repurchased_item", "order_hour", "days_since_last_order",
-        "hist_order_count", "hist_return_rate", "is_returned",
+        "tier_discount_pct", "campaign_discount_pct", "total_discount_pct", "discount_applied_amount", "total_amount",
+        "delivery_days", "is_repurchased_item", "order_hour", "days_since_last_order", "hist_order_count",
+        "hist_return_rate", "is_returned",
     ),
     "shop_customers": _typed_as_wide(
         "customer_id", "customer_name", "customer_phone", "gender", "age", "membership_tier", "preferred_channel",
         "province", "registration_date", "customer_age_days",
     ),
     "shop_products": _typed_as_wide(
-        "product_id", "product_name", "category", "brand", "supplier_id", "unit_price", "is_fragile",
-        "product_rating",
+        "product_id", "product_name", "category", "brand", "supplier_id", "unit_price", "is_fragile", "product_rating"
     ),
     "shop_suppliers": _typed_as_wide("supplier_id", "supplier_name", "contact"),
     "couriers": _typed_as_wide(
-        "courier_id", "courier_name", "courier_type", "avg_delivery_days", "damage_rate", "coverage_region",
+        "courier_id", "courier_name", "courier_type", "avg_delivery_days", "damage_rate", "coverage_region"
     ),
     "promotions": _typed_as_wide("promo_id", "promo_name", "promo_type", "discount_rate", "start_date", "end_date"),
     "order_returns": _typed_as_wide(
-        "return_id", "order_id", "customer_id", "return_date", "return_reason", "return_scenario",
-        "item_condition", "return_status", "refund_amount",
+        "return_id", "order_id", "customer_id", "return_date", "return_reason", "return_scenario", "item_condition",
+        "return_status", "refund_amount",
     ),
     "risk_scores": _typed_as_wide("score_id", "order_id", "risk_score", "risk_tier", "scored_at", "shap_values"),
 }
@@ -92,8 +91,12 @@ TABLES = SHOP_TABLES | {
     "order_export": {"line_no": "bigint"} | dict.fromkeys(ORDER_HISTORY, "string"),
     "feature_lists": {"model_version": "string", "stage": "string", "feature": "string"},
     "model_scores": {
-        "order_id": "string", "customer_id": "string", "model_version": "string", "dataset_split": "string",
-        "y_true": "int", "probability": "double",
+        "order_id": "string",
+        "customer_id": "string",
+        "model_version": "string",
+        "dataset_split": "string",
+        "y_true": "int",
+        "probability": "double",
     },
 }
 

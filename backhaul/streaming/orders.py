@@ -33,11 +33,14 @@ def stream_feature_snapshots(
 
     def snapshot(orders: DataFrame, batch: int) -> None:
         described = strict_history(shop.describe(arrivals.write(batch, orders)), [90], shop.history)
-        snapshots.write(batch, described.selectExpr(
-            "order_id", "membership_tier", "category", "courier_type", "promo_type",
-            *(f"coalesce({name}, {default}) AS {name}" for name, default in ORDER_DEFAULTS.items()),
-            "hist_order_count", "hist_return_rate", "hist_order_count_90d", "hist_return_rate_90d",
-        ))
+        snapshots.write(
+            batch,
+            described.selectExpr(
+                "order_id", "membership_tier", "category", "courier_type", "promo_type",
+                *(f"coalesce({name}, {default}) AS {name}" for name, default in ORDER_DEFAULTS.items()),
+                "hist_order_count", "hist_return_rate", "hist_order_count_90d", "hist_return_rate_90d",
+            ),
+        )
 
     catch_up(order_stream(spark, data_dir, files_per_batch), store, snapshot)
     return snapshots.read().drop(BATCH)
@@ -72,7 +75,9 @@ def stream_score_orders(
         return checkpoint(scored.selectExpr("order_id", "probability AS batch_probability"))
 
     stream = order_stream(spark, data_dir, files_per_batch)
-    streamed, batch = concurrently(spark, lambda: score_arrivals(stream, shop, model, store.within("order_scores")), score_at_once)
+    streamed, batch = concurrently(
+        spark, lambda: score_arrivals(stream, shop, model, store.within("order_scores")), score_at_once
+    )
     return streamed.join(batch, "order_id", "left").selectExpr(
         "order_id", "probability AS realtime_probability", "batch_probability",
         f"coalesce(abs(probability - batch_probability) <= {SCORE_TOLERANCE}D, false) AS scores_agree", "risk_label",

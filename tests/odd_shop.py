@@ -18,7 +18,9 @@ RESELLER = "C00"
 START = datetime(2024, 3, 10, 2, 30)
 
 _CHOICES = {
-    "customer_name": ["Ann Other", 'Bo "Quote" Lee', "back\\slash", "two\nlines", "cr\r\nlf", "ลูกค้า", " pad ", "None", ""],
+    "customer_name": [
+        "Ann Other", 'Bo "Quote" Lee', "back\\slash", "two\nlines", "cr\r\nlf", "ลูกค้า", " pad ", "None", "",
+    ],
     "gender": ["Female", "Male", "female", ""],
     "age": [-3, 0, 18, 20, 24, 25, 35, 50, 55, 120, 121],
     "membership_tier": ["Bronze", "Silver", "Gold", "Platinum", "Staff"],
@@ -51,8 +53,8 @@ _BY_TYPE = {
     "decimal(5,4)": [Decimal(text) for text in ("0", "0.05", "0.10", "0.15", "0.20", "0.2001", "0.5", "0.93")],
 }
 _CORRUPT_CELLS = [
-    None, "", "  ", "nan", "None", "NaN", "1,250.00", "12 pcs", "1e3", ".5", "2.0", "2.5", "-7", "999", "0.125", "0.00005",
-    "2023-02-30", "2023-01-01 24:00:00", "2023-01-01T10:00:00", "2023-1-1", "2023-06-01", "Not Returned",
+    None, "", "  ", "nan", "None", "NaN", "1,250.00", "12 pcs", "1e3", ".5", "2.0", "2.5", "-7", "999", "0.125",
+    "0.00005", "2023-02-30", "2023-01-01 24:00:00", "2023-01-01T10:00:00", "2023-1-1", "2023-06-01", "Not Returned",
 ]
 
 
@@ -113,8 +115,10 @@ def odd_tables() -> dict[str, list[dict]]:
         "PROMO_3": (date(2024, 1, 1), None),
         "PROMO_4": (date(2024, 9, 1), date(2024, 3, 1)),
     }
-    names = ["age", "age_group", "age_group_<20", "risk_tier", "risk_tier_High", "delay_days", "order_id", "is_returned",
-             "hist_spend_sum_30d", "dataset_split", "registration_date", "Brand", "a_b", "axb_c", "a%", "zzz"]
+    names = [
+        "age", "age_group", "age_group_<20", "risk_tier", "risk_tier_High", "delay_days", "order_id", "is_returned",
+        "hist_spend_sum_30d", "dataset_split", "registration_date", "Brand", "a_b", "axb_c", "a%", "zzz",
+    ]
     return {
         "order_history": history,
         "order_export": [line | {"line_no": 3 * number} for number, line in enumerate(lines)],
@@ -126,7 +130,8 @@ def odd_tables() -> dict[str, list[dict]]:
         "shop_suppliers": make.keyed("shop_suppliers", ["S0", "S1"]),
         "couriers": make.keyed("couriers", ["K0", "K1"]),
         "promotions": [
-            make.row("promotions", promo_id=key, start_date=start, end_date=end) for key, (start, end) in periods.items()
+            make.row("promotions", promo_id=key, start_date=start, end_date=end)
+            for key, (start, end) in periods.items()
         ],
         "feature_lists": [
             {"model_version": version, "stage": stage, "feature": name}
@@ -136,12 +141,19 @@ def odd_tables() -> dict[str, list[dict]]:
         ],
         "model_scores": [
             {
-                "order_id": f"O{number:03d}", "customer_id": RESELLER, "model_version": version,
-                "dataset_split": make.random.choice(splits), "y_true": make.random.choice(labels),
+                "order_id": f"O{number:03d}",
+                "customer_id": RESELLER,
+                "model_version": version,
+                "dataset_split": make.random.choice(splits),
+                "y_true": make.random.choice(labels),
                 "probability": make.random.choice(scores),
             }
             for version, (splits, labels, scores) in {
-                "on_thresholds": (["validation", "test"], [0, 1], [0.0, 0.07, 0.29, 0.5, 0.57, 0.58, 0.5699999999999999, 1.0]),
+                "on_thresholds": (
+                    ["validation", "test"],
+                    [0, 1],
+                    [0.0, 0.07, 0.29, 0.5, 0.57, 0.58, 0.5699999999999999, 1.0],
+                ),
                 "constant": (["validation", "test"], [0, 1], [0.3]),
                 "no_returns": (["validation", "test"], [0], [0.1, 0.9]),
                 "test_only": (["test"], [0, 1], [number / 97 for number in range(97)]),

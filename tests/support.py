@@ -22,7 +22,11 @@ CROWDED = {MIN_SLICE_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 def local_session(checkpoint_dir: str) -> SparkSession:
     """A small local session that keeps its checkpoints in the given folder."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.checkpoint.dir": checkpoint_dir}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.checkpoint.dir": checkpoint_dir,
+    }
     spark = build_session("backhaul-tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark

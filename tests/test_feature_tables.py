@@ -3,17 +3,22 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from backhaul.features import sets, tables
+from backhaul.features import sets, versions
 from backhaul.models.encoding import FeatureEncoder
 from backhaul.operators.splits import split_by_id
-from backhaul.plans.features import versions
+from backhaul.plans.features import datasets
 from backhaul.roles import unsafe_inputs
 from backhaul.sources.store import Store
-from backhaul.sources.tables import read_history
 from tests.support import records
 
 ORDER_TIME_SETS = [
-    sets.MAIN, sets.SAFE_ROLLING, sets.SAFE_COMPACT, sets.BASELINE, sets.MANY_KEY, sets.MANY_KEY_COMPACT, sets.REBALANCED,
+    sets.MAIN,
+    sets.SAFE_ROLLING,
+    sets.SAFE_COMPACT,
+    sets.BASELINE,
+    sets.MANY_KEY,
+    sets.MANY_KEY_COMPACT,
+    sets.REBALANCED,
     *sets.EXPERIMENTS.values(),
 ]
 
@@ -23,14 +28,13 @@ def test_order_time_sets_hold_nothing_unsafe(features):
     assert unsafe_inputs(features) == []
 
 
-def test_a_leaking_feature_is_refused_unless_allowed(spark, odd_shop):
-    orders = read_history(spark, odd_shop)
+def test_a_leaking_feature_is_refused_unless_named_as_late():
     with pytest.raises(ValueError, match="refund_amount, customer_name"):
-        tables.feature_table(orders, ["age", "refund_amount", "customer_name"])
-    assert "delay_days" in tables.feature_table(orders, ["delay_days"], allow=["delay_days"]).columns
+        versions.BASELINE.plus(["age", "refund_amount", "customer_name"])
+    assert "delay_days" in versions.BASELINE.plus(late=["delay_days"]).columns
 
 
-@pytest.mark.parametrize("table_job", [versions.known_return_feature_table, versions.row_exclusive_feature_table])
+@pytest.mark.parametrize("table_job", [datasets.known_return_feature_table, datasets.row_exclusive_feature_table])
 def test_stored_tables_have_76_columns_and_a_fifth_of_each_class_in_test(spark, odd_shop, tmp_path, table_job):
     table_job(spark, odd_shop, tmp_path)
     store = Store(spark, tmp_path)
@@ -49,7 +53,7 @@ def test_the_split_by_id_sends_four_fifths_to_training(spark):
 
 
 def test_only_the_baseline_training_set_is_balanced_and_sets_the_scale(spark, odd_shop, tmp_path):
-    versions.baseline_feature_table(spark, odd_shop, tmp_path)
+    datasets.baseline_feature_table(spark, odd_shop, tmp_path)
     store = Store(spark, tmp_path)
     train, test = records(store.read("train_set")), records(store.read("test_set"))
     encoder = FeatureEncoder.from_document(store.read_document("encoder"))
@@ -63,10 +67,11 @@ def test_only_the_baseline_training_set_is_balanced_and_sets_the_scale(spark, od
 
 
 def test_every_version_is_exported_whole_with_its_documentation(spark, odd_shop, tmp_path):
-    summary = records(versions.export_feature_frames_by_version(spark, odd_shop, tmp_path))
+    summary = records(datasets.export_feature_frames_by_version(spark, odd_shop, tmp_path))
 
-    for version, (_, features, scheme) in versions.VERSIONS.items():
-        store, parts = Store(spark, tmp_path / version), [row for row in summary if row["model_version"] == version]
+    for name, (version, scheme) in datasets.EXPORTED.items():
+        store, features = Store(spark, tmp_path / name), version.features
+        parts = [row for row in summary if row["model_version"] == name]
         dropped = {row["feature"]: row["status"] for row in records(store.read("dropped_features"))}
         assert {row["dataset_split"] for row in parts} == set(scheme)
         assert sum(row["order_count"] for row in parts) == store.read("features").count() == 300

@@ -14,19 +14,34 @@ def evaluate(spark, expression: str, values, kind: str = "string") -> list:
     return [row[0] for row in small_table(spark, zip(values), f"x {kind}").selectExpr(expression).collect()]
 
 
-@pytest.mark.parametrize("value", ["it's", "a\\", "\\'", "${env:HOME}", "two\nlines", "-- no", "😀", -1e-7, 1e300, -3, True, None])
+@pytest.mark.parametrize(
+    "value", ["it's", "a\\", "\\'", "${env:HOME}", "two\nlines", "-- no", "😀", -1e-7, 1e300, -3, True, None]
+)
 def test_literals_come_back_unchanged(spark, value):
     assert evaluate(spark, literal(value), ["any"]) == [value]
 
 
 def test_only_plain_decimals_are_numbers(spark):
-    cells = {"-2.50": -2.5, "007": 7, "1,250.00": None, "12 pcs": None, "1e3": None, ".5": None, "5.": None, "+1": None, "NaN": None, "١": None}
+    cells = {
+        "-2.50": -2.5,
+        "007": 7,
+        "1,250.00": None,
+        "12 pcs": None,
+        "1e3": None,
+        ".5": None,
+        "5.": None,
+        "+1": None,
+        "NaN": None,
+        "١": None,
+    }
     assert evaluate(spark, text.parse_number("x"), cells) == list(cells.values())
 
 
 def test_only_real_iso_dates_are_times(spark):
     cells = {"2024-02-29": datetime(2024, 2, 29), "2023-01-01 23:59:59": datetime(2023, 1, 1, 23, 59, 59)}
-    cells |= dict.fromkeys(["2023-02-29", "2023-1-1", "2023-01-01 24:00:00", "2023-01-01 10:00", "0000-01-01", "now", None])
+    cells |= dict.fromkeys(
+        ["2023-02-29", "2023-1-1", "2023-01-01 24:00:00", "2023-01-01 10:00", "0000-01-01", "now", None]
+    )
     assert evaluate(spark, text.parse_time("x"), cells) == list(cells.values())
 
 
@@ -43,7 +58,11 @@ def test_clipping_keeps_null(spark):
 def test_elapsed_days_are_floored_and_weeks_end_on_sunday(spark):
     moments = [datetime(2025, 1, 4, 22), datetime(2025, 1, 5, 23, 59), datetime(2025, 1, 6)]
     assert evaluate(spark, dates.elapsed_days("DATE '2025-01-05'", "x"), moments, "timestamp_ntz") == [-1, 0, 1]
-    assert evaluate(spark, dates.week_end("x"), moments, "timestamp_ntz") == [date(2025, 1, 5), date(2025, 1, 5), date(2025, 1, 12)]
+    assert evaluate(spark, dates.week_end("x"), moments, "timestamp_ntz") == [
+        date(2025, 1, 5),
+        date(2025, 1, 5),
+        date(2025, 1, 12),
+    ]
     assert evaluate(spark, dates.from_micros(dates.micros("x")), moments, "timestamp_ntz") == moments
 
 
@@ -61,5 +80,7 @@ def test_explanations_are_read_whole_or_not_at_all(spark):
         " {} ": [],
         str(many): list(many.items()),
     }
-    cells |= dict.fromkeys(['{"a": 1', '{"a": 1} x', '{"a": "1"}', '{"a": NaN}', '{"a": {"b": 1}}', '{"a": true}', '[{"a": 1}]', None])
+    cells |= dict.fromkeys(
+        ['{"a": 1', '{"a": 1} x', '{"a": "1"}', '{"a": NaN}', '{"a": {"b": 1}}', '{"a": true}', '[{"a": 1}]', None]
+    )
     assert evaluate(spark, last_entries(parse_weights("x")), cells) == list(cells.values())

@@ -13,13 +13,24 @@ from tests.support import by_key, settings, table_of
 
 def order(order_id, day, returned, amount=10, **more):
     placed = day and datetime.fromisoformat(f"2025-{day}")
-    return dict(order_id=order_id, customer_id="a", order_date=placed, is_returned=returned, total_amount=Decimal(amount), **more)
+    return dict(
+        order_id=order_id,
+        customer_id="a",
+        order_date=placed,
+        is_returned=returned,
+        total_amount=Decimal(amount),
+        **more,
+    )
 
 
 # Two orders share an instant, the fourth is exactly 30 days after the first, and the last is undated.
 TIMELINE = [
-    order("1", "01-01", 1, 10), order("2", "01-11", 0, 20), order("3", "01-11", 1, 30), order("4", "01-31", 1, 40),
-    order("5", "03-15", 0, 50), order("6", None, 1, 60),
+    order("1", "01-01", 1, 10),
+    order("2", "01-11", 0, 20),
+    order("3", "01-11", 1, 30),
+    order("4", "01-31", 1, 40),
+    order("5", "03-15", 0, 50),
+    order("6", None, 1, 60),
 ]
 
 
@@ -60,17 +71,18 @@ def test_lagged_labels_reach_one_order_beyond_the_window(spark):
 
 def test_a_return_counts_only_once_it_is_known(spark):
     orders = [
-        order("1", "01-01", 1, return_date=datetime(2025, 2, 10)), order("2", "02-01", 0), order("3", "02-10", 0),
-        order("4", "02-20", 0), order("5", "03-13", 0),
+        order("1", "01-01", 1, return_date=datetime(2025, 2, 10)),
+        order("2", "02-01", 0),
+        order("3", "02-10", 0),
+        order("4", "02-20", 0),
+        order("5", "03-13", 0),
     ]
     found = history.known_return_history(table_of(spark, "order_history", orders), [30])
     assert columns(found, "hist_return_count_30d", "days_since_last_return") == [[0, 0, 0, 1, 0], [-1, -1, -1, 10, 31]]
 
 
 def test_a_return_dated_before_its_order_waits_for_the_order(spark):
-    orders = [
-        order("1", "02-01", 0), order("2", "03-01", 1, return_date=datetime(2025, 1, 20)), order("3", "03-02", 0),
-    ]
+    orders = [order("1", "02-01", 0), order("2", "03-01", 1, return_date=datetime(2025, 1, 20)), order("3", "03-02", 0)]
     found = history.known_return_history(table_of(spark, "order_history", orders), [30, 60])
     assert columns(found, "hist_return_count_30d", "hist_return_count_60d") == [[0, 0, 0], [0, 0, 1]]
 

@@ -14,14 +14,21 @@ def test_measures_and_cost_follow_from_the_counts(spark):
     counts = small_table(spark, [(2223, 411, 701, 6665), (0, 0, 0, 4)], COUNTS)
     busy, idle = metrics.with_measures(counts, measures.DEPLOYMENT_COSTS).collect()
 
-    assert [busy.accuracy, busy.precision, busy.recall, busy.f1] == pytest.approx([0.8888, 0.8440, 0.7603, 0.7999], abs=5e-5)
+    assert [
+        busy.accuracy,
+        busy.precision,
+        busy.recall,
+        busy.f1,
+    ] == pytest.approx([0.8888, 0.8440, 0.7603, 0.7999], abs=5e-5)
     assert busy.cost == 371_050
     assert [idle.accuracy, idle.precision, idle.recall, idle.f1] == [1, 0, 0, 0]
 
 
 def test_a_score_on_a_threshold_is_flagged_and_the_next_lower_double_is_not(spark):
     rows = [(label, score) for k in range(1, 100) for label, score in ((1, k / 100), (0, math.nextafter(k / 100, 0)))]
-    sweep = by_key(metrics.sweep_thresholds(small_table(spark, rows, "y_true int, probability double"), []), "threshold_pct")
+    sweep = by_key(
+        metrics.sweep_thresholds(small_table(spark, rows, "y_true int, probability double"), []), "threshold_pct"
+    )
 
     assert {k: (row["tp"], row["fp"]) for k, row in sweep.items()} == {k: (100 - k, 99 - k) for k in range(1, 100)}
 

@@ -28,7 +28,9 @@ def orders(spark):
 
 
 def test_encoding_fills_gaps_and_ignores_unseen_values(spark):
-    train = small_table(spark, [("a", 1, 1.0, "red", None), ("b", 0, 3.0, "blue", None), ("c", 0, None, None, None)], SCHEMA)
+    train = small_table(
+        spark, [("a", 1, 1.0, "red", None), ("b", 0, 3.0, "blue", None), ("c", 0, None, None, None)], SCHEMA
+    )
     new = small_table(spark, [("x", 0, None, "red", 5.0), ("y", 0, 3.0, "green", None)], SCHEMA)
     encoder = FeatureEncoder.fit(train, FEATURES, text="one_hot")
 
@@ -38,6 +40,7 @@ def test_encoding_fills_gaps_and_ignores_unseen_values(spark):
     assert [name for _, name in encoder.places] == ["size", "noise", "colour=__MISSING__", "colour=blue", "colour=red"]
     assert points(encoder) == [[0, 5, 0, 0, 1], [pytest.approx(math.sqrt(1.5)), 0, 0, 0, 0]]
     assert points(replace(encoder, kept=[4, 1])) == [[5, 1], [0, 0]]
+    assert points(encoder.without_first_levels())[0] == [0, 5, 0, 1]
     (red,), (green,) = points(replace(encoder, text="target").only(["colour"]))
     assert red > 0 == green
 

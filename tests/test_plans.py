@@ -37,10 +37,15 @@ def test_twelve_groupings_shuffle_the_orders_once_and_join_nothing(spark, odd_sh
 
 
 def test_first_orders_are_cut_before_the_shuffle(spark, odd_shop, plan):
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan(customer_return_summary(spark, odd_shop)).splitlines())
+    assert any(
+        "WindowGroupLimit" in line and "Partial" in line
+        for line in plan(customer_return_summary(spark, odd_shop)).splitlines()
+    )
 
 
-@pytest.mark.parametrize("lookup", [history_as_of_lookup, active_promotion_pricing, threshold_sweep, customer_lifetime_history])
+@pytest.mark.parametrize(
+    "lookup", [history_as_of_lookup, active_promotion_pricing, threshold_sweep, customer_lifetime_history]
+)
 def test_nothing_is_paired_gathered_in_one_task_or_sent_to_python(spark, odd_shop, crowded, plan, lookup):
     text = plan(lookup(spark, odd_shop))
     assert not any(operator in text for operator in ("NestedLoop", "Cartesian", "SinglePartition", "Python"))

@@ -18,11 +18,17 @@ from tests.support import by_key, records, run_sql, sample_data, table_of
 
 
 def test_samples_come_from_the_lowest_ids_that_have_a_value(spark):
-    table = spark.range(1000).selectExpr("999 - id AS order_id", "IF(id % 100 = 0, id, NULL) AS sparse", "string(NULL) AS empty")
+    table = spark.range(1000).selectExpr(
+        "999 - id AS order_id", "IF(id % 100 = 0, id, NULL) AS sparse", "string(NULL) AS empty"
+    )
     found = by_key(profiling.profile_columns(table), "column_name")
 
-    assert [found[name]["sample_values"] for name in table.columns] == ["0 | 1 | 2 | 3 | 4", "900 | 800 | 700 | 600 | 500", ""]
-    assert [(found[name]["ordinal"], found[name]["unique_count"]) for name in table.columns] == [(1, 1000), (2, 10), (3, 0)]
+    assert [
+        found[name]["sample_values"] for name in table.columns
+    ] == ["0 | 1 | 2 | 3 | 4", "900 | 800 | 700 | 600 | 500", ""]
+    assert [
+        (found[name]["ordinal"], found[name]["unique_count"]) for name in table.columns
+    ] == [(1, 1000), (2, 10), (3, 0)]
 
 
 def test_every_column_is_described():
@@ -34,7 +40,10 @@ def test_statistics_need_enough_values_and_are_zero_for_a_constant(spark):
     table = small_table(spark, rows, "constant double, three double, one double, none double")
     found = by_key(profiling.describe_numbers(table, table.columns), "column_name")
 
-    shape = {name: [row[statistic] for statistic in ("mean", "variance", "skewness", "kurtosis")] for name, row in found.items()}
+    shape = {
+        name: [row[statistic] for statistic in ("mean", "variance", "skewness", "kurtosis")]
+        for name, row in found.items()
+    }
     assert shape["constant"] == [0.1, 0, 0, 0]
     assert shape["three"] == [3, 7, pytest.approx(pd.Series([1, 2, 6]).skew()), None]
     assert (shape["one"], shape["none"]) == ([1, None, None, None], [None] * 4)
@@ -42,7 +51,10 @@ def test_statistics_need_enough_values_and_are_zero_for_a_constant(spark):
 
 def test_correlation_is_null_where_a_column_is_constant_on_the_shared_rows(spark):
     table = small_table(spark, [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (9.0, None)], "a double, b double")
-    found = {(row.column_a, row.column_b): (row.pair_count, row.correlation) for row in profiling.correlations(table, "ab").collect()}
+    found = {
+        (row.column_a, row.column_b): (row.pair_count, row.correlation)
+        for row in profiling.correlations(table, "ab").collect()
+    }
 
     assert found == {("a", "a"): (4, 1), ("a", "b"): (3, None), ("b", "a"): (3, None), ("b", "b"): (3, 1)}
 
@@ -83,4 +95,6 @@ def test_validation_passes_a_complete_table_and_reports_a_damaged_one(spark, tmp
 
     verdict = validate(table.drop("order_date").union(table.drop("order_date")), store).first()
     assert (verdict.passed, verdict.column_count, verdict.row_count, verdict.distinct_orders) == (False, 64, 2, 1)
-    assert store.read_document("schema_differences") == [{"column": "order_date", "declared": "timestamp_ntz", "found": None}]
+    assert store.read_document("schema_differences") == [
+        {"column": "order_date", "declared": "timestamp_ntz", "found": None}
+    ]

@@ -16,14 +16,21 @@ def with_rebuilt_counters(orders: list[dict]) -> list[dict]:
     rebuilt = []
     for order in orders:
         earlier = [
-            other for other in (dated if order["order_date"] else [])
-            if other["customer_id"] == order["customer_id"]
-            and (other["order_date"], other["order_id"]) < (order["order_date"], order["order_id"])
+            other
+            for other in (dated if order["order_date"] else [])
+            if other["customer_id"] == order["customer_id"] and (
+                other["order_date"],
+                other["order_id"],
+            ) < (order["order_date"], order["order_id"])
         ]
         rebuilt.append(order | {
             "hist_order_count": len(earlier),
-            "hist_return_rate": float(round(Fraction(sum(other["is_returned"] for other in earlier), len(earlier) or 1), 4)),
-            "days_since_last_order": min(((order["order_date"] - other["order_date"]).days for other in earlier), default=-1),
+            "hist_return_rate": float(
+                round(Fraction(sum(other["is_returned"] for other in earlier), len(earlier) or 1), 4)
+            ),
+            "days_since_last_order": min(
+                ((order["order_date"] - other["order_date"]).days for other in earlier), default=-1
+            ),
             "is_repurchased_item": int(order["product_id"] in {other["product_id"] for other in earlier} - {None}),
         })
     return rebuilt
@@ -33,13 +40,20 @@ def test_relabelling_matches_six_plain_passes(spark, odd_shop, tmp_path):
     orders = with_rebuilt_counters(odd_tables()["order_history"])
     for step in range(6):
         write_table(spark, tmp_path / str(step) / "order_history.parquet", "order_history", orders)
-        signals = {row["order_id"]: row["signal"] for row in run_sql(sql_definition(rule_risk_signal), tmp_path / str(step))}
+        signals = {
+            row["order_id"]: row["signal"] for row in run_sql(sql_definition(rule_risk_signal), tmp_path / str(step))
+        }
         cutoff = np.quantile(list(signals.values()), 0.7076)
-        orders = with_rebuilt_counters([order | {"is_returned": int(signals[order["order_id"]] >= cutoff)} for order in orders])
+        orders = with_rebuilt_counters(
+            [order | {"is_returned": int(signals[order["order_id"]] >= cutoff)} for order in orders]
+        )
 
     found = by_key(relabel_by_risk_signal(spark, odd_shop, tmp_path / "out"))
     stored = by_key(Store(spark, tmp_path / "out").read("relabelled_orders").drop("signal", "next_signal"))
 
     assert {key: row["signal"] for key, row in found.items()} == pytest.approx(signals, abs=2e-9)
     assert stored == {order["order_id"]: order for order in orders}
-    assert all((row["label"], row["prior_return_rate"]) == (stored[key]["is_returned"], stored[key]["hist_return_rate"]) for key, row in found.items())
+    assert all(
+        (row["label"], row["prior_return_rate"]) == (stored[key]["is_returned"], stored[key]["hist_return_rate"])
+        for key, row in found.items()
+    )

@@ -13,8 +13,16 @@ from tests.support import by_key, records, settings
 
 def test_running_totals_match_a_loop_for_several_groupings(spark, crowded):
     draw = random.Random(1)
-    rows = [(n, draw.choice(["a", "a", "b", None]), draw.choice([1, 2, None]), draw.choice([-5, 3, 8, None])) for n in range(200)]
-    totals = [Total("overall", "x"), Total("by_k", "x", ("k",)), Total("top", "x", ("k", "j"), "max"), Total("by_j", "1", ("j",))]
+    rows = [
+        (n, draw.choice(["a", "a", "b", None]), draw.choice([1, 2, None]), draw.choice([-5, 3, 8, None]))
+        for n in range(200)
+    ]
+    totals = [
+        Total("overall", "x"),
+        Total("by_k", "x", ("k",)),
+        Total("top", "x", ("k", "j"), "max"),
+        Total("by_j", "1", ("j",)),
+    ]
     found = by_key(running_totals(small_table(spark, rows, "n int, k string, j int, x int"), ["n"], totals), "n")
 
     assert len(found) == len(rows)
@@ -48,7 +56,9 @@ def test_hot_keys_include_null_and_their_condition_is_never_null(spark, crowded)
 
 
 def test_salted_lookup_equals_a_plain_left_join(spark, crowded):
-    facts = small_table(spark, [(str(n), ["hot", "hot", None, f"k{n % 7}"][n % 4]) for n in range(200)], "order_id string, k string")
+    facts = small_table(
+        spark, [(str(n), ["hot", "hot", None, f"k{n % 7}"][n % 4]) for n in range(200)], "order_id string, k string"
+    )
     dimension = small_table(spark, [("hot", 1), ("k3", 2), ("unused", 3)], "k string, v int")
 
     assert by_key(lookup(facts, dimension, "k")) == by_key(facts.join(dimension, "k", "left"))
@@ -59,7 +69,8 @@ def test_align_refuses_tables_that_describe_different_rows(spark):
     right = small_table(spark, [("b", 9, 20), ("a", 9, 10)], "order_id string, x int, y int")
 
     assert records(align(left, right, "order_id").orderBy("x")) == [
-        {"order_id": "a", "x": 1, "y": 10}, {"order_id": "b", "x": 2, "y": 20},
+        {"order_id": "a", "x": 1, "y": 10},
+        {"order_id": "b", "x": 2, "y": 20},
     ]
     with pytest.raises(ValueError, match="don't line up"):
         align(left, right.where("y = 10"), "order_id")

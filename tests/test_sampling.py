@@ -31,7 +31,9 @@ def test_splits_are_exact_per_class_and_are_stored(spark, odd_shop, tmp_path):
 @pytest.mark.parametrize("size", [1, 7, 3_000_000])
 def test_folds_differ_by_at_most_one_row_at_any_size(spark, size):
     orders = spark.range(size).selectExpr("string(id) AS order_id", "0 AS is_returned")
-    sizes = dict(splits.with_stratified_split(orders, dict.fromkeys("abcde", 1)).groupBy("dataset_split").count().collect())
+    sizes = dict(
+        splits.with_stratified_split(orders, dict.fromkeys("abcde", 1)).groupBy("dataset_split").count().collect()
+    )
 
     assert sum(sizes.values()) == size
     assert all(sizes.get(fold, 0) in (size // 5, math.ceil(size / 5)) for fold in "abcde")
@@ -48,7 +50,11 @@ def test_a_split_depends_on_the_seed_and_not_on_row_order(spark, odd_shop):
 def test_neighbours_match_a_full_search_across_cells_and_among_identical_points(spark, crowded):
     points = np.random.default_rng(3).normal(size=(900, 3)).round(1)
     points[:300] = points[0]
-    table = small_table(spark, [(str(n), *point) for n, point in enumerate(points.tolist())], "order_id string, a double, b double, c double")
+    table = small_table(
+        spark,
+        [(str(n), *point) for n, point in enumerate(points.tolist())],
+        "order_id string, a double, b double, c double",
+    )
     found = by_key(nearest_neighbours(table, "abc", count=5, rows=len(points)))
 
     distances = np.linalg.norm(points[:, None] - points, axis=2)
@@ -75,10 +81,16 @@ def test_oversampling_interpolates_between_true_neighbours(spark, odd_shop):
         assert point[key] == pytest.approx(point[base] + step * (point[neighbour] - point[base]))
 
 
-@pytest.mark.parametrize("labels, added", [([0, 0, 0, 1], 0), ([0, 0, 1, 1], 0), ([0, 0], 0), ([0, 0, 1, 1, 1, 1, 1], 3)])
+@pytest.mark.parametrize(
+    "labels, added", [([0, 0, 0, 1], 0), ([0, 0, 1, 1], 0), ([0, 0], 0), ([0, 0, 1, 1, 1, 1, 1], 3)]
+)
 def test_oversampling_tiny_classes(spark, labels, added):
     rows = [(str(n), label, [float(n)]) for n, label in enumerate(labels)]
-    synthetic = records(interpolate_minority(small_table(spark, rows, "order_id string, is_returned int, point array<double>"), ["point[0]"]))
+    synthetic = records(
+        interpolate_minority(
+            small_table(spark, rows, "order_id string, is_returned int, point array<double>"), ["point[0]"]
+        )
+    )
 
     assert [row["is_returned"] for row in synthetic] == [0] * added
     assert all({row["base_id"], row["neighbour_id"]} == {"0", "1"} for row in synthetic)

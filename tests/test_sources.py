@@ -43,7 +43,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_csv_round_trip_keeps_every_cell(spark, tmp_path):
     # Made-up text that tends to break CSV files.
-    awkward = ['"', '""', "\\", 'a\\"b', "\r", "a\rb", "\n", "a\r\n", " ", "\t", ",", "#x", "null", "﻿x", "\x00", "z" * 70_000]
+    awkward = [
+        '"', '""', "\\", 'a\\"b', "\r", "a\rb", "\n", "a\r\n", " ", "\t", ",", "#x", "null", "﻿x", "\x00", "z" * 70_000,
+    ]
     rows = odd_tables()["order_history"] + [{"order_id": text, "shap_values": text} for text in awkward]
     table = table_of(spark, "order_history", rows)
     folder = Store(spark, tmp_path).write_csv("export", table)
@@ -55,7 +57,13 @@ def test_csv_round_trip_keeps_every_cell(spark, tmp_path):
 def test_delivered_files_load_despite_byte_order_marks_and_bad_cells(spark, tmp_path, mark, line_end):
     # Made-up lines: one sound, one with unreadable cells, one cut short.
     cells = [
-        {"line_no": "1", "order_date": " 2023-05-01", "total_amount": "12.50", "is_fragile": "YES", "is_returned": "1.0"},
+        {
+            "line_no": "1",
+            "order_date": " 2023-05-01",
+            "total_amount": "12.50",
+            "is_fragile": "YES",
+            "is_returned": "1.0",
+        },
         {"line_no": "2", "order_date": "2023-02-30", "total_amount": '"1,250.00"', "return_date": "Not Returned"},
     ]
     header = list(TABLES["order_export"])
@@ -88,7 +96,9 @@ def test_the_built_history_is_stored_whole_as_parquet_and_csv(spark, odd_shop, t
     wide = store.read("order_history")
 
     assert wide.dtypes == list(ORDER_HISTORY.items())
-    assert by_key(read_exported_csv(spark, store.location("order_history_csv"), ORDER_HISTORY)) == by_key(wide.replace("", None))
+    assert by_key(
+        read_exported_csv(spark, store.location("order_history_csv"), ORDER_HISTORY)
+    ) == by_key(wide.replace("", None))
 
 
 def test_merging_the_same_feed_again_changes_nothing(spark, odd_shop, tmp_path):
@@ -119,7 +129,13 @@ def test_database_reads_are_split_between_connections_and_take_the_declared_type
 
     # The address is made up; nothing connects to it.
     reader, split = StandInReader(), ("order_date", "2024-01-01", "2026-01-01")
-    table = jdbc.read_database_table(SimpleNamespace(read=reader), {"url": "jdbc:none"}, "orders", "order_history", split)
+    table = jdbc.read_database_table(
+        SimpleNamespace(read=reader), {"url": "jdbc:none"}, "orders", "order_history", split
+    )
 
     assert table.dtypes == list(ORDER_HISTORY.items())
-    assert (reader.given["url"], reader.given["partitionColumn"], reader.given["numPartitions"]) == ("jdbc:none", "order_date", 8)
+    assert (
+        reader.given["url"],
+        reader.given["partitionColumn"],
+        reader.given["numPartitions"],
+    ) == ("jdbc:none", "order_date", 8)

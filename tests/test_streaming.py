@@ -30,7 +30,9 @@ class Feed:
 
     def deliver(self, *parts: int) -> None:
         for part in parts:
-            write_table(self.spark, self.folder / "shop_orders.parquet" / f"{part}.parquet", "shop_orders", self.rows[part::3])
+            write_table(
+                self.spark, self.folder / "shop_orders.parquet" / f"{part}.parquet", "shop_orders", self.rows[part::3]
+            )
 
 
 @pytest.fixture
@@ -38,10 +40,15 @@ def feed(spark, odd_shop, tmp_path):
     return Feed(spark, odd_shop, tmp_path / "data")
 
 
-@pytest.mark.parametrize("stream", [
-    customers.stream_customer_history, customers.stream_feature_store_upsert, customers.stream_weekly_activity,
-    orders.stream_feature_snapshots,
-])
+@pytest.mark.parametrize(
+    "stream",
+    [
+        customers.stream_customer_history,
+        customers.stream_feature_store_upsert,
+        customers.stream_weekly_activity,
+        orders.stream_feature_snapshots,
+    ],
+)
 def test_a_stream_stopped_in_mid_batch_resumes_to_the_batch_result(spark, feed, tmp_path, monkeypatch, stream):
     write = StreamTable.write
 
@@ -77,7 +84,9 @@ def test_streamed_scores_equal_batch_scores_across_runs(spark, feed, tmp_path):
 def test_a_customer_leaves_the_store_with_their_only_order(spark, tmp_path):
     order = {"order_id": "1", "product_id": "p", "total_amount": Decimal(5), "is_returned": 1}
     write_table(spark, tmp_path / "order_history.parquet", "order_history", [order | {"customer_id": "old"}])
-    write_table(spark, tmp_path / "shop_orders.parquet", "shop_orders", [order | {"customer_id": "new", "is_returned": None}])
+    write_table(
+        spark, tmp_path / "shop_orders.parquet", "shop_orders", [order | {"customer_id": "new", "is_returned": None}]
+    )
     found = records(customers.stream_feature_store_upsert(spark, str(tmp_path)))
 
     assert [(row["customer_id"], row["order_count"], row["return_count"]) for row in found] == [("new", 1, 0)]

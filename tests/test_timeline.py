@@ -23,7 +23,12 @@ def test_hot_and_ordinary_keys_match_a_comparison_of_all_rows(spark, crowded, ti
     draw = random.Random(times)
     keys = ["hot", "hot", "hot", "warm", None, "x", "y", "z"]
     rows = [
-        (f"{number:03d}", draw.choice(keys if number < 80 else keys[:5]), TIMES[times](draw), draw.choice([None, *range(9)]))
+        (
+            f"{number:03d}",
+            draw.choice(keys if number < 80 else keys[:5]),
+            TIMES[times](draw),
+            draw.choice([None, *range(9)]),
+        )
         for number in range(240)
     ]
     totals = [Past(f"{combine.__name__}_{age}", "x", age, combine.__name__) for age in AGES for combine in (sum, max)]
