@@ -138,8 +138,8 @@ class Scaler:
         which spares counting the values of long, continuous columns."""
         if not columns:
             return cls({})
-        cells = orders.selectExpr(stacked({name: f"double({name})" for name in columns}, "name", "value"))
-        found = cells.groupBy("name").agg(*named({
+        cells = orders.selectExpr(stacked(dict(enumerate(f"double({name})" for name in columns)), "place", "value"))
+        found = cells.groupBy("place").agg(*named({
             "size": "count(1)",
             "filled": "count(value)",
             "mean": "avg(value)",
@@ -148,7 +148,7 @@ class Scaler:
             "highest": "max(value)",
             "is_whole": "every(value = rint(value))",
         })).collect()
-        moments = {row.name: row for row in found if row.filled}
+        moments = {columns[row.place]: row for row in found if row.filled}
         medians = exact_medians(orders, [name for name, row in moments.items() if all_medians or row.filled < row.size])
 
         def scale(name: str) -> Scale:

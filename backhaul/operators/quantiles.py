@@ -1,18 +1,45 @@
-"""Exact, linearly interpolated quantiles.
+"""Exact order statistics and quantiles, without sorting or shuffling the values.
 
-Spark's ``percentile`` gathers every distinct value of a column in one task. Here values are counted, the counts
-are accumulated in parallel slices, and only the two values around each wanted position are fetched.
+Spark's ``percentile`` gathers every distinct value of a column in one task. Here a pass over the data counts
+the values in buckets, which tells the bucket that each wanted position falls in; the next pass divides only those
+buckets further. Tasks hand on nothing but bucket counts, and a trillion values take four or five passes.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from backhaul.functions.sql import literal, named, stacked
-from backhaul.operators.running import Total, running_totals
+
+# The first pass knows nothing of the range, so its buckets are logarithmic: about 150 per power of ten.
+_BUCKETS_PER_E_FOLD = 64
+_PARTS_PER_BUCKET = 2048
+
+
+class _Bucket(NamedTuple):
+    """The ``size`` values from ``low`` to ``high``, which take the sorted positions from ``first`` on."""
+
+    first: int
+    size: int
+    low: float
+    high: float
+
+    def value_at(self, position: int) -> float | None:
+        """The value at a position in the bucket, or None if its extremes don't tell."""
+        if position == self.first or self.low == self.high:
+            return self.low
+        return self.high if position == self.first + self.size - 1 else None
+
+
+class Ranked(NamedTuple):
+    """The number of non-null values, and the values at some positions of their ascending order."""
+
+    size: int
+    values: dict[int, float]
 
 
 class Summary(NamedTuple):
@@ -22,44 +49,81 @@ class Summary(NamedTuple):
     quantiles: list[float | None]
 
 
-def quantile_summaries(
-    df: DataFrame, values: Mapping[str, str] | Iterable[str], shares: Sequence[float]
-) -> dict[str, Summary]:
-    """The size and the quantiles at ``shares`` of each column or named expression, from one scan."""
-    values = values if isinstance(values, Mapping) else {name: name for name in values}
+def order_statistics(df: DataFrame, values: Sequence[str], positions: Callable[[int], Iterable[int]]) -> list[Ranked]:
+    """For each number expression, its values at the ``positions``, counted from 0, that are wanted for its size.
+
+    NaN counts as null. ``df`` is read once per pass, so checkpoint it if it is costly.
+    """
     if not values:
-        return {}
-    cells = df.selectExpr(stacked({name: f"double({value})" for name, value in values.items()}, "name", "value"))
-    counts = cells.where("value IS NOT NULL").groupBy("name", "value").count().persist()
-    try:
-        sizes = counts.groupBy("name").agg(*named({"size": "sum(count)", "levels": "count(1)"})).collect()
-        positions = {row.name: [Fraction(str(share)) * (row.size - 1) for share in shares] for row in sizes}
-        found = _values_around(counts, positions, sum(row.levels for row in sizes)) if sizes else {}
-    finally:
-        counts.unpersist()
-
-    def interpolate(name: str, position: Fraction) -> float:
-        below, above = found[name, math.floor(position)], found[name, math.ceil(position)]
-        return below if below == above else below + (above - below) * float(position % 1)
-
-    summaries = {
-        row.name: Summary(row.size, [interpolate(row.name, at) for at in positions[row.name]]) for row in sizes
-    }
-    return {name: summaries.get(name, Summary(0, [None] * len(shares))) for name in values}
+        return []
+    numbers = df.selectExpr(*(f"nanvl(double({value}), NULL) AS v{place}" for place, value in enumerate(values)))
+    buckets = _count_buckets(numbers, {place: _by_magnitude(f"v{place}") for place in range(len(values))})
+    found = [Ranked(sum(bucket.size for bucket in buckets[place]), {}) for place in buckets]
+    sought = {(place, at) for place, ranked in enumerate(found) if ranked.size for at in positions(ranked.size)}
+    while True:
+        undecided = {}
+        for place, position in sorted(sought):
+            bucket = buckets[place][bisect_right(buckets[place], position, key=lambda b: b.first) - 1]
+            if (value := bucket.value_at(position)) is None:
+                undecided.setdefault(place, set()).add(bucket)
+            else:
+                found[place].values[position] = value
+                sought.remove((place, position))
+        if not undecided:
+            return found
+        buckets = _count_buckets(numbers, {place: _within(f"v{place}", open_) for place, open_ in undecided.items()})
+
+
+def _by_magnitude(value: str) -> tuple[str, str]:
+    """A value's first bucket. The offset keeps the sign of the smallest doubles."""
+    return "0L", f"floor(signum({value}) * (1000 + ln(abs({value}))) * {_BUCKETS_PER_E_FOLD})"
+
+
+def _within(value: str, buckets: Iterable[_Bucket]) -> tuple[str, str]:
+    """The first position of the one of ``buckets`` that holds a value, and the value's part of that bucket."""
+    firsts, parts = [], []
+    for first, _, low, high in sorted(buckets):
+        holds = f"WHEN {value} >= {literal(low)} AND {value} <= {literal(high)}"
+        firsts.append(f"{holds} THEN {first}L")
+        parts.append(f"{holds} THEN floor(({value} - {literal(low)}) / {literal(high - low)} * {_PARTS_PER_BUCKET})")
+    return f"CASE {' '.join(firsts)} END", f"CASE {' '.join(parts)} END"
+
+
+def _count_buckets(numbers: DataFrame, bucketing: Mapping[int, tuple[str, str]]) -> dict[int, list[_Bucket]]:
+    """The occupied buckets of each column, ascending."""
+    cells = {place: (f"v{place}", *bucket) for place, bucket in bucketing.items()}
+    placed = numbers.selectExpr(stacked(cells, "place", "value", "first", "part"))
+    counted = placed.where("value IS NOT NULL AND first IS NOT NULL").groupBy("place", "first", "part").agg(
+        *named({"low": "min(value)", "high": "max(value)", "size": "count(1)"})
+    )
+    buckets, reached = {place: [] for place in bucketing}, {}
+    for place, first, low, high, size in sorted(counted.drop("part").collect()):
+        position = reached.get((place, first), first)
+        buckets[place].append(_Bucket(position, size, low, high))
+        reached[place, first] = position + size
+    return buckets
 
 
-def _values_around(counts: DataFrame, positions: Mapping[str, list], levels: int) -> dict[tuple[str, int], float]:
-    """The value at each whole position, counted from 0, next to a wanted one."""
+def quantile_summaries(df: DataFrame, values: Iterable[str], shares: Sequence[float]) -> dict[str, Summary]:
+    """The size and the linearly interpolated quantiles at ``shares`` of each column or expression."""
 
-    def whole_positions(wanted: list) -> str:
-        return ", ".join(f"{at}L" for at in sorted({edge(p) for p in wanted for edge in (math.floor, math.ceil)}))
+    def places(size: int) -> list[Fraction]:
+        return [Fraction(str(share)) * (size - 1) for share in shares]
 
-    branches = " ".join(f"WHEN {literal(name)} THEN array({whole_positions(at)})" for name, at in positions.items())
-    ranked = running_totals(counts, ["name", "value"], [Total("below", "count", ("name",))], levels)
-    hits = ranked.selectExpr("*", f"explode(CASE name {branches} END) AS position").where(
-        "position - coalesce(below, 0) BETWEEN 0 AND count - 1"
-    )
-    return {(row.name, row.position): row.value for row in hits.collect()}
+    def neighbours(size: int) -> set[int]:
+        return {edge(place) for place in places(size) for edge in (math.floor, math.ceil)}
+
+    def interpolate(ranked: Ranked, place: Fraction) -> float | None:
+        if not ranked.size:
+            return None
+        below, above = ranked.values[math.floor(place)], ranked.values[math.ceil(place)]
+        return below if below == above else below + (above - below) * float(place % 1)
+
+    values = list(values)
+    return {
+        value: Summary(ranked.size, [interpolate(ranked, place) for place in places(ranked.size)])
+        for value, ranked in zip(values, order_statistics(df, values, neighbours))
+    }
 
 
 def exact_quantiles(df: DataFrame, columns: Iterable[str], shares: Sequence[float]) -> dict[str, list[float | None]]:

@@ -1,19 +1,19 @@
 """Repeatable train, validation and test assignments.
 
 Every order draws a ticket from its id and the seed. An exact stratified split only has to know the tickets at
-which each class crosses its shares. Those are found from histograms of the tickets, narrowing a thousandfold
-per pass, and the assignment itself is a plain expression: no row is sorted, shuffled or joined.
+which each class crosses its shares. Those are order statistics, and the assignment itself is a plain
+expression: no row is sorted, shuffled or joined.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from backhaul.functions.draws import random_bits, uniform
+from backhaul.functions.draws import uniform
 from backhaul.functions.sql import first_match, literal, recode, with_sql
+from backhaul.operators.quantiles import order_statistics
 from backhaul.roles import DEFAULT_SEED, LABEL, SPLIT
 
 # Split schemes, as the relative size of each part.
@@ -26,46 +26,29 @@ FOLDS = tuple(f"fold_{number}" for number in range(5))
 FIVE_FOLDS = dict.fromkeys(FOLDS, 20)
 FIVE_FOLDS_AND_TEST = dict.fromkeys(FOLDS, 16) | {"test": 20}
 
-_TICKET_BITS = 62
-_BITS_PER_PASS = 10
-
-
-@dataclass(frozen=True)
-class _Search:
-    """A boundary lies after ``skip`` of the ``rows`` tickets of a class in [start, start + 2^bits)."""
-
-    label: int
-    start: int
-    bits: int
-    rows: int
-    skip: int
-
-    @property
-    def settled(self) -> bool:
-        return self.skip == 0 or self.bits == 0
-
-    def narrowed(self, histogram: Mapping[int, list[tuple[int, int]]], bits: int) -> "_Search":
-        skip, end = self.skip, self.start + (1 << self.bits)
-        for start, rows in histogram[self.label]:
-            if self.start <= start < end:
-                if skip < rows:
-                    return _Search(self.label, start, bits, rows, skip)
-                skip -= rows
-        return _Search(self.label, end, bits, 0, 0)
-
 
 def stratified_parts(orders: DataFrame, schemes: Mapping[str, Mapping], seed: int = DEFAULT_SEED) -> dict[str, str]:
     """For each scheme, an expression that names an order's part. Parts are within one row of exact per class.
 
     The expressions need only ``order_id`` and the label, so they apply to any table of the same orders.
     """
-    ticket = random_bits("order_id", "split", seed)
+    ticket = uniform("order_id", "split", seed)
     shares = {name: _cumulative_shares(parts) for name, parts in schemes.items()}
-    wanted = {share for parts in shares.values() for share in parts.values()}
-    limits = _ticket_limits(orders.selectExpr(f"{LABEL} AS label", f"{ticket} AS ticket"), wanted)
+
+    def rows_within(share: Fraction, size: int) -> int:
+        return int(share * size + Fraction(1, 2))
+
+    def boundaries(size: int) -> set[int]:
+        return {rows_within(share, size) for parts in shares.values() for share in parts.values()} - {size}
+
+    classes = order_statistics(orders, [f"IF({LABEL} = {label}, {ticket}, NULL)" for label in (0, 1)], boundaries)
+
+    def is_within(share: Fraction) -> str:
+        limits = {label: tickets.get(rows_within(share, size), 1.0) for label, (size, tickets) in enumerate(classes)}
+        return f"{ticket} < {recode(LABEL, limits)}"
+
     return {
-        name: first_match({part: f"{ticket} < {recode(LABEL, limits[share])}" for part, share in parts.items()})
-        for name, parts in shares.items()
+        name: first_match({split: is_within(share) for split, share in parts.items()}) for name, parts in shares.items()
     }
 
 
@@ -92,32 +75,3 @@ def all_but(table: DataFrame, split: str) -> DataFrame:
 def _cumulative_shares(parts: Mapping) -> dict:
     whole = sum(parts.values())
     return {part: Fraction(reached) / Fraction(whole) for part, reached in zip(parts, accumulate(parts.values()))}
-
-
-def _ticket_limits(tickets: DataFrame, shares: Iterable[Fraction]) -> dict[Fraction, dict[int, int]]:
-    """For each share and class, the ticket below which that share of the class lies."""
-    bits = _TICKET_BITS - _BITS_PER_PASS
-    histogram = _histogram(tickets, bits)
-    sizes = {label: sum(rows for _, rows in buckets) for label, buckets in histogram.items()}
-    searches = {
-        (share, label): _Search(label, 0, _TICKET_BITS, size, skip=int(share * size + Fraction(1, 2)))
-        for share in shares
-        for label, size in sizes.items()
-    }
-    searches = {key: search.narrowed(histogram, bits) for key, search in searches.items()}
-    while unsettled := [search for search in searches.values() if not search.settled]:
-        few_left = max(search.rows for search in unsettled) <= 1 << _BITS_PER_PASS
-        ranges = " OR ".join(f"label = {s.label} AND shiftright(ticket, {bits}) = {s.start >> bits}" for s in unsettled)
-        bits = 0 if few_left else max(0, bits - _BITS_PER_PASS)
-        histogram = _histogram(tickets.where(ranges), bits)
-        searches = {key: s if s.settled else s.narrowed(histogram, bits) for key, s in searches.items()}
-    return {share: {label: searches[share, label].start for label in sizes} for share in shares}
-
-
-def _histogram(tickets: DataFrame, bits: int) -> dict[int, list[tuple[int, int]]]:
-    """Per class, the ascending ``(first ticket, rows)`` of its occupied buckets of 2^bits tickets."""
-    buckets = tickets.selectExpr("label", f"shiftleft(shiftright(ticket, {bits}), {bits}) AS start")
-    histogram = {}
-    for label, start, rows in sorted(buckets.groupBy("label", "start").count().collect()):
-        histogram.setdefault(label, []).append((start, rows))
-    return histogram

@@ -10,7 +10,7 @@ from backhaul.operators.joins import union_all, with_every
 from backhaul.operators.quantiles import quantile_summaries
 from backhaul.operators.running import over
 from backhaul.roles import LABEL, WINDOW_DAYS
-from backhaul.runtime import small_table
+from backhaul.runtime import checkpoint, small_table
 from backhaul.sources.tables import read_history
 
 LOOKBACK_DAYS = (7, 14, 30, 60, 90, 180, 365)
@@ -96,8 +96,9 @@ def customer_timeline_distributions(spark: SparkSession, data_dir: str) -> DataF
 
 def repeat_return_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the days between a customer's consecutive returned orders, leaving out same-day repeats."""
-    gaps = order_gaps(_dated_orders(spark, data_dir).where(f"{LABEL} = 1")).where("gap_days > 0")
-    size, quantiles = quantile_summaries(gaps, ["gap_days"], [0.5, 0.75, 0.8, 0.9])["gap_days"]
+    gaps = order_gaps(_dated_orders(spark, data_dir).where(f"{LABEL} = 1"))
+    days = checkpoint(gaps.select("gap_days").where("gap_days > 0"))
+    size, quantiles = quantile_summaries(days, ["gap_days"], [0.5, 0.75, 0.8, 0.9])["gap_days"]
     return small_table(spark, [(size, *quantiles)], "gap_count bigint, p50 double, p75 double, p80 double, p90 double")
 
 

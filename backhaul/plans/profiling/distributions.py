@@ -59,14 +59,14 @@ def histograms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_spread_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five-number summary of the discount for returned and for kept orders."""
     orders = read_history(spark, data_dir)
-    discounts = {str(label): f"IF({LABEL} = {label}, total_discount_pct, NULL)" for label in (0, 1)}
-    labels, summaries = concurrently(
+    discounts = [f"IF({LABEL} = {label}, total_discount_pct, NULL)" for label in (0, 1)]
+    occurring, summaries = concurrently(
         spark,
-        orders.select(LABEL).distinct().collect,
-        lambda: quantile_summaries(orders, discounts, [0, 0.25, 0.5, 0.75, 1]),
+        lambda: {label for (label,) in orders.select(LABEL).distinct().collect()},
+        lambda: quantile_summaries(orders, discounts, [0, 0.25, 0.5, 0.75, 1]).values(),
     )
     return small_table(
         spark,
-        [(label, summaries[str(label)].size, *summaries[str(label)].quantiles) for (label,) in labels],
+        [(label, size, *quantiles) for label, (size, quantiles) in enumerate(summaries) if label in occurring],
         "is_returned int, value_count bigint, min_value double, q1 double, median double, q3 double, max_value double",
     )

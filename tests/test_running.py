@@ -1,10 +1,11 @@
+import math
 import random
 
 import numpy as np
 import pytest
 
 from backhaul.operators.joins import align, lookup
-from backhaul.operators.quantiles import exact_medians, quantile_summaries
+from backhaul.operators.quantiles import exact_medians, order_statistics, quantile_summaries
 from backhaul.operators.running import Total, running_totals
 from backhaul.operators.skew import MIN_SLICE_ROWS, cut_slices, find_hot_keys
 from backhaul.runtime import small_table
@@ -76,7 +77,7 @@ def test_align_refuses_tables_that_describe_different_rows(spark):
         align(left, right.where("y = 10"), "order_id")
 
 
-def test_quantiles_match_numpy(spark, crowded):
+def test_quantiles_match_numpy(spark):
     draw, shares = random.Random(2), [0, 0.2, 0.5, 0.7076, 1]
     rows = [(draw.gauss(0, 9), draw.choice([0.0, 0.0, 0.0, 2.5, None]), None) for _ in range(301)]
     table = small_table(spark, rows, "spread double, tied double, empty double")
@@ -88,3 +89,11 @@ def test_quantiles_match_numpy(spark, crowded):
         assert found[name].quantiles == pytest.approx(np.quantile(values, shares), abs=1e-12)
     assert found["empty"] == (0, [None] * 5)
     assert exact_medians(table, ["empty"]) == {"empty": 0.0}
+
+
+def test_every_order_statistic_is_found_among_extreme_and_crowded_values(spark):
+    packed = [1 + step * 2.0**-52 for step in range(9)] + [1 + 10.0**-power for power in range(3, 15)]
+    values = sorted([-math.inf, -1e308, -1.5, -5e-324, 0.0, 0.0, 5e-324, *packed, 7.0, 7.0, 7.0, 1.7e308, math.inf])
+    table = small_table(spark, zip([*reversed(values), None, math.nan]), "x double")
+
+    assert order_statistics(table, ["x"], range) == [(len(values), dict(enumerate(values)))]
