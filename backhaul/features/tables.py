@@ -28,13 +28,13 @@ def with_order_features(orders: DataFrame, high_value_from: float | None) -> Dat
     return with_sql(orders, order_time.ORDER_FEATURES | high_value)
 
 
-def with_main_features(orders: DataFrame, high_value_from: float | None, past: DataFrame | None = None) -> DataFrame:
-    """``sets.MAIN`` with known-return history: that of ``past`` when scoring, of the orders themselves in training."""
-    return with_order_features(history.known_return_history(orders, history=past), high_value_from)
+def with_main_features(orders: DataFrame, high_value_from: float | None) -> DataFrame:
+    """``sets.MAIN``, with known-return history."""
+    return with_order_features(history.known_return_history(orders), high_value_from)
 
 
 def with_known_return_features(orders: DataFrame) -> DataFrame:
-    """``with_main_features`` for a table that supplies its own history and cut-off."""
+    """``with_main_features`` with the cut-off learned from the same orders."""
     cutoff, timed = concurrently(
         orders.sparkSession, lambda: high_value_cutoff(orders), lambda: history.known_return_history(orders)
     )

@@ -39,10 +39,10 @@ class FeatureVersion:
         return replace(self, features=(*self.features, *features), late=(*self.late, *late))
 
     def write(self, featured: DataFrame, store: Store) -> DataFrame:
-        """Store built rows as ``features`` (ids, columns, label and any split) and list the ``used_features``."""
+        """Store built rows as ``features`` (ids, columns, label, any split) and list the safe ``used_features``."""
         split = [SPLIT] if SPLIT in featured.columns else []
         table = store.write("features", featured.selectExpr(*ROW_IDS, *self.columns, LABEL, *split))
-        store.write_document("used_features", self.columns)
+        store.write_document("used_features", [name for name in self.columns if name not in self.late])
         return table
 
     def prepare(

@@ -50,7 +50,8 @@ class HotKeys:
     def condition(self) -> str:
         """True for rows of a hot key and false, never null, for all others."""
         listed = is_in(self.column, [key for key in self.counts if key is not None])
-        return f"IF({self.column} IS NULL, {None in self.counts}, {listed})"
+        null_test = "IS NULL OR" if None in self.counts else "IS NOT NULL AND"
+        return f"({self.column} {null_test} {listed})"
 
 
 def find_hot_keys(df: DataFrame, column: str) -> HotKeys:

@@ -7,7 +7,6 @@ superseded versions are left to the retention rules of the storage system.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +18,7 @@ from backhaul.sources.csv_files import write_csv
 
 _MARKER = "_COMMITTED"
 _DOCUMENT = "_document.json"
+_GLOB_CHARACTERS = set("*?[]{}")
 _VERSION_GLOB = "v" + "[0-9]" * 6
 
 
@@ -29,6 +29,8 @@ class Store:
         """Without ``root``, outputs go to a new folder inside the cluster's shared folder."""
         self.spark = spark
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/outputs-{uuid.uuid4().hex}"
+        if _GLOB_CHARACTERS & set(self.root):
+            raise ValueError(f"Spark would read the output folder {self.root!r} as a pattern; choose a plainer name.")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -114,10 +116,5 @@ class Store:
             stream.close()
 
     def _glob(self, pattern: str) -> list[list[str]]:
-        matches = self._files.globStatus(self._path(f"{escape_glob(self.root)}/{pattern}")) or []
+        matches = self._files.globStatus(self._path(f"{self.root}/{pattern}")) or []
         return sorted(match.getPath().toString().split("/") for match in matches)
-
-
-def escape_glob(path: str) -> str:
-    """``path`` as a Hadoop glob that matches only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from backhaul.functions.sql import with_sql
 from backhaul.operators.joins import pick_per_key
 from backhaul.sources.schemas import TABLES, ddl
-from backhaul.sources.store import Store, escape_glob
+from backhaul.sources.store import Store
 
 BATCH = "_batch"
 SNAPSHOT_EVERY = 50
@@ -22,7 +22,7 @@ def order_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may be a single file as well as a folder.
-    pattern = f"{escape_glob(str(folder).rstrip('/'))}/{{shop_orders.parquet}}"
+    pattern = f"{str(folder).rstrip('/')}/{{shop_orders.parquet}}"
     return reader.parquet(pattern).dropDuplicates(["order_id"])
 
 

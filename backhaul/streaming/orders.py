@@ -32,7 +32,7 @@ def stream_feature_snapshots(
     arrivals, snapshots = StreamTable(store, "arrivals"), StreamTable(store, "snapshots")
 
     def snapshot(orders: DataFrame, batch: int) -> None:
-        described = strict_history(shop.describe(arrivals.write(batch, orders)), [90], shop.history)
+        described = shop.describe(strict_history(arrivals.write(batch, orders), [90], shop.history))
         snapshots.write(
             batch,
             described.selectExpr(

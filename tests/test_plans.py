@@ -29,6 +29,11 @@ def test_history_reads_only_the_columns_it_needs(spark, odd_shop, plan):
     assert scan.split("]")[0].count("#") == 5
 
 
+def test_a_small_batch_prunes_the_history_before_it_is_shuffled(spark, odd_shop, plan):
+    lines = plan(history_as_of_lookup(spark, odd_shop)).splitlines()
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in lines)
+
+
 def test_twelve_groupings_shuffle_the_orders_once_and_join_nothing(spark, odd_shop, crowded, plan):
     text = plan(history.many_key_history(read_history(spark, odd_shop)))
     # The other two shuffles carry only opening balances.

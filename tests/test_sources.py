@@ -35,6 +35,11 @@ def test_documents_round_trip_and_missing_outputs_are_reported(spark, tmp_path):
         store.read("absent")
 
 
+def test_an_output_folder_that_reads_as_a_pattern_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, tmp_path / "run[1]")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
