@@ -77,7 +77,7 @@ class Logistic:
 
     penalty: float = 0.01
     max_iterations: int = 200
-    tolerance: float = 1e-5
+    tolerance: float = 1e-4
     row_cost: ClassVar[int] = 2
 
     def estimator(self, width: int, seed: int):

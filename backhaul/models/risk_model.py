@@ -17,7 +17,7 @@ from backhaul.models.learners import WATCHED, WEIGHT, Boosted, Learner
 from backhaul.operators.resampling import class_sizes
 from backhaul.operators.skew import slice_count
 from backhaul.roles import DEFAULT_SEED, LABEL
-from backhaul.runtime import checkpoint, map_concurrently
+from backhaul.runtime import checkpoint_in_order, map_concurrently
 from backhaul.sources.store import Store
 
 # The share of the training rows on which boosting watches its loss.
@@ -60,7 +60,7 @@ class RiskModel:
         if not kept or not returned:
             raise ValueError(f"Training needs both classes, but got {kept} kept and {returned} returned orders.")
         positive_weight = 1.0 if balance is None else balance * kept / returned
-        tasks = slice_count(points.sparkSession, (kept + returned) * learner.row_cost)
+        tasks = slice_count(points.sparkSession, kept + returned, learner.row_cost)
         laid_out = points.repartition(tasks, "order_id").sortWithinPartitions("order_id", "point")
         matrix = laid_out.select(
             array_to_vector("point").alias("_features"),
@@ -71,7 +71,7 @@ class RiskModel:
         estimator = learner.estimator(len(encoder.places), seed)
         columns = {estimator.getParam(role): name for role, name in _COLUMNS.items()}
         started = time.perf_counter()
-        classifier = estimator.fit(checkpoint(matrix), columns)
+        classifier = estimator.fit(checkpoint_in_order(matrix), columns)
         notes = {
             "learner": type(learner).__name__,
             "settings": asdict(learner),

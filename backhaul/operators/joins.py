@@ -19,15 +19,25 @@ _SALTS_PER_SLICE = 8
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, salt_from: str = "order_id") -> DataFrame:
     """Left-join a table that has one row per ``key``.
 
-    A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast by Spark itself. A larger one is
-    joined by shuffle with the hot keys of ``facts`` salted: their rows are spread by a hash of the ``salt_from``
-    column(s), and only their few dimension rows are repeated.
+    A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast by Spark itself; a larger one takes
+    a ``salted_lookup``.
     """
-    hot = None if fits_broadcast(dimension) else find_hot_keys(facts, key)
-    if not hot:
+    if fits_broadcast(dimension):
         return facts.join(dimension, key, "left")
+    return salted_lookup(facts, dimension, key, salt_from)
+
+
+def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, salt_from: str = "order_id") -> DataFrame:
+    """``lookup`` by shuffle. Use it directly for wide rows, which take far more memory than their files suggest.
+
+    The rows of the hot keys of ``facts`` are spread by a hash of the ``salt_from`` column(s), and only those keys'
+    few dimension rows are repeated.
+    """
+    hot = find_hot_keys(facts, key)
+    if not hot:
+        return facts.join(dimension.hint("merge"), key, "left")
     salted, repeated = _salt(facts, dimension, hot, salt_from)
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return salted.join(repeated.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str, salt_from: str) -> DataFrame:

@@ -24,14 +24,14 @@ cloudpickle.register_pickle_by_value(kdtree)
 _JITTER = 1e-9
 
 # A point costs a task about as much as this many rows of a window.
-_ROWS_PER_POINT = 8
+_POINT_COST = 8
 
 _FOUND = "order_id string, neighbours array<string>, distances array<double>"
 
 
 def _cut_into_cells(coordinates: DataFrame, rows: int) -> kdtree.Tree:
     """Median cuts, learned from a few dozen sampled points per cell."""
-    depth = (slice_count(coordinates.sparkSession, rows * _ROWS_PER_POINT) - 1).bit_length()
+    depth = (slice_count(coordinates.sparkSession, rows, _POINT_COST) - 1).bit_length()
     sample = coordinates.sample(min(1.0, (SAMPLES_PER_SLICE << depth) / rows), seed=0).collect() if depth else []
     return kdtree.grow(np.array(sample), depth)[0] if sample else kdtree.Tree([], [])
 

@@ -11,7 +11,7 @@ from backhaul.functions.draws import normal, uniform, uniform_index
 from backhaul.functions.numbers import clip
 from backhaul.functions.sql import aliased, is_in, literal, with_sql
 from backhaul.functions.text import serial_id
-from backhaul.operators.joins import lookup
+from backhaul.operators.joins import lookup, salted_lookup
 from backhaul.operators.neighbours import nearest_neighbours
 from backhaul.operators.quantiles import exact_medians
 from backhaul.operators.running import with_row_number
@@ -70,8 +70,8 @@ def dilute_returns(orders: DataFrame, target_rate: float = TARGET_RETURN_RATE, s
     moment = "bigint(NULL)" if first is None else f"{first} + {uniform_index('_copy', 'date', seed, last - first + 1)}"
     pool = originals.where(f"{LABEL} = 0")
     discount = "double(coalesce(tier_discount_pct, 0) + coalesce(campaign_discount_pct, 0))"
-    drawn = draw_with_replacement(_numbered(orders, missing), "_copy", pool, "order_id", seed, kept)
-    perturbed = with_sql(drawn, {
+    drawn = draw_with_replacement(_numbered(orders, missing), "_copy", pool.select("order_id"), "order_id", seed, kept)
+    perturbed = with_sql(salted_lookup(checkpoint(drawn), pool, "order_id", "_copy"), {
         "order_id": serial_id("ORD_SYN_", "_copy", 6),
         "is_synthetic": "true",
         "source_order_id": "order_id",
@@ -119,8 +119,8 @@ def interpolate_minority(
         "neighbour_id": f"neighbours[int({uniform_index('_copy', 'neighbour', seed, 'size(neighbours)')})]",
         "step": uniform("_copy", "step", seed),
     })))
-    starts = lookup(pairs, minority.toDF("base_id", LABEL, "_from"), "base_id")
-    ends = lookup(starts, minority.selectExpr("order_id AS neighbour_id", "point AS _to"), "neighbour_id")
+    starts = salted_lookup(pairs, minority.toDF("base_id", LABEL, "_from"), "base_id")
+    ends = salted_lookup(starts, minority.selectExpr("order_id AS neighbour_id", "point AS _to"), "neighbour_id")
     moves = "true" if blended is None else is_in("place", blended)
     point = f"transform(_from, (origin, place) -> IF({moves}, origin + step * (_to[place] - origin), origin))"
     return ends.selectExpr("order_id", LABEL, f"{point} AS point", "base_id", "neighbour_id", "step")

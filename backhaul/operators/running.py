@@ -39,13 +39,14 @@ def running_totals(df: DataFrame, order: Sequence[str], totals: Sequence[Total],
     ``order`` names columns that sort ascending, nulls first, and tell the rows of a group apart. ``df`` is read
     several times, so checkpoint it if it is costly. ``rows`` is its approximate size and saves a count.
     """
-    slices = cut_slices(df, order, df.count() if rows is None else rows)
+    groupings = list(dict.fromkeys(total.by for total in totals))
+    slices = cut_slices(df, order, df.count() if rows is None else rows, row_cost=len(groupings))
     if slices.count == 1:
         return with_sql(df, {t.name: f"{t.combine}({t.value}) {over(t.by, order, EARLIER_ROWS)}" for t in totals})
 
     terms = {term: f"_term{i}" for i, term in enumerate(dict.fromkeys((t.combine, t.value) for t in totals))}
     sliced = with_sql(df, {name: value for (_, value), name in terms.items()} | {"_slice": slices.number})
-    balances, grouping_ids = _opening_balances(sliced, [t.by for t in totals], {n: c for (c, _), n in terms.items()})
+    balances, grouping_ids = _opening_balances(sliced, groupings, {name: how for (how, _), name in terms.items()})
     ledger = sliced.unionByName(balances, allowMissingColumns=True).repartitionById(slices.count, "_slice")
 
     def within_slice(total: Total) -> str:

@@ -25,10 +25,14 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
-def slice_count(spark: SparkSession, rows: int) -> int:
-    """Enough slices to keep the cluster busy and each task moderate, but no tiny ones."""
-    wanted = max(parallelism(spark), math.ceil(rows / _TARGET_SLICE_ROWS))
-    return max(1, min(wanted, math.ceil(rows / min_slice_rows(spark)), MAX_SLICES))
+def slice_count(spark: SparkSession, rows: int, row_cost: int = 1) -> int:
+    """Enough slices to keep the cluster busy and each task moderate, but no tiny ones.
+
+    ``row_cost`` is the work that a row makes, in multiples of passing through one window.
+    """
+    work = rows * row_cost
+    wanted = max(parallelism(spark), math.ceil(work / _TARGET_SLICE_ROWS))
+    return max(1, min(wanted, math.ceil(work / min_slice_rows(spark)), MAX_SLICES))
 
 
 @dataclass(frozen=True)
@@ -78,13 +82,13 @@ class Slices:
         return sorted({boundary[column] for boundary in self.boundaries if column in boundary})
 
 
-def cut_slices(df: DataFrame, order: Sequence[str], rows: int) -> Slices:
+def cut_slices(df: DataFrame, order: Sequence[str], rows: int, row_cost: int = 1) -> Slices:
     """Cut a table of about ``rows`` rows into even slices, numbered from 0 along the columns of ``order``.
 
     The boundaries come from a sample of about ``SAMPLES_PER_SLICE`` positions per slice and are fixed in the
     expression, so a retried task puts each row in the same slice. A poor sample costs balance, never accuracy.
     """
-    count = slice_count(df.sparkSession, rows)
+    count = slice_count(df.sparkSession, rows, row_cost)
     if count == 1:
         return Slices(1, [], "0")
     position = f"struct({', '.join(order)})"

@@ -1,6 +1,7 @@
 """Session set-up and the few execution helpers that every job shares."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -53,7 +54,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
+    """Compute ``df`` once into a table in the shared folder, where it outlives the loss of any executor.
+
+    Later steps read only the columns they need, and joins are planned from its measured size, not from a guess.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/checkpoint-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def checkpoint_in_order(df: DataFrame) -> DataFrame:
+    """A checkpoint in the shared folder that keeps the partitions and the order of their rows."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 

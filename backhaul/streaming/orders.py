@@ -71,7 +71,7 @@ def stream_score_orders(
     model = RiskModel.load(store)
 
     def score_at_once() -> DataFrame:
-        scored = shop.score(read_once(spark, data_dir, "shop_orders"), model)
+        scored = shop.score(checkpoint(read_once(spark, data_dir, "shop_orders")), model)
         return checkpoint(scored.selectExpr("order_id", "probability AS batch_probability"))
 
     stream = order_stream(spark, data_dir, files_per_batch)
