@@ -4,12 +4,12 @@ import random
 import numpy as np
 import pytest
 
-from backhaul.operators.joins import align, lookup
+from backhaul.operators.joins import align, lookup, with_children
 from backhaul.operators.quantiles import exact_medians, order_statistics, quantile_summaries
 from backhaul.operators.running import Total, running_totals
 from backhaul.operators.skew import MIN_SLICE_ROWS, cut_slices, find_hot_keys
 from backhaul.runtime import small_table
-from tests.support import by_key, records, settings
+from tests.support import assert_same_rows, by_key, records, settings
 
 
 def test_running_totals_match_a_loop_for_several_groupings(spark, crowded):
@@ -65,6 +65,15 @@ def test_salted_lookup_equals_a_plain_left_join(spark, crowded):
     assert by_key(lookup(facts, dimension, "k")) == by_key(facts.join(dimension, "k", "left"))
 
 
+def test_a_parent_with_most_of_the_children_joins_like_any_other(spark, crowded):
+    parents = small_table(spark, [("hot", 1), ("cold", 2), ("childless", 3)], "k string, v int")
+    owners = ["hot"] * 21 + ["unknown"] * 150 + ["cold"] * 2
+    children = small_table(spark, [(k, number) for number, k in enumerate(owners)], "k string, child int")
+
+    found = with_children(parents, children, "k", salt_from="child")
+    assert_same_rows(records(found), records(parents.join(children, "k", "left")))
+
+
 def test_align_refuses_tables_that_describe_different_rows(spark):
     left = small_table(spark, [("a", 1), ("b", 2)], "order_id string, x int")
     right = small_table(spark, [("b", 9, 20), ("a", 9, 10)], "order_id string, x int, y int")
