@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from backhaul.functions.dates import month_number
 from backhaul.functions.sql import with_sql
 from backhaul.operators.running import over
-from backhaul.operators.skew import HotKeys, find_hot_keys, slice_count
+from backhaul.operators.skew import HotKeys, find_hot_keys, hot_keys_among, slice_count
 from backhaul.runtime import fits_broadcast, small_table
 
 # More salts than tasks, so that hashing them onto tasks comes out even.
 _SALTS_PER_SLICE = 8
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, salt_from: str = "order_id") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, salt_from: str = "order_id", counts: DataFrame | None = None
+) -> DataFrame:
     """Left-join a table that has one row per ``key``.
 
     A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast by Spark itself; a larger one takes
@@ -24,16 +26,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, salt_from: str = "o
     """
     if fits_broadcast(dimension):
         return facts.join(dimension, key, "left")
-    return salted_lookup(facts, dimension, key, salt_from)
+    return salted_lookup(facts, dimension, key, salt_from, counts)
 
 
-def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, salt_from: str = "order_id") -> DataFrame:
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, salt_from: str = "order_id", counts: DataFrame | None = None
+) -> DataFrame:
     """``lookup`` by shuffle. Use it directly for wide rows, which take far more memory than their files suggest.
 
     The rows of the hot keys of ``facts`` are spread by a hash of the ``salt_from`` column(s), and only those keys'
-    few dimension rows are repeated.
+    few dimension rows are repeated. Finding them computes ``facts`` once more, unless ``counts`` gives the
+    ``count`` of each key from a cheaper source.
     """
-    hot = find_hot_keys(facts, key)
+    hot = find_hot_keys(facts, key) if counts is None else hot_keys_among(counts, key)
     if not hot:
         return facts.join(dimension.hint("merge"), key, "left")
     salted, repeated = _salt(facts, dimension, hot, salt_from)

@@ -63,8 +63,13 @@ def find_hot_keys(df: DataFrame, column: str) -> HotKeys:
 
     A key outside that list holds less than a quarter of an average task's rows, so it needs no special care.
     """
-    spark = df.sparkSession
-    large = df.groupBy(column).count().where(f"count > {min_slice_rows(spark)}")
+    return hot_keys_among(df.groupBy(column).count(), column)
+
+
+def hot_keys_among(counts: DataFrame, column: str) -> HotKeys:
+    """``find_hot_keys`` for a table that already has the ``count`` of each key."""
+    spark = counts.sparkSession
+    large = counts.select(column, "count").where(f"count > {min_slice_rows(spark)}")
     largest = large.orderBy(F.desc("count"), column).limit(min(4 * parallelism(spark), MAX_SLICES))
     return HotKeys(column, {key: count for key, count in largest.collect()})
 

@@ -53,12 +53,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The one subfolder of the shared folder that holds all checkpoints of this application, to expire together."""
+    shared_folder(spark)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives the loss of any executor.
 
     Later steps read only the columns they need, and joins are planned from its measured size, not from a guess.
     """
-    folder = f"{shared_folder(df.sparkSession)}/checkpoint-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
