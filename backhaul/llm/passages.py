@@ -25,8 +25,9 @@ from backhaul.runtime import parallelism
 _MODULI_AND_BASES = ((4_294_967_291, 2_654_435_761), (4_294_967_279, 2_246_822_519), (4_294_967_231, 3_266_489_917))
 _PACKETS = "block long, bucket long, fingerprints binary"
 _RESULT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
-# More blocks and buckets than tasks, so that hashing them onto tasks comes out even.
-_MIN_BLOCKS_PER_TASK = 3
+# More blocks than tasks hash onto them evenly. Blocks shrink for that by this factor at most, since every block
+# sends a packet to every bucket and packets should stay large.
+_BLOCKS_PER_TASK, _MOST_SHRINKAGE = 3, 4
 
 
 def rolling_hashes(symbols: np.ndarray, width: int, modulus: int, base: int) -> np.ndarray:
@@ -61,7 +62,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_byte
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     id_column = f"doc_id {texts.dtypes[0][1]}"
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    count = max(math.ceil(total_bytes / block_bytes), _MIN_BLOCKS_PER_TASK * parallelism(docs.sparkSession))
+    needed = math.ceil(total_bytes / block_bytes)
+    count = max(1, needed, min(_BLOCKS_PER_TASK * parallelism(docs.sparkSession), _MOST_SHRINKAGE * needed))
     windows = _Windows(window_words, buckets=count)
 
     collapsed = texts.mapInArrow(_collapse_equal_rows, f"{id_column}, text string, copies long")
