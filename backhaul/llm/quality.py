@@ -35,11 +35,11 @@ STATISTICS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_wo
 # The transformed statistics, each with the smallest spread that is credited to it. The arcsine of the root evens
 # out the variance of a share. Length itself is left out, as a long document is no worse than a short one.
 _FEATURES = {
-    "ln(word_chars / n_words)": 0.06,
+    "ln(word_chars / n_words)": 0.08,
     "asin(sqrt(n_symbols / word_chars))": 0.04,
-    "asin(sqrt(n_punctuation / word_chars))": 0.04,
+    "asin(sqrt(n_punctuation / word_chars))": 0.05,
     "asin(sqrt(n_capitals / word_chars))": 0.06,
-    "asin(sqrt(n_digits / word_chars))": 0.1,
+    "asin(sqrt(n_digits / word_chars))": 0.13,
     "asin(sqrt(n_dup_lines / n_lines))": 0.2,
     "asin(sqrt(n_repeat_words / n_words))": 0.2,
     "asin(sqrt(n_doubled_words / n_words))": 0.08,
@@ -54,8 +54,8 @@ class QualityRules:
     It fails outright with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in windows of
     ``repeat_window`` words that it holds twice. Otherwise it is an outlier beyond the distance that a share ``tail``
     of normally distributed documents exceeds. Sources with fewer than ``min_stratum`` distinct documents in a
-    language are judged together; if they are too few even then, only the fixed limits apply. A task fits about
-    ``shard_rows`` documents.
+    language are fitted together and judged by the whole language; where that has no estimate either, only the fixed
+    limits apply. A task fits about ``shard_rows`` documents.
     """
 
     min_words: int = 20
@@ -160,16 +160,17 @@ def _estimates(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
     def fit(shard: pa.Table) -> pa.Table:
         points = shard["features"].combine_chunks().flatten().to_numpy().reshape(-1, _DIMENSIONS)
-        return pa.table({"stratum": shard["stratum"][:1], "moments": [robust_moments(points, rules.seed).ravel()]})
+        scopes = sorted({shard["stratum"][0].as_py(), shard["language"][0].as_py()})
+        return pa.table({"stratum": scopes, "moments": [robust_moments(points, rules.seed).ravel()] * len(scopes)})
 
     placed = lookup(profiles, strata, "origin", ", ".join(STATISTICS), counts=strata).where("stratum IS NOT NULL")
     shard = F.pmod(F.xxhash64(F.lit(rules.seed), "origin", *STATISTICS), F.ceil(F.col("size") / rules.shard_rows))
-    shards = placed.select("stratum", shard.alias("shard"), _features().alias("features")).groupBy("stratum", "shard")
-    fitted = shards.applyInArrow(fit, "stratum string, moments array<double>")
+    dealt = placed.select("language", "stratum", shard.alias("shard"), _features().alias("features"))
+    fitted = dealt.groupBy("stratum", "shard").applyInArrow(fit, "stratum string, moments array<double>")
     summed = F.array(*[F.sum(F.col("moments")[cell]) for cell in range((_DIMENSIONS + 1) ** 2)])
     solve = F.arrow_udf(_solve, "centre array<double>, whitener array<double>")
     pooled = fitted.groupBy("stratum").agg(summed.alias("moments")).select("stratum", solve("moments").alias("fit"))
-    return settle(strata.join(pooled, "stratum").select("origin", "fit.*"))
+    return settle(origins.join(pooled, "stratum").select("origin", "fit.*"))
 
 
 def _solve(moments: pa.Array) -> pa.Array:
