@@ -19,8 +19,9 @@ from backhaul.llm.html_blocks import UNMARKED, Block, read_blocks
 
 Feature = tuple[str, str]
 
-_WEAKEST, _STRONGEST = 0.001, 5.0
+_WEAKEST, _STRONGEST = 0.001, 10.0
 _WEAKEST_WORD = 0.05
+_PSEUDO_COUNT = 0.1
 _PLAIN_WEIGHTS = {"word": 1, "link_word": 0.05, "text_tag": -0.1, "link_tag": -1, "container": -3, "furniture": -1}
 
 # The weights of tokens that the labelled pages show too seldom to tell.
@@ -120,7 +121,7 @@ def _log_odds(counts: Counter, zone: str, token: str) -> float:
 
     def share(within: bool) -> float:
         total = sum(counts["plain", other, within] for other in _PLAIN_WEIGHTS)
-        return (counts[zone, token, within] + 1) / (total + len(_PLAIN_WEIGHTS))
+        return (counts[zone, token, within] + _PSEUDO_COUNT) / (total + _PSEUDO_COUNT * len(_PLAIN_WEIGHTS))
 
     odds = math.log(share(True) / share(False))
     if _PLAIN_WEIGHTS[token] < 0:
