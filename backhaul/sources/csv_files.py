@@ -20,8 +20,13 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` to the new folder ``path``. Null and empty text both become an empty cell."""
+def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> None:
+    """Write ``df`` to the new folder ``path``. Null and empty text both become an empty cell.
+
+    A ``byte_order_mark`` at the start of each file makes spreadsheets read it as UTF-8.
+    """
+    if byte_order_mark:
+        df = df.withColumnRenamed(df.columns[0], f"\ufeff{df.columns[0]}")
     df.write.options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
@@ -31,5 +36,11 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Mapping[str, str]
 
 
 def read_delivered_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read files from other systems: any line ending, with or without a byte order mark, bad cells as null."""
-    return spark.read.schema(ddl(columns)).options(**_DIALECT, multiLine=True, mode="PERMISSIVE").csv(path)
+    """Read files from other systems: any line ending, with or without a byte order mark, bad cells as null.
+
+    A file whose header doesn't have the columns that are read in their declared places is refused.
+    """
+    # Without a stated encoding, the parser takes a byte order mark as such and not as part of the first name.
+    dialect = {option: value for option, value in _DIALECT.items() if option != "encoding"}
+    reader = spark.read.schema(ddl(columns)).options(**dialect, multiLine=True, enforceSchema=False)
+    return reader.csv(path, mode="PERMISSIVE")

@@ -80,10 +80,10 @@ class Store:
         """Scan the current version of the Parquet table ``name``."""
         return self.spark.read.parquet(self.location(name))
 
-    def write_csv(self, name: str, df: DataFrame) -> str:
+    def write_csv(self, name: str, df: DataFrame, byte_order_mark: bool = False) -> str:
         """Replace the CSV export ``name`` and return its folder."""
         with self.replacing(name) as folder:
-            write_csv(df, folder)
+            write_csv(df, folder, byte_order_mark)
         return folder
 
     def write_json(self, name: str, df: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from backhaul.plans.warehouse import loading, order_history
-from backhaul.runtime import shared_folder
+from backhaul.runtime import checkpoint, checkpoint_folder, checkpoint_in_order, shared_folder
 from backhaul.sources import jdbc
-from backhaul.sources.csv_files import read_exported_csv
+from backhaul.sources.csv_files import read_delivered_csv, read_exported_csv
 from backhaul.sources.schemas import ORDER_HISTORY, SHOP_TABLES, TABLES
 from backhaul.sources.store import Store
 from backhaul.sources.tables import read_history, read_table
@@ -144,3 +144,22 @@ def test_database_reads_are_split_between_connections_and_take_the_declared_type
         reader.given["partitionColumn"],
         reader.given["numPartitions"],
     ) == ("jdbc:none", "order_date", 8)
+
+
+@pytest.mark.parametrize("mark", ["", "﻿"])
+def test_a_delivered_file_with_exchanged_columns_is_refused(spark, tmp_path, mark):
+    columns = {"order_id": "string", "customer_id": "string", "quantity": "int"}
+    (tmp_path / "right.csv").write_text(f"{mark}order_id,customer_id,quantity\nO1,ลูกค้า,many\n", "utf-8")
+    (tmp_path / "wrong.csv").write_text(f"{mark}customer_id,order_id,quantity\nC1,O1,2\n", "utf-8")
+
+    assert tuple(read_delivered_csv(spark, str(tmp_path / "right.csv"), columns).first()) == ("O1", "ลูกค้า", None)
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_delivered_csv(spark, str(tmp_path / "wrong.csv"), columns).select("order_id").collect()
+
+
+def test_all_checkpoints_of_an_application_share_one_subfolder(spark):
+    checkpoint_in_order(spark.range(1))
+    folder = Path(checkpoint_folder(spark).removeprefix("file:"))
+
+    assert folder.parent == Path(shared_folder(spark)) and list(folder.glob("rdd-*"))
+    assert all(str(folder) in file for file in checkpoint(spark.range(1)).inputFiles())
