@@ -12,6 +12,7 @@ Every function keeps all rows and columns of its input. Undated orders have no h
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,7 @@ from backhaul.operators.running import Total, running_totals
 from backhaul.operators.skew import HotKeys
 from backhaul.operators.timeline import SEQUENCE, TIME, Past, look_back
 from backhaul.roles import LABEL, WINDOW_DAYS
-from backhaul.runtime import fits_broadcast
+from backhaul.runtime import concurrently, fits_broadcast
 
 CUSTOMER = "customer_id"
 
@@ -41,6 +42,7 @@ PRIOR_GROUPINGS = {
     "brand_channel": ("brand", "channel_type"),
     "courier_province": ("courier_name", "province"),
 }
+_NUMEROUS_GROUPINGS = ("cust", "sku")
 
 LIFETIME_COLUMNS = ("prior_orders", "prior_returns", "prior_return_rate", "days_since_prior_order", "bought_before")
 
@@ -304,15 +306,31 @@ def prior_columns(groupings: Sequence[str] = tuple(PRIOR_GROUPINGS)) -> tuple[st
 def many_key_history(orders: DataFrame, groupings: Sequence[str] = tuple(PRIOR_GROUPINGS)) -> DataFrame:
     """Add the ``prior_columns`` over all earlier rows with the same keys; they are 0 where a key is null.
 
-    With a handful of payment methods or categories every key is hot. The table is therefore cut by time, and
-    all groupings share that one shuffle.
+    With a handful of payment methods or categories every key is hot, so the table is cut by time and all such
+    groupings share that one shuffle. Customers and products are too many to hand their balances from slice to
+    slice; they look back along their own timelines, on narrow rows.
     """
+    timelines = {prefix: PRIOR_GROUPINGS[prefix][0] for prefix in groupings if prefix in _NUMEROUS_GROUPINGS}
     totals, features = [], {}
     for prefix in groupings:
         keys = PRIOR_GROUPINGS[prefix]
-        totals += [Total(f"{name}_{prefix}", f"IF({TIME} IS NULL, 0, {name})", keys) for name in _AMOUNTS]
+        if prefix not in timelines:
+            totals += [Total(f"{name}_{prefix}", f"IF({TIME} IS NULL, 0, {name})", keys) for name in _AMOUNTS]
         keyed = " AND ".join(f"{key} IS NOT NULL" for key in keys)
         count, returns, cents = (f"IF({keyed}, coalesce({name}_{prefix}, 0), 0)" for name in _AMOUNTS)
         values = (count, returns, ratio_or_zero(returns, count), ratio_or_zero(cents, f"100D * {count}"))
         features |= dict(zip(prior_columns([prefix]), values))
-    return _publish(running_totals(_timed(orders), SEQUENCE, totals), orders, features)
+
+    def along_timeline(prefix: str) -> DataFrame:
+        key, pasts = timelines[prefix], _totals(prefix, _EARLIER_ROWS)
+        narrow = _timed(orders).select(key, *SEQUENCE, *_AMOUNTS)
+        return look_back(narrow, key, pasts).select("order_id", *[past.name for past in pasts])
+
+    rows, *looked_back = concurrently(
+        orders.sparkSession,
+        lambda: running_totals(_timed(orders), SEQUENCE, totals),
+        *[partial(along_timeline, prefix) for prefix in timelines],
+    )
+    for narrow in looked_back:
+        rows = rows.join(narrow, "order_id")
+    return _publish(rows, orders, features)
