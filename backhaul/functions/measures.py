@@ -70,6 +70,17 @@ def rating(scale: Mapping[str, str]) -> str:
     return first_match(scale)
 
 
+def outcome(threshold: str, label: str = "y_true") -> str:
+    """How a row's ``probability`` fares against its label at a threshold; null without a label."""
+    flagged = f"probability >= {threshold}"
+    return first_match({
+        "TP_return_correct": f"{label} = 1 AND {flagged}",
+        "FN_missed_return": f"{label} = 1",
+        "FP_false_alarm": f"{label} = 0 AND {flagged}",
+        "TN_normal_correct": f"{label} = 0",
+    })
+
+
 @dataclass(frozen=True)
 class Policy:
     """A way to choose a threshold, in percent: the highest ``merits``, compared in turn; the lowest on ties."""

@@ -1,131 +1,180 @@
 """Turning a feature table into points that a learner can take."""
 
-import math
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
-
-from pyspark.sql import DataFrame
-
-from backhaul.functions.sql import is_in, literals
-from backhaul.operators.encoders import MISSING, SMOOTHING, Scale, Scaler
-from backhaul.operators.resampling import SIMILARITY_COLUMNS, class_sizes, interpolate_minority
-from backhaul.operators.segments import level_counts
+from itertools import accumulate
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from backhaul.functions.sql import is_in, literal, recode, with_sql
+from backhaul.operators.encoders import MISSING, SMOOTHING, Scale, Scaler, with_codes
+from backhaul.operators.neighbours import close_neighbours
+from backhaul.operators.resampling import interpolate_minority
+from backhaul.operators.running import with_row_number
+from backhaul.operators.segments import level_counts, overall_return_rate
 from backhaul.roles import LABEL
-from backhaul.runtime import checkpoint, concurrently
+from backhaul.runtime import checkpoint, concurrently, small_table
+from backhaul.sources.store import Store
 
-# The share of the training rows that a text value needs to be learned. It bounds a column to 100 indicators or
-# 1,000 rates; rarer values are treated like values never seen.
-MIN_LEVEL_SHARE = {"one_hot": 0.01, "target": 0.001}
+_LEVELS = "column_name string, value string, number int, rate double"
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Gap fills, scaling and text encoding learned from training rows. It is small and applies as one expression.
+    """Gap fills, scaling and text encoding learned from training rows.
 
-    Numbers are filled and standardised. Text becomes one indicator per learned value (``text="one_hot"``) or the
-    value's standardised, smoothed return rate (``text="target"``). ``kept`` narrows a point to some of its places.
+    Numbers are filled with their median and standardised into the array ``point``. With ``text="target"``, each
+    text value's standardised, smoothed return rate follows there. With ``text="one_hot"``, the encoding is sparse:
+    ``slots`` has the place of each text column's indicator, or -1 for a value that training never showed.
+
+    ``levels`` is a table of every learned value, however rare, and is applied by join. ``sizes`` counts them.
     """
 
     scales: dict[str, Scale]
-    levels: dict[str, dict[str, float]]
+    sizes: dict[str, int]
+    levels: DataFrame
     text: str = "target"
-    kept: Sequence[int] | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], text: str = "target") -> "FeatureEncoder":
         """Learn from the rows of ``train`` only."""
         types = dict(train.dtypes)
         texts = [name for name in features if types[name] == "string"]
-        scaler, levels = concurrently(
+        scaler, (sizes, levels) = concurrently(
             train.sparkSession,
-            lambda: Scaler.fit(train, [name for name in features if name not in texts], all_medians=False),
-            lambda: _learn_levels(train, texts, MIN_LEVEL_SHARE[text]),
+            lambda: Scaler.fit(train, [name for name in features if name not in texts]),
+            lambda: _learn_levels(train, texts),
         )
-        return cls(scaler.scales, levels, text)
+        return cls(scaler.scales, sizes, levels, text)
 
     @property
     def features(self) -> list[str]:
         """The columns that the encoder reads."""
-        return [*self.scales, *self.levels]
+        return [*self.scales, *self.sizes]
+
+    @property
+    def indicators(self) -> dict[str, int]:
+        """The number of indicators of each one-hot column."""
+        return self.sizes if self.text == "one_hot" else {}
+
+    @property
+    def measures(self) -> list[str]:
+        """The columns that have a place in ``point``."""
+        return [name for name in self.features if name not in self.indicators]
 
     @property
-    def places(self) -> list[tuple[str, str]]:
-        """For each place of a point, its source column and its own name."""
-        places = [(name, name) for name in self.scales]
-        for name, levels in self.levels.items():
-            places += [(name, f"{name}={level}") for level in levels] if self.text == "one_hot" else [(name, name)]
-        return places if self.kept is None else [places[place] for place in sorted(self.kept)]
+    def width(self) -> int:
+        """The number of encoded places: the measures, then the indicators."""
+        return len(self.measures) + sum(self.indicators.values())
+
+    def place_columns(self) -> list[str]:
+        """The source column of each place."""
+        return self.measures + [name for name, size in self.indicators.items() for _ in range(size)]
+
+    def place_names(self) -> list[str]:
+        """The name of each place, for reports. This fetches one value per weight of a model."""
+        values = {(row.column_name, row.number): row.value for row in self._indicator_levels().collect()}
+        named = [f"{name}={values[name, number]}" for name, size in self.indicators.items() for number in range(size)]
+        return self.measures + named
 
     def only(self, features: Collection[str]) -> "FeatureEncoder":
         """The same encoding of some of the columns."""
         scales = {name: scale for name, scale in self.scales.items() if name in features}
-        levels = {name: values for name, values in self.levels.items() if name in features}
-        return replace(self, scales=scales, levels=levels, kept=None)
+        return replace(self, scales=scales, sizes={name: size for name, size in self.sizes.items() if name in features})
+
+    def only_places(self, places: Collection[int]) -> "FeatureEncoder":
+        """The same encoding of a few of the places."""
+        columns = self.place_columns()
+        kept = [columns[place] for place in places]
+        if not self.indicators:
+            return self.only(kept)
+        chosen = self.levels.where(is_in(f"{recode('column_name', self._first_places())} + number", places))
+        renumbered = with_row_number(chosen, ["number"], "rank", ["column_name"], len(kept))
+        levels = checkpoint(with_sql(renumbered, {"number": "int(rank - 1)"}).drop("rank"))
+        return replace(self, sizes={name: kept.count(name) for name in self.sizes}, levels=levels).only(kept)
 
     def without_first_levels(self) -> "FeatureEncoder":
         """The one-hot encoding without each column's first indicator, which the others imply."""
-        columns = [column for column, _ in replace(self, kept=None).places]
-        kept = [place for place, name in enumerate(columns) if name in self.scales or columns.index(name) < place]
-        return replace(self, kept=kept)
+        levels = with_sql(self.levels.where("number > 0"), {"number": "number - 1"})
+        return replace(self, sizes={name: max(size - 1, 0) for name, size in self.sizes.items()}, levels=levels)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add ``point`` and ``slots`` to rows that have an ``order_id``."""
+        values = [scale.standardized(name) for name, scale in self.scales.items()]
+        values += [f"coalesce(_{name}, 0D)" for name in self.sizes if name not in self.indicators]
+        slots = [f"coalesce({first} + _{name}, -1)" for name, first in self._first_places().items()]
+        coded = with_codes(rows, self.levels, list(self.sizes), MISSING, "number" if self.indicators else "rate")
+        return coded.selectExpr(
+            *rows.columns,
+            f"CAST(array({', '.join(values)}) AS array<double>) AS point",
+            f"CAST(array({', '.join(slots)}) AS array<int>) AS slots",
+        )
 
-    @property
-    def point(self) -> str:
-        """The expression for a row's encoded values, an array of doubles."""
-        parts = [f"array({', '.join(scale.standardized(name) for name, scale in self.scales.items())})"]
-        for name, levels in self.levels.items():
-            found = f"int(array_position(array({literals(levels)}), coalesce({name}, '{MISSING}')))" if levels else "0"
-            if self.text == "one_hot":
-                # A window slides over zeros with a single one, which it misses when the value is unknown.
-                strip = [0.0] * (len(levels) - 1) + [1.0] + [0.0] * len(levels)
-                parts.append(f"slice(array({literals(strip)}), {len(levels) + 1} - {found}, {len(levels)})")
-            else:
-                parts.append(f"array(array({literals([0.0, *levels.values()])})[{found}])")
-        whole = f"concat({', '.join(parts)})"
-        return whole if self.kept is None else f"filter({whole}, (_value, _place) -> {is_in('_place', self.kept)})"
+    def vector(self) -> Column:
+        """``point`` and ``slots`` as one ``pyspark.ml`` vector, sparse if there are indicators."""
+        if not self.indicators:
+            return array_to_vector("point")
+        # Spark has no function that makes a sparse vector, but it reads one from the JSON form of its fields.
+        fields = f"""struct(
+            0 AS type, {self.width} AS size,
+            transform(point, (value, place) -> place) || array_remove(slots, -1) AS indices,
+            point || transform(array_remove(slots, -1), slot -> 1D) AS values
+        ) AS vector"""
+        return F.from_json(F.to_json(F.struct(F.expr(fields))), StructType().add("vector", VectorUDT()))["vector"]
 
     def points(self, rows: DataFrame) -> DataFrame:
-        """``order_id``, the label and the encoded ``point`` of each row."""
-        return rows.selectExpr("order_id", LABEL, f"{self.point} AS point")
+        """``order_id``, the label, ``point`` and ``slots`` of each row."""
+        return self.encode(rows.select("order_id", LABEL, *self.features)).select("order_id", LABEL, "point", "slots")
 
     def balanced_points(self, train: DataFrame, seed: int) -> DataFrame:
         """``points`` plus minority points, marked ``is_synthetic``, interpolated until the classes are equal.
 
-        Only continuous measures are interpolated; a fractional count or flag would tell a tree that the row is
-        made up. A synthetic point keeps its base's ``order_id``, so no later split separates the two.
+        Neighbours are close in all encoded places. Only continuous measures are interpolated; a fractional count
+        or flag would tell a tree that the row is made up. A synthetic point keeps its base's ``order_id``.
         """
         points = checkpoint(self.points(train))
-        columns = [column for column, _ in self.places]
-        continuous = [at for at, name in enumerate(columns) if name in self.scales and not self.scales[name].is_whole]
-        similar_in = [columns.index(name) for name in SIMILARITY_COLUMNS if name in columns] or [0]
-        synthetic = interpolate_minority(points, [f"point[{place}]" for place in similar_in], continuous, seed)
+        continuous = [place for place, scale in enumerate(self.scales.values()) if not scale.is_whole]
+        synthetic = interpolate_minority(points, close_neighbours, continuous, seed)
         real = points.selectExpr("*", "false AS is_synthetic")
-        return real.union(synthetic.selectExpr("base_id", LABEL, "point", "true"))
+        return real.union(synthetic.selectExpr("base_id", LABEL, "point", "slots", "true"))
 
-    def to_document(self) -> dict:
-        """The encoder as JSON-ready values."""
-        return asdict(self)
+    def save(self, store: Store, name: str = "encoder") -> None:
+        """Replace the stored encoder ``name``."""
+        scales = {column: asdict(scale) for column, scale in self.scales.items()}
+        document = {"scales": scales, "sizes": self.sizes, "text": self.text}
+        store.write(name, self.levels.where(is_in("column_name", self.sizes)), document=document)
 
     @classmethod
-    def from_document(cls, document: dict) -> "FeatureEncoder":
-        """The inverse of ``to_document``."""
-        return cls(**document | {"scales": {name: Scale(**scale) for name, scale in document["scales"].items()}})
+    def load(cls, store: Store, name: str = "encoder") -> "FeatureEncoder":
+        """The encoder last saved as ``name``."""
+        document = store.read_document(name)
+        scales = {column: Scale(**scale) for column, scale in document["scales"].items()}
+        return cls(scales, document["sizes"], store.read(name), document["text"])
+
+    def _first_places(self) -> dict[str, int]:
+        return dict(zip(self.indicators, accumulate(self.indicators.values(), initial=len(self.measures))))
 
+    def _indicator_levels(self) -> DataFrame:
+        return self.levels.where(is_in("column_name", self.indicators))
 
-def _learn_levels(train: DataFrame, columns: Sequence[str], min_share: float) -> dict[str, dict[str, float]]:
-    """Per column and frequent value, its smoothed return rate in deviations from the overall rate."""
+
+def _learn_levels(train: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], DataFrame]:
+    """Each column's number of values, and each value's ``number`` and smoothed ``rate`` in deviations from the mean."""
     if not columns:
-        return {}
-    kept, returned = class_sizes(train)
-    size = max(kept + returned, 1)
+        return {}, small_table(train.sparkSession, [], _LEVELS)
     values = {name: f"coalesce({name}, '{MISSING}')" for name in columns}
     counts = level_counts(train, values, {"returns": f"sum({LABEL})"})
-    frequent = sorted(counts.where(f"frequency >= {min_share * size}").collect())
-
-    def standardized(rows: list) -> dict[str, float]:
-        excess = {
-            row.value: (row.returns - row.frequency * returned / size) / (row.frequency + SMOOTHING) for row in rows
-        }
-        deviation = math.sqrt(sum(row.frequency * excess[row.value] ** 2 for row in rows) / size) or 1.0
-        return {value: rate / deviation for value, rate in excess.items()}
-
-    return {name: standardized([row for row in frequent if row.column_name == name]) for name in columns}
+    excess = f"(returns - frequency * {literal(overall_return_rate(train))}) / (frequency + {SMOOTHING})"
+    counts = checkpoint(with_sql(counts, {"excess": excess}))
+    deviation = F.expr("sqrt(sum(frequency * excess * excess) / sum(frequency)) AS deviation")
+    summary = counts.groupBy("column_name").agg(F.count("*").alias("size"), deviation).collect()
+
+    sizes = dict.fromkeys(columns, 0) | {row.column_name: row.size for row in summary}
+    unit = recode("column_name", {row.column_name: row.deviation for row in summary if row.deviation > 1e-12}, 1.0)
+    numbered = with_row_number(counts, ["value"], "rank", ["column_name"], sum(sizes.values()))
+    levels = numbered.selectExpr("column_name", "value", "int(rank - 1) AS number", f"excess / {unit} AS rate")
+    return sizes, checkpoint(levels)

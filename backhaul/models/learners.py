@@ -1,6 +1,6 @@
-"""Settings for each model family, and the ``pyspark.ml`` estimator that they stand for.
+"""Settings for each model family. All but boosting stand for a ``pyspark.ml`` estimator.
 
-A learner's ``row_cost`` says how much work a row is in one pass, and so how finely to partition the rows.
+An estimator's ``row_cost`` says how much work a row is in one pass, and so how finely to partition the rows.
 """
 
 import math
@@ -10,19 +10,13 @@ from typing import ClassVar
 
 from pyspark.ml import classification
 
-# Columns of the table that an estimator is fitted on.
+# The column of row weights in the table that an estimator is fitted on.
 WEIGHT = "_weight"
-WATCHED = "_watched"
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees.
-
-    Every tree costs a pass over the data per level, so boosting ends before ``tree_count`` once a tree lowers the
-    loss on a watched part of the training rows by less than the fraction ``stop_tolerance``. None grows all trees
-    on all rows.
-    """
+    """Gradient-boosted trees. Each of the ``tree_count`` trees draws its own share of the rows and of the columns."""
 
     tree_count: int = 520
     max_depth: int = 4
@@ -30,24 +24,6 @@ class Boosted:
     subsample: float = 0.9
     column_share: float = 0.9
     min_leaf_rows: int = 100
-    stop_tolerance: float | None = 1e-4
-    row_cost: ClassVar[int] = 2
-
-    def estimator(self, width: int, seed: int):
-        """The estimator for points of ``width`` places."""
-        trees = classification.GBTClassifier(
-            maxIter=self.tree_count,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(float(self.column_share)),
-            minInstancesPerNode=self.min_leaf_rows,
-            weightCol=WEIGHT,
-            seed=seed,
-        )
-        if self.stop_tolerance is None:
-            return trees
-        return trees.setParams(validationIndicatorCol=WATCHED, validationTol=self.stop_tolerance)
 
 
 @dataclass(frozen=True)
@@ -89,10 +65,10 @@ class Logistic:
 
 @dataclass(frozen=True)
 class NeuralNet:
-    """A multilayer perceptron. It takes no class weights, and its few iterations are its only regularisation."""
+    """A multilayer perceptron, which takes no class weights."""
 
     hidden_layers: tuple[int, ...] = (96, 32)
-    max_iterations: int = 20
+    max_iterations: int = 350
     row_cost: ClassVar[int] = 8
 
     def estimator(self, width: int, seed: int):

@@ -1,27 +1,27 @@
 """A fitted return model together with everything needed to apply it."""
 
 import math
+import threading
 import time
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.ml import Model, classification
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from backhaul.functions.draws import uniform
-from backhaul.functions.sql import literal
+from backhaul.functions.sql import literal, with_sql
+from backhaul.models.boosting import BinnedRows, Ensemble
 from backhaul.models.encoding import FeatureEncoder
-from backhaul.models.learners import WATCHED, WEIGHT, Boosted, Learner
+from backhaul.models.learners import WEIGHT, Boosted, Learner
 from backhaul.operators.resampling import class_sizes
-from backhaul.operators.skew import slice_count
 from backhaul.roles import DEFAULT_SEED, LABEL
-from backhaul.runtime import checkpoint_in_order, map_concurrently
+from backhaul.runtime import checkpoint, checkpoint_in_order, map_concurrently
 from backhaul.sources.store import Store
 
-# The share of the training rows on which boosting watches its loss.
-WATCHED_SHARE = 0.15
+# A fit's partitions follow from its work alone, never from the cluster, because random draws follow partitions.
+_SMALL_TASKS, _SMALL_TASK_WORK, _LARGE_TASK_WORK = 8, 25_000, 2_000_000
 
 _COLUMNS = {
     "featuresCol": "_features",
@@ -37,57 +37,31 @@ class RiskModel:
     """An encoder, a classifier and the threshold from which an order is flagged. ``notes`` are saved with it."""
 
     encoder: FeatureEncoder
-    classifier: Model
+    classifier: Ensemble | Model
     threshold: float = 0.5
     notes: dict = field(default_factory=dict)
 
-    @classmethod
+    @staticmethod
     def fit(
-        cls,
         learner: Learner,
         encoder: FeatureEncoder,
         points: DataFrame,
         balance: float | None = None,
         seed: int = DEFAULT_SEED,
     ) -> "RiskModel":
-        """Fit on the encoder's ``points``. With ``balance``, all returns together weigh that many times as much as
-        all kept orders.
-
-        Rows are laid out by order id, which makes bagging repeatable, and checkpointed, so that the many passes of
-        a fit neither carry nor recompute the feature plan.
-        """
-        kept, returned = class_sizes(points)
-        if not kept or not returned:
-            raise ValueError(f"Training needs both classes, but got {kept} kept and {returned} returned orders.")
-        positive_weight = 1.0 if balance is None else balance * kept / returned
-        tasks = slice_count(points.sparkSession, kept + returned, learner.row_cost)
-        laid_out = points.repartition(tasks, "order_id").sortWithinPartitions("order_id", "point")
-        matrix = laid_out.select(
-            array_to_vector("point").alias("_features"),
-            LABEL,
-            F.expr(f"IF({LABEL} = 1, {literal(positive_weight)}, 1D) AS {WEIGHT}"),
-            F.expr(f"{uniform('order_id', 'watched', seed)} < {WATCHED_SHARE} AS {WATCHED}"),
-        )
-        estimator = learner.estimator(len(encoder.places), seed)
-        columns = {estimator.getParam(role): name for role, name in _COLUMNS.items()}
-        started = time.perf_counter()
-        classifier = estimator.fit(checkpoint_in_order(matrix), columns)
-        notes = {
-            "learner": type(learner).__name__,
-            "settings": asdict(learner),
-            "seed": seed,
-            "training_rows": kept + returned,
-            "positive_weight": positive_weight,
-            "train_seconds": time.perf_counter() - started,
-        }
-        grown = {"trees_grown": classifier.getNumTrees} if isinstance(learner, Boosted) else {}
-        return cls(encoder, classifier, notes=notes | grown)
+        """``TrainingSet.fit`` for points that serve one model only."""
+        return TrainingSet(encoder, points).fit(learner, balance, seed)
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add each row's probability of being returned."""
-        encoded = rows.withColumn("_features", array_to_vector(F.expr(self.encoder.point)))
-        scored = self.classifier.transform(encoded).withColumn(name, vector_to_array("_chances")[1])
-        return scored.selectExpr(*rows.columns, name)
+        return self.score_points(self.encoder.encode(rows), name).select(*rows.columns, name)
+
+    def score_points(self, points: DataFrame, name: str = "probability") -> DataFrame:
+        """``score`` for rows that are encoded already."""
+        if isinstance(self.classifier, Ensemble):
+            return points.withColumn(name, self.classifier.probability())
+        scored = self.classifier.transform(points.withColumn("_features", self.encoder.vector()))
+        return scored.select(*points.columns, vector_to_array("_chances")[1].alias(name))
 
     def verdict(self, probability: str = "probability") -> str:
         """The expression that says 'return' or 'no_return' for a probability."""
@@ -98,7 +72,9 @@ class RiskModel:
         return replace(self, threshold=threshold, notes=self.notes | notes)
 
     def place_importances(self) -> list[float]:
-        """Per encoded place: a tree model's share of impurity reduction, or a linear model's absolute weight."""
+        """Per encoded place: a tree model's share of its splits' gain, or a linear model's absolute weight."""
+        if isinstance(self.classifier, Ensemble):
+            return self.classifier.importances().tolist()
         is_linear = hasattr(self.classifier, "coefficients")
         weights = self.classifier.coefficients if is_linear else self.classifier.featureImportances
         return [abs(weight) for weight in weights.toArray().tolist()]
@@ -106,7 +82,7 @@ class RiskModel:
     def feature_importances(self) -> dict[str, float]:
         """Per source column, its share of the ``place_importances``, highest first."""
         sums = dict.fromkeys(self.encoder.features, 0.0)
-        for (column, _), importance in zip(self.encoder.places, self.place_importances()):
+        for column, importance in zip(self.encoder.place_columns(), self.place_importances()):
             sums[column] += importance
         whole = math.fsum(sums.values())
         ranked = sorted(sums, key=lambda column: (-sums[column], column))
@@ -119,19 +95,77 @@ class RiskModel:
             "threshold": self.threshold,
             "features": self.encoder.features,
             "notes": self.notes,
-            "encoder": self.encoder.to_document(),
         }
         with store.replacing(name, document) as folder:
-            self.classifier.save(f"{folder}/classifier")
+            parts = Store(store.spark, folder)
+            self.encoder.save(parts)
+            if isinstance(self.classifier, Ensemble):
+                parts.write_document("classifier", self.classifier.to_document())
+            else:
+                self.classifier.save(f"{folder}/classifier")
 
     @classmethod
     def load(cls, store: Store, name: str = "model") -> "RiskModel":
         """The model last saved as ``name``."""
-        document = store.read_document(name)
-        classifier = getattr(classification, document["classifier"]).load(f"{store.location(name)}/classifier")
-        return cls(
-            FeatureEncoder.from_document(document["encoder"]), classifier, document["threshold"], document["notes"]
-        )
+        document, parts = store.read_document(name), Store(store.spark, store.location(name))
+        if document["classifier"] == Ensemble.__name__:
+            classifier = Ensemble.from_document(parts.read_document("classifier"))
+        else:
+            classifier = getattr(classification, document["classifier"]).load(f"{parts.root}/classifier")
+        return cls(FeatureEncoder.load(parts), classifier, document["threshold"], document["notes"])
+
+
+class TrainingSet:
+    """An encoder's points, stored and binned once for any number of fits. Every fit uses every row."""
+
+    def __init__(self, encoder: FeatureEncoder, points: DataFrame):
+        self.encoder, self.points = encoder, checkpoint(points)
+        self.kept, self.returned = class_sizes(self.points)
+        self.rows = self.kept + self.returned
+        self._binning = threading.Lock()
+
+    def fit(self, learner: Learner, balance: float | None = None, seed: int = DEFAULT_SEED) -> RiskModel:
+        """Fit a model. With ``balance``, all returns together weigh that many times as much as all kept orders.
+
+        Boosting answers rows of one class with a constant model; the other families refuse them.
+        """
+        is_boosted = isinstance(learner, Boosted)
+        if not (self.rows if is_boosted else self.kept and self.returned):
+            raise ValueError(f"Training needs both classes, but got {self.kept} kept and {self.returned} returned.")
+        weight = 1.0 if balance is None or not self.kept else balance * self.kept / max(self.returned, 1)
+        started = time.perf_counter()
+        classifier = self._boost(learner, weight, seed) if is_boosted else self._estimate(learner, weight, seed)
+        notes = {
+            "learner": type(learner).__name__,
+            "settings": asdict(learner),
+            "seed": seed,
+            "training_rows": self.rows,
+            "positive_weight": weight,
+            "train_seconds": time.perf_counter() - started,
+        }
+        grown = {"trees_grown": len(classifier.trees)} if is_boosted else {}
+        return RiskModel(self.encoder, classifier, notes=notes | grown)
+
+    @cached_property
+    def _binned(self) -> BinnedRows:
+        indicators = list(self.encoder.indicators.values())
+        return BinnedRows.of(self.points, len(self.encoder.measures), indicators, self.rows)
+
+    def _boost(self, learner: Boosted, weight: float, seed: int) -> Ensemble:
+        with self._binning:
+            binned = self._binned
+        return binned.boost(learner, weight, math.log((weight * self.returned + 0.5) / (self.kept + 0.5)), seed)
+
+    def _estimate(self, learner: Learner, weight: float, seed: int) -> Model:
+        """Rows are laid out by order id, which makes bagging repeatable, and checkpointed for the many passes."""
+        work = self.rows * learner.row_cost
+        tasks = max(min(math.ceil(work / _SMALL_TASK_WORK), _SMALL_TASKS), math.ceil(work / _LARGE_TASK_WORK))
+        laid_out = self.points.repartition(tasks, "order_id").sortWithinPartitions("order_id", "point")
+        weighted = with_sql(laid_out, {WEIGHT: f"IF({LABEL} = 1, {literal(weight)}, 1D)"})
+        matrix = weighted.select(self.encoder.vector().alias("_features"), LABEL, WEIGHT)
+        estimator = learner.estimator(self.encoder.width, seed)
+        columns = {estimator.getParam(role): name for role, name in _COLUMNS.items()}
+        return estimator.fit(checkpoint_in_order(matrix), columns)
 
 
 @dataclass(frozen=True)

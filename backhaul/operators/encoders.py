@@ -16,7 +16,7 @@ from backhaul.operators.quantiles import exact_medians
 from backhaul.operators.running import with_row_number
 from backhaul.operators.segments import level_counts, overall_return_rate
 from backhaul.roles import LABEL
-from backhaul.runtime import checkpoint
+from backhaul.runtime import checkpoint, concurrently, fits_broadcast
 from backhaul.sources.store import Store
 
 MISSING = "__MISSING__"
@@ -28,13 +28,21 @@ def _level(column: str, null_as: str) -> str:
     return f"coalesce({column}, {literal(null_as)})"
 
 
-def _with_codes(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], null_as: str, code: str) -> DataFrame:
-    """Add ``_<column>``: the vocabulary's ``code`` expression for the row's value, null if it is unknown."""
-    for column in columns:
-        entries = vocabulary.where(f"column_name = {literal(column)}")
-        codes = entries.selectExpr("value AS _level", f"{code} AS _{column}")
-        df = lookup(with_sql(df, {"_level": _level(column, null_as)}), codes, "_level").drop("_level")
-    return df
+def with_codes(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], null_as: str, code: str) -> DataFrame:
+    """Add ``_<column>``: the vocabulary's ``code`` expression for the row's value, null if it is unknown.
+
+    All columns look up one table, so a small one is broadcast once. For a large one, a single count of ``df``
+    finds the hot values of all columns.
+    """
+    keys = {column: f"concat({literal(f'{column}=')}, {_level(column, null_as)})" for column in columns}
+    codes = vocabulary.selectExpr("concat(column_name, '=', value)", code)
+    counts = None
+    if columns and not fits_broadcast(codes):
+        counts = checkpoint(level_counts(df, keys).selectExpr("column_name", "value AS _level", "frequency AS count"))
+    for column, key in keys.items():
+        own_counts = None if counts is None else counts.where(f"column_name = {literal(column)}")
+        df = lookup(with_sql(df, {"_level": key}), codes.toDF("_level", f"_{column}"), "_level", counts=own_counts)
+    return df.drop("_level")
 
 
 @dataclass(frozen=True)
@@ -56,7 +64,7 @@ class TargetEncoder:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_enc``. Unseen values get the overall rate."""
         encoded = [f"coalesce(_{name}, {literal(self.overall_rate)}) AS {name}_enc" for name in self.columns]
-        return _with_codes(df, self.rates, self.columns, MISSING, "rate").selectExpr(*df.columns, *encoded)
+        return with_codes(df, self.rates, self.columns, MISSING, "rate").selectExpr(*df.columns, *encoded)
 
     def save(self, store: Store, name: str) -> None:
         """Replace the stored encoder ``name``."""
@@ -93,7 +101,7 @@ class SlotEncoder:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``slot_count``, the ascending ``active_slots`` and their ``active_names``. Unseen values have none."""
         active = f"array_compact(array({', '.join(f'_{name}' for name in self.columns)}))"
-        return _with_codes(df, self.slots, self.columns, UNKNOWN, "struct(slot, name)").selectExpr(
+        return with_codes(df, self.slots, self.columns, UNKNOWN, "struct(slot, name)").selectExpr(
             *df.columns, f"{self.slot_count} AS slot_count", f"{active}.slot AS active_slots",
             f"{active}.name AS active_names",
         )
@@ -133,13 +141,12 @@ class Scaler:
     scales: dict[str, Scale]
 
     @classmethod
-    def fit(cls, orders: DataFrame, columns: Sequence[str], all_medians: bool = True) -> "Scaler":
-        """Learn each column's scale. Without ``all_medians``, columns that show no gap are filled by their mean,
-        which spares counting the values of long, continuous columns."""
+    def fit(cls, orders: DataFrame, columns: Sequence[str]) -> "Scaler":
+        """Learn each column's scale."""
         if not columns:
             return cls({})
         cells = orders.selectExpr(stacked(dict(enumerate(f"double({name})" for name in columns)), "place", "value"))
-        found = cells.groupBy("place").agg(*named({
+        summary = cells.groupBy("place").agg(*named({
             "size": "count(1)",
             "filled": "count(value)",
             "mean": "avg(value)",
@@ -147,16 +154,16 @@ class Scaler:
             "lowest": "min(value)",
             "highest": "max(value)",
             "is_whole": "every(value = rint(value))",
-        })).collect()
+        }))
+        found, medians = concurrently(orders.sparkSession, summary.collect, lambda: exact_medians(orders, columns))
         moments = {columns[row.place]: row for row in found if row.filled}
-        medians = exact_medians(orders, [name for name, row in moments.items() if all_medians or row.filled < row.size])
 
         def scale(name: str) -> Scale:
             row = moments.get(name)
             if row is None or row.lowest == row.highest:
                 constant = 0.0 if row is None else row.lowest
                 return Scale(constant, constant, 1.0, True)
-            fill, observed = medians.get(name, row.mean), row.filled / row.size
+            fill, observed = medians[name], row.filled / row.size
             variance = observed * (row.variance + (1 - observed) * (fill - row.mean) ** 2)
             return Scale(fill, row.mean + (1 - observed) * (fill - row.mean), math.sqrt(variance) or 1.0, row.is_whole)
 

@@ -1,7 +1,7 @@
-"""Exact nearest neighbours in a few dimensions, without pairing all rows.
+"""Nearest neighbours without pairing all rows: exact in a few dimensions, approximate in many.
 
-Space is cut into cells of about equal population. Each point first finds its neighbours in its own cell, which
-bounds how far its true neighbours can be. It then visits only the other cells within that distance.
+For the exact search, space is cut into cells of about equal population. Each point first finds its neighbours in its
+own cell, which bounds how far its true neighbours can be. It then visits only the other cells within that distance.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from backhaul.functions.draws import uniform
 from backhaul.functions.sql import aliased, named
 from backhaul.operators import kdtree
+from backhaul.operators.running import with_row_number
 from backhaul.operators.skew import SAMPLES_PER_SLICE, slice_count
 from backhaul.runtime import checkpoint
 
@@ -26,6 +27,8 @@ _JITTER = 1e-9
 # A point costs a task about as much as this many rows of a window.
 _POINT_COST = 8
 
+_HYPERPLANES = 32
+
 _FOUND = "order_id string, neighbours array<string>, distances array<double>"
 
 
@@ -88,6 +91,49 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
         visitors = by_cell(home.selectExpr("order_id", *axes, "reach", "explode(array_remove(visits, cell)) AS cell"))
         hosts = by_cell(home.select("order_id", *axes, "cell"))
         candidates = candidates.union(visitors.cogroup(hosts).applyInPandas(search_away, _FOUND))
+    return _nearest_of(candidates, count)
+
+
+def _nearest_of(candidates: DataFrame, count: int) -> DataFrame:
     ranked = "sort_array(flatten(collect_list(arrays_zip(distances, neighbours)))).neighbours"
-    nearest_others = f"slice(array_remove({ranked}, order_id), 1, {count})"
+    nearest_others = f"slice(array_remove(array_distinct({ranked}), order_id), 1, {count})"
     return candidates.groupBy("order_id").agg(*named({"neighbours": nearest_others}))
+
+
+def close_neighbours(points: DataFrame, count: int, rows: int, run_rows: int = 4_096, orderings: int = 4) -> DataFrame:
+    """Like ``nearest_neighbours``, but approximate and over all places of ``point`` and the indicators in ``slots``.
+
+    Points are sorted by the sides they take of random hyperplanes, which keeps similar ones together, and each run
+    of at most ``run_rows`` is searched exactly. Every further ordering gives a missed neighbour another chance.
+    Up to ``run_rows`` points, the result is exact.
+    """
+    runs = -(-rows // run_rows)
+
+    def sort_keys(batches):
+        for batch in batches:
+            measures, slots = np.stack(batch["point"]), np.stack(batch["slots"])
+            for ordering in range(orderings if runs > 1 else 1):
+                random = np.random.default_rng(ordering)
+                heights = measures @ random.standard_normal((measures.shape[1], _HYPERPLANES))
+                for plane, frequency in enumerate(random.uniform(1, 1000, _HYPERPLANES)):
+                    heights[:, plane] += np.sqrt(2) * np.sin(frequency * (slots + 1.0) ** 2).sum(axis=1)
+                sides = (heights > 0) @ (1 << np.arange(_HYPERPLANES))
+                yield batch[["order_id"]].assign(ordering=ordering, sides=sides)
+
+    def search(run: pd.DataFrame) -> pd.DataFrame:
+        run = run.sort_values("order_id")
+        slots = np.stack(run["slots"])
+        located = np.hstack([np.stack(run["point"]), *[own[:, None] == np.unique(own[own >= 0]) for own in slots.T]])
+        lengths, ids, found = (located**2).sum(axis=1), run["order_id"].to_numpy(), []
+        for asking in np.array_split(np.arange(len(run)), -(-len(run) // 256)):
+            distances = lengths[asking, None] + lengths - 2 * located[asking] @ located.T
+            nearest = np.argpartition(distances, min(count, len(run) - 1), axis=1)[:, : count + 1]
+            found += zip(ids[asking], ids[nearest], np.take_along_axis(distances, nearest, axis=1))
+        return pd.DataFrame(found, columns=["order_id", "neighbours", "distances"])
+
+    located = points.select("order_id", "point", "slots")
+    keys = checkpoint(located.mapInPandas(sort_keys, "order_id string, ordering int, sides long"))
+    ranked = with_row_number(keys, ["sides", "order_id"], "rank", ["ordering"])
+    members = ranked.selectExpr("order_id", "ordering", f"(rank - 1) * {runs} div {rows} AS run")
+    found = members.join(located, "order_id").groupBy("ordering", "run").applyInPandas(search, _FOUND)
+    return _nearest_of(found, count)

@@ -1,7 +1,7 @@
 """Changing the class balance of a training table. All draws are fixed by the seed and the data."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
@@ -12,7 +12,6 @@ from backhaul.functions.numbers import clip
 from backhaul.functions.sql import aliased, is_in, literal, with_sql
 from backhaul.functions.text import serial_id
 from backhaul.operators.joins import lookup, salted_lookup
-from backhaul.operators.neighbours import nearest_neighbours
 from backhaul.operators.quantiles import exact_medians
 from backhaul.operators.running import with_row_number
 from backhaul.operators.skew import slice_count
@@ -97,21 +96,21 @@ def dilute_returns(orders: DataFrame, target_rate: float = TARGET_RETURN_RATE, s
 
 
 def interpolate_minority(
-    points: DataFrame, coordinates: Sequence[str], blended: Collection[int] | None = None, seed: int = DEFAULT_SEED
+    points: DataFrame, search: Callable, blended: Collection[int] | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """New rows of the smaller class that make the classes equal (SMOTE; Chawla et al., 2002).
 
     ``points`` has ``order_id``, the label and an array ``point``. Each new row lies a random ``step`` of the way
-    from a random ``base_id`` to ``neighbour_id``, one of its five nearest in the space of ``coordinates``.
-    With ``blended``, only those places of the array move; the others, such as indicators, stay the base's.
+    from a random ``base_id`` to ``neighbour_id``, one of the five that the neighbour ``search`` finds for it.
+    With ``blended``, only those places of the array move. The others, and any further columns, stay the base's.
     """
     sizes = class_sizes(points)
     size, missing = min(sizes), max(sizes) - min(sizes)
-    minority = points.where(f"{LABEL} = {sizes.index(size)}").select("order_id", LABEL, "point")
+    minority = points.where(f"{LABEL} = {sizes.index(size)}")
     if size < 2 or not missing:
         return minority.selectExpr("*", "order_id AS base_id", "order_id AS neighbour_id", "0D AS step").limit(0)
 
-    bases = checkpoint(nearest_neighbours(minority, coordinates, NEIGHBOUR_COUNT, size))
+    bases = checkpoint(search(minority, count=NEIGHBOUR_COUNT, rows=size))
     drawn = draw_with_replacement(_numbered(points, missing), "_copy", bases, "order_id", seed, size)
     pairs = checkpoint(drawn.selectExpr(*aliased({
         "order_id": serial_id("SYN_", "_copy", 1),
@@ -119,8 +118,8 @@ def interpolate_minority(
         "neighbour_id": f"neighbours[int({uniform_index('_copy', 'neighbour', seed, 'size(neighbours)')})]",
         "step": uniform("_copy", "step", seed),
     })))
-    starts = salted_lookup(pairs, minority.toDF("base_id", LABEL, "_from"), "base_id")
+    starts = salted_lookup(pairs, minority.withColumnRenamed("order_id", "base_id"), "base_id")
     ends = salted_lookup(starts, minority.selectExpr("order_id AS neighbour_id", "point AS _to"), "neighbour_id")
     moves = "true" if blended is None else is_in("place", blended)
-    point = f"transform(_from, (origin, place) -> IF({moves}, origin + step * (_to[place] - origin), origin))"
-    return ends.selectExpr("order_id", LABEL, f"{point} AS point", "base_id", "neighbour_id", "step")
+    point = f"transform(point, (origin, place) -> IF({moves}, origin + step * (_to[place] - origin), origin))"
+    return with_sql(ends, {"point": point}).select(*points.columns, "base_id", "neighbour_id", "step")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.functions import measures
 from backhaul.functions.measures import COUNTS, MEASURES
-from backhaul.functions.sql import aliased, first_match, named, stacked
+from backhaul.functions.sql import aliased, named, stacked
 from backhaul.operators.joins import lookup
 from backhaul.operators.metrics import choose_thresholds, evaluate_at, sweep_thresholds, tune_then_test
 from backhaul.roles import SPLIT
@@ -47,14 +47,6 @@ def threshold_scenario_report(spark: SparkSession, data_dir: str, out_dir: str |
     return Store(spark, out_dir).write("scenarios", report)
 
 
-def _outcome(threshold_pct: str) -> str:
-    flagged = f"probability >= {threshold_pct} / 100"
-    return first_match(
-        {"TP_return_correct": f"{flagged} AND y_true = 1", "FP_false_alarm": flagged, "FN_missed_return": "y_true = 1"},
-        "TN_normal_correct",
-    )
-
-
 def export_test_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each model's test predictions with their outcome at 0.5 and at the threshold cheapest on validation orders.
 
@@ -71,8 +63,8 @@ def export_test_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     judged = {
         "cost_threshold_pct": "threshold_pct",
-        "result_default": _outcome("50"),
-        "result_optimal": _outcome("threshold_pct"),
+        "result_default": measures.outcome("0.5D"),
+        "result_optimal": measures.outcome("threshold_pct / 100"),
         "is_riskiest": "order_id = riskiest",
     }
     predictions = store.write(

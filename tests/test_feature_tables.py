@@ -56,13 +56,14 @@ def test_only_the_baseline_training_set_is_balanced_and_sets_the_scale(spark, od
     datasets.baseline_feature_table(spark, odd_shop, tmp_path)
     store = Store(spark, tmp_path)
     train, test = records(store.read("train_set")), records(store.read("test_set"))
-    encoder = FeatureEncoder.from_document(store.read_document("encoder"))
+    encoder = FeatureEncoder.load(store)
     real = np.array([row["point"] for row in train if not row["is_synthetic"]])
 
     assert (len(real), len(test)) == (240, 60)
     assert 2 * sum(row["is_returned"] for row in train) == len(train)
     assert not {row["order_id"] for row in train} & {row["order_id"] for row in test}
-    assert real.shape[1] == len(encoder.places)
+    assert real.shape[1] == len(encoder.measures)
+    assert {slot for row in train for slot in row["slots"]} == {-1, *range(real.shape[1], encoder.width)}
     assert real[:, : len(encoder.scales)].mean(axis=0) == pytest.approx(0, abs=1e-9)
 
 

@@ -5,13 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from backhaul.models import boosting
 from backhaul.models.attribution import explain_boosted, shapley_table
 from backhaul.models.encoding import FeatureEncoder
-from backhaul.models.learners import Boosted, Logistic, SearchSpace
+from backhaul.models.learners import Boosted, Forest, Logistic, SearchSpace
 from backhaul.models.risk_model import RiskModel
 from backhaul.runtime import small_table
 from backhaul.sources.store import Store
-from tests.support import by_key, pairwise_auc
+from tests.support import CROWDED, by_key, pairwise_auc, records, settings
 
 SCHEMA = "order_id string, is_returned int, size double, colour string, noise double"
 FEATURES = ["size", "colour", "noise"]
@@ -35,20 +36,21 @@ def test_encoding_fills_gaps_and_ignores_unseen_values(spark):
     encoder = FeatureEncoder.fit(train, FEATURES, text="one_hot")
 
     def points(of: FeatureEncoder) -> list:
-        return [row["point"] for _, row in sorted(by_key(of.points(new)).items())]
+        return [row[0].toArray().tolist() for row in of.points(new).orderBy("order_id").select(of.vector()).collect()]
 
-    assert [name for _, name in encoder.places] == ["size", "noise", "colour=__MISSING__", "colour=blue", "colour=red"]
+    assert encoder.place_names() == ["size", "noise", "colour=__MISSING__", "colour=blue", "colour=red"]
     assert points(encoder) == [[0, 5, 0, 0, 1], [pytest.approx(math.sqrt(1.5)), 0, 0, 0, 0]]
-    assert points(replace(encoder, kept=[4, 1])) == [[5, 1], [0, 0]]
+    assert points(encoder.only_places([4, 1])) == [[5, 1], [0, 0]]
     assert points(encoder.without_first_levels())[0] == [0, 5, 0, 1]
     (red,), (green,) = points(replace(encoder, text="target").only(["colour"]))
     assert red > 0 == green
 
 
-def test_a_reloaded_boosted_model_scores_alike_and_its_attributions_add_up(spark, orders, tmp_path):
+@pytest.mark.parametrize("text", ["target", "one_hot"])
+def test_a_reloaded_boosted_model_scores_alike_and_its_attributions_add_up(spark, orders, tmp_path, text):
     train, test = orders.where("int(order_id) < 400"), orders.where("int(order_id) >= 400")
-    encoder, store = FeatureEncoder.fit(train, FEATURES), Store(spark, tmp_path)
-    learner = Boosted(tree_count=4, max_depth=3, min_leaf_rows=20, stop_tolerance=None)
+    encoder, store = FeatureEncoder.fit(train, FEATURES, text), Store(spark, tmp_path)
+    learner = Boosted(tree_count=4, max_depth=3, min_leaf_rows=20)
     model = RiskModel.fit(learner, encoder, encoder.points(train), balance=1)
     model.tuned(0.4).save(store)
     reloaded, scored = RiskModel.load(store), by_key(model.score(test))
@@ -56,7 +58,7 @@ def test_a_reloaded_boosted_model_scores_alike_and_its_attributions_add_up(spark
     assert (model.notes["trees_grown"], reloaded.threshold) == (4, 0.4)
     assert by_key(reloaded.score(test)) == scored
     assert pairwise_auc(*zip(*((row["is_returned"], row["probability"]) for row in scored.values()))) > 0.9
-    for key, row in by_key(explain_boosted(store, "model", test)).items():
+    for key, row in by_key(explain_boosted(reloaded, test)).items():
         log_odds = row["base_log_odds"] + sum(row["attributions"])
         assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(scored[key]["probability"])
         assert row["attributions"][encoder.features.index("noise")] == 0
@@ -90,3 +92,62 @@ def test_proposals_are_repeatable_distinct_and_cover_their_ranges():
     assert {trial.max_depth for trial in proposals} == {3, 4, 5, 6}
     for setting, (lowest, highest) in vars(space).items():
         assert all(lowest <= getattr(trial, setting) <= highest for trial in proposals)
+
+
+def test_a_value_in_one_of_ten_thousand_rows_is_learned_and_unseen_gaps_get_the_median(spark, tmp_path):
+    train = spark.range(10_000).selectExpr(
+        "string(id) AS order_id", "int(id % 4 = 0) AS is_returned", "IF(id = 0, 1e9, 2D) AS size",
+        "IF(id = 0, 'rare', 'plain') AS colour",
+    )
+    FeatureEncoder.fit(train, ["size", "colour"], text="one_hot").save(Store(spark, tmp_path))
+    encoder = FeatureEncoder.load(Store(spark, tmp_path))
+    rare = train.where("colour = 'rare'")
+    excess = np.array([0.75 / 11, -0.75 / 10_009])
+
+    assert encoder.place_names()[encoder.points(rare).first().slots[0]] == "colour=rare"
+    assert replace(encoder, text="target").points(rare).first().point[1] == pytest.approx(
+        excess[0] / math.sqrt(excess**2 @ [0.0001, 0.9999])
+    )
+    assert encoder.scales["size"].fill == 2
+
+
+def test_a_stump_takes_the_newton_step_worked_out_by_hand(spark):
+    rows = [(str(n), label, float(n >= 4), None, None) for n, label in enumerate([0, 0, 0, 1, 1, 1, 1, 0])]
+    table = small_table(spark, rows, SCHEMA)
+    encoder = FeatureEncoder.fit(table, ["size"])
+    model = RiskModel.fit(Boosted(1, 1, 0.5, subsample=1.0, min_leaf_rows=1), encoder, encoder.points(table))
+
+    # Each side has a slope of 1 or -1 and a curvature of 1, to which the penalty adds 1.
+    expected = [1 / (1 + math.exp(0.25))] * 4 + [1 / (1 + math.exp(-0.25))] * 4
+    assert [row["probability"] for row in records(model.score(table))] == pytest.approx(expected)
+
+
+def test_boosting_across_tasks_grows_the_same_trees_on_all_rows_as_one_task(spark, orders, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    encoder = FeatureEncoder.fit(orders, FEATURES, text="one_hot")
+    points, learner = encoder.points(orders), Boosted(5, 3, 0.3, subsample=0.7, column_share=0.7, min_leaf_rows=10)
+    alone = RiskModel.fit(learner, encoder, points, balance=2).classifier
+    with settings(spark, CROWDED):
+        together = RiskModel.fit(learner, encoder, points, balance=2).classifier
+    unsampled = RiskModel.fit(replace(learner, subsample=1.0), encoder, points).classifier
+
+    assert together.to_document() == alone.to_document()
+    assert [tree.rows[0] for tree in alone.trees] == pytest.approx([420] * 5, abs=40)
+    assert [tree.rows[0] for tree in unsampled.trees] == [600] * 5
+
+
+def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, orders):
+    encoder = FeatureEncoder.fit(orders, FEATURES, text="one_hot")
+
+    def importances(partitions: int) -> list[float]:
+        with settings(spark, CROWDED | {"spark.sql.shuffle.partitions": partitions}):
+            return RiskModel.fit(Forest(5, 3, 5), encoder, encoder.points(orders)).place_importances()
+
+    assert importances(4) == importances(16)
+
+
+def test_boosting_without_any_return_gives_a_constant_low_probability(orders):
+    encoder = FeatureEncoder.fit(orders, FEATURES)
+    model = RiskModel.fit(Boosted(5), encoder, encoder.points(orders.where("is_returned = 0")), balance=4)
+    (probability,) = {row["probability"] for row in records(model.score(orders))}
+    assert probability < 0.01 and model.notes["positive_weight"] == 4 * model.notes["training_rows"]

@@ -3,11 +3,14 @@
 import pytest
 
 from backhaul.features import history
+from backhaul.operators import cleaning, joins
+from backhaul.operators.encoders import TargetEncoder
 from backhaul.plans.evaluation.thresholds import threshold_sweep
 from backhaul.plans.history.audits import customer_return_summary
 from backhaul.plans.history.lookups import customer_lifetime_history, history_as_of_lookup
+from backhaul.plans.training.scoring import Shop
 from backhaul.plans.warehouse.pricing import active_promotion_pricing
-from backhaul.sources.tables import read_history
+from backhaul.sources.tables import read_history, read_table
 
 
 @pytest.fixture
@@ -34,11 +37,35 @@ def test_a_small_batch_prunes_the_history_before_it_is_shuffled(spark, odd_shop,
     assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in lines)
 
 
-def test_twelve_groupings_shuffle_the_orders_once_and_join_nothing(spark, odd_shop, crowded, plan):
-    text = plan(history.many_key_history(read_history(spark, odd_shop)))
+def test_ten_small_groupings_share_one_shuffle_and_customers_and_products_carry_no_balances(
+    spark, odd_shop, crowded, plan
+):
+    orders = read_history(spark, odd_shop)
+    text = plan(history.many_key_history(orders, tuple(history.PRIOR_GROUPINGS)[2:]))
     # The other two shuffles carry only opening balances.
     assert text.count("Exchange") == 3
     assert "Join" not in text
+    lines = plan(history.many_key_history(orders)).splitlines()
+    (balances,) = [line for line in lines if "Expand" in line and "payment_method" in line]
+    assert "customer_id" not in balances and "product_id" not in balances
+
+
+def test_hot_keys_of_chained_lookups_are_counted_without_the_joins_before_them(
+    spark, odd_shop, crowded, plan, monkeypatch
+):
+    counted, find = [], joins.hot_keys_among
+    monkeypatch.setattr(joins, "find_hot_keys", None)
+    monkeypatch.setattr(joins, "hot_keys_among", lambda counts, key: counted.append(counts) or find(counts, key))
+    Shop.read(spark, odd_shop).describe(read_table(spark, odd_shop, "shop_orders"), history.strict_history)
+    TargetEncoder.fit(read_history(spark, odd_shop), ["brand", "province"]).transform(read_history(spark, odd_shop))
+
+    assert len(counted) == 6
+    assert not any(step in plan(counts) for counts in counted for step in ("Join", "Window"))
+
+
+def test_defects_are_counted_without_a_row_per_cell(spark, odd_shop, plan):
+    text = plan(cleaning.count_defects(cleaning.inspect_cells(read_table(spark, odd_shop, "order_export"))))
+    assert text.count("Generate") == 1 and text.index("Generate") < text.index("Aggregate")
 
 
 def test_first_orders_are_cut_before_the_shuffle(spark, odd_shop, plan):

@@ -1,11 +1,12 @@
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from backhaul.operators import splits
-from backhaul.operators.neighbours import nearest_neighbours
+from backhaul.operators.neighbours import close_neighbours, nearest_neighbours
 from backhaul.operators.resampling import SIMILARITY_COLUMNS, dilute_returns, interpolate_minority
 from backhaul.plans.history.audits import audit_customer_sample
 from backhaul.plans.preparation import sampling
@@ -88,7 +89,8 @@ def test_oversampling_tiny_classes(spark, labels, added):
     rows = [(str(n), label, [float(n)]) for n, label in enumerate(labels)]
     synthetic = records(
         interpolate_minority(
-            small_table(spark, rows, "order_id string, is_returned int, point array<double>"), ["point[0]"]
+            small_table(spark, rows, "order_id string, is_returned int, point array<double>"),
+            partial(nearest_neighbours, coordinates=["point[0]"]),
         )
     )
 
@@ -139,3 +141,17 @@ def test_the_audit_sample_has_the_busiest_and_then_mixed_customers(spark, odd_sh
     assert [row["total_orders"] for row in picks[:5]] == [count for _, count in volumes.most_common(5)]
     assert all(0 < row["return_count"] < row["total_orders"] for row in picks[5:])
     assert evidence == {row["customer_id"]: min(12, row["total_orders"]) for row in picks} and len(evidence) == 15
+
+
+@pytest.mark.parametrize("run_rows, slack", [(600, 1 + 1e-9), (75, 1.08)])
+def test_neighbours_in_many_dimensions_are_nearly_as_close_as_the_true_ones(spark, run_rows, slack):
+    random = np.random.default_rng(0)
+    measures, slots = random.standard_normal((600, 20)), random.choice([-1, 20, 21, 22], (600, 1))
+    rows = zip(map(str, range(600)), measures.tolist(), slots.tolist())
+    points = small_table(spark, rows, "order_id string, point array<double>, slots array<int>")
+    found = {int(row["order_id"]): row["neighbours"] for row in records(close_neighbours(points, 5, 600, run_rows))}
+
+    located = np.hstack([measures, slots == [20, 21, 22]])
+    distances = np.linalg.norm(located[:, None] - located, axis=2) + np.diag(np.full(600, np.inf))
+    reached = [distances[row, list(map(int, set(found[row])))].sum() for row in range(600)]
+    assert 1 - 1e-9 <= np.mean(reached / np.sort(distances)[:, :5].sum(axis=1)) <= slack
