@@ -14,9 +14,11 @@ from backhaul.functions.numbers import from_cents, ratio_or_zero, to_units
 from backhaul.functions.sql import named, with_sql
 from backhaul.operators.joins import having_key, lookup
 from backhaul.roles import LABEL, ROW_IDS
+from backhaul.runtime import checkpoint
 from backhaul.sources.store import Store
 from backhaul.sources.tables import read_history
-from backhaul.streaming.feed import BATCH, StreamTable, catch_up, order_stream
+from backhaul.streaming.feed import Batch, follow, order_stream
+from backhaul.streaming.tables import OrderIndex, StreamTable
 
 _COUNTS = {"order_count": "count(order_id)", "return_count": f"count_if({LABEL} = 1)"}
 
@@ -29,17 +31,15 @@ def stream_customer_history(
     A late order takes its place in the sequence, and the customer's rows from there on are rewritten.
     """
     store = Store(spark, out_dir).within("customer_history")
-    arrivals, history = StreamTable(store, "arrivals"), StreamTable(store, "rows", keys=["order_id"])
 
-    def update(orders: DataFrame, batch: int) -> None:
-        arrived = arrivals.write(batch, orders)
-        affected = arrived.groupBy(CUSTOMER).agg(*named({"changed_from": "min(order_date)", "is_affected": "true"}))
-        theirs = lifetime_history(lookup(arrivals.read(), affected, CUSTOMER).where("is_affected"))
-        changed = theirs.where(f"order_date >= changed_from OR {BATCH} = {batch}")
-        history.write(batch, changed.select("order_id", CUSTOMER, *LIFETIME_COLUMNS))
+    def changes(batch: Batch) -> DataFrame:
+        starts = batch.orders.groupBy(CUSTOMER).agg(*named({"changed_from": "min(order_date)", "is_affected": "true"}))
+        theirs = lifetime_history(lookup(batch.so_far(batch.orders), starts, CUSTOMER).where("is_affected"))
+        changed = theirs.where("order_date >= changed_from OR order_date IS NULL")
+        return changed.select("order_id", CUSTOMER, *LIFETIME_COLUMNS)
 
-    catch_up(order_stream(spark, data_dir, files_per_batch).select(*ROW_IDS, "product_id", LABEL), store, update)
-    return history.read().drop(BATCH)
+    stream = order_stream(spark, data_dir, files_per_batch).select(*ROW_IDS, "product_id", LABEL)
+    return follow(stream, store, StreamTable(store, "rows", keys=["order_id"]), changes)
 
 
 def customer_totals(orders: DataFrame) -> DataFrame:
@@ -61,22 +61,22 @@ def stream_feature_store_upsert(
     """
     store, columns = Store(spark, out_dir).within("feature_store"), (*ROW_IDS, "product_id", "total_amount", LABEL)
     history = read_history(spark, data_dir).select(*columns)
-    arrivals, totals = StreamTable(store, "arrivals"), StreamTable(store, "customers", keys=[CUSTOMER])
+    by_customer, owners = OrderIndex(history, CUSTOMER), OrderIndex(history.select("order_id", CUSTOMER), "order_id")
+    totals, retired = StreamTable(store, "customers", [CUSTOMER]), StreamTable(store, "retired", cluster_by=CUSTOMER)
     if totals.is_empty():
         totals.write(0, customer_totals(history))
 
-    def update(orders: DataFrame, batch: int) -> None:
-        arrived = arrivals.write(batch, orders)
-        replaced = history.join(arrived, "order_id", "left_semi")
-        affected = store.write("affected", arrived.select(CUSTOMER).union(replaced.select(CUSTOMER)).distinct())
-        fed = arrivals.read().drop(BATCH)
-        standing = having_key(history, affected, CUSTOMER).join(fed, "order_id", "left_anti")
-        theirs = standing.unionByName(having_key(fed, affected, CUSTOMER))
+    def changes(batch: Batch) -> DataFrame:
+        replaced = retired.write(batch.number, owners.near(batch.orders).join(batch.orders, "order_id", "left_semi"))
+        affected = checkpoint(batch.orders.select(CUSTOMER).union(replaced.select(CUSTOMER)).distinct())
+        stored = having_key(by_customer.near(affected), affected, CUSTOMER)
+        standing = stored.join(retired.near(affected, batch.number), "order_id", "left_anti")
+        theirs = standing.unionByName(having_key(batch.so_far(affected), affected, CUSTOMER))
         # A customer who has lost their last order gets a row of zeros, which supersedes the old one.
-        totals.write(batch, customer_totals(theirs.unionByName(affected, allowMissingColumns=True)))
+        return customer_totals(theirs.unionByName(affected, allowMissingColumns=True))
 
-    catch_up(order_stream(spark, data_dir, files_per_batch).select(*columns), store, update)
-    return totals.read().where("order_count > 0").drop(BATCH)
+    stream = order_stream(spark, data_dir, files_per_batch).select(*columns)
+    return follow(stream, store, totals, changes).where("order_count > 0")
 
 
 def stream_weekly_activity(
@@ -84,8 +84,12 @@ def stream_weekly_activity(
 ) -> DataFrame:
     """Keep each customer's orders and returns per Monday-to-Sunday week of order time. No week ever closes."""
     store, keys = Store(spark, out_dir).within("weekly_activity"), [CUSTOMER, "week_end"]
-    weeks = StreamTable(store, "weeks", keys)
-    dated = order_stream(spark, data_dir, files_per_batch).where("order_date IS NOT NULL")
-    counts = with_sql(dated, {"week_end": week_end("order_date")}).groupBy(*keys).agg(*named(_COUNTS))
-    catch_up(counts, store, lambda changed, batch: weeks.write(batch, changed), mode="update")
-    return weeks.read().drop(BATCH)
+
+    def changes(batch: Batch) -> DataFrame:
+        touched = with_sql(batch.orders.select(CUSTOMER, "order_date"), {"is_touched": "true"})
+        rows = batch.so_far(batch.orders).unionByName(touched, allowMissingColumns=True)
+        weeks = with_sql(rows, {"week_end": week_end("order_date")}).groupBy(*keys)
+        return weeks.agg(*named(_COUNTS | {"is_touched": "any(is_touched)"})).where("is_touched").drop("is_touched")
+
+    dated = order_stream(spark, data_dir, files_per_batch).where("order_date IS NOT NULL").select(*ROW_IDS, LABEL)
+    return follow(dated, store, StreamTable(store, "weeks", keys), changes)

@@ -1,78 +1,61 @@
-"""Reading the order feed as a stream, and tables that a stream keeps current."""
+"""Reading the order feed as a stream, and keeping a table current with it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backhaul.functions.sql import with_sql
-from backhaul.operators.joins import pick_per_key
+from backhaul.features.history import CUSTOMER
 from backhaul.sources.schemas import TABLES, ddl
 from backhaul.sources.store import Store
-
-BATCH = "_batch"
-SNAPSHOT_EVERY = 50
+from backhaul.streaming.tables import StreamTable
 
 
 def order_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``shop_orders`` feed of a data folder as a stream in which every order appears once.
-
-    There is no watermark: orders are re-sent and back-filled years late, so the state keeps every id it has seen.
-    """
+    """The ``shop_orders`` feed of a data folder as a stream, repeats included."""
     reader = spark.readStream.schema(ddl(TABLES["shop_orders"]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may be a single file as well as a folder.
-    pattern = f"{str(folder).rstrip('/')}/{{shop_orders.parquet}}"
-    return reader.parquet(pattern).dropDuplicates(["order_id"])
+    return reader.parquet(f"{str(folder).rstrip('/')}/{{shop_orders.parquet}}")
 
 
-def catch_up(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
-    """Pass all that has arrived since the last run to ``handle``, in batches numbered from 1, then stop.
+@dataclass(frozen=True)
+class Batch:
+    """The ``orders`` that arrived for the first time in batch ``number``, which counts from 1."""
 
-    Progress is kept in the store. After a failure the unfinished batch comes again under the same number.
-    """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
-    writer.option("checkpointLocation", f"{store.root}/progress").trigger(availableNow=True).start().awaitTermination()
+    number: int
+    orders: DataFrame
+    arrivals: StreamTable
 
+    def so_far(self, customers: DataFrame) -> DataFrame:
+        """All orders of these customers that have arrived, this batch included, among a few others."""
+        earlier = self.arrivals.near(customers, self.number - 1)
+        return self.orders if earlier is None else earlier.unionByName(self.orders)
 
-class StreamTable:
-    """A table to which each batch adds only its new or changed rows, so a batch costs what it changes.
 
-    Writing a batch number again replaces that batch, which makes replays harmless. With ``keys``, the newest row
-    of a key is the valid one, and now and then a batch holds the whole table, so that reads needn't go further back.
-    """
+def follow(stream: DataFrame, store: Store, table: StreamTable, changes: Callable[[Batch], DataFrame]) -> DataFrame:
+    """Write the ``changes`` of every batch that has arrived since the last run to ``table``, and return its rows.
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str] = (), snapshot_every: int = SNAPSHOT_EVERY):
-        self._store, self._keys, self._snapshot_every = store.within(name), keys, snapshot_every
-
-    def is_empty(self) -> bool:
-        """Whether no batch has been completed yet."""
-        return not self._batches()
-
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return a scan of what was stored, with the batch number in ``_batch``."""
-        rows = with_sql(rows, {BATCH: f"{batch}L"})
-        if self._is_snapshot(batch):
-            earlier = {number: folder for number, folder in self._batches().items() if number < batch}
-            rows = self._newest(self._scan(earlier).unionByName(rows)) if earlier else rows
-        return self._store.write(f"batch-{batch:010d}", rows)
-
-    def read(self) -> DataFrame:
-        """The current rows, each with the ``_batch`` that wrote it."""
-        batches = self._batches()
-        if not batches:
-            raise FileNotFoundError(f"Nothing has been written to {self._store.root} yet")
-        return self._newest(self._scan(batches)) if self._keys and len(batches) > 1 else self._scan(batches)
+    Progress is kept in the store, and after a failure the unfinished batch comes again under the same number.
+    Orders are re-sent years late, so there is no watermark. Copies collapse in the tasks that read them and are then
+    looked for among their customer's stored arrivals; streaming state would send all copies of one to a single task.
+    """
+    arrivals = StreamTable(store, "arrivals", cluster_by=CUSTOMER)
 
-    def _is_snapshot(self, batch: int) -> bool:
-        return bool(self._keys) and batch % self._snapshot_every == 0
+    def handle(delivered: DataFrame, batches_done: int) -> None:
+        known, number = arrivals.near(delivered, batches_done), batches_done + 1
+        new = delivered.distinct() if known is None else _without(delivered.distinct(), known)
+        table.write(number, changes(Batch(number, arrivals.write(number, new), arrivals)))
 
-    def _batches(self) -> dict[int, str]:
-        return {int(name.removeprefix("batch-")): folder for name, folder in self._store.committed("batch-*").items()}
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    if table.is_empty():
+        return changes(Batch(0, store.spark.createDataFrame([], stream.schema).limit(0), arrivals))
+    return table.read()
 
-    def _scan(self, batches: dict[int, str]) -> DataFrame:
-        start = max(filter(self._is_snapshot, batches), default=0)
-        return self._store.spark.read.parquet(*(folder for number, folder in batches.items() if number >= start))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return pick_per_key(rows, self._keys, [BATCH]).selectExpr(*rows.columns)
+def _without(orders: DataFrame, known: DataFrame) -> DataFrame:
+    """An anti-join that stays above ``distinct``; the optimizer would move a plain one below it, onto all copies."""
+    marked = orders.join(known.selectExpr("order_id", "true AS _is_known"), "order_id", "left")
+    return marked.where("_is_known IS NULL").select(*orders.columns)

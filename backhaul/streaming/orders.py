@@ -1,17 +1,22 @@
 """Describing and scoring orders as they arrive, with the same code that the batch jobs use."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from backhaul.features.history import strict_history
+from backhaul.features.history import CUSTOMER, strict_history
 from backhaul.functions.sql import literal, with_sql
 from backhaul.models.risk_model import RiskModel
 from backhaul.plans.training.scoring import SERVING_LEARNER, Shop, train_serving_model
-from backhaul.roles import DEFAULT_SEED
+from backhaul.roles import DEFAULT_SEED, LABEL, ROW_IDS
 from backhaul.runtime import checkpoint, concurrently
 from backhaul.sources.schemas import MONEY
 from backhaul.sources.store import Store
 from backhaul.sources.tables import read_once
-from backhaul.streaming.feed import BATCH, StreamTable, catch_up, order_stream
+from backhaul.streaming.feed import Batch, follow, order_stream
+from backhaul.streaming.tables import OrderIndex, StreamTable
 
 SCORE_TOLERANCE = 1e-9
 
@@ -24,38 +29,38 @@ ORDER_DEFAULTS = {
 }
 
 
+def _narrowing(shop: Shop) -> Callable[[Batch], Shop]:
+    """For each batch, the shop with little more history than that of the batch's customers."""
+    index = OrderIndex(shop.history.select(*ROW_IDS, "total_amount", "return_date", LABEL), CUSTOMER)
+    return lambda batch: replace(shop, history=index.near(batch.orders))
+
+
 def stream_feature_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Store each arriving order's snapshot: its lookups, defaults for its gaps and its customer's earlier history."""
     store, shop = Store(spark, out_dir).within("feature_snapshots"), Shop.read(spark, data_dir)
-    arrivals, snapshots = StreamTable(store, "arrivals"), StreamTable(store, "snapshots")
-
-    def snapshot(orders: DataFrame, batch: int) -> None:
-        described = shop.describe(strict_history(arrivals.write(batch, orders), [90], shop.history))
-        snapshots.write(
-            batch,
-            described.selectExpr(
-                "order_id", "membership_tier", "category", "courier_type", "promo_type",
-                *(f"coalesce({name}, {default}) AS {name}" for name, default in ORDER_DEFAULTS.items()),
-                "hist_order_count", "hist_return_rate", "hist_order_count_90d", "hist_return_rate_90d",
-            ),
+    shop_for = _narrowing(shop)
+
+    def snapshot(batch: Batch) -> DataFrame:
+        return shop_for(batch).describe(batch.orders, partial(strict_history, windows=[90])).selectExpr(
+            "order_id", "membership_tier", "category", "courier_type", "promo_type",
+            *(f"coalesce({name}, {default}) AS {name}" for name, default in ORDER_DEFAULTS.items()),
+            "hist_order_count", "hist_return_rate", "hist_order_count_90d", "hist_return_rate_90d",
         )
 
-    catch_up(order_stream(spark, data_dir, files_per_batch), store, snapshot)
-    return snapshots.read().drop(BATCH)
+    return follow(order_stream(spark, data_dir, files_per_batch), store, StreamTable(store, "snapshots"), snapshot)
 
 
 def score_arrivals(stream: DataFrame, shop: Shop, model: RiskModel, store: Store) -> DataFrame:
     """Catch up with a stream of orders, storing each one's score with its feature snapshot and the threshold."""
-    arrivals, scores = StreamTable(store, "arrivals"), StreamTable(store, "scores")
+    shop_for = _narrowing(shop)
 
-    def score(orders: DataFrame, batch: int) -> None:
-        scored = shop.score(arrivals.write(batch, orders), model)
-        scores.write(batch, with_sql(scored, {"threshold": literal(model.threshold), "risk_label": model.verdict()}))
+    def score(batch: Batch) -> DataFrame:
+        scored = shop_for(batch).score(batch.orders, model)
+        return with_sql(scored, {"threshold": literal(model.threshold), "risk_label": model.verdict()})
 
-    catch_up(stream, store, score)
-    return scores.read()
+    return follow(stream, store, StreamTable(store, "scores"), score)
 
 
 def stream_score_orders(

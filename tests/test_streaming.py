@@ -1,6 +1,7 @@
 """Streams must end up where a batch would, however the feed is cut, stopped or replayed."""
 
 import random
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from backhaul.catalog import sql_definition
 from backhaul.runtime import small_table
 from backhaul.sources.store import Store
 from backhaul.streaming import customers, orders
-from backhaul.streaming.feed import StreamTable
+from backhaul.streaming.tables import OrderIndex, StreamTable
 from tests.odd_shop import odd_tables
 from tests.support import assert_same_rows, by_key, records, run_sql, write_table
 
@@ -92,10 +93,47 @@ def test_a_customer_leaves_the_store_with_their_only_order(spark, tmp_path):
     assert [(row["customer_id"], row["order_count"], row["return_count"]) for row in found] == [("new", 1, 0)]
 
 
-def test_a_keyed_table_reads_back_only_to_its_last_snapshot(spark, tmp_path):
-    table = StreamTable(Store(spark, tmp_path), "table", keys=["k"], snapshot_every=2)
+def test_a_keyed_table_reads_back_only_to_its_last_merge(spark, tmp_path):
+    table = StreamTable(Store(spark, tmp_path), "table", keys=["k"], fan_in=2)
     for batch, rows in [(1, [("a", 1), ("b", 1)]), (2, [("b", 9)]), (2, [("b", 2)]), (3, [("c", 3)])]:
         table.write(batch, small_table(spark, rows, "k string, v int"))
 
     assert {key: row["v"] for key, row in by_key(table.read(), "k").items()} == {"a": 1, "b": 2, "c": 3}
     assert not any("batch-0000000001" in path for path in table.read().inputFiles())
+
+
+def test_after_many_batches_a_search_reads_few_segments_and_only_its_buckets(spark, tmp_path):
+    table = StreamTable(Store(spark, tmp_path), "table", cluster_by="customer_id", fan_in=3)
+    for batch in range(1, 14):
+        table.write(batch, small_table(spark, [(batch, "a"), (-batch, "b")], "order_id int, customer_id string"))
+    wanted, index = spark.sql("SELECT 'a' AS customer_id"), OrderIndex(table.read(), "customer_id")
+    found = table.near(wanted, 13)
+
+    assert sorted(row["order_id"] for row in records(found)) == list(range(1, 14))
+    assert len({Path(path).parent for path in found.inputFiles()}) == 3
+    assert [index.near(wanted).count() for _ in range(2)] == [26, 13]
+
+
+def test_a_feed_that_is_one_third_copies_of_one_order_counts_it_once(spark, tmp_path):
+    def order(number: int) -> dict:
+        return {"order_id": str(number), "customer_id": "c", "order_date": datetime(2026, 1, 5), "is_returned": 1}
+
+    for part in range(2):
+        rows = [order(0)] * 500 + [order(1 + 1000 * part + number) for number in range(1000)]
+        write_table(spark, tmp_path / "shop_orders.parquet" / f"{part}.parquet", "shop_orders", rows)
+    (week,) = records(customers.stream_weekly_activity(spark, str(tmp_path), files_per_batch=1))
+    assert (week["order_count"], week["return_count"]) == (2001, 2001)
+
+
+@pytest.mark.parametrize(
+    "stream, columns",
+    [
+        (customers.stream_customer_history, 7),
+        (customers.stream_weekly_activity, 4),
+        (orders.stream_feature_snapshots, 13),
+    ],
+)
+def test_a_stream_before_its_first_file_has_an_empty_table(spark, feed, stream, columns):
+    (feed.folder / "shop_orders.parquet").mkdir()
+    found = stream(spark, feed.data_dir)
+    assert found.isEmpty() and len(found.columns) == columns
