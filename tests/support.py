@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from backhaul.operators.skew import MIN_SLICE_ROWS
@@ -34,6 +35,8 @@ def local_session(checkpoint_dir: str) -> SparkSession:
 
 def sample_data(size: str) -> str:
     """The folder of sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -78,7 +81,7 @@ def run_sql(statement: str, data_dir: str) -> list[dict]:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in TABLES:
+            if path.stem in statement:
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

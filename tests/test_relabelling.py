@@ -1,13 +1,17 @@
+from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from backhaul.catalog import sql_definition
+from backhaul.operators.relabelling import refresh_returns
 from backhaul.plans.signal.scores import relabel_by_risk_signal, rule_risk_signal
 from backhaul.sources.store import Store
 from tests.odd_shop import odd_tables
-from tests.support import by_key, run_sql, write_table
+from tests.support import by_key, records, run_sql, table_of, write_table
 
 
 def with_rebuilt_counters(orders: list[dict]) -> list[dict]:
@@ -57,3 +61,19 @@ def test_relabelling_matches_six_plain_passes(spark, odd_shop, tmp_path):
         (row["label"], row["prior_return_rate"]) == (stored[key]["is_returned"], stored[key]["hist_return_rate"])
         for key, row in found.items()
     )
+
+
+def test_refreshed_returns_follow_the_observed_and_stated_frequencies(spark):
+    reasons = ["Defective"] * 6 + ["Changed Mind"] * 3 + ["Wrong Item"]
+    template = [{"order_id": str(n), "is_returned": 1, "return_reason": reason} for n, reason in enumerate(reasons)]
+    template.append({"order_id": "kept", "is_returned": 0, "return_reason": "Not Returned"})
+    returned = {"is_returned": 1, "total_amount": Decimal(10), "delivery_date": datetime(2024, 12, 31)}
+    orders = table_of(spark, "order_history", [returned | {"order_id": str(n)} for n in range(4000)])
+    rows = records(refresh_returns(orders, table_of(spark, "order_history", template)))
+
+    def shares(column: str) -> dict:
+        return {value: count / 4000 for value, count in Counter(row[column] for row in rows).items()}
+
+    assert shares("return_reason") == pytest.approx({own: reasons.count(own) / 10 for own in reasons}, abs=0.025)
+    assert shares("refund_amount") == pytest.approx({10: 0.72, 9: 0.12, 8: 0.10, 7: 0.06}, abs=0.025)
+    assert shares("return_date") == pytest.approx({datetime(2025, 1, day): 1 / 13 for day in range(2, 15)}, abs=0.02)
