@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.models import trees
-from backhaul.models.trees import MAX_BLOCK_ROWS, Bins, Block, Round, Tree, grow
+from backhaul.models.trees import MAX_BLOCK_ROWS, Bins, Block, Boosted, Round, Tree, grow
 from backhaul.operators.skew import min_slice_rows, slice_count
 from backhaul.roles import LABEL
 from backhaul.runtime import checkpoint
@@ -93,7 +93,7 @@ class BinnedRows:
         tasks = 1 if _fits_one_task(points, count) else slice_count(points.sparkSession, count, _SLICES_IN_ONE_TASK)
         return cls(bins, checkpoint(rows.repartition(tasks, "ticket").mapInArrow(to_cells, _BINNED)), count)
 
-    def boost(self, settings, positive_weight: float, base: float, seed: int) -> Ensemble:
+    def boost(self, settings: Boosted, positive_weight: float, base: float, seed: int) -> Ensemble:
         """Grow all of ``settings.tree_count`` trees, starting from the log-odds ``base``."""
         rounds = [Round(self.bins, settings, positive_weight, seed, number) for number in range(settings.tree_count)]
         route = _boost_in_one_task if _fits_one_task(self.rows, self.count) else _boost_by_aggregation

@@ -10,22 +10,12 @@ from typing import ClassVar
 
 from pyspark.ml import classification
 
+from backhaul.models.trees import Boosted
+
 # The column of row weights in the table that an estimator is fitted on.
 WEIGHT = "_weight"
 
 
-@dataclass(frozen=True)
-class Boosted:
-    """Gradient-boosted trees. Each of the ``tree_count`` trees draws its own share of the rows and of the columns."""
-
-    tree_count: int = 520
-    max_depth: int = 4
-    learning_rate: float = 0.045
-    subsample: float = 0.9
-    column_share: float = 0.9
-    min_leaf_rows: int = 100
-
-
 @dataclass(frozen=True)
 class Forest:
     """A random forest."""

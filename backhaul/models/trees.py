@@ -18,6 +18,18 @@ _COUNT_BITS = 20
 MAX_BLOCK_ROWS = (1 << _COUNT_BITS) - 1
 
 
+@dataclass(frozen=True)
+class Boosted:
+    """Gradient-boosted trees. Each of the ``tree_count`` trees draws its own share of the rows and of the columns."""
+
+    tree_count: int = 520
+    max_depth: int = 4
+    learning_rate: float = 0.045
+    subsample: float = 0.9
+    column_share: float = 0.9
+    min_leaf_rows: int = 100
+
+
 def matrix(lists: pa.Array) -> np.ndarray:
     """Arrow lists of equal length as the rows of an array."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)
@@ -74,7 +86,7 @@ class Round:
     """All that decides one tree besides the rows."""
 
     bins: Bins
-    settings: object
+    settings: Boosted
     positive_weight: float
     seed: int
     number: int

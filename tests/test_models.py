@@ -1,15 +1,19 @@
 import itertools
 import math
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from backhaul.models import boosting
 from backhaul.models.attribution import explain_boosted, shapley_table
 from backhaul.models.encoding import FeatureEncoder
 from backhaul.models.learners import Boosted, Forest, Logistic, SearchSpace
 from backhaul.models.risk_model import RiskModel
+from backhaul.models.trees import Bins, Block, Round, grow
 from backhaul.runtime import small_table
 from backhaul.sources.store import Store
 from tests.support import CROWDED, by_key, pairwise_auc, records, settings
@@ -151,3 +155,9 @@ def test_boosting_without_any_return_gives_a_constant_low_probability(orders):
     model = RiskModel.fit(Boosted(5), encoder, encoder.points(orders.where("is_returned = 0")), balance=4)
     (probability,) = {row["probability"] for row in records(model.score(orders))}
     assert probability < 0.01 and model.notes["positive_weight"] == 4 * model.notes["training_rows"]
+
+
+def test_what_a_boosting_task_receives_loads_without_the_package():
+    task = cloudpickle.dumps((Round(Bins([[0.0]], [2]), Boosted(), 1.0, 0, 0), Block, grow))
+    program = "import pickle, sys; sys.modules['backhaul'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=task, check=True)
