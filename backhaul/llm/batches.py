@@ -6,13 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some tens of bytes per byte of text, so texts are processed about this many bytes at a time.
 PORTION_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_OUTPUT_BATCH = 2_000
 
 
@@ -42,7 +43,13 @@ def list_array(parts: Sequence[np.ndarray]) -> pa.ListArray:
 
 
 def map_texts(column: str, compute: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], result_type: str) -> Column:
-    """One value per text. ``compute`` runs once per task and answers each portion of texts with an array."""
+    """One value per text. ``compute`` runs once per task and answers each portion of texts with an array.
+
+    Unless the session sets a size for Arrow batches, this lowers it to a few portions. Larger ones bring no speed,
+    and both the JVM and every Python worker keep several times the largest batch that they have seen.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, None) or 4 * PORTION_BYTES)
 
     def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from compute(texts[portion] for texts in batches for portion in portions(texts))

@@ -1,12 +1,13 @@
 """Near-duplicate texts by min-max hashing (Ji et al., 2013), confirmed on whole shingle sets.
 
-Equal texts collapse into one vertex, and vertices that agree in a band of their signatures share a bucket. Every
-pair in a bucket is accounted for, yet the pairs are never listed:
+Equal texts collapse into one vertex, and vertices that agree in a band of their signatures share a bucket. Buckets
+with the same smallest vertex, their head, form a circle. Every pair in a bucket is accounted for, yet the pairs are
+never listed:
 
 1. Each vertex is compared with one neighbour, the one that heads most of its buckets. That connects a group of near
    copies of any size with one comparison per member.
-2. Buckets that still hold several components are cut into tiles of bounded size. There, signatures shortlist the
-   pairs from different components, and the sets decide. A bucket's largest component isn't tiled against itself.
+2. Circles that still hold several components are cut into tiles of bounded size. There, signatures shortlist the
+   pairs from different components, and the sets decide. A circle's largest component isn't tiled against itself.
 """
 
 import math
@@ -27,10 +28,10 @@ from backhaul.llm.rows import digest, settle
 from backhaul.llm.words import Words
 from backhaul.operators.joins import lookup, salted_lookup
 
-# A side of a tile holds about this load, a vertex counting as its shingles plus a fixed share: 1,000 at most.
+# A side of a tile holds about this load, a vertex counting as its shingles plus a fixed share: 500 at most.
 _CHUNK_LOAD = 2_000_000
-_VERTEX_LOAD = 2_000
-_TILE = ("bucket", "low", "high")
+_VERTEX_LOAD = 4_000
+_TILE = ("head", "low", "high")
 # Signatures rule a pair out only when they agree this many standard deviations less than a true link would.
 _SHORTLIST_DEVIATIONS = 5
 # 2^32 divided by the golden ratio; the top byte of a product with it depends on all bits.
@@ -53,6 +54,10 @@ class MinMaxHash:
     band_values: int = 6
     seed: int = 0
 
+    def __post_init__(self):
+        if not 1 <= self.bands <= 64:
+            raise ValueError("There must be 1 to 64 bands.")
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted set of each text."""
         words = Words(pc.ascii_lower(texts))
@@ -139,27 +144,28 @@ def _classify(docs: DataFrame, signed: DataFrame, hashing: MinMaxHash) -> DataFr
     distinct = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
     collapsed = distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
     vertices = settle(collapsed.withColumn("vertex", F.monotonically_increasing_id()))
-    members = _bucket_members(vertices, hashing)
+    members = _circles(vertices, hashing)
     sets = _sets_of(docs, vertices.join(members.select("vertex").distinct(), "vertex"), hashing)
 
     stars = connected_components(_link_to_heads(members, sets, hashing))
     tiles = _tiles(settle(with_root(members, stars))).join(vertices.select("vertex", "signature"), "vertex")
-    schema = "bucket long, low long, high long, vertex long, root long, partners array<long>"
+    schema = "head long, low long, high long, vertex long, root long, partners array<long>"
     shortlists = settle(map_groups(tiles, _TILE, partial(_shortlist, hashing), schema))
-    bridges = map_groups(shortlists.join(sets, "vertex"), _TILE, partial(_confirm, hashing), LINKS)
+    bridges = settle(map_groups(shortlists.join(sets, "vertex"), _TILE, partial(_confirm, hashing), LINKS))
     components = connected_components(stars.union(bridges))
     return with_component_id(vertices.select("vertex", "digest", "count", "first_id"), components)
 
 
-def _bucket_members(vertices: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """The vertices of all buckets that hold several, each with the bucket's smallest vertex as its ``head``."""
+def _circles(vertices: DataFrame, hashing: MinMaxHash) -> DataFrame:
+    """Each ``vertex`` with each ``head`` of its shared buckets, and a bit for all ``bands`` in which they meet."""
     banded = vertices.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(hashing.bands - 1))))
     values = F.substring("signature", F.col("band") * hashing.band_values + 1, hashing.band_values)
     entries = banded.select("vertex", "n_shingles", "band", F.xxhash64("band", values).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.min("vertex").alias("head"))
     shared = settle(buckets.where("count > 1"))
     headed = lookup(entries, shared.drop("count"), "bucket", salt_from="vertex", counts=shared)
-    return settle(headed.where("head IS NOT NULL"))
+    meetings = headed.where("head IS NOT NULL").groupBy("head", "vertex", "n_shingles")
+    return settle(meetings.agg(F.expr("bit_or(shiftleft(1L, band)) AS bands")))
 
 
 def _sets_of(docs: DataFrame, vertices: DataFrame, hashing: MinMaxHash) -> DataFrame:
@@ -173,7 +179,7 @@ def _sets_of(docs: DataFrame, vertices: DataFrame, hashing: MinMaxHash) -> DataF
 def _link_to_heads(members: DataFrame, sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
     """The confirmed links between each vertex and the head that it meets in most buckets."""
     meetings = members.where("vertex != head").groupBy("vertex")
-    tries = settle(meetings.agg(F.mode("head", deterministic=True).alias("root")))
+    tries = settle(meetings.agg(F.expr("max_by(head, struct(bit_count(bands), -head)) AS root")))
     heads = sets.selectExpr("vertex AS root", "shingles AS other")
     paired = salted_lookup(tries.join(sets, "vertex"), heads, "root", "vertex", counts=tries.groupBy("root").count())
     sizes = [F.size(own).cast("long") for own in (F.array_intersect("shingles", "other"), "shingles", "other")]
@@ -181,21 +187,21 @@ def _link_to_heads(members: DataFrame, sets: DataFrame, hashing: MinMaxHash) ->
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, repeated for each tile (``low``, ``high``) of their ``chunk``.
+    """The members of circles with several components, repeated for each tile (``low``, ``high``) of their ``chunk``.
 
-    The chunks of a bucket's heaviest component are numbered last and meet only the chunks of the other components.
+    The chunks of a circle's heaviest component are numbered last and meet only the chunks of the other components.
     """
-    loads = members.groupBy("bucket", "root").agg(
+    loads = members.groupBy("head", "root").agg(
         F.sum(F.col("n_shingles") + _VERTEX_LOAD).alias("load"), F.count("*").alias("count")
     )
-    buckets = loads.groupBy("bucket").agg(
+    circles = loads.groupBy("head").agg(
         F.sum("count").alias("count"),
         F.max_by("root", "load").alias("heaviest"),
         F.ceil(F.max("load") / _CHUNK_LOAD).alias("heavy_chunks"),
         F.ceil((F.sum("load") - F.max("load")) / _CHUNK_LOAD).alias("light_chunks"),
     )
-    mixed = settle(buckets.where("light_chunks > 0"))
-    unsettled = lookup(members, mixed, "bucket", salt_from="vertex", counts=mixed).where("heaviest IS NOT NULL")
+    mixed = settle(circles.where("light_chunks > 0"))
+    unsettled = lookup(members, mixed, "head", salt_from="vertex", counts=mixed).where("heaviest IS NOT NULL")
 
     is_heavy, light, heavy = F.col("root") == F.col("heaviest"), F.col("light_chunks"), F.col("heavy_chunks")
     draw = F.xxhash64("vertex")
@@ -203,14 +209,14 @@ def _tiles(members: DataFrame) -> DataFrame:
     chunks_met = F.sequence(F.lit(0), F.when(is_heavy, light).otherwise(light + heavy) - 1)
     repeated = unsettled.withColumn("chunk", chunk).withColumn("met", F.explode(chunks_met))
     tiled = repeated.withColumns({"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")})
-    return tiled.select(*_TILE, "chunk", "band", "vertex", "root", "n_shingles")
+    return tiled.select(*_TILE, "chunk", "bands", "vertex", "root", "n_shingles")
 
 
 def _shortlist(hashing: MinMaxHash, tile: pa.RecordBatch) -> Iterator[tuple]:
     """The vertices of a tile whose sets are needed, with their ``partners``. A pair counts in its first band only."""
-    bucket, low, high = (tile[name][0].as_py() for name in _TILE)
+    head, low, high = (tile[name][0].as_py() for name in _TILE)
     chunks, bands, vertices, roots, sizes = (
-        tile[name].to_numpy() for name in ("chunk", "band", "vertex", "root", "n_shingles")
+        tile[name].to_numpy() for name in ("chunk", "bands", "vertex", "root", "n_shingles")
     )
     signatures = flat_bytes(tile["signature"])[0].reshape(len(tile), -1)
     rows, columns = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
@@ -224,11 +230,11 @@ def _shortlist(hashing: MinMaxHash, tile: pa.RecordBatch) -> Iterator[tuple]:
         equal = signatures[others] == signatures[row]
         close = equal.sum(axis=1, dtype=np.uint16) >= hashing.least_agreement
         first_band = equal[close].reshape(-1, hashing.bands, hashing.band_values).all(axis=2).argmax(axis=1)
-        if len(chosen := others[close][first_band == bands[row]]):
+        if len(chosen := others[close][bands[row] >> first_band & 1 == 1]):
             partners[row] = vertices[chosen]
             needed[row] = needed[chosen] = True
     for row in np.flatnonzero(needed):
-        yield bucket, low, high, vertices[row], roots[row], partners.get(row, vertices[:0])
+        yield head, low, high, vertices[row], roots[row], partners.get(row, vertices[:0])
 
 
 def _confirm(hashing: MinMaxHash, tile: pa.RecordBatch) -> Iterator[tuple]:
