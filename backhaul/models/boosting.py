@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.models import trees
-from backhaul.models.trees import MAX_BLOCK_ROWS, Bins, Block, Boosted, Round, Tree, grow
+from backhaul.models.trees import Bins, Block, Boosted, Round, Tree, grow
 from backhaul.operators.skew import min_slice_rows, slice_count
 from backhaul.roles import LABEL
 from backhaul.runtime import checkpoint
@@ -101,7 +101,7 @@ class BinnedRows:
 
 
 def _fits_one_task(rows: DataFrame, count: int) -> bool:
-    return count <= min(_SLICES_IN_ONE_TASK * min_slice_rows(rows.sparkSession), MAX_BLOCK_ROWS)
+    return count <= _SLICES_IN_ONE_TASK * min_slice_rows(rows.sparkSession)
 
 
 def _quantile_edges(points: DataFrame, measures: int, count: int) -> list[list[float]]:

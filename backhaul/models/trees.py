@@ -11,11 +11,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_UNIT = 1 << 16
-_L2_PENALTY = 1.0 * _UNIT
-# A block counts its rows in the low bits of its curvature sums, which saves a pass.
-_COUNT_BITS = 20
-MAX_BLOCK_ROWS = (1 << _COUNT_BITS) - 1
+_L2_PENALTY = 1.0
+# A row's slope, curvature and a one for counting are packed into one number. At this resolution, so many rows can
+# be added before a field overflows into the next.
+_RESOLUTION, _ROWS_AT_ONCE = 1 << 15, 2_047
+_CURVATURE_SHIFT, _SLOPE_SHIFT = 11, 35
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,11 @@ class Round:
     seed: int
     number: int
 
+    @property
+    def unit(self) -> float:
+        """The whole number that stands for the weight of a kept order; the heavier class has the full resolution."""
+        return _RESOLUTION / max(1.0, self.positive_weight)
+
     def random(self, purpose: int) -> np.random.Generator:
         """The same stream of draws in every task."""
         return np.random.default_rng([self.seed % 2**64, self.number, purpose])
@@ -100,7 +105,7 @@ class Block:
     """Binned rows with their labels, their own random ``tickets`` and their log-odds so far."""
 
     def __init__(self, rows: pa.RecordBatch):
-        self.cells = matrix(rows["cells"]).astype(np.intp)
+        self.cells = matrix(rows["cells"])
         self.labels, self.margins = rows["label"].to_numpy(), rows["margin"].to_numpy()
         self.tickets = rows["ticket"].to_numpy().view(np.uint64)
         self._nodes = None
@@ -115,9 +120,9 @@ class Block:
         scrambled = self.tickets * (current.random(0).integers(2**64, dtype=np.uint64) | np.uint64(1))
         self._drawn = np.flatnonzero(scrambled <= current.settings.subsample * 2.0**64)
         chances = 0.5 + 0.5 * np.tanh(self.margins / 2)
-        weights = _UNIT * np.where(self.labels == 1, current.positive_weight, 1.0)
-        self._slopes = np.rint(weights * (chances - self.labels)).astype(np.int64)
-        self._curvatures = np.rint(weights * chances * (1 - chances)).astype(np.int64) << _COUNT_BITS | 1
+        weights = current.unit * np.where(self.labels == 1, current.positive_weight, 1.0)
+        slopes, curvatures = np.rint(weights * [chances - self.labels, chances * (1 - chances)]).astype(np.int64)
+        self._packed = slopes << _SLOPE_SHIFT | curvatures << _CURVATURE_SHIFT | 1
 
     def sums(self, tree: Tree, depth: int, nodes: np.ndarray) -> np.ndarray:
         """Slope, curvature and count of the drawn rows, for each cell of the given ``nodes`` at ``depth``."""
@@ -127,20 +132,17 @@ class Block:
         offsets = np.full(len(tree.cut), -1)
         offsets[nodes] = np.arange(len(nodes)) * width
         rows = self._drawn[offsets[self._nodes[self._drawn]] >= 0]
-        targets = self.cells.take(rows, axis=0)
-        if depth:
-            targets += offsets[self._nodes[rows], None]
         sums = np.zeros((3, len(nodes) * width), np.int64)
-        for total, values in zip(sums, (self._slopes, self._curvatures)):
-            np.add.at(total, targets.ravel(), values[rows].repeat(self.cells.shape[1]))
-        sums[1], sums[2] = sums[1] >> _COUNT_BITS, sums[1] & MAX_BLOCK_ROWS
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            some, packed = rows[start : start + _ROWS_AT_ONCE], np.zeros(sums.shape[1], np.int64)
+            targets = self.cells.take(some, axis=0) + offsets[self._nodes[some], None]
+            np.add.at(packed, targets.ravel(), self._packed[some].repeat(self.cells.shape[1]))
+            sums[0] += packed >> _SLOPE_SHIFT
+            sums[1] += (packed & (1 << _SLOPE_SHIFT) - 1) >> _CURVATURE_SHIFT
+            sums[2] += packed & (1 << _CURVATURE_SHIFT) - 1
         return sums.reshape(3, len(nodes), width)
 
 
-def _merit(sums: np.ndarray) -> np.ndarray:
-    return np.square(sums[0], dtype=float) / (sums[1] + _L2_PENALTY)
-
-
 def grow(current: Round, sums_of: Callable[[Tree, int, np.ndarray], np.ndarray]) -> Tree:
     """One tree of Newton steps, level by level (Chen and Guestrin, 2016). ``sums_of`` is ``Block.sums`` over all rows.
 
@@ -149,10 +151,13 @@ def grow(current: Round, sums_of: Callable[[Tree, int, np.ndarray], np.ndarray])
     bins, settings = current.bins, current.settings
     columns = len(bins.edges) + len(bins.indicators)
     offered = (current.random(1).permutation(columns) < max(1, round(settings.column_share * columns)))[bins.column]
-    least_rows = max(1, settings.min_leaf_rows)
+    least_rows, penalty = max(1, settings.min_leaf_rows), _L2_PENALTY * current.unit
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return np.square(sums[0], dtype=float) / (sums[1] + penalty)
 
     def leaves(first: int, totals: np.ndarray) -> Tree:
-        count, values = totals.shape[1], -settings.learning_rate * totals[0] / (totals[1] + _L2_PENALTY)
+        count, values = totals.shape[1], -settings.learning_rate * totals[0] / (totals[1] + penalty)
         return Tree(np.full(count, bins.nowhere), first + np.arange(count), values, totals[2], np.zeros(count))
 
     nodes = np.zeros(1, int)
@@ -163,8 +168,8 @@ def grow(current: Round, sums_of: Callable[[Tree, int, np.ndarray], np.ndarray])
         running = sums.cumsum(axis=2) - sums
         right = running.take(bins.end, axis=2) - running
         left = totals[:, :, None] - right
-        merits = (_merit(left) + _merit(right)) * (offered & (np.minimum(left[2], right[2]) >= least_rows))
-        cuts, gains = merits.argmax(axis=1), merits.max(axis=1) - _merit(totals)
+        merits = (merit(left) + merit(right)) * (offered & (np.minimum(left[2], right[2]) >= least_rows))
+        cuts, gains = merits.argmax(axis=1), merits.max(axis=1) - merit(totals)
         if not len(split := np.flatnonzero(gains > 0)):
             break
         children = len(tree.cut) + np.arange(2 * len(split))
