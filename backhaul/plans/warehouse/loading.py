@@ -32,7 +32,7 @@ def _keys_and_orphans(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     rows, dangling = tables[name].groupBy(_key(name), *links.values()).count(), ["false"]
     for parent, link in links.items():
         known = tables[parent].select(link).distinct().selectExpr(link, f"true AS in_{parent}")
-        rows = lookup(rows, known, link, _key(name))
+        rows = lookup(rows, known, link, _key(name), counts=tables[name].groupBy(link).count())
         dangling.append(f"{link} IS NOT NULL AND in_{parent} IS NULL")
     return rows.selectExpr("count", *aliased({"table_name": literal(name), "is_orphan": " OR ".join(dangling)}))
 

@@ -52,7 +52,8 @@ def collect_labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_once(spark, data_dir, "shop_orders", "order_date", *(key for key, *_ in lookups.values()), *sale)
     shown = []
     for name, (key, *attributes) in lookups.items():
-        orders = lookup(orders, read_table(spark, data_dir, name).selectExpr(key, f"{key} AS _{key}", *attributes), key)
+        table = read_table(spark, data_dir, name).selectExpr(key, f"{key} AS _{key}", *attributes)
+        orders = lookup(orders, table, key, counts=read_table(spark, data_dir, "shop_orders").groupBy(key).count())
         shown += [f"_{key} AS {key}", *attributes]
     returns = read_once(spark, data_dir, "order_returns", "order_id", *returned)
     labelled = with_children(orders, returns, "order_id", salt_from="return_id")
