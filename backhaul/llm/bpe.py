@@ -10,6 +10,7 @@ import base64
 import heapq
 from array import array
 from collections.abc import Callable, Iterator, Mapping, Sized
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,7 @@ _LEAF_TOKENS = 4_096
 _SHORT = 64
 _REMEMBERED = 340_000
 _NO_TOKEN = 1 << 31
+_ENCODED = {"token_ids": "array<int>", "ids_sha256": "string", "decoded_sha256": "string"}
 
 Tokens = tuple[int, ...]
 
@@ -153,17 +155,27 @@ class _Memory(dict):
 
 
 def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``token_ids``, the encoding of the whole ``text`` without special tokens. Nothing is shuffled.
+    """Add ``token_ids``, the encoding of the whole ``text`` without special tokens, and two checksums.
+
+    ``ids_sha256`` covers the ids as little-endian 32-bit numbers. The same task decodes them again, and
+    ``decoded_sha256`` is the text's own digest if nothing was lost. Nothing is shuffled.
 
     A null or empty text has no tokens. Rows are encoded one by one, so nulls elsewhere, repeated rows and empty
-    tables pass through. A column named ``token_ids`` is replaced and all others are kept.
+    tables pass through. Columns with the three names are replaced and all others are kept.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(TreeCodec(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(TreeCodec(ranks))
 
     def encode(portions: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (list_array([codec.value.encode(text) for text in texts.to_pylist()]) for texts in portions)
-
-    return docs.withColumn("token_ids", map_texts("text", encode, "array<int>"))
+        codec = shared.value
+        for texts in portions:
+            encoded = [codec.encode(text) for text in texts.to_pylist()]
+            lists = list_array(encoded)
+            of_ids = [sha256(ids.astype("<u4")).hexdigest() for ids in encoded]
+            of_bytes = [sha256(codec.decode(ids.values)).hexdigest() for ids in lists]
+            yield pa.StructArray.from_arrays([lists, of_ids, of_bytes], list(_ENCODED))
+
+    result = map_texts("text", encode, ", ".join(f"{name} {kind}" for name, kind in _ENCODED.items()))
+    return docs.withColumn("token_ids", result).withColumns({name: F.col("token_ids")[name] for name in _ENCODED})
 
 
 def decode_tokens(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

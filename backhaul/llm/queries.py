@@ -1,14 +1,12 @@
 """One job per corpus operator: it runs over a whole table and reports counts and digests that are cheap to compare."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import whole_text
-from backhaul.llm.bpe import decode_tokens, encode_texts, read_ranks
+from backhaul.llm.bpe import encode_texts, read_ranks
 from backhaul.llm.chat import expand_replies, parse_turns, unescape
 from backhaul.llm.embedding_duplicates import GraphSearch, embedding_components
 from backhaul.llm.main_text import extract_main_text, fit_weights
@@ -89,22 +87,14 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str, window_words: i
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
-def _hash_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def tokenize_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, their number and digest, and the digest of what they decode to.
 
     The vocabulary is ``RANK_FILE`` in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_hash_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+    return encode_texts(docs.select("doc_id", "text"), ranks).selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "decoded_sha256", "token_ids"
     )
 
 
