@@ -57,7 +57,7 @@ class Ensemble:
         gains = np.zeros(self.bins.place[-1] + 1)
         for tree in self.trees:
             np.add.at(gains, self.bins.place[tree.cut], tree.gain)
-        return gains[:-1] / (gains.sum() or 1.0)
+        return gains[: self.bins.places] / (gains.sum() or 1.0)
 
     def to_document(self) -> dict:
         """The ensemble as JSON-ready values."""

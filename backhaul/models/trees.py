@@ -39,24 +39,26 @@ class Bins:
     """Numbers the cells of all columns: the ranges between each measure's ``edges``, then every indicator.
 
     A split at cell ``c`` sends right the rows whose cell in column ``column[c]`` is from ``c`` up to ``end[c]``,
-    excluded. The last cell, ``nowhere``, holds unknown text values; as a split it moves no row and marks a leaf.
+    excluded. At the end, each text column has a cell for values without an indicator, and one more is ``nowhere``.
+    As splits these move no row, and the last marks a leaf.
     """
 
     def __init__(self, edges: Sequence[Sequence[float]], indicators: Sequence[int]):
-        self.edges, self.indicators = edges, indicators
-        widths = [len(own) + 1 for own in edges] + [1] * (sum(indicators) + 1)
+        self.edges, self.indicators, self.places = edges, indicators, len(edges) + sum(indicators)
+        widths = [len(own) + 1 for own in edges] + [1] * (sum(indicators) + len(indicators) + 1)
         self._firsts = np.cumsum([0, *widths])
         self.place = np.repeat(np.arange(len(widths)), widths)
-        self.end = self._firsts[1:][self.place]
-        self.nowhere = self.end[-1] = len(self.place) - 1
+        self.end = self._firsts[self.place + (self.place < self.places)]
+        self.nowhere = len(self.place) - 1
         columns = np.repeat(np.arange(len(edges) + len(indicators)), [1] * len(edges) + list(indicators))
-        self.column = np.append(columns, 0)[self.place]
+        self.column = columns.take(self.place, mode="clip")
 
     def cells(self, points: pa.Array, slots: pa.Array) -> np.ndarray:
         """Each row's cell in each column."""
         measures, places = zip(self._firsts, self.edges, matrix(points).T), matrix(slots)
         ranges = [first + np.searchsorted(edges, values) for first, edges, values in measures]
-        return np.column_stack([*ranges, np.where(places < 0, self.nowhere, self._firsts[places])]).astype(np.int32)
+        others = self.places + np.arange(len(self.indicators))
+        return np.column_stack([*ranges, self._firsts[np.where(places < 0, others, places)]]).astype(np.int32)
 
 
 class Tree(NamedTuple):
