@@ -93,7 +93,8 @@ def plan_mix(
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
     shards = shards or max(_MIN_SHARDS, math.ceil(blocks * block_words / _SHARD_WORDS))
 
-    drawn = _draw_blocks(split_quotas(sources, shards, seed), seed)
+    # The optimizer sizes the blocks by the few rows that they are counted up from, and would broadcast them all.
+    drawn = _draw_blocks(split_quotas(sources, shards, seed), seed).hint("merge")
     picks = _fill_blocks(rows, sources, seed).join(drawn, ["source_key", "block"])
     shuffle_key = F.xxhash64(F.lit(seed), "shard", "row_key", "copy", "epoch").alias("shuffle_key")
     return Mix(docs, rows, sources, settle(picks.select("row_key", "copy", "epoch", "shard", shuffle_key)), shards)
