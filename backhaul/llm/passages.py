@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import flat_bytes, portions, whole_text
@@ -23,11 +23,11 @@ from backhaul.runtime import parallelism
 
 # The three largest primes below 2^32, each with an arbitrary base for its polynomial.
 _MODULI_AND_BASES = ((4_294_967_291, 2_654_435_761), (4_294_967_279, 2_246_822_519), (4_294_967_231, 3_266_489_917))
-_PACKETS = "block long, bucket long, fingerprints binary"
+_PACKETS = "block int, bucket int, fingerprints binary"
 _RESULT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
-# More blocks than tasks hash onto them evenly. Blocks shrink for that by this factor at most, since every block
-# sends a packet to every bucket and packets should stay large.
-_BLOCKS_PER_TASK, _MOST_SHRINKAGE = 3, 4
+# To keep all cores busy, blocks shrink by this factor at most: every block sends a packet to every bucket, and
+# packets should stay large.
+_MOST_SHRINKAGE = 4
 
 
 def rolling_hashes(symbols: np.ndarray, width: int, modulus: int, base: int) -> np.ndarray:
@@ -63,14 +63,19 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_byte
     id_column = f"doc_id {texts.dtypes[0][1]}"
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     needed = math.ceil(total_bytes / block_bytes)
-    count = max(1, needed, min(_BLOCKS_PER_TASK * parallelism(docs.sparkSession), _MOST_SHRINKAGE * needed))
+    count = max(1, needed, min(parallelism(docs.sparkSession), _MOST_SHRINKAGE * needed))
     windows = _Windows(window_words, buckets=count)
 
+    def dealt(df: DataFrame, number: str) -> GroupedData:
+        """One task per block or bucket, whatever the session's number of shuffle partitions."""
+        return df.repartitionById(count, number).groupBy(number)
+
     collapsed = texts.mapInArrow(_collapse_equal_rows, f"{id_column}, text string, copies long")
-    blocks = collapsed.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).groupBy("block")
+    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    blocks = dealt(collapsed.withColumn("block", home), "block")
     sent = blocks.applyInArrow(lambda block: windows.send(block), _PACKETS)
-    answers = sent.groupBy("bucket").applyInArrow(_answer, _PACKETS).toDF("recipient", "bucket", "fingerprints")
-    cleaned = blocks.cogroup(answers.groupBy("recipient")).applyInArrow(
+    answers = dealt(sent, "bucket").applyInArrow(_answer, _PACKETS).toDF("recipient", "bucket", "fingerprints")
+    cleaned = blocks.cogroup(dealt(answers, "recipient")).applyInArrow(
         lambda block, answered: windows.cut(block, answered), f"{id_column}, copies long, {_RESULT}"
     )
     return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
@@ -93,7 +98,7 @@ def _unpack(packets: pa.Table) -> list[np.ndarray]:
 
 def _pack(packets: list[tuple[int, int, np.ndarray]]) -> pa.Table:
     rows = [{"block": block, "bucket": bucket, "fingerprints": own.tobytes()} for block, bucket, own in packets]
-    schema = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "fingerprints": pa.binary()})
+    schema = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "fingerprints": pa.binary()})
     return pa.Table.from_pylist([row for row in rows if row["fingerprints"]], schema)
 
 
