@@ -30,7 +30,7 @@ _BINS = 32
 _STEPS, _REACH = 1024, 64
 _SLICES_IN_ONE_TASK = 8
 _TREES_PER_CHECKPOINT = 20
-_BINNED = "cells array<int>, label int, ticket long"
+_BINNED = "cells binary, label int, ticket long"
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class BinnedRows:
 
         def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = pa.array(list(bins.cells(batch["point"], batch["slots"])))
+                cells = [row.tobytes() for row in bins.cells(batch["point"], batch["slots"])]
                 yield pa.record_batch({"cells": cells, "label": batch["label"], "ticket": batch["ticket"]})
 
         rows = points.selectExpr("point", "slots", f"int({LABEL}) AS label", "xxhash64(order_id) AS ticket")

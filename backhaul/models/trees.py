@@ -30,7 +30,7 @@ class Boosted:
     min_leaf_rows: int = 100
 
 
-def matrix(lists: pa.Array) -> np.ndarray:
+def _matrix(lists: pa.Array) -> np.ndarray:
     """Arrow lists of equal length as the rows of an array."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
@@ -55,7 +55,7 @@ class Bins:
 
     def cells(self, points: pa.Array, slots: pa.Array) -> np.ndarray:
         """Each row's cell in each column."""
-        measures, places = zip(self._firsts, self.edges, matrix(points).T), matrix(slots)
+        measures, places = zip(self._firsts, self.edges, _matrix(points).T), _matrix(slots)
         ranges = [first + np.searchsorted(edges, values) for first, edges, values in measures]
         others = self.places + np.arange(len(self.indicators))
         return np.column_stack([*ranges, self._firsts[np.where(places < 0, others, places)]]).astype(np.int32)
@@ -104,10 +104,14 @@ class Round:
 
 
 class Block:
-    """Binned rows with their labels, their own random ``tickets`` and their log-odds so far."""
+    """Binned rows with their labels, their own random ``tickets`` and their log-odds so far.
+
+    A row's cells travel as bytes, which Spark copies whole where it would handle an array number by number.
+    """
 
     def __init__(self, rows: pa.RecordBatch):
-        self.cells = matrix(rows["cells"])
+        packed = rows["cells"].to_numpy(zero_copy_only=False)
+        self.cells = np.frombuffer(b"".join(packed), np.int32).reshape(len(rows), -1)
         self.labels, self.margins = rows["label"].to_numpy(), rows["margin"].to_numpy()
         self.tickets = rows["ticket"].to_numpy().view(np.uint64)
         self._nodes = None

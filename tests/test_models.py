@@ -167,7 +167,7 @@ def test_what_a_boosting_task_receives_loads_without_the_package():
 def test_sums_stay_exact_when_many_rows_have_no_indicator_in_many_columns():
     bins, count = Bins([], [1] * 9), 5_000
     cells = bins.cells(pa.array([[]] * count, pa.list_(pa.float64())), pa.array([[-1] * 9] * count))
-    rows = {"cells": list(cells), "label": [1] * count, "ticket": range(count), "margin": [0.0] * count}
+    rows = {"cells": list(map(bytes, cells)), "label": [1] * count, "ticket": range(count), "margin": [0.0] * count}
     block, current = Block(pa.record_batch(rows)), Round(bins, Boosted(learning_rate=1.0, subsample=1.0), 1.0, 0, 0)
     block.begin(current)
     tree = grow(current, block.sums)
