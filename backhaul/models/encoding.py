@@ -104,14 +104,14 @@ class FeatureEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``point`` and ``slots`` to rows that have an ``order_id``."""
-        values = [scale.standardized(name) for name, scale in self.scales.items()]
-        values += [f"coalesce(_{name}, 0D)" for name in self.sizes if name not in self.indicators]
-        slots = [f"coalesce({first} + _{name}, -1)" for name, first in self._first_places().items()]
-        coded = with_codes(rows, self.levels, list(self.sizes), MISSING, "number" if self.indicators else "rate")
+        numbers = ", ".join(scale.standardized(name) for name, scale in self.scales.items())
+        rates = ", ".join(f"coalesce(_{name}, 0D)" for name in self.sizes if name not in self.indicators)
+        slots = ", ".join(f"coalesce({first} + _{name}, -1)" for name, first in self._first_places().items())
+        # The numbers pass through the joins as one array, which keeps the generated code short.
+        scaled = with_sql(rows, {"point": f"CAST(array({numbers}) AS array<double>)"})
+        coded = with_codes(scaled, self.levels, list(self.sizes), MISSING, "number" if self.indicators else "rate")
         return coded.selectExpr(
-            *rows.columns,
-            f"CAST(array({', '.join(values)}) AS array<double>) AS point",
-            f"CAST(array({', '.join(slots)}) AS array<int>) AS slots",
+            *rows.columns, f"point || array({rates}) AS point", f"CAST(array({slots}) AS array<int>) AS slots"
         )
 
     def vector(self) -> Column:

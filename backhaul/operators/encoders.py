@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from backhaul.functions.sql import literal, named, recode, stacked, with_sql
+from backhaul.functions.sql import literal, named, recode, with_sql
 from backhaul.functions.text import UNKNOWN, safe_name
 from backhaul.operators.joins import lookup
 from backhaul.operators.quantiles import exact_medians
@@ -36,11 +37,13 @@ def with_codes(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], nul
     """
     keys = {column: f"concat({literal(f'{column}=')}, {_level(column, null_as)})" for column in columns}
     codes = vocabulary.selectExpr("concat(column_name, '=', value)", code)
-    counts = None
-    if columns and not fits_broadcast(codes):
-        counts = checkpoint(level_counts(df, keys).selectExpr("column_name", "value AS _level", "frequency AS count"))
+    if not columns or fits_broadcast(codes):
+        for column, key in keys.items():
+            df = df.join(codes.toDF(f"_level_{column}", f"_{column}"), F.expr(f"{key} = _level_{column}"), "left")
+        return df.drop(*(f"_level_{column}" for column in columns))
+    counts = checkpoint(level_counts(df, keys).selectExpr("column_name", "value AS _level", "frequency AS count"))
     for column, key in keys.items():
-        own_counts = None if counts is None else counts.where(f"column_name = {literal(column)}")
+        own_counts = counts.where(f"column_name = {literal(column)}")
         df = lookup(with_sql(df, {"_level": key}), codes.toDF("_level", f"_{column}"), "_level", counts=own_counts)
     return df.drop("_level")
 
@@ -145,8 +148,8 @@ class Scaler:
         """Learn each column's scale."""
         if not columns:
             return cls({})
-        cells = orders.selectExpr(stacked(dict(enumerate(f"double({name})" for name in columns)), "place", "value"))
-        summary = cells.groupBy("place").agg(*named({
+        cells = orders.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])))
+        summary = cells.toDF("place", "value").groupBy("place").agg(*named({
             "size": "count(1)",
             "filled": "count(value)",
             "mean": "avg(value)",

@@ -7,7 +7,7 @@ buckets further. Tasks hand on nothing but bucket counts, and a trillion values
 
 import math
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -57,7 +57,7 @@ def order_statistics(df: DataFrame, values: Sequence[str], positions: Callable[[
     if not values:
         return []
     numbers = df.selectExpr(*(f"nanvl(double({value}), NULL) AS v{place}" for place, value in enumerate(values)))
-    buckets = _count_buckets(numbers, {place: _by_magnitude(f"v{place}") for place in range(len(values))})
+    buckets = _count_buckets(_by_magnitude(numbers), range(len(values)))
     found = [Ranked(sum(bucket.size for bucket in buckets[place]), {}) for place in buckets]
     sought = {(place, at) for place, ranked in enumerate(found) if ranked.size for at in positions(ranked.size)}
     while True:
@@ -71,12 +71,15 @@ def order_statistics(df: DataFrame, values: Sequence[str], positions: Callable[[
                 sought.remove((place, position))
         if not undecided:
             return found
-        buckets = _count_buckets(numbers, {place: _within(f"v{place}", open_) for place, open_ in undecided.items()})
+        cells = {place: (f"v{place}", *_within(f"v{place}", open_)) for place, open_ in undecided.items()}
+        buckets = _count_buckets(numbers.selectExpr(stacked(cells, "place", "value", "first", "part")), cells)
 
 
-def _by_magnitude(value: str) -> tuple[str, str]:
-    """A value's first bucket. The offset keeps the sign of the smallest doubles."""
-    return "0L", f"floor(signum({value}) * (1000 + ln(abs({value}))) * {_BUCKETS_PER_E_FOLD})"
+def _by_magnitude(numbers: DataFrame) -> DataFrame:
+    """One row per value, with its first bucket. The offset keeps the sign of the smallest doubles."""
+    values = numbers.selectExpr("posexplode(array(*)) AS (place, value)")
+    part = f"floor(signum(value) * (1000 + ln(abs(value))) * {_BUCKETS_PER_E_FOLD})"
+    return values.selectExpr("*", "0L AS first", f"{part} AS part")
 
 
 def _within(value: str, buckets: Iterable[_Bucket]) -> tuple[str, str]:
@@ -89,14 +92,12 @@ def _within(value: str, buckets: Iterable[_Bucket]) -> tuple[str, str]:
     return f"CASE {' '.join(firsts)} END", f"CASE {' '.join(parts)} END"
 
 
-def _count_buckets(numbers: DataFrame, bucketing: Mapping[int, tuple[str, str]]) -> dict[int, list[_Bucket]]:
+def _count_buckets(placed: DataFrame, places: Iterable[int]) -> dict[int, list[_Bucket]]:
     """The occupied buckets of each column, ascending."""
-    cells = {place: (f"v{place}", *bucket) for place, bucket in bucketing.items()}
-    placed = numbers.selectExpr(stacked(cells, "place", "value", "first", "part"))
     counted = placed.where("value IS NOT NULL AND first IS NOT NULL").groupBy("place", "first", "part").agg(
         *named({"low": "min(value)", "high": "max(value)", "size": "count(1)"})
     )
-    buckets, reached = {place: [] for place in bucketing}, {}
+    buckets, reached = {place: [] for place in places}, {}
     for place, first, low, high, size in sorted(counted.drop("part").collect()):
         position = reached.get((place, first), first)
         buckets[place].append(_Bucket(position, size, low, high))
