@@ -8,6 +8,7 @@ then the window doubles. At a boundary of the split pattern no merge crosses, an
 
 import base64
 import heapq
+import pickle
 from array import array
 from collections.abc import Callable, Iterator, Mapping, Sized
 from hashlib import sha256
@@ -16,6 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,6 +156,19 @@ class _Memory(dict):
         return result
 
 
+class CodecParcel:
+    """Unpickles as a ``TreeCodec``, code included; a broadcast would otherwise only name the class.
+
+    A worker keeps a broadcast value, and so the codec's memory, from one task to the next.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._codec = cloudpickle.dumps(TreeCodec(ranks))
+
+    def __reduce__(self):
+        return pickle.loads, (self._codec,)
+
+
 def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` without special tokens, and two checksums.
 
@@ -163,7 +178,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     A null or empty text has no tokens. Rows are encoded one by one, so nulls elsewhere, repeated rows and empty
     tables pass through. Columns with the three names are replaced and all others are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(TreeCodec(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(CodecParcel(ranks))
 
     def encode(portions: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = shared.value
@@ -180,7 +195,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 def decode_tokens(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add or replace ``decoded``, the bytes of ``token_ids``; a null or empty list gives no bytes."""
-    codec = encoded.sparkSession.sparkContext.broadcast(TreeCodec(ranks))
+    codec = encoded.sparkSession.sparkContext.broadcast(CodecParcel(ranks))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:

@@ -1,5 +1,7 @@
 import hashlib
 import os
+import pickle
+import subprocess
 import sys
 import unicodedata
 from collections import Counter
@@ -11,7 +13,7 @@ import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
-from backhaul.llm.bpe import SPLIT_PATTERN, TreeCodec, decode_tokens, encode_texts, read_ranks
+from backhaul.llm.bpe import SPLIT_PATTERN, CodecParcel, TreeCodec, decode_tokens, encode_texts, read_ranks
 from backhaul.llm.queries import RANK_FILE, token_round_trip
 from tests.llm.brute_force import sha256
 from tests.llm.samples import as_folder, documents, odd_rows, prose, with_clashes
@@ -71,3 +73,9 @@ def test_other_columns_pass_through_and_namesakes_are_replaced(spark):
     assert encode_texts(docs.limit(0), RANKS).isEmpty()
     with pytest.raises(IndexError):
         CODEC.decode(pa.array([len(RANKS)]))
+
+
+def test_the_broadcast_codec_works_where_the_package_is_not_installed():
+    program = "import pickle, sys; sys.modules['backhaul'] = None; print(*pickle.load(sys.stdin.buffer).encode('Hi'))"
+    found = subprocess.check_output([sys.executable, "-c", program], input=pickle.dumps(CodecParcel(RANKS)))
+    assert list(map(int, found.split())) == LIBRARY.encode_ordinary("Hi")
