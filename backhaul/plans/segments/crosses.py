@@ -6,9 +6,10 @@ from backhaul.features.order_time import CROSSES
 from backhaul.functions.numbers import Bands
 from backhaul.functions.rules import DELIVERY_FLAGS, DELIVERY_GAP, ORDER_TIME_FLAGS
 from backhaul.functions.sql import aliased, flag, literal, named, stacked, with_sql
-from backhaul.operators.joins import with_every
+from backhaul.operators.joins import lookup, pick_per_key, with_every
 from backhaul.operators.segments import rate_correlations, rate_table, with_share
 from backhaul.roles import LABEL
+from backhaul.runtime import checkpoint
 from backhaul.sources.tables import read_history
 
 MIN_CELL_ORDERS = 10
@@ -22,14 +23,14 @@ def cross_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and return rate in every cell of five crosses, marking each cross's riskiest and safest cell among
     those with at least ten orders."""
     crosses = {name: CROSSES[name] for name in (*_STUDIED_CROSSES, "category_province")}
-    cells = rate_table(read_history(spark, data_dir), crosses, ("cross_name", "first_value", "second_value"))
-
-    def leads(rate: str) -> str:
-        standing = f"IF(order_count >= {MIN_CELL_ORDERS}, struct({rate} AS rate, first_value, second_value), NULL)"
-        return f"coalesce({standing} = min({standing}) OVER (PARTITION BY cross_name), false)"
-
-    extremes = {"is_highest": leads("-return_rate"), "is_lowest": leads("return_rate")}
-    return with_sql(cells, extremes).drop("return_count")
+    names, cell = ("cross_name", "first_value", "second_value"), "struct(first_value, second_value)"
+    cells = checkpoint(rate_table(read_history(spark, data_dir), crosses, names).drop("return_count"))
+    ends = {"highest": "-return_rate", "lowest": "return_rate"}
+    extremes = cells.where(f"order_count >= {MIN_CELL_ORDERS}").groupBy("cross_name").agg(
+        *named({end: f"min_by({cell}, struct({rate}, {cell}))" for end, rate in ends.items()})
+    )
+    marks = [f"{cell} <=> {end} AS is_{end}" for end in ends]
+    return lookup(cells, extremes, "cross_name", salt_from=cell).selectExpr(*cells.columns, *marks)
 
 
 def province_payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def province_logistics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province: delivery performance, cash use, leading courier, and returns after late and punctual delivery."""
     orders = read_history(spark, data_dir).where("province IS NOT NULL")
     timed = with_sql(orders, {"gap": DELIVERY_GAP, "is_late": flag(f"{DELIVERY_GAP} > 0")})
-    return timed.groupBy("province").agg(*named({
+    couriers = orders.where("courier_name IS NOT NULL").groupBy("province", "courier_name").count()
+    leaders = pick_per_key(couriers, ["province"], ["-count", "courier_name"], last=False)
+    summary = timed.groupBy("province").agg(*named({
         "total_orders": "count(1)",
         "mean_delivery_days": "avg(delivery_days)",
         "mean_gap": "avg(gap)",
@@ -56,8 +59,8 @@ def province_logistics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "return_pct": f"100 * avg({LABEL})",
         "return_pct_when_late": f"100 * avg({LABEL}) FILTER (WHERE is_late = 1)",
         "return_pct_when_on_time": f"100 * avg({LABEL}) FILTER (WHERE is_late = 0)",
-        "top_courier": "mode(courier_name, true)",
     }))
+    return summary.join(leaders.selectExpr("province", "courier_name AS top_courier"), "province", "left")
 
 
 def behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

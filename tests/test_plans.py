@@ -8,6 +8,7 @@ from backhaul.operators.encoders import TargetEncoder
 from backhaul.plans.evaluation.thresholds import threshold_sweep
 from backhaul.plans.history.audits import customer_return_summary
 from backhaul.plans.history.lookups import customer_lifetime_history, history_as_of_lookup
+from backhaul.plans.segments.crosses import cross_segment_rates, province_logistics_summary
 from backhaul.plans.training.scoring import Shop
 from backhaul.plans.warehouse.pricing import active_promotion_pricing
 from backhaul.sources.tables import read_history, read_table
@@ -75,6 +76,12 @@ def test_first_orders_are_cut_before_the_shuffle(spark, odd_shop, plan):
     )
 
 
+@pytest.mark.parametrize("report", [cross_segment_rates, province_logistics_summary])
+def test_leading_cells_and_couriers_are_picked_before_the_shuffle(spark, odd_shop, plan, report):
+    text = plan(report(spark, odd_shop))
+    assert "partial_min_by" in text and "Window" not in text and "mode(" not in text
+
+
 @pytest.mark.parametrize(
     "lookup", [history_as_of_lookup, active_promotion_pricing, threshold_sweep, customer_lifetime_history]
 )
