@@ -2,6 +2,7 @@ import itertools
 import math
 import subprocess
 import sys
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark import cloudpickle
 
 from backhaul.models import boosting
 from backhaul.models.attribution import explain_boosted, shapley_table
+from backhaul.models.comparison import Candidate, encode_parts, fit_candidates
 from backhaul.models.encoding import FeatureEncoder
 from backhaul.models.learners import Boosted, Forest, Logistic, SearchSpace
 from backhaul.models.risk_model import RiskModel
@@ -173,3 +175,21 @@ def test_sums_stay_exact_when_many_rows_have_no_indicator_in_many_columns():
     tree = grow(current, block.sums)
 
     assert (tree.rows.tolist(), tree.value.tolist()) == ([count], [count / 2 / (count / 4 + 1)])
+
+
+def test_timed_candidates_are_not_fitted_side_by_side(orders, monkeypatch):
+    held_out = orders.selectExpr("*", "'test' AS dataset_split")
+    training, points = encode_parts(FeatureEncoder.fit(orders, FEATURES), orders, held_out)
+    spans, fit = [], training.fit
+
+    def timed_fit(*arguments) -> RiskModel:
+        started, model = time.perf_counter(), fit(*arguments)
+        spans.append((started, time.perf_counter()))
+        return model
+
+    monkeypatch.setattr(training, "fit", timed_fit)
+    candidates = {trees: Candidate(Boosted(tree_count=trees), training, points) for trees in (1, 2, 3)}
+    fit_candidates(candidates, seed=0, one_at_a_time=True)
+
+    assert len(spans) == 3
+    assert all(ended <= started for (_, ended), (started, _) in itertools.pairwise(spans))
