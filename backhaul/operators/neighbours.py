@@ -1,10 +1,10 @@
-"""Nearest neighbours without pairing all rows: exact in a few dimensions, approximate in many.
+"""Exact nearest neighbours: by cells in a few dimensions, and tile by tile in many, where cells rule out too little.
 
-For the exact search, space is cut into cells of about equal population. Each point first finds its neighbours in its
+In a few dimensions, space is cut into cells of about equal population. Each point first finds its neighbours in its
 own cell, which bounds how far its true neighbours can be. It then visits only the other cells within that distance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from backhaul.functions.draws import uniform
 from backhaul.functions.sql import aliased, named
 from backhaul.operators import kdtree
-from backhaul.operators.running import with_row_number
 from backhaul.operators.skew import SAMPLES_PER_SLICE, slice_count
 from backhaul.runtime import checkpoint
 
@@ -27,7 +26,8 @@ _JITTER = 1e-9
 # A point costs a task about as much as this many rows of a window.
 _POINT_COST = 8
 
-_HYPERPLANES = 32
+# More than rounding can change a squared distance, as a share of the two points' squared lengths.
+_ROUNDING = 1e-10
 
 _FOUND = "order_id string, neighbours array<string>, distances array<double>"
 
@@ -100,40 +100,47 @@ def _nearest_of(candidates: DataFrame, count: int) -> DataFrame:
     return candidates.groupBy("order_id").agg(*named({"neighbours": nearest_others}))
 
 
-def close_neighbours(points: DataFrame, count: int, rows: int, run_rows: int = 4_096, orderings: int = 4) -> DataFrame:
-    """Like ``nearest_neighbours``, but approximate and over all places of ``point`` and the indicators in ``slots``.
+def close_neighbours(points: DataFrame, count: int, rows: int, run_rows: int = 4_096) -> DataFrame:
+    """Like ``nearest_neighbours``, but over all places of ``point`` and the indicators in ``slots``.
 
-    Points are sorted by the sides they take of random hyperplanes, which keeps similar ones together, and each run
-    of at most ``run_rows`` is searched exactly. Every further ordering gives a missed neighbour another chance.
-    Up to ``run_rows`` points, the result is exact.
+    Points are dealt into runs of about ``run_rows``, and every run meets itself and every other in a tile. The result
+    is exact, with ties going to the lower id. A tile's size is bounded; their number grows with the square of ``rows``.
     """
-    runs = -(-rows // run_rows)
-
-    def sort_keys(batches):
-        for batch in batches:
-            measures, slots = np.stack(batch["point"]), np.stack(batch["slots"])
-            for ordering in range(orderings if runs > 1 else 1):
-                random = np.random.default_rng(ordering)
-                heights = measures @ random.standard_normal((measures.shape[1], _HYPERPLANES))
-                for plane, frequency in enumerate(random.uniform(1, 1000, _HYPERPLANES)):
-                    heights[:, plane] += np.sqrt(2) * np.sin(frequency * (slots + 1.0) ** 2).sum(axis=1)
-                sides = (heights > 0) @ (1 << np.arange(_HYPERPLANES))
-                yield batch[["order_id"]].assign(ordering=ordering, sides=sides)
-
-    def search(run: pd.DataFrame) -> pd.DataFrame:
-        run = run.sort_values("order_id")
-        slots = np.stack(run["slots"])
-        located = np.hstack([np.stack(run["point"]), *[own[:, None] == np.unique(own[own >= 0]) for own in slots.T]])
-        lengths, ids, found = (located**2).sum(axis=1), run["order_id"].to_numpy(), []
-        for asking in np.array_split(np.arange(len(run)), -(-len(run) // 256)):
-            distances = lengths[asking, None] + lengths - 2 * located[asking] @ located.T
-            nearest = np.argpartition(distances, min(count, len(run) - 1), axis=1)[:, : count + 1]
-            found += zip(ids[asking], ids[nearest], np.take_along_axis(distances, nearest, axis=1))
+    runs = max(1, -(-rows // run_rows))
+
+    def nearest(visitors: pd.DataFrame, hosts: pd.DataFrame) -> Iterator[tuple]:
+        ids, host_ids = visitors["order_id"].to_numpy(), hosts["order_id"].to_numpy()
+        both = pd.concat([visitors, hosts])
+        measures, slots = np.stack(both["point"]), np.stack(both["slots"])
+        # An indicator that only one side has adds to the lengths, but to no product.
+        shared = [own[:, None] == np.intersect1d(own[: len(ids)], own[len(ids) :]) for own in slots.T]
+        located = np.hstack([measures, *[marks & (own[:, None] >= 0) for marks, own in zip(shared, slots.T)]])
+        lengths = (measures**2).sum(axis=1) + (slots >= 0).sum(axis=1)
+        kept = min(count + 1, len(hosts))
+        for asking in np.array_split(np.arange(len(ids)), -(-len(ids) // 256)):
+            # Products are quick but rounded, so they only rule hosts out. The rest are measured place by place.
+            sums = lengths[asking, None] + lengths[len(ids) :]
+            rough, error = sums - 2 * located[asking] @ located[len(ids) :].T, _ROUNDING * sums
+            reach = np.partition(rough + error, kept - 1, axis=1)[:, [kept - 1]]
+            visitor, host = np.nonzero(rough - error <= reach)
+            here, there, distances = asking[visitor], len(ids) + host, np.zeros(len(host))
+            for own in measures.T:
+                distances += (own[here] - own[there]) ** 2
+            for own in slots.T:
+                distances += (own[here] != own[there]) * np.add(own[here] >= 0, own[there] >= 0, dtype=int)
+            firsts = np.searchsorted(visitor, np.arange(len(asking)))
+            best = np.lexsort((host, distances, visitor))[firsts[:, None] + np.arange(kept)]
+            yield from zip(ids[asking], host_ids[host[best]], distances[best])
+
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        sides, found = dict(list(tile.sort_values("order_id").groupby(["run", "other"]))), []
+        for (run, other), visitors in sides.items():
+            if (other, run) in sides:
+                found += nearest(visitors, sides[other, run])
         return pd.DataFrame(found, columns=["order_id", "neighbours", "distances"])
 
-    located = points.select("order_id", "point", "slots")
-    keys = checkpoint(located.mapInPandas(sort_keys, "order_id string, ordering int, sides long"))
-    ranked = with_row_number(keys, ["sides", "order_id"], "rank", ["ordering"])
-    members = ranked.selectExpr("order_id", "ordering", f"(rank - 1) * {runs} div {rows} AS run")
-    found = members.join(located, "order_id").groupBy("ordering", "run").applyInPandas(search, _FOUND)
-    return _nearest_of(found, count)
+    dealt = points.selectExpr("order_id", "point", "slots", f"pmod(xxhash64(order_id), {runs}) AS run")
+    paired = dealt.selectExpr("*", f"explode(sequence(0L, {runs - 1}L)) AS other")
+    tiles = paired.selectExpr("*", f"least(run, other) * {runs} + greatest(run, other) AS tile")
+    tasks = slice_count(points.sparkSession, rows * runs, _POINT_COST)
+    return _nearest_of(tiles.repartition(tasks, "tile").groupBy("tile").applyInPandas(search, _FOUND), count)

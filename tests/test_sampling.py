@@ -155,3 +155,19 @@ def test_neighbours_in_many_dimensions_are_nearly_as_close_as_the_true_ones(spar
     distances = np.linalg.norm(located[:, None] - located, axis=2) + np.diag(np.full(600, np.inf))
     reached = [distances[row, list(map(int, set(found[row])))].sum() for row in range(600)]
     assert 1 - 1e-9 <= np.mean(reached / np.sort(distances)[:, :5].sum(axis=1)) <= slack
+
+
+@pytest.mark.parametrize("size, run_rows, texts", [(400, 50, 2), (400, 400, 2), (400, 150, 0), (4, 1, 2)])
+def test_neighbours_in_many_dimensions_are_the_true_ones_however_the_points_are_divided(spark, size, run_rows, texts):
+    random, ids = np.random.default_rng(1), [f"{number:03}" for number in range(size)]
+    measures, values = random.standard_normal((size, 20)), random.integers(-1, 30, (size, texts))
+    slots = np.where(values < 0, -1, 20 + 30 * np.arange(texts) + values)
+    # Every tenth point is the same one, so that ids must break ties.
+    measures[::10], slots[::10] = measures[0], slots[0]
+    rows = zip(ids, measures.tolist(), slots.tolist())
+    points = small_table(spark, rows, "order_id string, point array<double>, slots array<int>")
+    found = {key: row["neighbours"] for key, row in by_key(close_neighbours(points, 5, size, run_rows)).items()}
+
+    located = np.hstack([measures, (slots[:, :, None] == np.arange(20, 80)).any(axis=1)])
+    ranked = np.linalg.norm(located[:, None] - located, axis=2).argsort(axis=1, kind="stable")
+    assert found == {ids[row]: [ids[other] for other in ranked[row] if other != row][:5] for row in range(size)}
