@@ -49,10 +49,9 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's shard and slot, with its size and checksum. Shards are balanced by rows."""
     text = whole_text("text").cast("binary")
-    entries = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id", "source", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return interleave_shards(entries, shards).selectExpr(
+    sharded = interleave_shards(read_corpus_table(spark, data_dir, "documents"), shards)
+    entries = sharded.withColumns({"size": F.length(text).cast("long") + 1, "text_crc32": F.crc32(text)})
+    return entries.selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 

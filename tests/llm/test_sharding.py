@@ -59,3 +59,13 @@ def test_the_manifest_has_sizes_and_checksums_also_for_fewer_rows_than_shards(sp
         (1, 1, 0), (2, 7, zlib.crc32("é😀".encode())), (None, 1, 0)
     }
     assert interleave_shards(docs.limit(0), 8).isEmpty()
+
+
+def test_the_manifest_describes_the_shards_of_the_whole_documents(spark, tmp_path):
+    docs = documents(spark, ROWS)
+    manifest = records(shard_manifest(spark, as_folder(tmp_path, "documents", docs)))
+
+    assert {(row["shard"], row["slot"]): (row["doc_id"], row["size"], row["text_crc32"]) for row in manifest} == {
+        (row["shard"], row["slot"]): (row["doc_id"], len(row["text"]) + 1, zlib.crc32(row["text"].encode()))
+        for row in records(interleave_shards(docs, 8))
+    }
