@@ -1,11 +1,9 @@
 """Gradient-boosted trees as aggregations: each level of a tree is one sum of gradients per node and bin.
 
-Rows are binned once. While they are few enough for one task, it runs all rounds and saves a Spark job per level;
-``pyspark.ml`` has no such route and spends minutes on a model of some hundred trees whatever the table's size. The
-model is the same on either route.
+Rows are binned once. Each task sums the gradients of its own rows and only the sums meet, so the model is the same
+however the rows are divided.
 """
 
-import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from backhaul.models import trees
 from backhaul.models.trees import Bins, Block, Boosted, Round, Tree, grow
-from backhaul.operators.skew import min_slice_rows, slice_count
+from backhaul.operators.skew import slice_count
 from backhaul.roles import LABEL
 from backhaul.runtime import checkpoint
 
@@ -28,7 +26,8 @@ cloudpickle.register_pickle_by_value(trees)
 _BINS = 32
 # Standardised measures are counted on a grid of this many steps per deviation, up to so many deviations.
 _STEPS, _REACH = 1024, 64
-_SLICES_IN_ONE_TASK = 8
+# A binned row costs a task about as much as this many rows of a window.
+_ROW_COST = 8
 _TREES_PER_CHECKPOINT = 20
 _BINNED = "cells binary, label int, ticket long"
 
@@ -73,11 +72,10 @@ class Ensemble:
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """``count`` training rows as cell numbers, stored once for any number of fits."""
+    """Training rows as cell numbers, stored once for any number of fits."""
 
     bins: Bins
     rows: DataFrame
-    count: int
 
     @classmethod
     def of(cls, points: DataFrame, measures: int, indicators: Sequence[int], count: int) -> "BinnedRows":
@@ -90,18 +88,13 @@ class BinnedRows:
                 yield pa.record_batch({"cells": cells, "label": batch["label"], "ticket": batch["ticket"]})
 
         rows = points.selectExpr("point", "slots", f"int({LABEL}) AS label", "xxhash64(order_id) AS ticket")
-        tasks = 1 if _fits_one_task(points, count) else slice_count(points.sparkSession, count, _SLICES_IN_ONE_TASK)
-        return cls(bins, checkpoint(rows.repartition(tasks, "ticket").mapInArrow(to_cells, _BINNED)), count)
+        tasks = slice_count(points.sparkSession, count, _ROW_COST)
+        return cls(bins, checkpoint(rows.repartition(tasks, "ticket").mapInArrow(to_cells, _BINNED)))
 
     def boost(self, settings: Boosted, positive_weight: float, base: float, seed: int) -> Ensemble:
         """Grow all of ``settings.tree_count`` trees, starting from the log-odds ``base``."""
         rounds = [Round(self.bins, settings, positive_weight, seed, number) for number in range(settings.tree_count)]
-        route = _boost_in_one_task if _fits_one_task(self.rows, self.count) else _boost_by_aggregation
-        return Ensemble(self.bins, base, route(self.rows.withColumn("margin", F.lit(base)), rounds))
-
-
-def _fits_one_task(rows: DataFrame, count: int) -> bool:
-    return count <= _SLICES_IN_ONE_TASK * min_slice_rows(rows.sparkSession)
+        return Ensemble(self.bins, base, _boost_by_aggregation(self.rows.withColumn("margin", F.lit(base)), rounds))
 
 
 def _quantile_edges(points: DataFrame, measures: int, count: int) -> list[list[float]]:
@@ -118,19 +111,6 @@ def _quantile_edges(points: DataFrame, measures: int, count: int) -> list[list[f
     return [own[:-1] for own in edges]
 
 
-def _boost_in_one_task(rows: DataFrame, rounds: Sequence[Round]) -> list[Tree]:
-    def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = Block(pa.concat_batches(list(batches)))
-        for current in rounds:
-            block.begin(current)
-            tree = grow(current, block.sums)
-            block.add(current.bins, tree)
-            yield pa.record_batch({"tree": [json.dumps([values.tolist() for values in tree])]})
-
-    grown = rows.coalesce(1).mapInArrow(boost, "tree string").collect()
-    return [Tree(*map(np.array, json.loads(row.tree))) for row in grown]
-
-
 def _boost_by_aggregation(rows: DataFrame, rounds: Sequence[Round]) -> list[Tree]:
     """Every job starts from stored log-odds and a few ``pending`` trees, so plans don't grow with the rounds."""
     grown, pending = [], []

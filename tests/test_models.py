@@ -143,6 +143,29 @@ def test_boosting_across_tasks_grows_the_same_trees_on_all_rows_as_one_task(spar
     assert [tree.rows[0] for tree in unsampled.trees] == [600] * 5
 
 
+def test_a_modest_training_set_is_summed_by_several_tasks_into_the_trees_of_all_rows(spark, monkeypatch):
+    points = spark.range(10_000).selectExpr(
+        "string(id) AS order_id", "int(sin(id) + cos(3 * id) > 0.5) AS is_returned",
+        "array(sin(id), cos(3 * id)) AS point", "array(int(2 + id % 2)) AS slots",
+    )
+    tasks, sum_gradients = [], boosting._sum_gradients
+
+    def counting_tasks(rows, *others):
+        tasks.append(rows.selectExpr("spark_partition_id()").distinct().count())
+        return sum_gradients(rows, *others)
+
+    monkeypatch.setattr(boosting, "_sum_gradients", counting_tasks)
+    binned, learner = boosting.BinnedRows.of(points, 2, [2], 10_000), Boosted(tree_count=2, max_depth=2)
+    grown = binned.boost(learner, 1.0, 0.0, seed=0).trees
+
+    assert len(tasks) == 4 and min(tasks) > 1
+    block = Block(pa.concat_batches(binned.rows.selectExpr("*", "0D AS margin").toArrow().to_batches()))
+    for number, tree in enumerate(grown):
+        block.begin(current := Round(binned.bins, learner, 1.0, 0, number))
+        assert all(map(np.array_equal, tree, grow(current, block.sums)))
+        block.add(binned.bins, tree)
+
+
 def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, orders):
     encoder = FeatureEncoder.fit(orders, FEATURES, text="one_hot")
 
