@@ -1,24 +1,31 @@
-"""Gradient-boosted trees as aggregations: each level of a tree is one sum of gradients per node and bin.
+"""Gradient-boosted trees as aggregations: any number of models advance together, one Spark job per pass.
 
-Rows are binned once. Each task sums the gradients of its own rows and only the sums meet, so the model is the same
-however the rows are divided.
+Rows are binned once into blocks that stay on the executors with their log-odds. In a pass, each task sums its own
+rows' gradients for every growing tree of every model, the sums of a tree meet in a reducer, and that splits the tree
+one level further. Only trees come back, and they are the same however the rows are divided.
+
+The trees of a model overlap in time (``Boosted.overlap``), so 520 trees take about 70 passes instead of 2,600. Each
+pass works out all gradients anew, and a tree gets its values in a last pass once all its predecessors are full-grown.
+Blocks are an RDD because every pass needs the same arrays again and would otherwise plan a query for them.
 """
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backhaul.models import trees
-from backhaul.models.trees import Bins, Block, Boosted, Round, Tree, grow
+from backhaul.models.trees import BLOCK_ROWS, Bins, Block, Boosted, Recipe, Sums, Tree, add_sums, add_trees
 from backhaul.operators.skew import slice_count
 from backhaul.roles import LABEL
-from backhaul.runtime import checkpoint
+from backhaul.runtime import shared_folder
 
 # Tasks receive this helper with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(trees)
@@ -28,73 +35,253 @@ _BINS = 32
 _STEPS, _REACH = 1024, 64
 # A binned row costs a task about as much as this many rows of a window.
 _ROW_COST = 8
-_TREES_PER_CHECKPOINT = 20
-_BINNED = "cells binary, label int, ticket long"
+_PASSES_PER_CHECKPOINT = 6
+# The most tasks whose sums meet in one reducer; more are added up in stages.
+_FAN_IN = 64
 
 
 @dataclass(frozen=True)
 class Ensemble:
     """Trees whose values, added to ``base``, give the log-odds of a return."""
 
-    bins: Bins
+    recipe: Recipe
     base: float
     trees: Sequence[Tree]
 
     def probability(self) -> Column:
         """The probability for a row's ``point`` and ``slots``."""
-        bins, base, members = self.bins, self.base, self.trees
-
-        def predict(points: pa.Array, slots: pa.Array) -> pa.Array:
-            cells = bins.cells(points, slots)
-            log_odds = sum((tree.predict(bins, cells) for tree in members), np.full(len(cells), base))
-            return pa.array(0.5 + 0.5 * np.tanh(log_odds / 2))
+        return probabilities([self])[0]
 
-        return F.arrow_udf(predict, "double")("point", "slots")
+    def split_gains(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per encoded place, the number of its splits and the loss that they took off together."""
+        bins = self.recipe.bins
+        counts, gains = np.zeros(bins.places, int), np.zeros(bins.places)
+        for tree in self.trees:
+            places = bins.place[tree.cut[tree.cut > 0]]
+            np.add.at(counts, places, 1)
+            np.add.at(gains, places, self.recipe.gains(tree)[tree.cut > 0])
+        return counts, gains
 
     def importances(self) -> np.ndarray:
         """Per encoded place, its share of the loss that all splits took off."""
-        gains = np.zeros(self.bins.place[-1] + 1)
-        for tree in self.trees:
-            np.add.at(gains, self.bins.place[tree.cut], tree.gain)
-        return gains[: self.bins.places] / (gains.sum() or 1.0)
+        _, gains = self.split_gains()
+        return gains / (gains.sum() or 1.0)
 
     def to_document(self) -> dict:
         """The ensemble as JSON-ready values."""
-        nodes = [{name: values.tolist() for name, values in tree._asdict().items()} for tree in self.trees]
-        return {"edges": self.bins.edges, "indicators": self.bins.indicators, "base": self.base, "trees": nodes}
+        return {
+            "edges": self.recipe.bins.edges,
+            "indicators": self.recipe.bins.indicators,
+            "settings": asdict(self.recipe.settings),
+            "positive_weight": self.recipe.positive_weight,
+            "seed": self.recipe.seed,
+            "base": self.base,
+            "trees": [{name: np.array(part).tolist() for name, part in tree._asdict().items()} for tree in self.trees],
+        }
 
     @classmethod
     def from_document(cls, document: dict) -> "Ensemble":
         """The inverse of ``to_document``."""
-        members = [Tree(*(np.array(nodes[name]) for name in Tree._fields)) for nodes in document["trees"]]
-        return cls(Bins(document["edges"], document["indicators"]), document["base"], members)
+        bins = Bins(document["edges"], document["indicators"])
+        recipe = Recipe(bins, Boosted(**document["settings"]), document["positive_weight"], document["seed"])
+        members = [
+            Tree(*(np.array(nodes[name]) for name in ("cut", "left", "value", "sums")), nodes["depth"])
+            for nodes in document["trees"]
+        ]
+        return cls(recipe, document["base"], members)
 
 
-@dataclass(frozen=True)
+def probabilities(ensembles: Sequence[Ensemble]) -> Column:
+    """Each ensemble's probability for a row's ``point`` and ``slots``, as an array."""
+    models = [(ensemble.base, ensemble.trees, ensemble.recipe.bins) for ensemble in ensembles]
+
+    def predict(points: pa.Array, slots: pa.Array) -> pa.Array:
+        cells = {bins: bins.cells(points, slots) for bins in {bins for *_, bins in models}}
+        log_odds = np.column_stack([add_trees(base, members, bins, cells[bins]) for base, members, bins in models])
+        offsets = np.arange(0, log_odds.size + 1, len(models), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, 0.5 + 0.5 * np.tanh(log_odds.ravel() / 2))
+
+    return F.arrow_udf(predict, "array<double>")("point", "slots")
+
+
+@dataclass(frozen=True, eq=False)
 class BinnedRows:
-    """Training rows as cell numbers, stored once for any number of fits."""
+    """``count`` encoded training points and the bins that they fall into, shared by any number of fits."""
 
     bins: Bins
-    rows: DataFrame
+    points: DataFrame
+    count: int
 
     @classmethod
     def of(cls, points: DataFrame, measures: int, indicators: Sequence[int], count: int) -> "BinnedRows":
         """Bin encoded points that have so many ``measures``, and so many ``indicators`` for each text column."""
-        bins = Bins(_quantile_edges(points, measures, count), list(indicators))
+        return cls(Bins(_quantile_edges(points, measures, count), list(indicators)), points, count)
 
-        def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = [row.tobytes() for row in bins.cells(batch["point"], batch["slots"])]
-                yield pa.record_batch({"cells": cells, "label": batch["label"], "ticket": batch["ticket"]})
 
-        rows = points.selectExpr("point", "slots", f"int({LABEL}) AS label", "xxhash64(order_id) AS ticket")
-        tasks = slice_count(points.sparkSession, count, _ROW_COST)
-        return cls(bins, checkpoint(rows.repartition(tasks, "ticket").mapInArrow(to_cells, _BINNED)))
+@dataclass(frozen=True)
+class Fit:
+    """One model to boost, starting from the log-odds ``base``. A return weighs ``positive_weight`` kept orders."""
 
-    def boost(self, settings: Boosted, positive_weight: float, base: float, seed: int) -> Ensemble:
-        """Grow all of ``settings.tree_count`` trees, starting from the log-odds ``base``."""
-        rounds = [Round(self.bins, settings, positive_weight, seed, number) for number in range(settings.tree_count)]
-        return Ensemble(self.bins, base, _boost_by_aggregation(self.rows.withColumn("margin", F.lit(base)), rounds))
+    rows: BinnedRows
+    settings: Boosted
+    positive_weight: float
+    base: float
+    seed: int
+
+
+def boost(fits: Sequence[Fit]) -> list[Ensemble]:
+    """Grow every tree of every fit, in as many passes as the longest one needs. No fit affects another."""
+    if not fits:
+        return []
+    spark = fits[0].rows.points.sparkSession
+    recipes = [Recipe(fit.rows.bins, fit.settings, fit.positive_weight, fit.seed) for fit in fits]
+    finished, growing = [[] for _ in fits], [[] for _ in fits]
+    with _Residents(spark, fits) as residents:
+        while True:
+            for recipe, done, own in zip(recipes, finished, growing):
+                own.extend([recipe.seedling()] * recipe.settings.trees_to_start(len(done), len(own)))
+            if not any(growing):
+                return [Ensemble(recipe, fit.base, done) for recipe, fit, done in zip(recipes, fits, finished)]
+            deepened = residents.deepen(recipes, finished, growing)
+            for model, (done, own) in enumerate(zip(finished, growing)):
+                ripe = len(list(takewhile(lambda tree: not tree.buds, own)))
+                latest = [deepened[model, len(done) + age] for age in range(len(own))]
+                done.extend(latest[:ripe])
+                own[:] = latest[ripe:]
+
+
+class _Residents:
+    """The blocks on the executors, each with its rows' log-odds under every model that trains on them.
+
+    Every few passes the newly finished trees are taken into the log-odds, and the blocks are checkpointed to the
+    shared folder. The checkpoint before is then removed, so there are never more than two.
+    """
+
+    def __init__(self, spark: SparkSession, fits: Sequence[Fit]):
+        shared_folder(spark)
+        self._spark, self._blocks, self._absorbed, self._passes = spark, _kept(_blocks(spark, fits)), [0] * len(fits), 0
+
+    def __enter__(self) -> "_Residents":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release(self._blocks)
+
+    def deepen(self, recipes: Sequence[Recipe], finished: Sequence[list], growing: Sequence[list]) -> dict:
+        """One pass: ``Recipe.deepen`` of all growing trees, by model and tree number."""
+        pending = {model: finished[model][self._absorbed[model] :] for model, own in enumerate(growing) if own}
+        counts, before = list(map(len, finished)), self._blocks
+        self._passes += 1
+        if self._passes % _PASSES_PER_CHECKPOINT:
+            return _deepen(_caught_up(before, recipes, pending), recipes, counts, growing)
+        self._blocks, self._absorbed = _kept(_caught_up(before, recipes, pending)), counts
+        try:
+            return _deepen(self._blocks, recipes, counts, growing)
+        finally:
+            self._release(before)
+
+    def _release(self, blocks: RDD) -> None:
+        blocks.unpersist()
+        if written := blocks.getCheckpointFile():
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(written)
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _kept(blocks: RDD) -> RDD:
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    return blocks
+
+
+def _blocks(spark: SparkSession, fits: Sequence[Fit]) -> RDD:
+    """Pairs of a block's arrays and its starting log-odds by model. The training sets share the tasks by size."""
+    sets = list(dict.fromkeys(fit.rows for fit in fits))
+    total = sum(rows.count for rows in sets)
+    tasks = slice_count(spark, total, _ROW_COST)
+    bases = [{model: fit.base for model, fit in enumerate(fits) if fit.rows is rows} for rows in sets]
+    cell_types = [np.min_scalar_type(rows.bins.firsts[-1]) for rows in sets]
+
+    def pieces_of(number: int, rows: BinnedRows) -> DataFrame:
+        bins = rows.bins
+
+        def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = bins.cells(batch["point"], batch["slots"]).T
+                arrays = {"cells": cells, "labels": batch["label"].to_numpy(), "tickets": batch["ticket"].to_numpy()}
+                yield pa.record_batch({"number": [number]} | {name: [own.tobytes()] for name, own in arrays.items()})
+
+        plain = rows.points.selectExpr("point", "slots", f"tinyint({LABEL}) AS label", "xxhash64(order_id) AS ticket")
+        dealt = plain.repartition(max(round(tasks * rows.count / total), min(2, tasks)), "ticket")
+        return dealt.mapInArrow(to_cells, "number long, cells binary, labels binary, tickets binary")
+
+    def as_blocks(number: int, pieces: list) -> Iterator[tuple]:
+        kinds = zip(zip(*pieces), (cell_types[number], np.int8, np.int64))
+        cells, labels, tickets = (np.frombuffer(b"".join(parts), kind) for parts, kind in kinds)
+        for rows in np.array_split(np.arange(len(labels)), math.ceil(len(labels) / BLOCK_ROWS)):
+            block = Block.of(cells.reshape(len(labels), -1)[rows].T.copy(), labels[rows], tickets[rows])
+            yield tuple(block), bases[number]
+
+    def gather(rows: Iterator) -> Iterator[tuple]:
+        for number, own in groupby(rows, lambda row: row.number):
+            pieces, size = [], 0
+            for row in own:
+                if pieces and size + len(row.labels) > BLOCK_ROWS:
+                    yield from as_blocks(number, pieces)
+                    pieces, size = [], 0
+                pieces.append(row[1:])
+                size += len(row.labels)
+            yield from as_blocks(number, pieces)
+
+    return reduce(DataFrame.union, map(pieces_of, range(len(sets)), sets)).rdd.mapPartitions(gather)
+
+
+def _caught_up(blocks: RDD, recipes: Sequence[Recipe], pending: dict[int, list[Tree]]) -> RDD:
+    """The blocks with the ``pending`` trees in their log-odds. Models that aren't listed are done, and leave."""
+
+    def catch_up(resident: tuple) -> Iterator[tuple]:
+        arrays, log_odds = resident
+        cells, models = Block(*arrays).cells, log_odds.keys() & pending.keys()
+        if models:
+            yield arrays, {own: add_trees(log_odds[own], pending[own], recipes[own].bins, cells) for own in models}
+
+    return blocks.flatMap(catch_up)
+
+
+def _deepen(blocks: RDD, recipes: Sequence[Recipe], counts: Sequence[int], growing: Sequence[list]) -> dict:
+    """The job of one pass. A model's ``growing`` trees follow its ``counts`` finished ones."""
+    trees_at = [(model, counts[model] + age, tree) for model, own in enumerate(growing) for age, tree in enumerate(own)]
+    firsts = np.cumsum([0, *map(len, growing)]).tolist()
+
+    def sum_gradients(task: int, residents: Iterator[tuple]) -> Iterator[tuple]:
+        for arrays, models in residents:
+            block = Block(*arrays)
+            for model, log_odds in models.items():
+                for age, tree in enumerate(growing[model]):
+                    leaves = tree.leaves_of(recipes[model].bins, block.cells)
+                    sums = block.sums(recipes[model], counts[model] + age, tree, leaves, log_odds)
+                    yield (firsts[model] + age, task), tuple(sums)
+                    log_odds = log_odds + tree.value.take(leaves)
+
+    def split(summed: tuple) -> tuple:
+        (place, _), sums = summed
+        model, number, tree = trees_at[place]
+        return (model, number), tuple(recipes[model].deepen(number, tree, Sums(*sums)))
+
+    def with_neighbours(summed: tuple) -> tuple:
+        (place, group), sums = summed
+        return (place, group // _FAN_IN), sums
+
+    tasks = groups = blocks.getNumPartitions()
+    sums = blocks.mapPartitionsWithIndex(sum_gradients)
+    while True:
+        groups = math.ceil(groups / _FAN_IN)
+        reducers = min(tasks, groups * firsts[-1])
+        sums = sums.map(with_neighbours).reduceByKey(add_sums, reducers, lambda key: key[0] + key[1] * firsts[-1])
+        if groups == 1:
+            break
+    deepened = sums.map(split)
+    found = {key: Tree(*tree) for key, tree in deepened.collect()}
+    deepened.cleanShuffleDependencies()
+    return found
 
 
 def _quantile_edges(points: DataFrame, measures: int, count: int) -> list[list[float]]:
@@ -109,48 +296,3 @@ def _quantile_edges(points: DataFrame, measures: int, count: int) -> list[list[f
     for place, _, edge in sorted(ranges.groupBy("place", "range").max("edge").collect()):
         edges[place].append(edge)
     return [own[:-1] for own in edges]
-
-
-def _boost_by_aggregation(rows: DataFrame, rounds: Sequence[Round]) -> list[Tree]:
-    """Every job starts from stored log-odds and a few ``pending`` trees, so plans don't grow with the rounds."""
-    grown, pending = [], []
-    for current in rounds:
-        if len(pending) == _TREES_PER_CHECKPOINT:
-            rows, pending = _with_trees(rows, current.bins, pending), []
-        pending = [*pending, grow(current, partial(_sum_gradients, rows, pending, current))]
-        grown.append(pending[-1])
-    return grown
-
-
-def _with_trees(rows: DataFrame, bins: Bins, pending: Sequence[Tree]) -> DataFrame:
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = Block(batch)
-            for tree in pending:
-                block.add(bins, tree)
-            yield batch.drop_columns("margin").append_column("margin", pa.array(block.margins))
-
-    return checkpoint(rows.mapInArrow(advance, rows.schema))
-
-
-def _sum_gradients(
-    rows: DataFrame, pending: Sequence[Tree], current: Round, tree: Tree, depth: int, nodes: np.ndarray
-) -> np.ndarray:
-    size = len(nodes) * len(current.bins.place)
-
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros((3, size), np.int64)
-        for block in map(Block, batches):
-            for earlier in pending:
-                block.add(current.bins, earlier)
-            block.begin(current)
-            own += block.sums(tree, depth, nodes).reshape(3, size)
-        filled = np.flatnonzero(own[2])
-        yield pa.record_batch([filled, *own[:, filled]], names=["cell", "slope", "curvature", "rows"])
-
-    partial_sums = rows.mapInArrow(sum_task, "cell long, slope long, curvature long, rows long")
-    summed = partial_sums.groupBy("cell").sum("slope", "curvature", "rows").toArrow()
-    cells, *totals = (column.to_numpy() for column in summed.columns)
-    sums = np.zeros((3, size), np.int64)
-    sums[:, cells] = totals
-    return sums.reshape(3, len(nodes), -1)

@@ -4,15 +4,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from backhaul.functions.sql import is_in, literal, recode, with_sql
 from backhaul.operators.encoders import MISSING, SMOOTHING, Scale, Scaler, with_codes
-from backhaul.operators.neighbours import close_neighbours
+from backhaul.operators.neighbour_index import close_neighbours
 from backhaul.operators.resampling import interpolate_minority
 from backhaul.operators.running import with_row_number
 from backhaul.operators.segments import level_counts, overall_return_rate
@@ -114,17 +113,24 @@ class FeatureEncoder:
             *rows.columns, f"point || array({rates}) AS point", f"CAST(array({slots}) AS array<int>) AS slots"
         )
 
-    def vector(self) -> Column:
-        """``point`` and ``slots`` as one ``pyspark.ml`` vector, sparse if there are indicators."""
-        if not self.indicators:
-            return array_to_vector("point")
-        # Spark has no function that makes a sparse vector, but it reads one from the JSON form of its fields.
-        fields = f"""struct(
-            0 AS type, {self.width} AS size,
-            transform(point, (value, place) -> place) || array_remove(slots, -1) AS indices,
-            point || transform(array_remove(slots, -1), slot -> 1D) AS values
-        ) AS vector"""
-        return F.from_json(F.to_json(F.struct(F.expr(fields))), StructType().add("vector", VectorUDT()))["vector"]
+    def with_vector(self, points: DataFrame, name: str) -> DataFrame:
+        """Add ``point`` and ``slots`` as one ``pyspark.ml`` vector, which is sparse where that is smaller."""
+        sizes = {f"_slot{column}": size for column, size in enumerate(self.indicators.values())}
+        if not any(sizes.values()):
+            return points.withColumn(name, array_to_vector("point"))
+        # Stated sizes spare both stages a scan. A value without an indicator takes the last level, which is dropped.
+        measures = array_to_vector("point").alias("_measures", metadata={"ml_attr": {"num_attrs": len(self.measures)}})
+        levels = {
+            own: F.expr(f"double(IF(slots[{column}] < 0, {size}, slots[{column}] - {first}))").alias(
+                own, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            )
+            for column, ((own, size), first) in enumerate(zip(sizes.items(), self._first_places().values()))
+            if size
+        }
+        parts, marks = points.select("*", measures, *levels.values()), [f"{own}_marks" for own in levels]
+        marked = OneHotEncoder(inputCols=list(levels), outputCols=marks).fit(parts).transform(parts)
+        assembled = VectorAssembler(inputCols=["_measures", *marks], outputCol=name).transform(marked)
+        return assembled.select(*points.columns, name).withMetadata(name, {"ml_attr": {"num_attrs": self.width}})
 
     def points(self, rows: DataFrame) -> DataFrame:
         """``order_id``, the label, ``point`` and ``slots`` of each row."""

@@ -1,20 +1,23 @@
-"""Settings for each model family. All but boosting stand for a ``pyspark.ml`` estimator.
+"""Settings for each model family. All but boosting and extra trees stand for a ``pyspark.ml`` estimator.
 
 An estimator's ``row_cost`` says how much work a row is in one pass, and so how finely to partition the rows.
 """
 
 import math
 import random
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 from pyspark.ml import classification
 
+from backhaul.models.random_cuts import ExtraTrees
 from backhaul.models.trees import Boosted
 
 # The column of row weights in the table that an estimator is fitted on.
 WEIGHT = "_weight"
 
+_WHOLE_SETTINGS = ("tree_count", "max_depth", "min_child_weight")
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -79,18 +82,23 @@ class Bayes:
         return classification.NaiveBayes(modelType="gaussian", weightCol=WEIGHT)
 
 
-Learner = Boosted | Forest | Logistic | NeuralNet | Bayes
+Learner = Boosted | ExtraTrees | Forest | Logistic | NeuralNet | Bayes
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """Ranges of boosting settings, ends included."""
+    """Ranges of boosting settings, ends included. The learning rate, and any range that spans more than two powers of
+    ten, is searched on a logarithmic scale."""
 
     tree_count: tuple[int, int] = (180, 420)
     max_depth: tuple[int, int] = (3, 6)
     learning_rate: tuple[float, float] = (0.02, 0.12)
     subsample: tuple[float, float] = (0.75, 1.0)
     column_share: tuple[float, float] = (0.7, 1.0)
+    min_child_weight: tuple[int, int] = (1, 5)
+    min_gain: tuple[float, float] = (0.0, 0.0)
+    l1: tuple[float, float] = (0.0, 0.5)
+    l2: tuple[float, float] = (0.5, 3.0)
 
     def propose(self, trials: int, seed: int) -> list[Boosted]:
         """A Latin hypercube: each range is cut into as many parts as there are trials, and each part is tried once.
@@ -102,14 +110,19 @@ class SearchSpace:
         def spread(low: float, high: float) -> list[float]:
             return [low + (high - low) * (part + draw.random()) / trials for part in draw.sample(range(trials), trials)]
 
-        whole = [map(math.floor, spread(low, high + 1)) for low, high in (self.tree_count, self.max_depth)]
-        rates = map(math.exp, spread(*map(math.log, self.learning_rate)))
-        return [
-            Boosted(*settings) for settings in zip(*whole, rates, spread(*self.subsample), spread(*self.column_share))
-        ]
+        def values(name: str, low: float, high: float) -> list:
+            if name in _WHOLE_SETTINGS:
+                return [math.floor(value) for value in spread(low, high + 1)]
+            if name == "learning_rate" or 0 < 100 * low < high:
+                return [math.exp(value) for value in spread(math.log(low), math.log(high))]
+            return spread(low, high)
+
+        tried = {name: values(name, *ends) for name, ends in asdict(self).items()}
+        return [Boosted(**dict(zip(tried, settings))) for settings in zip(*tried.values())]
 
 
 ROUTINE_SEARCH = SearchSpace()
 WIDE_SEARCH = SearchSpace(
-    tree_count=(100, 800), max_depth=(3, 10), learning_rate=(0.01, 0.3), subsample=(0.6, 1.0), column_share=(0.6, 1.0)
+    tree_count=(100, 800), max_depth=(3, 10), learning_rate=(0.01, 0.3), subsample=(0.6, 1.0), column_share=(0.6, 1.0),
+    min_child_weight=(1, 10), min_gain=(0.0, 5.0), l1=(1e-8, 10.0), l2=(1e-8, 10.0),
 )

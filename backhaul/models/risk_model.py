@@ -1,23 +1,26 @@
 """A fitted return model together with everything needed to apply it."""
 
 import math
-import threading
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
+from typing import ClassVar, NamedTuple
 
+import numpy as np
 from pyspark.ml import Model, classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from backhaul.functions.sql import literal, with_sql
-from backhaul.models.boosting import BinnedRows, Ensemble
+from backhaul.models.boosting import BinnedRows, Ensemble, Fit, boost
 from backhaul.models.encoding import FeatureEncoder
-from backhaul.models.learners import WEIGHT, Boosted, Learner
+from backhaul.models.extra_trees import Woodland
+from backhaul.models.learners import WEIGHT, Boosted, ExtraTrees, Learner
+from backhaul.models.random_cuts import Rules
 from backhaul.operators.resampling import class_sizes
 from backhaul.roles import DEFAULT_SEED, LABEL
-from backhaul.runtime import checkpoint, checkpoint_in_order, map_concurrently
+from backhaul.runtime import checkpoint, checkpoint_in_order, concurrently, map_concurrently
 from backhaul.sources.store import Store
 
 # A fit's partitions follow from its work alone, never from the cluster, because random draws follow partitions.
@@ -37,7 +40,7 @@ class RiskModel:
     """An encoder, a classifier and the threshold from which an order is flagged. ``notes`` are saved with it."""
 
     encoder: FeatureEncoder
-    classifier: Ensemble | Model
+    classifier: Ensemble | Woodland | Model
     threshold: float = 0.5
     notes: dict = field(default_factory=dict)
 
@@ -52,6 +55,16 @@ class RiskModel:
         """``TrainingSet.fit`` for points that serve one model only."""
         return TrainingSet(encoder, points).fit(learner, balance, seed)
 
+    @property
+    def family(self) -> str:
+        """The name of the learner."""
+        return self.notes["learner"]
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model reads."""
+        return self.encoder.features
+
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add each row's probability of being returned."""
         return self.score_points(self.encoder.encode(rows), name).select(*rows.columns, name)
@@ -60,7 +73,9 @@ class RiskModel:
         """``score`` for rows that are encoded already."""
         if isinstance(self.classifier, Ensemble):
             return points.withColumn(name, self.classifier.probability())
-        scored = self.classifier.transform(points.withColumn("_features", self.encoder.vector()))
+        if isinstance(self.classifier, Woodland):
+            return self.classifier.score(points, name)
+        scored = self.classifier.transform(self.encoder.with_vector(points, "_features"))
         return scored.select(*points.columns, vector_to_array("_chances")[1].alias(name))
 
     def verdict(self, probability: str = "probability") -> str:
@@ -73,7 +88,7 @@ class RiskModel:
 
     def place_importances(self) -> list[float]:
         """Per encoded place: a tree model's share of its splits' gain, or a linear model's absolute weight."""
-        if isinstance(self.classifier, Ensemble):
+        if isinstance(self.classifier, Ensemble | Woodland):
             return self.classifier.importances().tolist()
         is_linear = hasattr(self.classifier, "coefficients")
         weights = self.classifier.coefficients if is_linear else self.classifier.featureImportances
@@ -101,6 +116,8 @@ class RiskModel:
             self.encoder.save(parts)
             if isinstance(self.classifier, Ensemble):
                 parts.write_document("classifier", self.classifier.to_document())
+            elif isinstance(self.classifier, Woodland):
+                self.classifier.save(parts, "classifier")
             else:
                 self.classifier.save(f"{folder}/classifier")
 
@@ -110,6 +127,8 @@ class RiskModel:
         document, parts = store.read_document(name), Store(store.spark, store.location(name))
         if document["classifier"] == Ensemble.__name__:
             classifier = Ensemble.from_document(parts.read_document("classifier"))
+        elif document["classifier"] == Woodland.__name__:
+            classifier = Woodland.load(parts, "classifier")
         else:
             classifier = getattr(classification, document["classifier"]).load(f"{parts.root}/classifier")
         return cls(FeatureEncoder.load(parts), classifier, document["threshold"], document["notes"])
@@ -122,58 +141,106 @@ class TrainingSet:
         self.encoder, self.points = encoder, checkpoint(points)
         self.kept, self.returned = class_sizes(self.points)
         self.rows = self.kept + self.returned
-        self._binning = threading.Lock()
 
     def fit(self, learner: Learner, balance: float | None = None, seed: int = DEFAULT_SEED) -> RiskModel:
-        """Fit a model. With ``balance``, all returns together weigh that many times as much as all kept orders.
-
-        Boosting answers rows of one class with a constant model; the other families refuse them.
-        """
-        is_boosted = isinstance(learner, Boosted)
-        if not (self.rows if is_boosted else self.kept and self.returned):
-            raise ValueError(f"Training needs both classes, but got {self.kept} kept and {self.returned} returned.")
-        weight = 1.0 if balance is None or not self.kept else balance * self.kept / max(self.returned, 1)
-        started = time.perf_counter()
-        classifier = self._boost(learner, weight, seed) if is_boosted else self._estimate(learner, weight, seed)
-        notes = {
-            "learner": type(learner).__name__,
-            "settings": asdict(learner),
-            "seed": seed,
-            "training_rows": self.rows,
-            "positive_weight": weight,
-            "train_seconds": time.perf_counter() - started,
-        }
-        grown = {"trees_grown": len(classifier.trees)} if is_boosted else {}
-        return RiskModel(self.encoder, classifier, notes=notes | grown)
+        """``fit_models`` for one model."""
+        return fit_models([Lesson(self, learner, balance)], seed)[0]
 
     @cached_property
-    def _binned(self) -> BinnedRows:
+    def binned(self) -> BinnedRows:
+        """The points with the bins that boosting counts them in."""
         indicators = list(self.encoder.indicators.values())
         return BinnedRows.of(self.points, len(self.encoder.measures), indicators, self.rows)
 
-    def _boost(self, learner: Boosted, weight: float, seed: int) -> Ensemble:
-        with self._binning:
-            binned = self._binned
-        return binned.boost(learner, weight, math.log((weight * self.returned + 0.5) / (self.kept + 0.5)), seed)
-
-    def _estimate(self, learner: Learner, weight: float, seed: int) -> Model:
-        """Rows are laid out by order id, which makes bagging repeatable, and checkpointed for the many passes."""
+    def estimate(self, learner: Learner, weight: float, seed: int) -> Woodland | Model:
+        """The classifier of any family but boosting, with each return weighing ``weight`` kept orders."""
+        if isinstance(learner, ExtraTrees):
+            widths = [1] * len(self.encoder.measures) + list(self.encoder.indicators.values())
+            rules = Rules(learner, len(self.encoder.measures), np.arange(len(widths)).repeat(widths), weight)
+            return Woodland.fit(self.points, rules, self.rows, self.returned, seed)
+        # Rows are laid out by order id, which makes bagging repeatable, and checkpointed for the many passes.
         work = self.rows * learner.row_cost
         tasks = max(min(math.ceil(work / _SMALL_TASK_WORK), _SMALL_TASKS), math.ceil(work / _LARGE_TASK_WORK))
         laid_out = self.points.repartition(tasks, "order_id").sortWithinPartitions("order_id", "point")
         weighted = with_sql(laid_out, {WEIGHT: f"IF({LABEL} = 1, {literal(weight)}, 1D)"})
-        matrix = weighted.select(self.encoder.vector().alias("_features"), LABEL, WEIGHT)
+        matrix = self.encoder.with_vector(weighted, "_features").select("_features", LABEL, WEIGHT)
         estimator = learner.estimator(self.encoder.width, seed)
         columns = {estimator.getParam(role): name for role, name in _COLUMNS.items()}
         return estimator.fit(checkpoint_in_order(matrix), columns)
 
 
+class Lesson(NamedTuple):
+    """A model to fit. With ``balance``, all returns together weigh that many times as much as all kept orders."""
+
+    training: TrainingSet
+    learner: Learner
+    balance: float | None = None
+
+    @property
+    def weight(self) -> float:
+        """What one return weighs in kept orders."""
+        kept, returned = self.training.kept, self.training.returned
+        return 1.0 if self.balance is None or not kept else self.balance * kept / max(returned, 1)
+
+    def as_fit(self, seed: int) -> Fit:
+        """The lesson for ``boost``, which starts from the weighted log-odds of a return."""
+        base = math.log((self.weight * self.training.returned + 0.5) / (self.training.kept + 0.5))
+        return Fit(self.training.binned, self.learner, self.weight, base, seed)
+
+
+def fit_models(lessons: Sequence[Lesson], seed: int = DEFAULT_SEED) -> list[RiskModel]:
+    """Fit several models. All boosted ones share their passes, and so their ``train_seconds``; others run beside them.
+
+    Boosting answers rows of one class with a constant model; the other families refuse them.
+    """
+    for training, learner, _ in lessons:
+        if not (training.rows if isinstance(learner, Boosted) else training.kept and training.returned):
+            raise ValueError(f"Training needs both classes: got {training.kept} kept, {training.returned} returned.")
+    if not lessons:
+        return []
+    spark = lessons[0].training.points.sparkSession
+    boosted = [place for place, lesson in enumerate(lessons) if isinstance(lesson.learner, Boosted)]
+
+    def finished(place: int, classifier, started: float) -> RiskModel:
+        training, learner, _ = lesson = lessons[place]
+        notes = {
+            "learner": type(learner).__name__,
+            "settings": asdict(learner),
+            "seed": seed,
+            "training_rows": training.rows,
+            "positive_weight": lesson.weight,
+            "train_seconds": time.perf_counter() - started,
+        }
+        grown = {"trees_grown": len(classifier.trees)} if isinstance(learner, Boosted) else {}
+        return RiskModel(training.encoder, classifier, notes=notes | grown)
+
+    def boost_all() -> dict[int, RiskModel]:
+        started = time.perf_counter()
+        map_concurrently(spark, lambda training: training.binned, {lessons[place].training for place in boosted})
+        ensembles = boost([lessons[place].as_fit(seed) for place in boosted])
+        return {place: finished(place, ensemble, started) for place, ensemble in zip(boosted, ensembles)}
+
+    def estimate(place: int) -> dict[int, RiskModel]:
+        started, lesson = time.perf_counter(), lessons[place]
+        return {place: finished(place, lesson.training.estimate(lesson.learner, lesson.weight, seed), started)}
+
+    others = [partial(estimate, place) for place in range(len(lessons)) if place not in boosted]
+    models = {place: model for some in concurrently(spark, boost_all, *others) for place, model in some.items()}
+    return [models[place] for place in range(len(lessons))]
+
+
 @dataclass(frozen=True)
 class StackedModel:
     """Base models, by the name of their output column, and a combiner that reads those columns."""
 
     bases: Mapping[str, RiskModel]
     combiner: RiskModel
+    family: ClassVar[str] = "Stacked"
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that any base reads."""
+        return list(dict.fromkeys(name for base in self.bases.values() for name in base.features))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each base's probability and the combined ``probability``."""
@@ -193,3 +260,8 @@ class StackedModel:
         parts = Store(store.spark, store.location(name))
         bases = {base: RiskModel.load(parts, base) for base in store.read_document(name)["bases"]}
         return cls(bases, RiskModel.load(parts, "combiner"))
+
+
+def load_model(store: Store, name: str = "model") -> RiskModel | StackedModel:
+    """The model of any family that was last saved as ``name``."""
+    return (StackedModel if "bases" in store.read_document(name) else RiskModel).load(store, name)

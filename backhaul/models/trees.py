@@ -4,23 +4,30 @@ Gradients are rounded to whole numbers before they are summed, so the sums, and
 however the rows are divided among tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-_L2_PENALTY = 1.0
-# A row's slope, curvature and a one for counting are packed into one number. At this resolution, so many rows can
-# be added before a field overflows into the next.
-_RESOLUTION, _ROWS_AT_ONCE = 1 << 15, 2_047
-_CURVATURE_SHIFT, _SLOPE_SHIFT = 11, 35
+# With so many rows in a block and so many steps to a gradient, a block's sums fit 32 bits.
+BLOCK_ROWS = _RESOLUTION = 1 << 15
+_COUNT_BITS = 16
+_BUNDLE_CODES, _ROWS_PER_CODE = 256, 24
+_LARGEST_WAVE = 16
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees. Each of the ``tree_count`` trees draws its own share of the rows and of the columns."""
+    """Gradient-boosted trees. Each of the ``tree_count`` trees draws its own share of the rows and of the columns.
+
+    ``l1`` and ``l2`` penalise leaf values. A split must gain more than ``min_gain`` and leave each side
+    ``min_leaf_rows`` rows and a curvature of ``min_child_weight``.
+
+    Trees need not wait for one another: each pass over the rows starts as many as have learning rates that add up to
+    ``overlap``, and they see their predecessors as far as those have grown. With 0, one tree grows at a time.
+    """
 
     tree_count: int = 520
     max_depth: int = 4
@@ -28,167 +35,270 @@ class Boosted:
     subsample: float = 0.9
     column_share: float = 0.9
     min_leaf_rows: int = 100
+    l1: float = 0.0
+    l2: float = 1.0
+    min_gain: float = 0.0
+    min_child_weight: float = 1.0
+    overlap: float = 0.4
+
+    def __post_init__(self):
+        if min(self.l1, self.l2, self.min_gain, self.min_child_weight, self.overlap) < 0 or self.learning_rate <= 0:
+            raise ValueError(f"Penalties and limits can't be negative, and the learning rate must be positive: {self}")
 
+    def trees_to_start(self, finished: int, growing: int) -> int:
+        """How many new trees the next pass takes up."""
+        wave = min(max(1, int(self.overlap / self.learning_rate)), _LARGEST_WAVE) if self.overlap or not growing else 0
+        return min(wave, self.tree_count - finished - growing)
 
-def _matrix(lists: pa.Array) -> np.ndarray:
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
     """Arrow lists of equal length as the rows of an array."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
 class Bins:
-    """Numbers the cells of all columns: the ranges between each measure's ``edges``, then every indicator.
+    """Numbers the cells of all columns in turn: the ranges between a measure's ``edges``, or a text column's one cell
+    for values without an indicator and then its ``indicators``.
 
-    A split at cell ``c`` sends right the rows whose cell in column ``column[c]`` is from ``c`` up to ``end[c]``,
-    excluded. At the end, each text column has a cell for values without an indicator, and one more is ``nowhere``.
-    As splits these move no row, and the last marks a leaf.
+    A split at cell ``c`` sends right the rows whose cell in column ``column[c]`` is one of the ``span[c]`` cells from
+    ``c`` on. The first cell of a column spans none, so cell 0 marks a leaf.
     """
 
     def __init__(self, edges: Sequence[Sequence[float]], indicators: Sequence[int]):
         self.edges, self.indicators, self.places = edges, indicators, len(edges) + sum(indicators)
-        widths = [len(own) + 1 for own in edges] + [1] * (sum(indicators) + len(indicators) + 1)
-        self._firsts = np.cumsum([0, *widths])
-        self.place = np.repeat(np.arange(len(widths)), widths)
-        self.end = self._firsts[self.place + (self.place < self.places)]
-        self.nowhere = len(self.place) - 1
-        columns = np.repeat(np.arange(len(edges) + len(indicators)), [1] * len(edges) + list(indicators))
-        self.column = columns.take(self.place, mode="clip")
+        widths = [len(own) + 1 for own in edges] + [size + 1 for size in indicators]
+        self.firsts, self.column = np.cumsum([0, *widths]), np.repeat(np.arange(len(widths)), widths)
+        cells, is_measure = np.arange(self.firsts[-1]), self.column < len(edges)
+        self.span = np.where(is_measure, self.firsts[self.column + 1] - cells, 1) * (cells > self.firsts[self.column])
+        self.place = np.where(is_measure, self.column, len(edges) - 1 + np.cumsum(self.span * ~is_measure))
 
     def cells(self, points: pa.Array, slots: pa.Array) -> np.ndarray:
-        """Each row's cell in each column."""
-        measures, places = zip(self._firsts, self.edges, _matrix(points).T), _matrix(slots)
-        ranges = [first + np.searchsorted(edges, values) for first, edges, values in measures]
-        others = self.places + np.arange(len(self.indicators))
-        return np.column_stack([*ranges, self._firsts[np.where(places < 0, others, places)]]).astype(np.int32)
+        """For each column, the cell of each row."""
+        measures = len(self.edges)
+        cells = np.empty((len(self.firsts) - 1, len(points)), np.min_scalar_type(self.firsts[-1]))
+        for column, values in enumerate(as_matrix(points).T):
+            cells[column] = self.firsts[column] + np.searchsorted(self.edges[column], values)
+        for column, places in enumerate(as_matrix(slots).T, measures):
+            first = self.firsts[column]
+            cells[column] = np.where(places < 0, first, first + places - self.place[first])
+        return cells
 
 
 class Tree(NamedTuple):
-    """Per node: the cell it splits at, its left child (the right follows; a leaf names itself), value, rows, gain."""
+    """Per node, level by level: the cell it splits at, its left child (the right follows; a leaf names itself), its
+    value, and the ``sums`` of slope, curvature and rows. ``buds`` are the leaves that may still split."""
 
     cut: np.ndarray
     left: np.ndarray
     value: np.ndarray
-    rows: np.ndarray
-    gain: np.ndarray
+    sums: np.ndarray
+    depth: int
+    buds: Sequence[int] = ()
+
+    def leaves_of(self, bins: Bins, cells: np.ndarray) -> np.ndarray:
+        """The leaf of each row."""
+        column, low, span = bins.column[self.cut], self.cut.astype(cells.dtype), bins.span[self.cut].astype(cells.dtype)
+        # Cells are unsigned, so one below ``low`` wraps around to beyond every span.
+        nodes = self.left[0] + (cells[column[0]] - low[0] < span[0])
+        starts, rows = column * cells.shape[1], np.arange(cells.shape[1])
+        for _ in range(1, self.depth):
+            nodes = self.left.take(nodes) + (cells.take(starts.take(nodes) + rows) - low.take(nodes) < span.take(nodes))
+        return nodes
+
+
+def add_trees(log_odds: np.ndarray | float, trees: Sequence[Tree], bins: Bins, cells: np.ndarray) -> np.ndarray:
+    """The rows' log-odds with the values of their leaves added, tree by tree."""
+    start = np.broadcast_to(log_odds, cells.shape[1])
+    return sum((tree.value.take(tree.leaves_of(bins, cells)) for tree in trees), start)
 
-    def step(self, bins: Bins, cells: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Move each row from its node one level down."""
-        own = cells.take(bins.column[self.cut][nodes] + np.arange(0, cells.size, cells.shape[1]))
-        return self.left[nodes] + ((own >= self.cut[nodes]) & (own < bins.end[self.cut][nodes]))
 
-    def predict(self, bins: Bins, cells: np.ndarray, nodes: np.ndarray | None = None) -> np.ndarray:
-        """The value of each row's leaf, going down from ``nodes`` or else from the root."""
-        nodes = np.zeros(len(cells), int) if nodes is None else nodes
-        while (self.left[nodes] != nodes).any():
-            nodes = self.step(bins, cells, nodes)
-        return self.value[nodes]
+class Sums(NamedTuple):
+    """Slope, curvature and rows, in whole numbers, of each node of a tree and of each cell of each of its buds."""
+
+    nodes: np.ndarray
+    cells: np.ndarray
+
+
+def add_sums(some: Sums, others: Sums) -> tuple:
+    """The sums over two sets of rows together."""
+    return tuple(np.add(one, other, dtype=np.int64) for one, other in zip(some, others))
 
 
 @dataclass(frozen=True)
-class Round:
-    """All that decides one tree besides the rows."""
+class Recipe:
+    """All that decides a model's trees besides the rows. They are Newton steps (Chen and Guestrin, 2016)."""
 
     bins: Bins
     settings: Boosted
     positive_weight: float
     seed: int
-    number: int
 
     @property
     def unit(self) -> float:
         """The whole number that stands for the weight of a kept order; the heavier class has the full resolution."""
         return _RESOLUTION / max(1.0, self.positive_weight)
 
-    def random(self, purpose: int) -> np.random.Generator:
-        """The same stream of draws in every task."""
-        return np.random.default_rng([self.seed % 2**64, self.number, purpose])
-
+    def seedling(self) -> Tree:
+        """A tree that is only a root."""
+        root = np.zeros(1, int)
+        return Tree(root, root, np.zeros(1), np.zeros((3, 1)), 0, [0] if self.settings.max_depth else [])
+
+    def draws_rows(self, number: int, tickets: np.ndarray) -> np.ndarray:
+        """Whether tree ``number`` draws each row, which depends on nothing but the row's ticket."""
+        scrambled = tickets * (self._random(number, 0).integers(2**64, dtype=np.uint64) | np.uint64(1))
+        return scrambled <= min(int(self.settings.subsample * 2**64), 2**64 - 1)
+
+    def deepen(self, number: int, tree: Tree, sums: Sums) -> Tree:
+        """Tree ``number`` with the values that follow from ``sums`` over all rows, and with its buds split.
+
+        A tree without buds is finished instead: it loses the splits that miss their limits on these last sums.
+        """
+        totals, parents = sums.nodes.astype(np.int64), np.flatnonzero(tree.cut)
+        for _ in range(tree.depth):
+            totals[:, parents] = totals[:, tree.left[parents]] + totals[:, tree.left[parents] + 1]
+        if not tree.buds:
+            return self._pruned(self._tree(tree.cut, tree.left, totals, tree.depth))
+
+        buds, cuts = np.array(tree.buds), self._offered_cuts(number)
+        running = np.zeros((3, len(buds), sums.cells.shape[2] + 1), np.int64)
+        np.cumsum(sums.cells, axis=2, out=running[:, :, 1:])
+        right = running.take(cuts + self.bins.span[cuts], axis=2) - running.take(cuts, axis=2)
+        left = totals[:, buds, None] - right
+        gains = self._allowed_gains(*map(self._in_weights, (totals[:, buds, None], left, right)))
+        split = np.flatnonzero(gains.max(axis=1) > 0)
+        best = gains[split].argmax(axis=1)
 
-class Block:
-    """Binned rows with their labels, their own random ``tickets`` and their log-odds so far.
-
-    A row's cells travel as bytes, which Spark copies whole where it would handle an array number by number.
+        children = len(tree.cut) + np.arange(2 * len(split))
+        halves = np.stack([left[:, split, best], right[:, split, best]], axis=2).reshape(3, -1)
+        cut, links = np.r_[tree.cut, 0 * children], np.r_[tree.left, children]
+        cut[buds[split]], links[buds[split]] = cuts[best], children[::2]
+        grown = self._tree(cut, links, np.hstack([totals, halves]), tree.depth + bool(len(split)))
+        is_bud = self._suffices(grown.sums[:, children] / 2) & (grown.depth < self.settings.max_depth)
+        return grown._replace(buds=children[is_bud].tolist())
+
+    def gains(self, tree: Tree) -> np.ndarray:
+        """The loss that each node's split takes off; 0 for a leaf."""
+        sides = [tree.sums.take(tree.left + side, axis=1, mode="clip") for side in (0, 1)]
+        return self._allowed_gains(tree.sums, *sides) * (tree.cut > 0)
+
+    def _random(self, number: int, purpose: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed % 2**64, number, purpose])
+
+    def _offered_cuts(self, number: int) -> np.ndarray:
+        """Cell 0, which divides nothing, and the dividing cells of the columns that the tree draws."""
+        columns = len(self.bins.firsts) - 1
+        drawn = self._random(number, 1).permutation(columns) < max(1, round(self.settings.column_share * columns))
+        return np.r_[0, np.flatnonzero(drawn[self.bins.column] & (self.bins.span > 0))]
+
+    def _in_weights(self, totals: np.ndarray) -> tuple:
+        return totals[0] / self.unit, totals[1] / self.unit, totals[2]
+
+    def _newton(self, sums: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The slope that the L1 penalty leaves, and the step against it."""
+        l1 = self.settings.l1
+        slope = sums[0] - sums[0].clip(-l1, l1) if l1 else sums[0]
+        return slope, slope / np.maximum(sums[1] + self.settings.l2, 1 / self.unit)
+
+    def _suffices(self, sums: Sequence[np.ndarray]) -> np.ndarray:
+        return (sums[1] >= self.settings.min_child_weight) & (sums[2] >= max(1, self.settings.min_leaf_rows))
+
+    def _allowed_gains(self, whole: Sequence, left: Sequence, right: Sequence) -> np.ndarray:
+        before, *after = (np.multiply(*self._newton(sums)) for sums in (whole, left, right))
+        gains = after[0] + after[1] - before
+        return gains * (self._suffices(left) & self._suffices(right) & (gains > self.settings.min_gain))
+
+    def _tree(self, cut: np.ndarray, left: np.ndarray, totals: np.ndarray, depth: int) -> Tree:
+        sums = np.array(self._in_weights(totals))
+        return Tree(cut, left, -self.settings.learning_rate * self._newton(sums)[1], sums, depth)
+
+    def _pruned(self, tree: Tree) -> Tree:
+        stands = self.gains(tree) > 0
+        if np.array_equal(stands, tree.cut > 0):
+            return tree
+        reached = np.arange(len(stands)) == 0
+        for _ in range(tree.depth):
+            lefts = tree.left[reached & stands]
+            reached[lefts] = reached[lefts + 1] = True
+        numbers = reached.cumsum() - 1
+        cut, left = tree.cut * stands, np.where(stands, numbers[tree.left], numbers)
+        return Tree(cut[reached], left[reached], tree.value[reached], tree.sums[:, reached], tree.depth)
+
+
+class Block(NamedTuple):
+    """Up to ``BLOCK_ROWS`` binned rows with their labels and their own random ``tickets``.
+
+    Columns that show few combinations of cells are bundled, so that one addition per row serves them all. ``codes``
+    has each row's combination in each bundle; those from ``members[starts[i]]`` on hold the cell ``filled[i]``.
     """
 
-    def __init__(self, rows: pa.RecordBatch):
-        packed = rows["cells"].to_numpy(zero_copy_only=False)
-        self.cells = np.frombuffer(b"".join(packed), np.int32).reshape(len(rows), -1)
-        self.labels, self.margins = rows["label"].to_numpy(), rows["margin"].to_numpy()
-        self.tickets = rows["ticket"].to_numpy().view(np.uint64)
-        self._nodes = None
-
-    def add(self, bins: Bins, tree: Tree) -> None:
-        """Take a finished tree into the log-odds."""
-        self.margins, self._nodes = self.margins + tree.predict(bins, self.cells, self._nodes), None
-
-    def begin(self, current: Round) -> None:
-        """Draw the round's rows and work out the slope and curvature of their logistic loss."""
-        self._bins, self._nodes, self._depth = current.bins, np.zeros(len(self.cells), int), 0
-        scrambled = self.tickets * (current.random(0).integers(2**64, dtype=np.uint64) | np.uint64(1))
-        self._drawn = np.flatnonzero(scrambled <= current.settings.subsample * 2.0**64)
-        chances = 0.5 + 0.5 * np.tanh(self.margins / 2)
-        weights = current.unit * np.where(self.labels == 1, current.positive_weight, 1.0)
-        slopes, curvatures = np.rint(weights * [chances - self.labels, chances * (1 - chances)]).astype(np.int64)
-        self._packed = slopes << _SLOPE_SHIFT | curvatures << _CURVATURE_SHIFT | 1
-
-    def sums(self, tree: Tree, depth: int, nodes: np.ndarray) -> np.ndarray:
-        """Slope, curvature and count of the drawn rows, for each cell of the given ``nodes`` at ``depth``."""
-        for _ in range(self._depth, depth):
-            self._nodes = tree.step(self._bins, self.cells, self._nodes)
-        self._depth, width = depth, len(self._bins.place)
-        offsets = np.full(len(tree.cut), -1)
-        offsets[nodes] = np.arange(len(nodes)) * width
-        rows = self._drawn[offsets[self._nodes[self._drawn]] >= 0]
-        sums = np.zeros((3, len(nodes) * width), np.int64)
-        for start in range(0, len(rows), _ROWS_AT_ONCE):
-            some, packed = rows[start : start + _ROWS_AT_ONCE], np.zeros(sums.shape[1], np.int64)
-            targets = self.cells.take(some, axis=0) + offsets[self._nodes[some], None]
-            np.add.at(packed, targets.ravel(), self._packed[some].repeat(self.cells.shape[1]))
-            sums[0] += packed >> _SLOPE_SHIFT
-            sums[1] += (packed & (1 << _SLOPE_SHIFT) - 1) >> _CURVATURE_SHIFT
-            sums[2] += packed & (1 << _CURVATURE_SHIFT) - 1
-        return sums.reshape(3, len(nodes), width)
-
-
-def grow(current: Round, sums_of: Callable[[Tree, int, np.ndarray], np.ndarray]) -> Tree:
-    """One tree of Newton steps, level by level (Chen and Guestrin, 2016). ``sums_of`` is ``Block.sums`` over all rows.
-
-    Only the smaller child of a split is summed; the other is what remains of the parent.
-    """
-    bins, settings = current.bins, current.settings
-    columns = len(bins.edges) + len(bins.indicators)
-    offered = (current.random(1).permutation(columns) < max(1, round(settings.column_share * columns)))[bins.column]
-    least_rows, penalty = max(1, settings.min_leaf_rows), _L2_PENALTY * current.unit
-
-    def merit(sums: np.ndarray) -> np.ndarray:
-        return np.square(sums[0], dtype=float) / (sums[1] + penalty)
-
-    def leaves(first: int, totals: np.ndarray) -> Tree:
-        count, values = totals.shape[1], -settings.learning_rate * totals[0] / (totals[1] + penalty)
-        return Tree(np.full(count, bins.nowhere), first + np.arange(count), values, totals[2], np.zeros(count))
-
-    nodes = np.zeros(1, int)
-    sums = sums_of(leaves(0, np.zeros((3, 1))), 0, nodes)
-    totals = sums.sum(axis=2) // columns
-    tree = leaves(0, totals)
-    for depth in range(1, settings.max_depth + 1):
-        running = sums.cumsum(axis=2) - sums
-        right = running.take(bins.end, axis=2) - running
-        left = totals[:, :, None] - right
-        merits = (merit(left) + merit(right)) * (offered & (np.minimum(left[2], right[2]) >= least_rows))
-        cuts, gains = merits.argmax(axis=1), merits.max(axis=1) - merit(totals)
-        if not len(split := np.flatnonzero(gains > 0)):
-            break
-        children = len(tree.cut) + np.arange(2 * len(split))
-        totals = np.stack([side[:, split, cuts[split]] for side in (left, right)], axis=2).reshape(3, -1)
-        tree = Tree(*map(np.concatenate, zip(tree, leaves(children[0], totals))))
-        parents = nodes[split]
-        tree.cut[parents], tree.left[parents], tree.gain[parents] = cuts[split], children[::2], gains[split]
-        if depth == settings.max_depth or totals[2].max() < 2 * least_rows:
-            break
-        smaller = 2 * np.arange(len(split)) + (totals[2, 1::2] < totals[2, ::2])
-        summed = sums_of(tree, depth, children[smaller])
-        order = np.concatenate([smaller, smaller ^ 1])
-        divisible = totals[2, order] >= 2 * least_rows
-        sums = np.concatenate([summed, sums[:, split] - summed], axis=1).compress(divisible, axis=1)
-        nodes, totals = children[order[divisible]], totals[:, order[divisible]]
-    return tree
+    cells: np.ndarray
+    labels: np.ndarray
+    tickets: np.ndarray
+    codes: np.ndarray
+    filled: np.ndarray
+    starts: np.ndarray
+    members: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, labels: np.ndarray, tickets: np.ndarray) -> "Block":
+        """Bundle the columns of ``Bins.cells``."""
+        codes, members, held, taken = [], [], [], 0
+        for columns, own in _bundles(cells):
+            examples = np.unique(own, return_index=True)[1]
+            codes.append(taken + own)
+            members.append(np.tile(taken + np.arange(len(examples)), len(columns)))
+            held.append(cells[np.ix_(columns, examples)].ravel())
+            taken += len(examples)
+        order = np.concatenate(held).argsort(kind="stable")
+        filled, starts = np.unique(np.concatenate(held)[order], return_index=True)
+        compact = np.array(codes, np.min_scalar_type(taken))
+        return cls(cells, labels == 1, tickets.view(np.uint64), compact, filled, starts, np.concatenate(members)[order])
+
+    def sums(self, recipe: Recipe, number: int, tree: Tree, leaves: np.ndarray, log_odds: np.ndarray) -> Sums:
+        """The derivatives of the weighted logistic loss at ``log_odds``, summed over the rows that the tree draws."""
+        drawn, chances = recipe.draws_rows(number, self.tickets), 0.5 + 0.5 * np.tanh(log_odds / 2)
+        weights = (self.labels * (recipe.positive_weight - 1.0) + 1) * (drawn * recipe.unit)
+        # One complex number carries a row's slope, its curvature and a one for counting.
+        packed = np.empty(len(leaves), complex)
+        packed.real = np.rint(weights * (chances - self.labels))
+        packed.imag = np.rint(weights * chances * (1 - chances)) * (1 << _COUNT_BITS) + drawn
+        per_node = np.zeros(len(tree.cut), complex)
+        np.add.at(per_node, leaves, packed)
+
+        per_cell = np.zeros((len(tree.buds), len(recipe.bins.column)), complex)
+        if tree.buds:
+            per_code = np.zeros((len(tree.buds) + 1, self.members.max() + 1), complex)
+            lines = np.zeros(len(tree.cut), int)
+            lines[tree.buds] = np.arange(1, len(per_code)) * per_code.shape[1]
+            offsets = lines.take(leaves)
+            for codes in self.codes:
+                np.add.at(per_code.reshape(-1), offsets + codes, packed)
+            for line, own in zip(per_cell, per_code[1:]):
+                line[self.filled] = np.add.reduceat(own.take(self.members), self.starts)
+        return Sums(_unpacked(per_node), _unpacked(per_cell))
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    rest = packed.imag.astype(np.int64)
+    return np.array([packed.real, rest >> _COUNT_BITS, rest & (1 << _COUNT_BITS) - 1], np.int32)
+
+
+def _bundles(cells: np.ndarray) -> list[tuple[list[int], np.ndarray]]:
+    """Columns and their rows' combinations. From the most varied on, a column joins the bundle it enlarges least."""
+    limit, bundles = min(_BUNDLE_CODES, cells.shape[1] // _ROWS_PER_CODE), []
+    ranks = [np.unique(own, return_inverse=True)[1] for own in cells]
+    widths = [int(own.max()) + 1 for own in ranks]
+    for column in sorted(range(len(cells)), key=lambda column: -widths[column]):
+        options = []
+        for place, (_, codes) in enumerate(bundles):
+            if (before := codes.max() + 1) <= limit:
+                joint = codes * widths[column] + ranks[column]
+                numbers = np.cumsum(np.bincount(joint) > 0)
+                if numbers[-1] <= limit:
+                    options.append((numbers[-1] / before, place, numbers, joint))
+        if options:
+            _, place, numbers, joint = min(options)
+            bundles[place] = [*bundles[place][0], column], numbers[joint] - 1
+        else:
+            bundles.append(([column], ranks[column]))
+    return bundles

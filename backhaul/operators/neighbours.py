@@ -1,10 +1,10 @@
-"""Exact nearest neighbours: by cells in a few dimensions, and tile by tile in many, where cells rule out too little.
+"""Exact nearest neighbours in a few dimensions.
 
-In a few dimensions, space is cut into cells of about equal population. Each point first finds its neighbours in its
-own cell, which bounds how far its true neighbours can be. It then visits only the other cells within that distance.
+Space is cut into cells of about equal population. Each point first finds its neighbours in its own cell, which bounds
+how far its true neighbours can be. It then visits only the other cells within that distance.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,17 +24,14 @@ cloudpickle.register_pickle_by_value(kdtree)
 _JITTER = 1e-9
 
 # A point costs a task about as much as this many rows of a window.
-_POINT_COST = 8
+POINT_COST = 8
 
-# More than rounding can change a squared distance, as a share of the two points' squared lengths.
-_ROUNDING = 1e-10
-
-_FOUND = "order_id string, neighbours array<string>, distances array<double>"
+FOUND = "order_id string, neighbours array<string>, distances array<double>"
 
 
 def _cut_into_cells(coordinates: DataFrame, rows: int) -> kdtree.Tree:
     """Median cuts, learned from a few dozen sampled points per cell."""
-    depth = (slice_count(coordinates.sparkSession, rows, _POINT_COST) - 1).bit_length()
+    depth = (slice_count(coordinates.sparkSession, rows, POINT_COST) - 1).bit_length()
     sample = coordinates.sample(min(1.0, (SAMPLES_PER_SLICE << depth) / rows), seed=0).collect() if depth else []
     return kdtree.grow(np.array(sample), depth)[0] if sample else kdtree.Tree([], [])
 
@@ -84,63 +81,18 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
 
     position = ", ".join(f"{axis} double" for axis in axes) + ", cell int"
     residents = placed.mapInPandas(place_in_cells, f"order_id string, {position}")
-    searched = f"{_FOUND}, {position}, reach double, visits array<int>"
+    searched = f"{FOUND}, {position}, reach double, visits array<int>"
     home = checkpoint(by_cell(residents).applyInPandas(search_at_home, searched))
     candidates = home.select("order_id", "neighbours", "distances")
     if cells > 1:
         visitors = by_cell(home.selectExpr("order_id", *axes, "reach", "explode(array_remove(visits, cell)) AS cell"))
         hosts = by_cell(home.select("order_id", *axes, "cell"))
-        candidates = candidates.union(visitors.cogroup(hosts).applyInPandas(search_away, _FOUND))
-    return _nearest_of(candidates, count)
+        candidates = candidates.union(visitors.cogroup(hosts).applyInPandas(search_away, FOUND))
+    return nearest_of(candidates, count)
 
 
-def _nearest_of(candidates: DataFrame, count: int) -> DataFrame:
+def nearest_of(candidates: DataFrame, count: int) -> DataFrame:
+    """Each point's ``count`` nearest other points among any number of rows of ``FOUND``."""
     ranked = "sort_array(flatten(collect_list(arrays_zip(distances, neighbours)))).neighbours"
     nearest_others = f"slice(array_remove(array_distinct({ranked}), order_id), 1, {count})"
     return candidates.groupBy("order_id").agg(*named({"neighbours": nearest_others}))
-
-
-def close_neighbours(points: DataFrame, count: int, rows: int, run_rows: int = 4_096) -> DataFrame:
-    """Like ``nearest_neighbours``, but over all places of ``point`` and the indicators in ``slots``.
-
-    Points are dealt into runs of about ``run_rows``, and every run meets itself and every other in a tile. The result
-    is exact, with ties going to the lower id. A tile's size is bounded; their number grows with the square of ``rows``.
-    """
-    runs = max(1, -(-rows // run_rows))
-
-    def nearest(visitors: pd.DataFrame, hosts: pd.DataFrame) -> Iterator[tuple]:
-        ids, host_ids = visitors["order_id"].to_numpy(), hosts["order_id"].to_numpy()
-        both = pd.concat([visitors, hosts])
-        measures, slots = np.stack(both["point"]), np.stack(both["slots"])
-        # An indicator that only one side has adds to the lengths, but to no product.
-        shared = [own[:, None] == np.intersect1d(own[: len(ids)], own[len(ids) :]) for own in slots.T]
-        located = np.hstack([measures, *[marks & (own[:, None] >= 0) for marks, own in zip(shared, slots.T)]])
-        lengths = (measures**2).sum(axis=1) + (slots >= 0).sum(axis=1)
-        kept = min(count + 1, len(hosts))
-        for asking in np.array_split(np.arange(len(ids)), -(-len(ids) // 256)):
-            # Products are quick but rounded, so they only rule hosts out. The rest are measured place by place.
-            sums = lengths[asking, None] + lengths[len(ids) :]
-            rough, error = sums - 2 * located[asking] @ located[len(ids) :].T, _ROUNDING * sums
-            reach = np.partition(rough + error, kept - 1, axis=1)[:, [kept - 1]]
-            visitor, host = np.nonzero(rough - error <= reach)
-            here, there, distances = asking[visitor], len(ids) + host, np.zeros(len(host))
-            for own in measures.T:
-                distances += (own[here] - own[there]) ** 2
-            for own in slots.T:
-                distances += (own[here] != own[there]) * np.add(own[here] >= 0, own[there] >= 0, dtype=int)
-            firsts = np.searchsorted(visitor, np.arange(len(asking)))
-            best = np.lexsort((host, distances, visitor))[firsts[:, None] + np.arange(kept)]
-            yield from zip(ids[asking], host_ids[host[best]], distances[best])
-
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        sides, found = dict(list(tile.sort_values("order_id").groupby(["run", "other"]))), []
-        for (run, other), visitors in sides.items():
-            if (other, run) in sides:
-                found += nearest(visitors, sides[other, run])
-        return pd.DataFrame(found, columns=["order_id", "neighbours", "distances"])
-
-    dealt = points.selectExpr("order_id", "point", "slots", f"pmod(xxhash64(order_id), {runs}) AS run")
-    paired = dealt.selectExpr("*", f"explode(sequence(0L, {runs - 1}L)) AS other")
-    tiles = paired.selectExpr("*", f"least(run, other) * {runs} + greatest(run, other) AS tile")
-    tasks = slice_count(points.sparkSession, rows * runs, _POINT_COST)
-    return _nearest_of(tiles.repartition(tasks, "tile").groupBy("tile").applyInPandas(search, _FOUND), count)

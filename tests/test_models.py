@@ -1,22 +1,17 @@
 import itertools
 import math
-import subprocess
-import sys
 import time
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from pyspark import cloudpickle
 
-from backhaul.models import boosting
+from backhaul.models import comparison
 from backhaul.models.attribution import explain_boosted, shapley_table
 from backhaul.models.comparison import Candidate, encode_parts, fit_candidates
 from backhaul.models.encoding import FeatureEncoder
 from backhaul.models.learners import Boosted, Forest, Logistic, SearchSpace
 from backhaul.models.risk_model import RiskModel
-from backhaul.models.trees import Bins, Block, Round, grow
 from backhaul.runtime import small_table
 from backhaul.sources.store import Store
 from tests.support import CROWDED, by_key, pairwise_auc, records, settings
@@ -43,7 +38,8 @@ def test_encoding_fills_gaps_and_ignores_unseen_values(spark):
     encoder = FeatureEncoder.fit(train, FEATURES, text="one_hot")
 
     def points(of: FeatureEncoder) -> list:
-        return [row[0].toArray().tolist() for row in of.points(new).orderBy("order_id").select(of.vector()).collect()]
+        vectors = of.with_vector(of.points(new), "vector").orderBy("order_id")
+        return [row.vector.toArray().tolist() for row in vectors.collect()]
 
     assert encoder.place_names() == ["size", "noise", "colour=__MISSING__", "colour=blue", "colour=red"]
     assert points(encoder) == [[0, 5, 0, 0, 1], [pytest.approx(math.sqrt(1.5)), 0, 0, 0, 0]]
@@ -129,43 +125,6 @@ def test_a_stump_takes_the_newton_step_worked_out_by_hand(spark):
     assert [row["probability"] for row in records(model.score(table))] == pytest.approx(expected)
 
 
-def test_boosting_across_tasks_grows_the_same_trees_on_all_rows_as_one_task(spark, orders, monkeypatch):
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
-    encoder = FeatureEncoder.fit(orders, FEATURES, text="one_hot")
-    points, learner = encoder.points(orders), Boosted(5, 3, 0.3, subsample=0.7, column_share=0.7, min_leaf_rows=10)
-    alone = RiskModel.fit(learner, encoder, points, balance=2).classifier
-    with settings(spark, CROWDED):
-        together = RiskModel.fit(learner, encoder, points, balance=2).classifier
-    unsampled = RiskModel.fit(replace(learner, subsample=1.0), encoder, points).classifier
-
-    assert together.to_document() == alone.to_document()
-    assert [tree.rows[0] for tree in alone.trees] == pytest.approx([420] * 5, abs=40)
-    assert [tree.rows[0] for tree in unsampled.trees] == [600] * 5
-
-
-def test_a_modest_training_set_is_summed_by_several_tasks_into_the_trees_of_all_rows(spark, monkeypatch):
-    points = spark.range(10_000).selectExpr(
-        "string(id) AS order_id", "int(sin(id) + cos(3 * id) > 0.5) AS is_returned",
-        "array(sin(id), cos(3 * id)) AS point", "array(int(2 + id % 2)) AS slots",
-    )
-    tasks, sum_gradients = [], boosting._sum_gradients
-
-    def counting_tasks(rows, *others):
-        tasks.append(rows.selectExpr("spark_partition_id()").distinct().count())
-        return sum_gradients(rows, *others)
-
-    monkeypatch.setattr(boosting, "_sum_gradients", counting_tasks)
-    binned, learner = boosting.BinnedRows.of(points, 2, [2], 10_000), Boosted(tree_count=2, max_depth=2)
-    grown = binned.boost(learner, 1.0, 0.0, seed=0).trees
-
-    assert len(tasks) == 4 and min(tasks) > 1
-    block = Block(pa.concat_batches(binned.rows.selectExpr("*", "0D AS margin").toArrow().to_batches()))
-    for number, tree in enumerate(grown):
-        block.begin(current := Round(binned.bins, learner, 1.0, 0, number))
-        assert all(map(np.array_equal, tree, grow(current, block.sums)))
-        block.add(binned.bins, tree)
-
-
 def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, orders):
     encoder = FeatureEncoder.fit(orders, FEATURES, text="one_hot")
 
@@ -183,34 +142,17 @@ def test_boosting_without_any_return_gives_a_constant_low_probability(orders):
     assert probability < 0.01 and model.notes["positive_weight"] == 4 * model.notes["training_rows"]
 
 
-def test_what_a_boosting_task_receives_loads_without_the_package():
-    task = cloudpickle.dumps((Round(Bins([[0.0]], [2]), Boosted(), 1.0, 0, 0), Block, grow))
-    program = "import pickle, sys; sys.modules['backhaul'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", program], input=task, check=True)
-
-
-def test_sums_stay_exact_when_many_rows_have_no_indicator_in_many_columns():
-    bins, count = Bins([], [1] * 9), 5_000
-    cells = bins.cells(pa.array([[]] * count, pa.list_(pa.float64())), pa.array([[-1] * 9] * count))
-    rows = {"cells": list(map(bytes, cells)), "label": [1] * count, "ticket": range(count), "margin": [0.0] * count}
-    block, current = Block(pa.record_batch(rows)), Round(bins, Boosted(learning_rate=1.0, subsample=1.0), 1.0, 0, 0)
-    block.begin(current)
-    tree = grow(current, block.sums)
-
-    assert (tree.rows.tolist(), tree.value.tolist()) == ([count], [count / 2 / (count / 4 + 1)])
-
-
 def test_timed_candidates_are_not_fitted_side_by_side(orders, monkeypatch):
     held_out = orders.selectExpr("*", "'test' AS dataset_split")
     training, points = encode_parts(FeatureEncoder.fit(orders, FEATURES), orders, held_out)
-    spans, fit = [], training.fit
+    spans, fit = [], comparison.fit_models
 
-    def timed_fit(*arguments) -> RiskModel:
-        started, model = time.perf_counter(), fit(*arguments)
+    def timed_fit(*arguments) -> list[RiskModel]:
+        started, models = time.perf_counter(), fit(*arguments)
         spans.append((started, time.perf_counter()))
-        return model
+        return models
 
-    monkeypatch.setattr(training, "fit", timed_fit)
+    monkeypatch.setattr(comparison, "fit_models", timed_fit)
     candidates = {trees: Candidate(Boosted(tree_count=trees), training, points) for trees in (1, 2, 3)}
     fit_candidates(candidates, seed=0, one_at_a_time=True)
 

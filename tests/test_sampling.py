@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from backhaul.operators import splits
-from backhaul.operators.neighbours import close_neighbours, nearest_neighbours
+from backhaul.operators.neighbour_index import ListSearch, NeighbourIndex, close_neighbours
+from backhaul.operators.neighbours import nearest_neighbours
 from backhaul.operators.resampling import SIMILARITY_COLUMNS, dilute_returns, interpolate_minority
 from backhaul.plans.history.audits import audit_customer_sample
 from backhaul.plans.preparation import sampling
@@ -149,7 +150,8 @@ def test_neighbours_in_many_dimensions_are_nearly_as_close_as_the_true_ones(spar
     measures, slots = random.standard_normal((600, 20)), random.choice([-1, 20, 21, 22], (600, 1))
     rows = zip(map(str, range(600)), measures.tolist(), slots.tolist())
     points = small_table(spark, rows, "order_id string, point array<double>, slots array<int>")
-    found = {int(row["order_id"]): row["neighbours"] for row in records(close_neighbours(points, 5, 600, run_rows))}
+    search = ListSearch(tile_rows=run_rows)
+    found = {int(row["order_id"]): row["neighbours"] for row in records(close_neighbours(points, 5, 600, search))}
 
     located = np.hstack([measures, slots == [20, 21, 22]])
     distances = np.linalg.norm(located[:, None] - located, axis=2) + np.diag(np.full(600, np.inf))
@@ -166,8 +168,37 @@ def test_neighbours_in_many_dimensions_are_the_true_ones_however_the_points_are_
     measures[::10], slots[::10] = measures[0], slots[0]
     rows = zip(ids, measures.tolist(), slots.tolist())
     points = small_table(spark, rows, "order_id string, point array<double>, slots array<int>")
-    found = {key: row["neighbours"] for key, row in by_key(close_neighbours(points, 5, size, run_rows)).items()}
+    search = ListSearch(tile_rows=run_rows)
+    found = {key: row["neighbours"] for key, row in by_key(close_neighbours(points, 5, size, search)).items()}
 
     located = np.hstack([measures, (slots[:, :, None] == np.arange(20, 80)).any(axis=1)])
     ranked = np.linalg.norm(located[:, None] - located, axis=2).argsort(axis=1, kind="stable")
     assert found == {ids[row]: [ids[other] for other in ranked[row] if other != row][:5] for row in range(size)}
+
+
+def points_in(spark, measures: np.ndarray):
+    rows = [(str(number), point, []) for number, point in enumerate(measures.tolist())]
+    return small_table(spark, rows, "order_id string, point array<double>, slots array<int>")
+
+
+def test_the_search_widens_until_nine_in_ten_neighbours_are_true_even_without_any_clusters(spark):
+    measures = np.random.default_rng(0).standard_normal((4_000, 20))
+    points = points_in(spark, measures)
+    index = NeighbourIndex.fit(points, 5, 4_000, ListSearch(least_visits=1))
+    found = by_key(index.search(points, 5, 4_000))
+
+    true = (np.square(measures).sum(axis=1) - 2 * measures @ measures.T).argsort(axis=1)[:, 1:6]
+    recall = np.mean([np.isin(true[row], list(map(int, found[str(row)]["neighbours"]))) for row in range(4_000)])
+    assert 1 < index.visits < len(index.centres)
+    assert 0.9 <= recall == pytest.approx(index.recall, abs=0.025)
+
+
+def test_four_times_the_points_cost_four_times_the_shuffle(spark):
+    random = np.random.default_rng(0)
+    measures = random.standard_normal((16_000, 6)) @ random.standard_normal((6, 30))
+
+    def shuffled(size: int) -> int:
+        points = points_in(spark, measures[:size])
+        return NeighbourIndex.fit(points, 5, size).tiles(points).count()
+
+    assert shuffled(16_000) == 4 * shuffled(4_000) == 7 * 16_000
