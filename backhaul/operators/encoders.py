@@ -17,13 +17,15 @@ from backhaul.operators.quantiles import exact_medians
 from backhaul.operators.running import with_row_number
 from backhaul.operators.segments import level_counts, overall_return_rate
 from backhaul.roles import LABEL
-from backhaul.runtime import checkpoint, concurrently, fits_broadcast
+from backhaul.runtime import checkpoint, concurrently, fits_broadcast, small_table
 from backhaul.sources.store import Store
 
 MISSING = "__MISSING__"
 SMOOTHING = 10
 TIER_ORDINALS = {"Bronze": 1, "Silver": 2, "Gold": 3, "Platinum": 4}
 
+_RATES = "column_name string, value string, rate double"
+
 
 def _level(column: str, null_as: str) -> str:
     return f"coalesce({column}, {literal(null_as)})"
@@ -60,6 +62,8 @@ class TargetEncoder:
     def fit(cls, orders: DataFrame, columns: Sequence[str], smoothing: float = SMOOTHING) -> "TargetEncoder":
         """Learn the rates of all values of ``columns``; null is a value of its own."""
         overall = overall_return_rate(orders)
+        if not columns:
+            return cls([], overall, small_table(orders.sparkSession, [], _RATES))
         counts = level_counts(orders, {name: _level(name, MISSING) for name in columns}, {"returns": f"sum({LABEL})"})
         rate = f"(returns + {literal(smoothing * overall)}) / (frequency + {smoothing}) AS rate"
         return cls(columns, overall, counts.selectExpr("column_name", "value", rate))
