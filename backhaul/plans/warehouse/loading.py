@@ -8,7 +8,9 @@ from backhaul.functions.sql import aliased, flag, literal, named, with_sql
 from backhaul.functions.text import parse_flag, parse_number, parse_time
 from backhaul.operators.cleaning import normalize_text
 from backhaul.operators.joins import lookup, union_all, with_every
-from backhaul.sources.csv_files import read_delivered_csv
+from backhaul.runtime import checkpoint, small_table
+from backhaul.sources.csv_files import read_csv_as_text, read_delivered_csv
+from backhaul.sources.csv_inference import KINDS, gather_evidence, with_inferred_types
 from backhaul.sources.schemas import NOT_RETURNED, SHOP_TABLES, TABLES
 from backhaul.sources.store import Store
 from backhaul.sources.tables import read_table
@@ -73,3 +75,16 @@ def type_order_lines(lines: DataFrame) -> DataFrame:
 def ingest_order_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the order CSV files delivered to ``data_dir`` into the typed table ``ingested_orders``."""
     return Store(spark, out_dir).write("ingested_orders", type_order_lines(read_order_files(spark, data_dir)))
+
+
+def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "table") -> DataFrame:
+    """Load any folder of CSV files with a header and no schema into the typed table ``name``.
+
+    Each column's type is inferred from all of its cells. Returns the types with the cells of each kind behind them.
+    """
+    texts = checkpoint(read_csv_as_text(spark, data_dir))
+    evidence = gather_evidence(texts)
+    Store(spark, out_dir).write(name, with_inferred_types(texts, evidence))
+    rows = [(name, own.column, place, own.inferred_type, *own.cells.values()) for place, own in enumerate(evidence, 1)]
+    layout = "table_name string, column_name string, ordinal int, inferred_type string"
+    return small_table(spark, rows, ", ".join([layout, *(f"{kind}_cells bigint" for kind in KINDS)]))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from backhaul.sources.schemas import ddl
 
@@ -40,7 +40,15 @@ def read_delivered_csv(spark: SparkSession, path: str, columns: Mapping[str, str
 
     A file whose header doesn't have the columns that are read in their declared places is refused.
     """
+    return _delivered(spark).schema(ddl(columns)).csv(path)
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """``read_delivered_csv`` for files of unknown layout: the header names the columns, and every cell is text."""
+    return _delivered(spark).csv(path)
+
+
+def _delivered(spark: SparkSession) -> DataFrameReader:
     # Without a stated encoding, the parser takes a byte order mark as such and not as part of the first name.
     dialect = {option: value for option, value in _DIALECT.items() if option != "encoding"}
-    reader = spark.read.schema(ddl(columns)).options(**dialect, multiLine=True, enforceSchema=False)
-    return reader.csv(path, mode="PERMISSIVE")
+    return spark.read.options(**dialect, multiLine=True, enforceSchema=False, mode="PERMISSIVE")
