@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _MAX_CONCURRENT_ACTIONS = 8
 _SPREAD_FROM_BYTES = 1 << 20
 _SPREAD_UP_TO_BYTES = 128 << 20
@@ -29,14 +33,18 @@ def build_session(app_name: str = "backhaul", master: str | None = None, setting
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # The JVM only interprets longer methods, which fused stages over wide rows would produce.
         "spark.sql.codegen.hugeMethodLimit": "8000",
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        **STATE_SETTINGS,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of the same application with other ``settings``, for work that must not change those of the caller."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 

@@ -20,6 +20,9 @@ from backhaul.sources.schemas import TABLES, ddl
 # Session settings under which even test tables take the routes meant for huge, skewed ones.
 CROWDED = {MIN_SLICE_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+# Spark always prunes buckets, but a plan only says so if the scan is kept by bucket.
+SHOWING_BUCKETS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 
 def local_session(checkpoint_dir: str) -> SparkSession:
     """A small local session that keeps its checkpoints in the given folder."""
