@@ -98,6 +98,14 @@ TABLES = SHOP_TABLES | {
         "y_true": "int",
         "probability": "double",
     },
+    "events": {
+        "event_id": "bigint",
+        "ts": TIME,
+        "user_id": "bigint",
+        "event_type": "string",
+        "value": "double",
+        "props": "string",
+    },
 }
 
 # Valid range of every number column, ends included; None leaves an end open.

@@ -61,7 +61,8 @@ def stream_feature_store_upsert(
     """
     store, columns = Store(spark, out_dir).within("feature_store"), (*ROW_IDS, "product_id", "total_amount", LABEL)
     history = read_history(spark, data_dir).select(*columns)
-    by_customer, owners = OrderIndex(history, CUSTOMER), OrderIndex(history.select("order_id", CUSTOMER), "order_id")
+    by_customer = OrderIndex(history, CUSTOMER, store)
+    owners = OrderIndex(history.select("order_id", CUSTOMER), "order_id", store)
     totals, retired = StreamTable(store, "customers", [CUSTOMER]), StreamTable(store, "retired", cluster_by=CUSTOMER)
     if totals.is_empty():
         totals.write(0, customer_totals(history))

@@ -11,13 +11,32 @@ from backhaul.sources.store import Store
 from backhaul.streaming.tables import StreamTable
 
 
-def order_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``shop_orders`` feed of a data folder as a stream, repeats included."""
-    reader = spark.readStream.schema(ddl(TABLES["shop_orders"]))
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table of a data folder as a stream with its declared schema, repeats included."""
+    reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{str(folder).rstrip('/')}/{{shop_orders.parquet}}")
+    return reader.parquet(f"{str(folder).rstrip('/')}/{{{name}.parquet}}")
+
+
+def order_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``shop_orders`` feed as a stream."""
+    return table_stream(spark, folder, "shop_orders", files_per_batch)
+
+
+def catch_up(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], object]) -> None:
+    """Hand over every batch that has arrived since the last run, with the number of batches done before it."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def keep_settings(store: Store, settings: dict) -> None:
+    """Record the settings that shape a stream's state, and refuse to resume it with others."""
+    if not store.has("settings"):
+        store.write_document("settings", settings)
+    elif (begun := store.read_document("settings")) != settings:
+        raise ValueError(f"The stream in {store.root} was begun with {begun} and can't go on with {settings}.")
 
 
 @dataclass(frozen=True)
@@ -48,8 +67,7 @@ def follow(stream: DataFrame, store: Store, table: StreamTable, changes: Callabl
         new = delivered.distinct() if known is None else _without(delivered.distinct(), known)
         table.write(number, changes(Batch(number, arrivals.write(number, new), arrivals)))
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/progress")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    catch_up(stream, store, handle)
     if table.is_empty():
         return changes(Batch(0, store.spark.createDataFrame([], stream.schema).limit(0), arrivals))
     return table.read()

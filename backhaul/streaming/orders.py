@@ -29,9 +29,9 @@ ORDER_DEFAULTS = {
 }
 
 
-def _narrowing(shop: Shop) -> Callable[[Batch], Shop]:
+def _narrowing(shop: Shop, store: Store) -> Callable[[Batch], Shop]:
     """For each batch, the shop with little more history than that of the batch's customers."""
-    index = OrderIndex(shop.history.select(*ROW_IDS, "total_amount", "return_date", LABEL), CUSTOMER)
+    index = OrderIndex(shop.history.select(*ROW_IDS, "total_amount", "return_date", LABEL), CUSTOMER, store)
     return lambda batch: replace(shop, history=index.near(batch.orders))
 
 
@@ -40,7 +40,7 @@ def stream_feature_snapshots(
 ) -> DataFrame:
     """Store each arriving order's snapshot: its lookups, defaults for its gaps and its customer's earlier history."""
     store, shop = Store(spark, out_dir).within("feature_snapshots"), Shop.read(spark, data_dir)
-    shop_for = _narrowing(shop)
+    shop_for = _narrowing(shop, store)
 
     def snapshot(batch: Batch) -> DataFrame:
         return shop_for(batch).describe(batch.orders, partial(strict_history, windows=[90])).selectExpr(
@@ -54,7 +54,7 @@ def stream_feature_snapshots(
 
 def score_arrivals(stream: DataFrame, shop: Shop, model: RiskModel, store: Store) -> DataFrame:
     """Catch up with a stream of orders, storing each one's score with its feature snapshot and the threshold."""
-    shop_for = _narrowing(shop)
+    shop_for = _narrowing(shop, store)
 
     def score(batch: Batch) -> DataFrame:
         scored = shop_for(batch).score(batch.orders, model)

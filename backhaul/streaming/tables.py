@@ -4,7 +4,10 @@ Rows are stored in order of a hash bucket of the column that they are searched b
 Parquet's statistics skip the row groups and pages of all others.
 """
 
+import hashlib
 from collections.abc import Sequence
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from backhaul.operators.joins import pick_per_key
 from backhaul.runtime import checkpoint
 from backhaul.sources.store import Store
+from backhaul.sources.warehouse import Warehouse
 
 _BATCH, _BUCKET = "_batch", "_bucket"
 _BUCKETS = 16_384
@@ -31,20 +35,36 @@ def _in_buckets_of(clustered: DataFrame, wanted: DataFrame, key: str) -> DataFra
 
 
 class OrderIndex:
-    """Searches by ``key`` in a table of orders that doesn't change during a run."""
+    """Searches by ``key`` in a table of orders that doesn't change during a run.
 
-    def __init__(self, orders: DataFrame, key: str):
-        self._orders, self._key, self._was_searched, self._copy = orders, key, False, None
+    They go to a bucketed catalog table in the store, which later runs use again until the orders' files change.
+    """
+
+    def __init__(self, orders: DataFrame, key: str, store: Store):
+        self._orders, self._key, self._store = orders, key, store.within("indexes")
 
     def near(self, wanted: DataFrame) -> DataFrame:
-        """The orders with a key in ``wanted``, among others. Clustering a copy pays from the second search on."""
-        if not self._was_searched:
-            self._was_searched = True
-            return self._orders
-        if self._copy is None:
-            self._copy = checkpoint(_clustered(self._orders, self._key))
+        """The orders with a key in ``wanted``, among a few others."""
         return _in_buckets_of(self._copy, wanted, self._key)
 
+    @cached_property
+    def _copy(self) -> DataFrame:
+        warehouse = Warehouse(self._store, f"stream_{hashlib.sha256(self._store.root.encode()).hexdigest()[:16]}")
+        name, source = f"orders_by_{self._key}", _fingerprint(self._orders)
+        if warehouse.source_of(name) == source:
+            return warehouse.attach(name)
+        marked = self._orders.withColumn(_BUCKET, _bucket(self._key))
+        return warehouse.publish(name, marked, _BUCKET, ["order_id"], source)
+
+
+def _fingerprint(table: DataFrame) -> str:
+    """A text that changes with the columns of a scan and with the names, sizes or times of its files."""
+    state = None
+    if paths := list(map(unquote, table.inputFiles())):
+        files = table.sparkSession.read.format("binaryFile").load(paths)
+        (state,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{table.schema.simpleString()} {state}"
+
 
 class StreamTable:
     """A table to which each batch, numbered without gaps, adds only its new or changed rows.

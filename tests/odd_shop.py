@@ -160,6 +160,15 @@ def odd_tables() -> dict[str, list[dict]]:
             }.items()
             for number in range(240, 320)
         ],
+        "events": [
+            {
+                "event_id": number % 90,
+                "ts": datetime(2024, 3, 4) + timedelta(hours=6 * (number % 90)) if number % 11 else None,
+                "user_id": make.random.choice([0, 0, 1, 2, None]),
+                "event_type": make.random.choice(["purchase", "Purchase", "view", None]),
+            }
+            for number in range(200)
+        ],
     }
 
 

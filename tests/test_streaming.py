@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from backhaul.catalog import sql_definition
 from backhaul.runtime import small_table
 from backhaul.sources.store import Store
+from backhaul.sources.tables import read_history
 from backhaul.streaming import customers, orders
 from backhaul.streaming.tables import OrderIndex, StreamTable
 from tests.odd_shop import odd_tables
-from tests.support import assert_same_rows, by_key, records, run_sql, write_table
+from tests.support import SHOWING_BUCKETS, assert_same_rows, by_key, records, run_sql, settings, write_table
 
 
 class Feed:
@@ -106,12 +107,25 @@ def test_after_many_batches_a_search_reads_few_segments_and_only_its_buckets(spa
     table = StreamTable(Store(spark, tmp_path), "table", cluster_by="customer_id", fan_in=3)
     for batch in range(1, 14):
         table.write(batch, small_table(spark, [(batch, "a"), (-batch, "b")], "order_id int, customer_id string"))
-    wanted, index = spark.sql("SELECT 'a' AS customer_id"), OrderIndex(table.read(), "customer_id")
-    found = table.near(wanted, 13)
+    found = table.near(spark.sql("SELECT 'a' AS customer_id"), 13)
 
     assert sorted(row["order_id"] for row in records(found)) == list(range(1, 14))
     assert len({Path(path).parent for path in found.inputFiles()}) == 3
-    assert [index.near(wanted).count() for _ in range(2)] == [26, 13]
+
+
+def test_the_history_is_indexed_once_for_all_runs_until_its_files_change(spark, tmp_path, capsys):
+    def search(customers: str | None = None):
+        if customers:
+            rows = [{"order_id": str(number), "customer_id": name} for number, name in enumerate(customers)]
+            write_table(spark, tmp_path / "order_history.parquet", "order_history", rows)
+        index = OrderIndex(read_history(spark, tmp_path), "customer_id", Store(spark, tmp_path / "out"))
+        found = index.near(spark.sql("SELECT 'a' AS customer_id"))
+        with settings(spark, SHOWING_BUCKETS):
+            found.explain()
+        return found.count(), len(list((tmp_path / "out").glob("indexes/*/v*")))
+
+    assert [search("abab"), search(), search("aaab")] == [(2, 1), (2, 1), (3, 2)]
+    assert capsys.readouterr().out.count("SelectedBucketsCount: 1 out of 8") == 3
 
 
 def test_a_feed_that_is_one_third_copies_of_one_order_counts_it_once(spark, tmp_path):
