@@ -17,6 +17,8 @@ from backhaul.llm.quality import judge_documents
 from backhaul.llm.secret_scan import BASE_RULES, find_secrets
 from backhaul.llm.sharding import interleave_shards
 from backhaul.llm.tables import read_corpus_table
+from backhaul.llm.warc import write_archive
+from backhaul.sources.store import Store
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -130,3 +132,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, look each URL up in the index, and report the records with their payloads as read back."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return write_archive(pages, Store(spark, out_dir)).fetch(pages).selectExpr(
+        "page_id", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest", "record_type",
+        "refers_to",
+    )
