@@ -38,6 +38,7 @@ _ROW_COST = 8
 _PASSES_PER_CHECKPOINT = 6
 # The most tasks whose sums meet in one reducer; more are added up in stages.
 _FAN_IN = 64
+_TASKS_PER_REDUCER = 2
 
 
 @dataclass(frozen=True)
@@ -274,7 +275,7 @@ def _deepen(blocks: RDD, recipes: Sequence[Recipe], counts: Sequence[int], growi
     sums = blocks.mapPartitionsWithIndex(sum_gradients)
     while True:
         groups = math.ceil(groups / _FAN_IN)
-        reducers = min(tasks, groups * firsts[-1])
+        reducers = min(math.ceil(tasks / _TASKS_PER_REDUCER), groups * firsts[-1])
         sums = sums.map(with_neighbours).reduceByKey(add_sums, reducers, lambda key: key[0] + key[1] * firsts[-1])
         if groups == 1:
             break
