@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -16,6 +15,7 @@ _TEXT_BLOCKS = frozenset(
     """blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table tbody td tfoot th thead
     tr ul""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 _WIDGETS = frozenset("audio button canvas object select svg video".split())
 _FURNITURE = _WIDGETS | frozenset("aside dialog footer form menu nav template".split())
@@ -28,6 +28,17 @@ _FURNITURE_NAMES = frozenset(
 )
 # Words that make a name describe the element instead, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# Words that only say where or in what shape something is shown, and so leave no doubt about a name.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container global item left links list main page panel posts
+    primary right secondary section site slot stories thread top unit widget""".split()
+)
+
+# What can suggest that text is no part of the article: a tag, a word in a name, or being hidden.
+HIDDEN = "hidden"
+FURNITURE_CUES = frozenset({*(f"<{name}>" for name in {*_FURNITURE, "header"}), *_FURNITURE_NAMES, HIDDEN})
+# Text without any cue, and text in the header of an article, which may hold its title as well as a menu.
+PLAIN, HEADING = "plain", "heading"
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -41,11 +52,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,});?")
 
 UNMARKED, MAIN, ARTICLE = range(3)
+_WRAPPED_SHARE = 0.8
 
 
-@dataclass(frozen=True)
-class Block:
-    """A run of text, with the counts of the tags since the previous block and inside this one.
+class Block(NamedTuple):
+    """A run of text with its ``cue``, and the counts of the tags since the previous block and inside this one.
 
     ``landmark`` is the strongest of ``UNMARKED``, ``MAIN`` and ``ARTICLE`` around it, and ``gap_landmark`` the weakest
     that was passed on the way from the previous block.
@@ -54,6 +65,7 @@ class Block:
     text: str
     words: int
     mostly_links: bool
+    cue: str
     landmark: int
     gap_landmark: int
     text_tags: int
@@ -62,20 +74,22 @@ class Block:
 
 
 class _Element(NamedTuple):
+    """``doubt`` tells apart the elements whose cue may be that of a mere wrapper; it is 0 for all others."""
+
     name: str
-    is_furniture: bool
+    cue: str
+    doubt: int
     landmark: int
     is_link: bool
 
 
-def read_blocks(html: str, use_names: bool = True) -> list[Block]:
-    """The blocks of a page in order, with character references decoded and white space collapsed.
+def read_blocks(html: str) -> list[Block]:
+    """All blocks of a page in order, with character references decoded and white space collapsed.
 
-    Scripts, styles and comments are skipped. An element that its tag or name declares to be furniture, such as a
-    menu, advert or form, counts as its own two tags alone. Without ``use_names`` it reads as a plain container
-    outside any landmark, as it would on a page that declares nothing.
+    Only scripts, styles and comments are skipped. Menus, adverts and the like are read too, and carry the cue that
+    suggests what they are. One that sits within a line becomes a block after that line's.
     """
-    reader, position = _Reader(use_names), 0
+    reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             reader.add_text(html[position : markup.start()])
@@ -87,7 +101,7 @@ def read_blocks(html: str, use_names: bool = True) -> list[Block]:
             reader.open(name.lower(), attributes)
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.blocks
+    return reader.without_wrappers()
 
 
 def _decode(text: str) -> str:
@@ -95,52 +109,62 @@ def _decode(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub(lambda found: f"&#{found[1].lstrip('0')[:8] or 0};", text))
 
 
-def _names_furniture(attributes: dict[str, str]) -> bool:
+def _cue(name: str, attributes: dict[str, str], parent: _Element) -> tuple[str | None, bool]:
+    """What suggests that an element is furniture, if anything, and whether it could be a wrapper all the same."""
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    parts = (re.findall("[a-z]+", name) for name in names)
-    return any(_QUALIFIERS.isdisjoint(words) and not _FURNITURE_NAMES.isdisjoint(words) for words in parts)
-
-
-def _describe(name: str, markup: str, parent: _Element) -> _Element:
+        return HIDDEN, False
+    if name in _FURNITURE or (name == "header" and parent.landmark == UNMARKED):
+        return f"<{name}>", name == "form"
+    found = None
+    for key in ("class", "role") if name in _HEADINGS else ("class", "role", "id"):
+        for words in (re.findall("[a-z]+", own) for own in attributes.get(key, "").split()):
+            if _QUALIFIERS.isdisjoint(words) and (telling := [word for word in words if word in _FURNITURE_NAMES]):
+                if _LAYOUT_WORDS.issuperset(set(words) - set(telling)):
+                    return telling[0], False
+                # An id with other words in it is mostly made from a section's title.
+                found = found if key == "id" else telling[0]
+    return found, True
+
+
+def _describe(name: str, markup: str, parent: _Element, number: int) -> _Element:
     attributes = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup.lower())} if markup else {}
     if name == "main" or attributes.get("role") == "main":
-        return _Element(name, False, max(parent.landmark, MAIN), False)
-    is_furniture = (
-        parent.is_furniture
-        or name in _FURNITURE
-        or (name == "header" and parent.landmark == UNMARKED)
-        or (bool(attributes) and name not in ("html", "body") and _names_furniture(attributes))
-    )
-    is_article = name == "article" or attributes.get("itemprop") == "articlebody"
-    return _Element(name, is_furniture, ARTICLE if is_article else parent.landmark, parent.is_link or name == "a")
+        return _Element(name, PLAIN, 0, max(parent.landmark, MAIN), False)
+    element = _Element(name, parent.cue, parent.doubt, parent.landmark, parent.is_link or name == "a")
+    if name in ("html", "body") or (parent.cue in FURNITURE_CUES and not parent.doubt):
+        return element
+    cue, is_doubtful = _cue(name, attributes, parent)
+    if is_doubtful and (name == "article" or attributes.get("itemprop") == "articlebody"):
+        return element._replace(cue=PLAIN, doubt=0, landmark=ARTICLE)
+    if cue:
+        return element._replace(cue=cue, doubt=number * is_doubtful)
+    return element._replace(cue=HEADING) if name == "header" and parent.cue == PLAIN else element
 
 
 class _Reader:
     """The stack of open elements and the block under way."""
 
-    def __init__(self, use_names: bool):
-        self.blocks: list[Block] = []
-        self._use_names = use_names
-        self._stack, self._open_names = [_Element("", False, UNMARKED, False)], Counter()
-        self._parts, self._link_chars = [], 0
+    def __init__(self):
+        self._blocks: list[Block] = []
+        self._stack, self._open_names, self._opened = [_Element("", PLAIN, 0, UNMARKED, False)], Counter(), 0
+        self._parts, self._link_chars, self._doubts = {}, 0, []
         self._text_tags = self._containers = self._furniture = 0
         self._landmark = self._gap_landmark = UNMARKED
 
     def add_text(self, text: str) -> None:
-        element = self._stack[-1]
-        if not self._skips(element):
-            self._parts.append(_decode(text) if "&" in text else text)
-            self._link_chars += len(self._parts[-1].strip()) if element.is_link else 0
-            self._landmark = UNMARKED if element.is_furniture else element.landmark
+        element, text = self._stack[-1], _decode(text) if "&" in text else text
+        self._parts.setdefault((element.cue, element.doubt), []).append(text)
+        if element.is_link and not any(map(self._open_names.get, _HEADINGS)):
+            self._link_chars += len(text.strip())
+        self._landmark = element.landmark
 
     def open(self, name: str, attributes: str) -> None:
         if self._open_names["p"] and name not in _INLINE and name not in _VOID and not self._in_widget(name):
             self.close("p")
         if name in _ENDED_BY_SIBLING and self._stack[-1].name == name:
             self.close(name)
-        element = _describe(name, attributes, self._stack[-1])
+        self._opened += 1
+        element = _describe(name, attributes, self._stack[-1], self._opened)
         self._pass_tag(element)
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             self._stack.append(element)
@@ -157,32 +181,39 @@ class _Reader:
         self._pass_tag(element)
 
     def end_block(self) -> None:
-        if words := "".join(self._parts).split():
-            text = " ".join(words)
-            landmarks = self._landmark, min(self._gap_landmark, self._landmark)
-            tags = self._text_tags, self._containers, self._furniture
-            self.blocks.append(Block(text, len(words), 2 * self._link_chars > len(text), *landmarks, *tags))
-            self._text_tags = self._containers = self._furniture = 0
-            self._gap_landmark = self._landmark
-        self._parts, self._link_chars = [], 0
-
-    def _skips(self, element: _Element) -> bool:
-        return element.is_furniture and self._use_names
+        for (cue, doubt), parts in self._parts.items():
+            if words := "".join(parts).split():
+                text = " ".join(words)
+                landmarks = self._landmark, min(self._gap_landmark, self._landmark)
+                tags = self._text_tags, self._containers, self._furniture
+                self._blocks.append(Block(text, len(words), 2 * self._link_chars > len(text), cue, *landmarks, *tags))
+                self._doubts.append(doubt)
+                self._text_tags = self._containers = self._furniture = 0
+                self._gap_landmark = self._landmark
+        self._parts, self._link_chars = {}, 0
+
+    def without_wrappers(self) -> list[Block]:
+        """The blocks, without the doubtful cue of an element that holds most of what could be the article."""
+        own = [(block, doubt) for block, doubt in zip(self._blocks, self._doubts) if doubt or block.cue == PLAIN]
+        strongest, words = max((block.landmark for block, _ in own), default=UNMARKED), Counter()
+        for block, doubt in own:
+            words[doubt] += block.words * (block.landmark == strongest)
+        wrappers = {doubt for doubt, count in words.items() if doubt and count > _WRAPPED_SHARE * words.total()}
+        paired = zip(self._blocks, self._doubts)
+        return [block._replace(cue=PLAIN) if doubt in wrappers else block for block, doubt in paired]
 
     def _in_widget(self, name: str) -> bool:
-        return name in _WIDGETS or (self._stack[-1].is_furniture and any(map(self._open_names.get, _WIDGETS)))
+        return name in _WIDGETS or (self._stack[-1].cue != PLAIN and any(map(self._open_names.get, _WIDGETS)))
 
     def _pass_tag(self, element: _Element) -> None:
         """Count a start or end tag of an element whose parent is on top of the stack."""
         parent = self._stack[-1]
-        if self._skips(parent):
-            return
-        if self._parts and element.name not in _INLINE and element.name not in _WIDGETS:
+        if self._parts and element.name not in _INLINE and not self._in_widget(element.name):
             self.end_block()
         self._gap_landmark = min(self._gap_landmark, parent.landmark)
-        if self._skips(element):
-            self._furniture += 1
-        elif element.name in _INLINE or element.name in _TEXT_BLOCKS:
+        if element.name in _INLINE or element.name in _TEXT_BLOCKS:
             self._text_tags += 1
+        elif element.cue in FURNITURE_CUES:
+            self._furniture += 1
         else:
             self._containers += 1

@@ -1,9 +1,12 @@
 """The main text of web pages as a maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Words score above zero and tags below, and one linear scan finds the stretch of the page with the highest sum. The
-weights are naive Bayes log-odds from labelled pages, for each kind of token in each zone: ``inside`` or ``outside``
-the element that a page marks as its article, or on a ``plain`` page that marks none. Every labelled page is also
-counted as it would read without telling tags and names, which trains the plain zone.
+Words score above zero and tags below, and one linear scan finds the stretch of the page with the highest sum. Every
+word of the page takes part. Words under a cue, such as ``<nav>`` or the class name "ad", have a weight of that cue's
+own; where it is negative they count against a stretch and are left out of it.
+
+The weights are naive Bayes log-odds from labelled pages. ``<article>`` and ``<main>`` may supply the label, so they
+are never among the learned features. They only serve as a fixed prior when a page is extracted: the text outside them
+counts as furniture, and negative scores within them are slight.
 """
 
 import math
@@ -15,20 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import map_texts, whole_text
-from backhaul.llm.html_blocks import UNMARKED, Block, read_blocks
+from backhaul.llm.html_blocks import FURNITURE_CUES, HEADING, PLAIN, UNMARKED, Block, read_blocks
 
 Feature = tuple[str, str]
 
 _WEAKEST, _STRONGEST = 0.001, 10.0
 _WEAKEST_WORD = 0.05
+_FURNITURE_WORD = -0.5
+_WITHIN_LANDMARK = 1e-6
 _PSEUDO_COUNT = 0.1
 _PLAIN_WEIGHTS = {"word": 1, "link_word": 0.05, "text_tag": -0.1, "link_tag": -1, "container": -3, "furniture": -1}
 
-# The weights of tokens that the labelled pages show too seldom to tell.
+# The weights before any page is seen.
 DEFAULT_WEIGHTS: dict[Feature, float] = {
-    **{("plain", token): weight for token, weight in _PLAIN_WEIGHTS.items()},
-    **{("inside", token): 1.0 if weight > 0 else -_WEAKEST for token, weight in _PLAIN_WEIGHTS.items()},
-    **{("outside", token): _WEAKEST if weight > 0 else -_STRONGEST for token, weight in _PLAIN_WEIGHTS.items()},
+    **{(PLAIN, token): weight for token, weight in _PLAIN_WEIGHTS.items()},
+    **{(cue, token): _FURNITURE_WORD for cue in sorted(FURNITURE_CUES) for token in ("word", "link_word")},
+    (HEADING, "link_word"): _FURNITURE_WORD,
 }
 
 
@@ -44,41 +49,56 @@ def best_stretch(scores: Sequence[float]) -> slice:
     return best
 
 
-def _tokens(block: Block, landmark: int) -> tuple[dict[Feature, int], dict[Feature, int]]:
-    """The counts of the tags that lead to a block and of its words, on a page whose strongest landmark is given."""
-
-    def zone(own: int) -> str:
-        return "plain" if landmark == UNMARKED else "inside" if own == landmark else "outside"
-
-    gap = zone(block.gap_landmark)
+def _tokens(block: Block) -> tuple[dict[Feature, int], dict[Feature, int]]:
+    """The counts of the tags that lead to a block and of its words."""
     word, tag = ("link_word", "link_tag") if block.mostly_links else ("word", "text_tag")
-    tags = {(gap, tag): block.text_tags, (gap, "container"): block.containers, (gap, "furniture"): block.furniture}
-    return tags, {(zone(block.landmark), word): block.words}
+    tags = {tag: block.text_tags, "container": block.containers, "furniture": block.furniture}
+    cue = block.cue if (block.cue, word) in DEFAULT_WEIGHTS else PLAIN
+    return {(PLAIN, kind): count for kind, count in tags.items()}, {(cue, word): block.words}
 
 
 def _strongest_landmark(blocks: Sequence[Block]) -> int:
-    return max((block.landmark for block in blocks), default=UNMARKED)
+    return max((block.landmark for block in blocks if block.cue not in FURNITURE_CUES), default=UNMARKED)
+
+
+def block_scores(blocks: Sequence[Block], weights: Mapping[Feature, float]) -> list[float]:
+    """For each block in turn, the score of the tags that lead to it and that of its words."""
+    landmark, scores = _strongest_landmark(blocks), []
+    for block in blocks:
+        tags, words = (sum([weights[feature] * count for feature, count in run.items()]) for run in _tokens(block))
+        if landmark != UNMARKED:
+            tags *= _WITHIN_LANDMARK if block.gap_landmark == landmark else 1
+            inside = max(words, words * _WITHIN_LANDMARK)
+            words = inside if block.landmark == landmark else _FURNITURE_WORD * block.words
+        scores += tags, words
+    return scores
 
 
 def main_text(html: str, weights: Mapping[Feature, float]) -> str:
-    """The blocks of the best stretch of one page, joined by single spaces."""
+    """The blocks of the best stretch of one page whose words count for it, joined by single spaces."""
     blocks = read_blocks(html)
-    landmark = _strongest_landmark(blocks)
-    runs = [run for block in blocks for run in _tokens(block, landmark)]
-    best = best_stretch([sum([weights[feature] * count for feature, count in run.items()]) for run in runs])
-    return " ".join(block.text for block in blocks[best.start // 2 : best.stop // 2])
+    scores = block_scores(blocks, weights)
+    chosen = range(len(scores))[best_stretch(scores)]
+    return " ".join(blocks[place // 2].text for place in chosen if place % 2 and scores[place] > 0)
 
 
 def _count_tokens(html: str, label: str | None, counts: Counter) -> None:
-    """Add a page's tokens by zone, kind and whether they lie in the content; nothing if it has no label of any kind."""
+    """Add a page's tokens by cue, kind and whether they lie in the content; nothing if it has no label of any kind.
+
+    The page also counts as it would read without cues, which teaches what furniture looks like where nothing names it.
+    """
     blocks = read_blocks(html)
-    landmark = _strongest_landmark(blocks)
-    if label is None and landmark == UNMARKED:
+    if label is not None:
+        content = _align(blocks, label)
+    elif landmark := _strongest_landmark(blocks):
+        # A landmark says nothing about the furniture within it.
+        blocks = [block for block in blocks if block.landmark != landmark or block.cue == PLAIN]
+        content = [block.landmark == landmark for block in blocks]
+    else:
         return
-    for reading, marked in (blocks, landmark), (read_blocks(html, use_names=False), UNMARKED):
-        content = [block.landmark == landmark for block in reading] if label is None else _align(reading, label)
-        for block, is_content, follows_content in zip(reading, content, [False, *content]):
-            for run, within in zip(_tokens(block, marked), (is_content and follows_content, is_content)):
+    for block, is_content, follows_content in zip(blocks, content, [False, *content]):
+        for reading in block, block._replace(cue=PLAIN, containers=block.containers + block.furniture, furniture=0):
+            for run, within in zip(_tokens(reading), (is_content and follows_content, is_content)):
                 for feature, count in run.items():
                     counts[*feature, within] += count
 
@@ -91,12 +111,12 @@ def _align(blocks: Sequence[Block], label: str) -> list[bool]:
     return [is_found and best.start <= place < best.stop for place, is_found in enumerate(found)]
 
 
-def fit_weights(pages: DataFrame, label: str | None = None, min_tokens: int = 200) -> dict[Feature, float]:
-    """Learn token weights from all labelled pages; only their sums, a few dozen numbers, are collected.
+def fit_weights(pages: DataFrame, label: str | None = None, prior_tokens: int = 20) -> dict[Feature, float]:
+    """Learn token weights from all labelled pages; only their sums, a few hundred numbers, are collected.
 
     A page is labelled by its main text in the column ``label`` or, failing that, by its own ``<article>`` or
-    ``<main>`` element. A kind of token seen fewer than ``min_tokens`` times keeps its default weight, as all do when
-    no page is labelled.
+    ``<main>`` element. Each default weight counts like ``prior_tokens`` tokens of its kind, and so fades with the
+    evidence.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,27 +126,31 @@ def fit_weights(pages: DataFrame, label: str | None = None, min_tokens: int = 20
                 _count_tokens(html.as_py(), known.as_py(), counts)
         if counts:
             columns = [*map(list, zip(*counts)), list(counts.values())]
-            yield pa.record_batch(columns, names=["zone", "token", "within", "count"])
+            yield pa.record_batch(columns, names=["cue", "token", "within", "count"])
 
     known = F.col(label) if label else F.lit(None)
     labelled = pages.select(whole_text("html").alias("html"), known.cast("string").alias("label"))
-    counted = labelled.mapInArrow(count, "zone string, token string, within boolean, count long")
-    counts = Counter({tuple(key): total for *key, total in counted.groupBy("zone", "token", "within").sum().collect()})
-    common = [feature for feature in DEFAULT_WEIGHTS if counts[*feature, True] + counts[*feature, False] >= min_tokens]
-    return DEFAULT_WEIGHTS | {feature: _log_odds(counts, *feature) for feature in common}
+    counted = labelled.mapInArrow(count, "cue string, token string, within boolean, count long")
+    counts = Counter({tuple(key): total for *key, total in counted.groupBy("cue", "token", "within").sum().collect()})
+
+    def blended(feature: Feature, prior: float) -> float:
+        seen = counts[*feature, True] + counts[*feature, False]
+        return prior + (_log_odds(counts, *feature) - prior) * seen / (seen + prior_tokens) if seen else prior
+
+    return {feature: blended(feature, prior) for feature, prior in DEFAULT_WEIGHTS.items()}
 
 
-def _log_odds(counts: Counter, zone: str, token: str) -> float:
-    """How much more of the content than of the rest is this token, held to its sign and to a finite strength."""
+def _log_odds(counts: Counter, cue: str, token: str) -> float:
+    """How much more of the content than of the rest is this token. Only words under a cue may take either sign."""
 
     def share(within: bool) -> float:
-        total = sum(counts["plain", other, within] for other in _PLAIN_WEIGHTS)
-        return (counts[zone, token, within] + _PSEUDO_COUNT) / (total + _PSEUDO_COUNT * len(_PLAIN_WEIGHTS))
+        total = sum(counts[*other, within] for other in DEFAULT_WEIGHTS)
+        return (counts[cue, token, within] + _PSEUDO_COUNT) / (total + _PSEUDO_COUNT * len(_PLAIN_WEIGHTS))
 
     odds = math.log(share(True) / share(False))
     if _PLAIN_WEIGHTS[token] < 0:
         return min(max(odds, -_STRONGEST), -_WEAKEST)
-    return min(max(odds, _WEAKEST if zone == "outside" else _WEAKEST_WORD), _STRONGEST)
+    return min(max(odds, _WEAKEST_WORD if cue == PLAIN else _FURNITURE_WORD), _STRONGEST)
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[Feature, float]) -> DataFrame:

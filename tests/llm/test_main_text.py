@@ -1,14 +1,24 @@
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from backhaul.llm.main_text import DEFAULT_WEIGHTS, best_stretch, extract_main_text, fit_weights, main_text
+from backhaul.llm.html_blocks import PLAIN, read_blocks
+from backhaul.llm.main_text import (
+    DEFAULT_WEIGHTS,
+    best_stretch,
+    block_scores,
+    extract_main_text,
+    fit_weights,
+    main_text,
+)
 from backhaul.llm.queries import page_texts
+from backhaul.llm.tables import read_corpus_table
 from backhaul.runtime import small_table
 from tests.llm.samples import as_folder, prose, with_clashes
-from tests.support import records
+from tests.support import by_key, records, sample_data
 
 PAGES = "page_id long, url string, html string"
 
@@ -35,7 +45,7 @@ def test_weights_learned_from_labels_extract_held_out_pages_better_than_the_defa
         return sum(main_text(html, used) == article for html, article in map(plain_page, range(100, 120)))
 
     assert exact(DEFAULT_WEIGHTS) < exact(weights) == 20
-    assert all((weight > 0) == token.endswith("word") for (_, token), weight in weights.items())
+    assert all((weight > 0) == token.endswith("word") for (cue, token), weight in weights.items() if cue == PLAIN)
 
 
 @pytest.mark.parametrize(
@@ -61,6 +71,47 @@ def test_markup_and_furniture_are_left_out(html, expected):
     assert main_text(html, DEFAULT_WEIGHTS) == expected
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<form id=aspnetForm><nav>Menu</nav><article><h1>Title</h1><p>One two</article><button>Send</button></form>",
+        "<form id=aspnetForm><nav>Menu</nav><div><h1>Title</h1><p>One two</div></form>",
+        "<div class=content-sidebar-wrap><article><h1>Title</h1><p>One two</article><div class=sidebar>More</div>",
+        "<article class='post comments-open'><h1>Title</h1><p>One two</article><article class=comment>Nice</article>",
+        "<article><p>Title<h2 id=social-history>One</h2><p>two</article>",
+        "<article><p>Title<section id=related-work><h2>One</h2><p>two</section></article>",
+        "<main><header><a>Home</a> <a>About</a></header><p>Title One two",
+        "<main><header><a>Home</a><h1><a>Title</a></h1></header><p>One t<span hidden>x</span>wo",
+    ],
+)
+def test_wrappers_and_titles_with_telling_words_lose_no_article_text(html):
+    assert main_text(html, DEFAULT_WEIGHTS) == "Title One two"
+
+
+def test_of_equally_good_stretches_the_first_wins():
+    assert best_stretch([2, -5, 1, 1, -2, 2]) == slice(0, 1)
+    assert main_text("<div>first</div><div>second</div>", DEFAULT_WEIGHTS) == "first"
+
+
+def test_labels_can_overturn_a_cue(spark):
+    # A made-up site that calls its articles notices.
+    pages = [(f"<nav>{prose(99, 30)}</nav><div class=notice>{prose(n, 60)}</div>", prose(n, 60)) for n in range(1, 9)]
+    weights, (html, article) = fit_weights(small_table(spark, pages[1:], "html string, own string"), "own"), pages[0]
+    assert (main_text(html, DEFAULT_WEIGHTS), main_text(html, weights)) == ("", article)
+
+
+def test_the_job_returns_the_best_of_all_regions_which_the_scan_also_finds_without_landmarks(spark):
+    pages = read_corpus_table(spark, sample_data("sf0.01"), "pages")
+    found, weights = by_key(page_texts(spark, sample_data("sf0.01")), "page_id"), fit_weights(pages)
+
+    for page in records(pages):
+        blocks = read_blocks(page["html"])
+        scores = block_scores(blocks, weights)
+        start, stop = max(combinations(range(len(scores) + 1), 2), key=lambda ends: sum(scores[slice(*ends)]))
+        best = " ".join(block.text for block in blocks[start // 2 : stop // 2])
+        assert found[page["page_id"]]["text"] == best == main_text(page["html"].replace("article>", "div>"), weights)
+
+
 def test_odd_pages_all_get_a_text(spark, tmp_path):
     long_text = prose(4, 200_000)
     twice = (3, None, "<article><p>Hé 😀</p></article>")
