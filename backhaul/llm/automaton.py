@@ -13,6 +13,9 @@ from re import _parser as syntax
 
 import numpy as np
 
+# A byte that UTF-8 never has.
+TEXT_BREAK = 0xFF
+
 _ALL_BYTES = frozenset(range(256))
 _MAX_STATES = 50_000
 _MAX_PATTERNS = 63
@@ -70,10 +73,15 @@ def compile_anchored(pattern: str) -> Automaton:
 
 
 def compile_start_finder(patterns: Sequence[str]) -> Automaton:
-    """The automaton that reads a text backwards and accepts, for each pattern, wherever a match of it begins."""
+    """The automaton that reads a text backwards and accepts, for each pattern, wherever a match of it begins.
+
+    ``TEXT_BREAK`` sets it back to its start, so one run can cover many texts.
+    """
     nfa = _Nfa(patterns, backwards=True)
     nfa.moves[0].append((_ALL_BYTES, 0))
-    return nfa.determinise()
+    finder = nfa.determinise()
+    finder.transitions[:, TEXT_BREAK] = finder.start
+    return finder
 
 
 class _Nfa:

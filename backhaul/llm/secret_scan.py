@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.llm.automaton import compile_anchored, compile_start_finder
+from backhaul.llm.automaton import TEXT_BREAK, compile_anchored, compile_start_finder
 from backhaul.llm.batches import flat_bytes, map_texts
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -63,13 +63,14 @@ class Scanner:
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """The (kind, start, end) of each text's secrets in code points, by start and then in the order of the rules."""
         data, offsets = flat_bytes(texts)
+        data, offsets = np.insert(data, offsets[1:], TEXT_BREAK), offsets + np.arange(len(offsets))
         states = self._starts.run(data[::-1])[::-1]
         marked = np.flatnonzero((self._starts.accepts != 0)[states])
         bounds = np.searchsorted(marked, offsets)
         found = [[] for _ in range(len(texts))]
         for number in np.flatnonzero(np.diff(bounds)):
             own, (begin, end) = marked[bounds[number] : bounds[number + 1]], offsets[number : number + 2]
-            found[number] = self._spans(data[begin:end], own - begin, self._starts.accepts[states[own]])
+            found[number] = self._spans(data[begin : end - 1], own - begin, self._starts.accepts[states[own]])
         return found
 
     def _spans(self, text: np.ndarray, starts: np.ndarray, rule_bits: np.ndarray) -> list[tuple[str, int, int]]:
@@ -83,7 +84,7 @@ class Scanner:
         return sorted(spans, key=lambda span: span[1])
 
     def _matches(self, number: int, text: memoryview, starts: list[int]) -> Iterator[tuple[int, int]]:
-        """The byte extents of a rule's secrets. A start whose match needs bytes of the next text comes to nothing."""
+        """The byte extents of a rule's secrets."""
         (lead, secret), used_up = self._parts[number], 0
         for start in starts:
             if start < used_up:

@@ -87,3 +87,9 @@ def test_redaction_merges_overlaps_and_leaves_all_else_alone(spark):
     assert redacted.columns == find_secrets(docs).columns == docs.columns
     assert not any(row["secrets"] for row in records(find_secrets(redacted)))
     assert find_secrets(docs.limit(0)).isEmpty()
+
+
+def test_a_match_that_would_need_the_next_text_is_never_followed(monkeypatch):
+    scanner = Scanner(RULES)
+    monkeypatch.setattr(Scanner, "_spans", lambda *_: pytest.fail("A start was marked."))
+    assert scanner.scan(pa.array(["eyJ" * 350_000, "", ".eyJa.b"])) == [[], [], []]
