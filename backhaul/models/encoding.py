@@ -1,7 +1,9 @@
 """Turning a feature table into points that a learner can take."""
 
+import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -16,10 +18,12 @@ from backhaul.operators.resampling import interpolate_minority
 from backhaul.operators.running import with_row_number
 from backhaul.operators.segments import level_counts, overall_return_rate
 from backhaul.roles import LABEL
-from backhaul.runtime import checkpoint, concurrently, small_table
+from backhaul.runtime import checkpoint, concurrently, fits_broadcast, small_table
 from backhaul.sources.store import Store
 
 _LEVELS = "column_name string, value string, number int, rate double"
+# Up to so many values in all are looked up in constants, which is quicker than a join per column.
+_INLINED_LEVELS = 2_048
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class FeatureEncoder:
     text value's standardised, smoothed return rate follows there. With ``text="one_hot"``, the encoding is sparse:
     ``slots`` has the place of each text column's indicator, or -1 for a value that training never showed.
 
-    ``levels`` is a table of every learned value, however rare, and is applied by join. ``sizes`` counts them.
+    ``levels`` is a table of every learned value, however rare. ``sizes`` counts them.
     """
 
     scales: dict[str, Scale]
@@ -108,7 +112,10 @@ class FeatureEncoder:
         slots = ", ".join(f"coalesce({first} + _{name}, -1)" for name, first in self._first_places().items())
         # The numbers pass through the joins as one array, which keeps the generated code short.
         scaled = with_sql(rows, {"point": f"CAST(array({numbers}) AS array<double>)"})
-        coded = with_codes(scaled, self.levels, list(self.sizes), MISSING, "number" if self.indicators else "rate")
+        if self._inlined_codes is None:
+            coded = with_codes(scaled, self.levels, list(self.sizes), MISSING, self._code)
+        else:
+            coded = with_sql(scaled, self._inlined_codes)
         return coded.selectExpr(
             *rows.columns, f"point || array({rates}) AS point", f"CAST(array({slots}) AS array<int>) AS slots"
         )
@@ -161,6 +168,28 @@ class FeatureEncoder:
         scales = {column: Scale(**scale) for column, scale in document["scales"].items()}
         return cls(scales, document["sizes"], store.read(name), document["text"])
 
+    @property
+    def _code(self) -> str:
+        return "number" if self.indicators else "rate"
+
+    @cached_property
+    def _inlined_codes(self) -> dict[str, str] | None:
+        """The columns that ``with_codes`` adds, as expressions; None unless the vocabulary is small."""
+        if not 0 < sum(self.sizes.values()) <= _INLINED_LEVELS or not fits_broadcast(self.levels):
+            return None
+        known, kind = {name: {} for name in self.sizes}, dict(self.levels.dtypes)[self._code]
+        for row in self.levels.where(is_in("column_name", self.sizes)).collect():
+            known[row.column_name][row.value] = row[self._code]
+
+        def constant(values: Collection, of: str) -> str:
+            return f"from_json({literal(json.dumps(list(values)))}, 'array<{of}>')"
+
+        return {
+            f"_{name}": f"map_from_arrays({constant(codes, 'string')}, {constant(codes.values(), kind)})"
+            f"[coalesce({name}, '{MISSING}')]"
+            for name, codes in known.items()
+        }
+
     def _first_places(self) -> dict[str, int]:
         return dict(zip(self.indicators, accumulate(self.indicators.values(), initial=len(self.measures))))
 

@@ -49,6 +49,16 @@ def test_encoding_fills_gaps_and_ignores_unseen_values(spark):
     assert red > 0 == green
 
 
+@pytest.mark.parametrize("text", ["target", "one_hot"])
+def test_a_vocabulary_gives_the_same_points_as_constants_and_by_join(spark, text):
+    colours = ["it's", 'a "b" \\', "${x}", "é😀\n", "", None, "null"]
+    table = small_table(spark, [(str(n), n % 2, 1.0, colour, 1.0) for n, colour in enumerate(colours)], SCHEMA)
+    encoder = FeatureEncoder.fit(table.where("order_id != '6'"), FEATURES, text)
+    inlined = by_key(encoder.points(table))
+    with settings(spark, CROWDED):
+        assert by_key(replace(encoder).points(table)) == inlined
+
+
 @pytest.mark.parametrize("text", ["target", "one_hot"])
 def test_a_reloaded_boosted_model_scores_alike_and_its_attributions_add_up(spark, orders, tmp_path, text):
     train, test = orders.where("int(order_id) < 400"), orders.where("int(order_id) >= 400")
