@@ -1,12 +1,14 @@
 """Quality rules: two fixed limits, then robust multivariate outliers within each language and source.
 
-All documents that pass the fixed limits shape the estimates. A stratum is dealt at random into shards of bounded
-size, each shard finds its minimum-covariance-determinant estimate, and the shards' inliers are pooled. Documents
-with equal statistics count once, so a flood of copies can't make itself the norm.
+All documents that pass the fixed limits shape the minimum-covariance-determinant estimates of their source, their
+language and the corpus. Shards of bounded size only supply a start: the concentration steps and the reweighting are
+aggregations over each whole stratum. A source's estimate is then blended with its language's, and that with the
+corpus's, by weights that fade with its size. Documents with equal statistics count once, so a flood of copies can't
+make itself the norm.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import list_array, map_texts, whole_text
-from backhaul.llm.robust_covariance import centre_and_whitener, chi_square_cutoff, robust_moments
+from backhaul.llm.robust_covariance import (
+    centre_and_covariance,
+    centre_and_whitener,
+    chi_square_cutoff,
+    inliers_of_shells,
+    nearest_half_of_shells,
+    robust_moments,
+    whitener_of,
+)
 from backhaul.llm.rows import digest, group_key, settle
 from backhaul.llm.words import Words
 from backhaul.operators.joins import lookup
@@ -46,6 +56,13 @@ _FEATURES = {
 }
 _DIMENSIONS = len(_FEATURES)
 
+# Moments are symmetric, so only these of their cells travel.
+_CELLS = np.tril_indices(_DIMENSIONS + 1)
+_ESTIMATE = "centre array<double>, whitener array<double>"
+_CORPUS = "corpus"
+_CONCENTRATION_STEPS = 3
+_SHELLS_PER_E_FOLD = 16
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -53,16 +70,15 @@ class QualityRules:
 
     It fails outright with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in windows of
     ``repeat_window`` words that it holds twice. Otherwise it is an outlier beyond the distance that a share ``tail``
-    of normally distributed documents exceeds. Sources with fewer than ``min_stratum`` distinct documents in a
-    language are fitted together and judged by the whole language; where that has no estimate either, only the fixed
-    limits apply. A task fits about ``shard_rows`` documents.
+    of normally distributed documents exceeds; one exactly at that distance stays. A stratum of ``credible_size``
+    distinct documents counts as much as the next larger one. A task finds a start for about ``shard_rows`` documents.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     tail: float = 1e-6
-    min_stratum: int = 25
+    credible_size: int = 25
     shard_rows: int = 10_000
     seed: int = 0
 
@@ -70,9 +86,9 @@ class QualityRules:
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, the Mahalanobis ``distance`` and ``kept``.
 
-    ``distance`` is null where the fixed limits fail or the stratum is too small. A null or empty text has no words
-    and fails; long texts count in full. A null language or source is a value like any other. Ids may be null or
-    repeated, and equal rows get equal verdicts. Other columns are ignored, and no rows give no verdicts.
+    ``distance`` is null only where the fixed limits fail. A null or empty text has no words and fails; long texts
+    count in full. A null language or source is a value like any other. Ids may be null or repeated, and equal rows get
+    equal verdicts. Other columns are ignored, and no rows give no verdicts.
     """
     return _verdicts(docs, rules).select("doc_id", *STATISTICS, "base_failed", "distance", "kept")
 
@@ -122,15 +138,19 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measured = _measure(docs, rules)
     estimates = _estimates(measured.where("NOT base_failed"), rules)
     joined = lookup(measured, estimates, "origin", salt_from="row_number")
+    scored = _with_squared_distance(joined, F.when(~F.col("base_failed"), _features()))
+    is_inlier = F.coalesce(F.col("squared") <= chi_square_cutoff(_DIMENSIONS, rules.tail), F.lit(False))
+    return scored.withColumns({"distance": F.sqrt("squared"), "kept": is_inlier})
+
 
-    centred = F.when(~F.col("base_failed"), F.zip_with(_features(), "centre", lambda value, mean: value - mean))
-    whitened = [
-        sum(F.col("whitener")[row * _DIMENSIONS + column] * F.col("centred")[column] for column in range(row + 1))
+def _with_squared_distance(rows: DataFrame, features: Column) -> DataFrame:
+    axes = [
+        " + ".join(f"whitener[{row * _DIMENSIONS + column}] * centred{column}" for column in range(row + 1))
         for row in range(_DIMENSIONS)
     ]
-    scored = joined.withColumn("centred", centred).withColumn("distance", F.sqrt(sum(axis**2 for axis in whitened)))
-    is_outlier = F.coalesce(F.col("distance") ** 2 > chi_square_cutoff(_DIMENSIONS, rules.tail), F.lit(False))
-    return scored.withColumn("kept", ~F.col("base_failed") & ~is_outlier)
+    centred = [f"features[{axis}] - centre[{axis}] AS centred{axis}" for axis in range(_DIMENSIONS)]
+    located = rows.withColumn("features", features).selectExpr("*", *centred)
+    return located.withColumn("squared", F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes)))
 
 
 def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -152,29 +172,91 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _estimates(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``centre`` and flattened ``whitener`` by which each ``origin``, a language and source, is judged."""
-    profiles = settle(measured.select("language", "origin", *STATISTICS).distinct())
-    stratum = F.when(F.col("count") >= rules.min_stratum, F.col("origin")).otherwise(F.col("language"))
-    origins = settle(profiles.groupBy("language", "origin").count().select("origin", "count", stratum.alias("stratum")))
-    sizes = origins.groupBy("stratum").agg(F.sum("count").alias("size")).where(F.col("size") >= rules.min_stratum)
-    strata = settle(origins.join(sizes, "stratum"))
+    profiles = measured.select("language", "origin", *STATISTICS).distinct()
+    ticket = F.xxhash64(F.lit(rules.seed), "origin", *STATISTICS)
+    points = settle(profiles.select("language", "origin", ticket.alias("ticket"), _features().alias("features")))
+    strata = F.posexplode(F.array(F.lit(_CORPUS), "language", "origin")).alias("level", "stratum")
+    members = points.select("ticket", "features", strata)
+    sizes = settle(members.groupBy("stratum").count())
+
+    fits = _starts(members, sizes, rules)
+    for step in range(_CONCENTRATION_STEPS + 1):
+        fits = _refit(members, fits, sizes, is_last=step == _CONCENTRATION_STEPS)
+    known = settle(fits.join(sizes, "stratum").select("stratum", "count", "moments"))
+    lines = lookup(points.select("language", "origin").distinct().select("origin", strata), known, "stratum", "origin")
+    line = F.sort_array(F.collect_list(F.struct("level", "count", "moments")))
+    blended = lines.groupBy("origin").agg(F.arrow_udf(lambda own: _blend(own, rules), _ESTIMATE)(line).alias("fit"))
+    return settle(blended.select("origin", "fit.*"))
+
+
+def _starts(members: DataFrame, sizes: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each stratum's first fit: the pooled inliers of its random shards."""
 
     def fit(shard: pa.Table) -> pa.Table:
         points = shard["features"].combine_chunks().flatten().to_numpy().reshape(-1, _DIMENSIONS)
-        scopes = sorted({shard["stratum"][0].as_py(), shard["language"][0].as_py()})
-        return pa.table({"stratum": scopes, "moments": [robust_moments(points, rules.seed).ravel()] * len(scopes)})
+        return pa.table({"stratum": shard["stratum"][:1], "moments": [robust_moments(points, rules.seed)[_CELLS]]})
 
-    placed = lookup(profiles, strata, "origin", ", ".join(STATISTICS), counts=strata).where("stratum IS NOT NULL")
-    shard = F.pmod(F.xxhash64(F.lit(rules.seed), "origin", *STATISTICS), F.ceil(F.col("size") / rules.shard_rows))
-    dealt = placed.select("language", "stratum", shard.alias("shard"), _features().alias("features"))
+    shard = F.pmod("ticket", F.ceil(F.col("count") / rules.shard_rows)).alias("shard")
+    dealt = lookup(members, sizes, "stratum", "ticket", sizes).select("stratum", shard, "features")
     fitted = dealt.groupBy("stratum", "shard").applyInArrow(fit, "stratum string, moments array<double>")
-    summed = F.array(*[F.sum(F.col("moments")[cell]) for cell in range((_DIMENSIONS + 1) ** 2)])
-    solve = F.arrow_udf(_solve, "centre array<double>, whitener array<double>")
-    pooled = fitted.groupBy("stratum").agg(summed.alias("moments")).select("stratum", solve("moments").alias("fit"))
-    return settle(origins.join(pooled, "stratum").select("origin", "fit.*"))
+    summed = ", ".join(f"sum(moments[{cell}])" for cell in range(len(_CELLS[0])))
+    return _solved(fitted.groupBy("stratum").agg(F.expr(f"array({summed}) AS moments")))
+
+
+def _refit(members: DataFrame, fits: DataFrame, sizes: DataFrame, is_last: bool) -> DataFrame:
+    """One concentration step over all members, or the reweighting. Tasks hand on the moments of shells of distance."""
+
+    def choose(strata: pa.Array) -> pa.Array:
+        chosen = []
+        for own in strata:
+            shells, distances = _matrices(own.values.field("moments")), own.values.field("squared").to_numpy()
+            chosen.append((inliers_of_shells(shells, distances) if is_last else nearest_half_of_shells(shells))[_CELLS])
+        return list_array(chosen)
+
+    placed = _with_squared_distance(lookup(members, fits, "stratum", "ticket", sizes), F.col("features"))
+    terms = ["1D", *(f"features[{axis}]" for axis in range(_DIMENSIONS))]
+    summed = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*_CELLS))
+    shells = placed.groupBy("stratum", F.floor(F.log1p(F.col("squared") * 8) * _SHELLS_PER_E_FOLD).alias("shell")).agg(
+        F.avg("squared").alias("squared"), F.expr(f"array({summed}) AS moments")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("shell", "squared", "moments")))
+    return _solved(shells.groupBy("stratum").agg(F.arrow_udf(choose, "array<double>")(in_order).alias("moments")))
+
+
+def _solved(fits: DataFrame) -> DataFrame:
+    def solve(moments: pa.Array) -> pa.Array:
+        return _as_estimates(map(centre_and_whitener, _matrices(moments)))
 
+    solved = fits.withColumn("fit", F.arrow_udf(solve, _ESTIMATE)("moments"))
+    return settle(solved.select("stratum", "moments", "fit.*"))
 
-def _solve(moments: pa.Array) -> pa.Array:
-    matrices = moments.flatten().to_numpy().reshape(-1, _DIMENSIONS + 1, _DIMENSIONS + 1)
-    centres, whiteners = zip(*map(centre_and_whitener, matrices))
+
+def _blend(lines: pa.Array, rules: QualityRules) -> pa.Array:
+    """The estimate for each line of a corpus, a language and a source.
+
+    A few documents can't outvote their own outliers, so a stratum's weight rises steeply around the credible size. A
+    rare language may rightly differ from the corpus, so that difference is not held against its documents.
+    """
+    estimates = []
+    for line in lines:
+        (centre, covariance), *own = map(centre_and_covariance, _matrices(line.values.field("moments")))
+        borrowed = 1 / (1 + (line.values.field("count").to_numpy()[1:] / rules.credible_size) ** 4)
+        for (own_centre, own_covariance), share, is_language in zip(own, borrowed, (True, False)):
+            doubt = is_language * np.outer(centre - own_centre, centre - own_centre)
+            centre = own_centre + share * (centre - own_centre)
+            covariance = own_covariance + share * (covariance + doubt - own_covariance)
+        estimates.append((centre, whitener_of(covariance)))
+    return _as_estimates(estimates)
+
+
+def _matrices(moments: pa.Array) -> np.ndarray:
+    cells = moments.flatten().to_numpy().reshape(len(moments), -1)
+    matrices = np.zeros((len(cells), _DIMENSIONS + 1, _DIMENSIONS + 1))
+    matrices[:, *_CELLS] = matrices[:, *_CELLS[::-1]] = cells
+    return matrices
+
+
+def _as_estimates(estimates: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    centres, whiteners = zip(*estimates)
     columns = [list_array(centres), list_array([whitener.ravel() for whitener in whiteners])]
     return pa.StructArray.from_arrays(columns, ["centre", "whitener"])

@@ -28,11 +28,30 @@ def moments_of(points: np.ndarray) -> np.ndarray:
     return extended.T @ extended
 
 
-def centre_and_whitener(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The mean, and the lower triangular matrix that makes Mahalanobis distances from it Euclidean."""
+def centre_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean, and the covariance with its added unit."""
     centre = moments[0, 1:] / moments[0, 0]
-    covariance = moments[1:, 1:] / moments[0, 0] - np.outer(centre, centre) + np.eye(len(centre))
-    return centre, np.linalg.inv(np.linalg.cholesky(covariance))
+    return centre, moments[1:, 1:] / moments[0, 0] - np.outer(centre, centre) + np.eye(len(centre))
+
+
+def whitener_of(covariance: np.ndarray) -> np.ndarray:
+    """The lower triangular matrix that makes Mahalanobis distances Euclidean."""
+    return np.linalg.inv(np.linalg.cholesky(covariance))
+
+
+def centre_and_whitener(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the whitener of the covariance."""
+    centre, covariance = centre_and_covariance(moments)
+    return centre, whitener_of(covariance)
+
+
+def _half(count: int, dimensions: int) -> int:
+    return min(count, (count + dimensions + 1) // 2)
+
+
+def _reweighting_cutoff(median: float, dimensions: int) -> float:
+    """A half is tighter than the whole, so the cut-off widens as far as the median distance exceeds a normal one."""
+    return max(1.0, median / chi_square_cutoff(dimensions, 0.5)) * chi_square_cutoff(dimensions, _REWEIGHTING_TAIL)
 
 
 def _squared_distances(points: np.ndarray, subset: np.ndarray) -> np.ndarray:
@@ -60,7 +79,7 @@ def _concentrate(points: np.ndarray, subset: np.ndarray, size: int, steps: float
 def tightest_half(points: np.ndarray, seed: int = 0) -> np.ndarray:
     """The row numbers of the good half of the points whose covariance has the smallest determinant found."""
     count, dimensions = points.shape
-    size = min(count, (count + dimensions + 1) // 2)
+    size = _half(count, dimensions)
     random = np.random.default_rng(seed)
     starts = [np.argsort(np.abs(points - np.median(points, axis=0)).sum(axis=1), kind="stable")[:size]]
     starts += [random.choice(count, min(count, dimensions + 1), replace=False) for _ in range(_RANDOM_STARTS)]
@@ -70,12 +89,24 @@ def tightest_half(points: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def robust_moments(points: np.ndarray, seed: int = 0) -> np.ndarray:
-    """The moments of the reweighted estimate: of all points that the tightest half doesn't mark as outliers.
-
-    A half is tighter than the whole, so distances are first scaled down until their median is at most a normal one.
-    """
+    """The moments of the reweighted estimate: of all points that the tightest half doesn't mark as outliers."""
     points = points[np.lexsort(points.T)]
-    dimensions = points.shape[1]
     distances = _squared_distances(points, tightest_half(points, seed))
-    distances /= max(1.0, np.median(distances) / chi_square_cutoff(dimensions, 0.5))
-    return moments_of(points[distances <= chi_square_cutoff(dimensions, _REWEIGHTING_TAIL)])
+    return moments_of(points[distances <= _reweighting_cutoff(np.median(distances), points.shape[1])])
+
+
+def nearest_half_of_shells(shells: np.ndarray) -> np.ndarray:
+    """A concentration step for points that are known only by the moments of thin shells of ascending distance.
+
+    The shell in which the half ends counts in part.
+    """
+    counts = shells[:, 0, 0]
+    wanted = _half(counts.sum(), shells.shape[1] - 1) - (counts.cumsum() - counts)
+    return np.tensordot((wanted / counts).clip(0, 1), shells, 1)
+
+
+def inliers_of_shells(shells: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """The reweighting step for such shells, given their mean squared ``distances`` from the tightest half."""
+    passed = shells[:, 0, 0].cumsum()
+    median = distances[np.searchsorted(passed, passed[-1] / 2)]
+    return shells[distances <= _reweighting_cutoff(median, shells.shape[1] - 1)].sum(axis=0)

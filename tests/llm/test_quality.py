@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from backhaul.llm import quality
 from backhaul.llm.quality import QualityRules, drop_rejected, judge_documents, text_statistics
 from backhaul.llm.queries import quality_verdicts
 from backhaul.llm.robust_covariance import centre_and_whitener, log_determinant, robust_moments, tightest_half
@@ -50,7 +51,21 @@ def test_each_language_and_source_has_its_own_norm_that_copies_cannot_take_over(
     verdicts = by_key(judge_documents(documents(spark, rows), QualityRules(shard_rows=60)), "doc_id")
 
     assert {doc_id: row["kept"] for doc_id, row in verdicts.items()} == {row[0]: row[0] < 1000 for row in rows}
-    assert not any(row["base_failed"] for row in verdicts.values()) and verdicts[300]["distance"] is None
+    assert all(not row["base_failed"] and row["distance"] >= 0 for row in verdicts.values())
+
+
+@pytest.mark.parametrize("shard_rows", [70, 10_000])
+def test_distances_are_those_of_one_plain_estimate_however_the_stratum_is_sharded(spark, shard_rows):
+    texts = [prose(number, 40 + number % 200) for number in range(500)]
+    texts[::5] = [text.upper() if number % 2 else text.replace(" ", " ## ") for number, text in enumerate(texts[::5])]
+    verdicts = judge_documents(documents(spark, list(enumerate(texts))), QualityRules(shard_rows=shard_rows))
+    found = records(verdicts.withColumn("features", quality._features()).orderBy("doc_id"))
+    points = np.array([row["features"] for row in found])
+    centre, whitener = centre_and_whitener(robust_moments(points))
+
+    expected = np.linalg.norm((points - centre) @ whitener.T, axis=1)
+    assert [row["distance"] for row in found] == pytest.approx(expected, rel=0.01)
+    assert [row["kept"] for row in found] == [number % 5 > 0 for number in range(500)]
 
 
 def test_odd_rows_get_their_statistics_and_verdicts(spark):
