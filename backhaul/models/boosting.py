@@ -36,6 +36,8 @@ _STEPS, _REACH = 1024, 64
 # A binned row costs a task about as much as this many rows of a window.
 _ROW_COST = 8
 _PASSES_PER_CHECKPOINT = 6
+# A task holds sums for every growing tree, so further models wait while about this many grow.
+_GROWING_TREES = 2_048
 # The most tasks whose sums meet in one reducer; more are added up in stages.
 _FAN_IN = 64
 _TASKS_PER_REDUCER = 2
@@ -131,7 +133,10 @@ class Fit:
 
 
 def boost(fits: Sequence[Fit]) -> list[Ensemble]:
-    """Grow every tree of every fit, in as many passes as the longest one needs. No fit affects another."""
+    """Grow every tree of every fit, in as many passes as the longest one needs unless there are hundreds of fits.
+
+    No fit affects the trees of another.
+    """
     if not fits:
         return []
     spark = fits[0].rows.points.sparkSession
@@ -139,8 +144,7 @@ def boost(fits: Sequence[Fit]) -> list[Ensemble]:
     finished, growing = [[] for _ in fits], [[] for _ in fits]
     with _Residents(spark, fits) as residents:
         while True:
-            for recipe, done, own in zip(recipes, finished, growing):
-                own.extend([recipe.seedling()] * recipe.settings.trees_to_start(len(done), len(own)))
+            _start_trees(recipes, finished, growing)
             if not any(growing):
                 return [Ensemble(recipe, fit.base, done) for recipe, fit, done in zip(recipes, fits, finished)]
             deepened = residents.deepen(recipes, finished, growing)
@@ -151,6 +155,15 @@ def boost(fits: Sequence[Fit]) -> list[Ensemble]:
                 own[:] = latest[ripe:]
 
 
+def _start_trees(recipes: Sequence[Recipe], finished: Sequence[list], growing: Sequence[list]) -> None:
+    """Add the seedlings of the next pass to ``growing``. The models that need the most passes begin first."""
+    room, models = _GROWING_TREES, zip(recipes, finished, growing)
+    for recipe, done, own in sorted(models, key=lambda model: -model[0].settings.tree_count / model[0].settings.wave):
+        if room > 0 or done or own:
+            own.extend([recipe.seedling()] * recipe.settings.trees_to_start(len(done), len(own)))
+            room -= bool(own) * recipe.settings.wave * (recipe.settings.max_depth + 1)
+
+
 class _Residents:
     """The blocks on the executors, each with its rows' log-odds under every model that trains on them.
 
@@ -170,7 +183,8 @@ class _Residents:
 
     def deepen(self, recipes: Sequence[Recipe], finished: Sequence[list], growing: Sequence[list]) -> dict:
         """One pass: ``Recipe.deepen`` of all growing trees, by model and tree number."""
-        pending = {model: finished[model][self._absorbed[model] :] for model, own in enumerate(growing) if own}
+        unfinished = [model for model, done in enumerate(finished) if len(done) < recipes[model].settings.tree_count]
+        pending = {model: finished[model][self._absorbed[model] :] for model in unfinished}
         counts, before = list(map(len, finished)), self._blocks
         self._passes += 1
         if self._passes % _PASSES_PER_CHECKPOINT:

@@ -45,10 +45,14 @@ class Boosted:
         if min(self.l1, self.l2, self.min_gain, self.min_child_weight, self.overlap) < 0 or self.learning_rate <= 0:
             raise ValueError(f"Penalties and limits can't be negative, and the learning rate must be positive: {self}")
 
+    @property
+    def wave(self) -> int:
+        """How many trees start together."""
+        return min(max(1, int(self.overlap / self.learning_rate)), _LARGEST_WAVE)
+
     def trees_to_start(self, finished: int, growing: int) -> int:
         """How many new trees the next pass takes up."""
-        wave = min(max(1, int(self.overlap / self.learning_rate)), _LARGEST_WAVE) if self.overlap or not growing else 0
-        return min(wave, self.tree_count - finished - growing)
+        return min(self.wave, self.tree_count - finished - growing) if self.overlap or not growing else 0
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -105,6 +109,15 @@ class Tree(NamedTuple):
             nodes = self.left.take(nodes) + (cells.take(starts.take(nodes) + rows) - low.take(nodes) < span.take(nodes))
         return nodes
 
+    def __reduce__(self) -> tuple:
+        """Thousands of trees travel with every pass, and bytes pickle several times faster than arrays."""
+        return _tree_from_bytes, (*(part.tobytes() for part in self[:4]), self.depth, self.buds)
+
+
+def _tree_from_bytes(cut: bytes, left: bytes, value: bytes, sums: bytes, depth: int, buds: Sequence[int]) -> Tree:
+    links = np.frombuffer(cut, int), np.frombuffer(left, int)
+    return Tree(*links, np.frombuffer(value), np.frombuffer(sums).reshape(3, -1), depth, buds)
+
 
 def add_trees(log_odds: np.ndarray | float, trees: Sequence[Tree], bins: Bins, cells: np.ndarray) -> np.ndarray:
     """The rows' log-odds with the values of their leaves added, tree by tree."""

@@ -168,6 +168,13 @@ def test_trees_depend_on_neither_the_tasks_nor_lost_blocks_and_checkpoints_do_no
     assert max(kept) == 2 and set(folder.glob("rdd-*")) == before
 
 
+def test_a_model_that_has_to_wait_for_room_grows_the_same_trees(binned, monkeypatch):
+    monkeypatch.setattr(boosting, "_GROWING_TREES", 1)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 2)
+    first, second = boost([fit(binned, Boosted(4, 1, 0.2))] * 2)
+    assert len(second.trees) == 4 and second.to_document() == first.to_document()
+
+
 def test_bundled_sums_equal_plain_counts_in_a_full_block():
     random, bins = np.random.default_rng(0), Bins([[0.0], [-1.0, 0.0, 1.0], []], [1, 400])
     slots = np.column_stack([np.full(BLOCK_ROWS, -1), random.integers(4, 404, BLOCK_ROWS)])
