@@ -65,7 +65,7 @@ def plain_shares(rules: Rules, values, labels, new, lot, depth=0):
     ],
     ids=["in plots alone", "in crowns, plots and groves", "in crowns alone"],
 )
-def test_reloaded_trees_equal_plain_recursion_however_the_work_is_divided(spark, tmp_path, monkeypatch, learner, limits):
+def test_reloaded_trees_equal_plain_recursion_however_work_is_divided(spark, tmp_path, monkeypatch, learner, limits):
     random = np.random.default_rng(3)
     measures, slots = random.normal(size=(900, 6)).astype(np.float32), random.choice([-1, 6, 7, 8], (900, 1))
     labels = (measures[:, 0] + (slots[:, 0] == 7) + random.normal(size=900) > 1).astype(int)
