@@ -95,7 +95,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, unchanged and with all their columns; repeated rows stay repeated."""
-    rejected = settle(_verdicts(docs, rules).where("NOT kept").groupBy("address").count())
+    # A filter on the verdict would be pushed down, where it computes every feature once per term of the distance.
+    rejected = settle(_verdicts(docs, rules).selectExpr("IF(kept, NULL, address) AS address").distinct())
     addressed = docs.select(_address().alias("address"), F.struct("*").alias("content"))
     return addressed.join(rejected, "address", "left_anti").select("content.*")
 
