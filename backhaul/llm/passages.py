@@ -1,8 +1,8 @@
 """Substring deduplication by Rabin-Karp fingerprints of every window of a fixed number of words.
 
-Documents are dealt into blocks of bounded size. A block sends each of its distinct fingerprints once to the bucket
-that counts it, so a passage that is everywhere arrives once per block. A bucket answers each block with those that
-it got more than once, and the block merges the windows concerned into maximal intervals. No positions are shuffled.
+Documents are dealt into blocks of bounded size. A block sends each of its distinct fingerprints once towards the
+bucket that counts it, through a ``Butterfly``, and learns which of them occur elsewhere too. It then merges the
+windows concerned into maximal intervals. No positions are shuffled.
 
 Two 32-bit hashes form the fingerprint and a third picks the bucket. Buckets multiply with the corpus, so at any
 size a window is mistaken for another about once in 10^13.
@@ -14,19 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backhaul.llm.batches import flat_bytes, portions, whole_text
+from backhaul.llm.batches import portions, whole_text
+from backhaul.llm.butterfly import PACKETS, Butterfly, Tally
 from backhaul.llm.words import Words
 from backhaul.runtime import parallelism
 
 # The three largest primes below 2^32, each with an arbitrary base for its polynomial.
 _MODULI_AND_BASES = ((4_294_967_291, 2_654_435_761), (4_294_967_279, 2_246_822_519), (4_294_967_231, 3_266_489_917))
-_PACKETS = "block int, bucket int, fingerprints binary"
 _RESULT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
-# To keep all cores busy, blocks shrink by this factor at most: every block sends a packet to every bucket, and
-# packets should stay large.
+# To keep all cores busy, blocks shrink by this factor at most, since their packets should stay large.
 _MOST_SHRINKAGE = 4
 
 
@@ -48,12 +47,15 @@ def _powers(base: int, count: int, modulus: int) -> np.ndarray:
     return powers[:count]
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_bytes: int = 6 << 20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window_words: int = 50, block_bytes: int = 6 << 20, fan_out: int = 512
+) -> DataFrame:
     """Cut out every word that lies in a window whose words also start anywhere else, in any document or its own.
 
     Returns per row ``doc_id``, ``n_words``, ``n_removed``, the maximal intervals ``removed`` (word numbers from 0,
     end excluded) and the remaining ``text``, in which each interval is gone with the white space after it. All
-    occurrences go, and windows are judged on the input. A task holds about ``block_bytes`` of text.
+    occurrences go, and windows are judged on the input. A task holds about ``block_bytes`` of text and sends
+    ``fan_out`` packets at most: by default, fingerprints take one shuffle up to 3 GB, two up to 1.6 TB, then three.
 
     A null text is empty, a text shorter than a window stays, and long texts count in full. Ids may be null or
     repeated; a repeated row is a second occurrence of its windows. Only ``doc_id`` and ``text`` are read, and an
@@ -63,19 +65,15 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_byte
     id_column = f"doc_id {texts.dtypes[0][1]}"
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     needed = math.ceil(total_bytes / block_bytes)
-    count = max(1, needed, min(parallelism(docs.sparkSession), _MOST_SHRINKAGE * needed))
-    windows = _Windows(window_words, buckets=count)
-
-    def dealt(df: DataFrame, number: str) -> GroupedData:
-        """One task per block or bucket, whatever the session's number of shuffle partitions."""
-        return df.repartitionById(count, number).groupBy(number)
+    wanted = max(1, needed, min(parallelism(docs.sparkSession), _MOST_SHRINKAGE * needed))
+    network = Butterfly.spanning(wanted, fan_out)
+    windows = _Windows(window_words, network)
 
     collapsed = texts.mapInArrow(_collapse_equal_rows, f"{id_column}, text string, copies long")
-    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    blocks = dealt(collapsed.withColumn("block", home), "block")
-    sent = blocks.applyInArrow(lambda block: windows.send(block), _PACKETS)
-    answers = dealt(sent, "bucket").applyInArrow(_answer, _PACKETS).toDF("recipient", "bucket", "fingerprints")
-    cleaned = blocks.cogroup(dealt(answers, "recipient")).applyInArrow(
+    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(network.places)).cast("int")
+    blocks = network.dealt(collapsed.withColumn("block", home), "block")
+    sent = blocks.applyInArrow(lambda block: windows.tally(block).packets(), PACKETS)
+    cleaned = blocks.cogroup(network.answers(sent)).applyInArrow(
         lambda block, answered: windows.cut(block, answered), f"{id_column}, copies long, {_RESULT}"
     )
     return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
@@ -89,62 +87,27 @@ def _collapse_equal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             yield from equal_rows.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"}).to_batches()
 
 
-def _unpack(packets: pa.Table) -> list[np.ndarray]:
-    if not len(packets):
-        return []
-    data, offsets = flat_bytes(packets["fingerprints"].combine_chunks())
-    return np.split(data.view(np.uint64), offsets[1:-1] // 8)
-
-
-def _pack(packets: list[tuple[int, int, np.ndarray]]) -> pa.Table:
-    rows = [{"block": block, "bucket": bucket, "fingerprints": own.tobytes()} for block, bucket, own in packets]
-    schema = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "fingerprints": pa.binary()})
-    return pa.Table.from_pylist([row for row in rows if row["fingerprints"]], schema)
-
-
-def _found_twice(fingerprints: np.ndarray) -> np.ndarray:
-    ordered = np.sort(fingerprints)
-    return ordered[1:][ordered[1:] == ordered[:-1]]
-
-
-def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
-
-
-def _answer(bucket: pa.Table) -> pa.Table:
-    """Count one bucket, and return to each block those of its fingerprints that another block sent too."""
-    number, received = bucket["bucket"][0].as_py(), _unpack(bucket)
-    repeated = _found_twice(np.concatenate(received))
-    senders = bucket["block"].to_pylist()
-    return _pack([(block, number, own[_is_among(own, repeated)]) for block, own in zip(senders, received)])
-
-
 @dataclass(frozen=True)
 class _Windows:
     """What a block does with its windows before and after they are counted."""
 
     width: int
-    buckets: int
+    network: Butterfly
 
-    def send(self, block: pa.Table) -> pa.Table:
-        """One packet per bucket with the block's distinct fingerprints, in order."""
-        number = block["block"][0].as_py()
-        fingerprints, by_bucket = self._fingerprint(block["text"].combine_chunks())
-        ordered = ((bucket, np.sort(fingerprints[places])) for bucket, places in by_bucket.items())
-        return _pack([(number, bucket, own[np.append(True, own[1:] != own[:-1])]) for bucket, own in ordered])
+    def tally(self, block: pa.Table) -> Tally:
+        """The fingerprints and buckets of the block's windows, in reading order."""
+        texts, fingerprints, buckets = block["text"].combine_chunks(), [], []
+        for portion in portions(texts):
+            words = Words(texts[portion])
+            symbols, firsts = words.hashes, np.flatnonzero(words.window_starts(self.width))
+            high, low, route = (rolling_hashes(symbols, self.width, *ring)[firsts] for ring in _MODULI_AND_BASES)
+            fingerprints.append(high << np.uint64(32) | low)
+            buckets.append((route % self.network.places).astype(np.min_scalar_type(self.network.places)))
+        return Tally(self.network, 0, block["block"][0].as_py(), np.concatenate(fingerprints), np.concatenate(buckets))
 
     def cut(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's documents without the windows that repeat inside it or, by the ``answers``, elsewhere."""
-        texts = block["text"].combine_chunks()
-        fingerprints, by_bucket = self._fingerprint(texts)
-        elsewhere = dict(zip(answers["bucket"].to_pylist(), _unpack(answers)))
-        repeats = np.zeros(len(fingerprints), bool)
-        for bucket, places in by_bucket.items():
-            own = fingerprints[places]
-            repeats[places] = _is_among(own, _found_twice(own)) | _is_among(own, elsewhere.get(bucket, own[:0]))
-
+        texts, repeats = block["text"].combine_chunks(), self.tally(block).repeats(answers)
         is_copied, results = block["copies"].to_numpy() > 1, []
         for portion in portions(texts):
             words = Words(texts[portion])
@@ -155,20 +118,6 @@ class _Windows:
             results.append(pa.table(keys | _without(words, words.covered(doomed, self.width))))
         return pa.concat_tables(results)
 
-    def _fingerprint(self, texts: pa.Array) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-        """The fingerprints of all windows in reading order, and the places among them of each bucket's."""
-        fingerprints, buckets = [], []
-        for portion in portions(texts):
-            words = Words(texts[portion])
-            symbols, firsts = words.hashes, np.flatnonzero(words.window_starts(self.width))
-            high, low, route = (rolling_hashes(symbols, self.width, *ring)[firsts] for ring in _MODULI_AND_BASES)
-            fingerprints.append(high << np.uint64(32) | low)
-            buckets.append((route % self.buckets).astype(np.min_scalar_type(self.buckets)))
-        buckets = np.concatenate(buckets)
-        order = np.argsort(buckets, kind="stable")
-        numbers, firsts = np.unique(buckets[order], return_index=True)
-        return np.concatenate(fingerprints), dict(zip(numbers.tolist(), np.split(order, firsts[1:])))
-
 
 def _without(words: Words, removed: np.ndarray) -> dict[str, pa.Array]:
     """The result columns for texts that lose the ``removed`` words."""

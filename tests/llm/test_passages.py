@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from backhaul.llm.butterfly import Butterfly, Tally
 from backhaul.llm.passages import remove_repeated_passages, rolling_hashes
 from backhaul.llm.queries import repeated_passage_removal
 from tests.llm.brute_force import kept_words, sha256, words_of
@@ -32,10 +33,24 @@ def test_odd_rows_and_passages_around_the_window_length_match_brute_force(spark,
     )
 
 
-def test_repeats_are_found_across_many_blocks_and_merge_into_maximal_intervals(spark):
+@pytest.mark.parametrize(("blocks", "hops"), [(100, 1), (170_000, 2), (17_000_000, 3)])
+def test_a_block_sends_each_fingerprint_once_in_a_bounded_number_of_packets(blocks, hops):
+    network, draw = Butterfly.spanning(blocks, 512), np.random.default_rng(0)
+    fingerprints = np.tile(draw.integers(2**64, size=50_000, dtype=np.uint64), 2)
+    routes = (fingerprints % network.places).astype(np.min_scalar_type(network.places))
+    packets = Tally(network, 0, blocks - 1, fingerprints, routes).packets().to_pylist()
+
+    assert network.hops == hops and blocks <= network.places < 1.02 * blocks
+    assert len(packets) == network.radix <= 512 and all(packet["receiver"] < network.places for packet in packets)
+    assert sum(len(packet["fingerprints"]) for packet in packets) == 8 * 50_000
+
+
+@pytest.mark.parametrize("fan_out", [512, 5, 3])
+def test_repeats_are_found_across_many_blocks_and_merge_into_maximal_intervals(spark, fan_out):
     draw = random.Random(0)
     texts = [" ".join(draw.choices("abcd", k=draw.randrange(60))) for _ in range(150)]
-    found = by_key(remove_repeated_passages(documents(spark, list(enumerate(texts))), 7, block_bytes=500), "doc_id")
+    docs = documents(spark, list(enumerate(texts)))
+    found = by_key(remove_repeated_passages(docs, 7, block_bytes=500, fan_out=fan_out), "doc_id")
 
     for doc_id, kept in enumerate(kept_words(texts, 7)):
         ends = [end for interval in found[doc_id]["removed"] for end in interval.values()]
