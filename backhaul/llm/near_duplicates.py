@@ -6,7 +6,10 @@ never listed:
 
 1. Each vertex is compared with one neighbour, the one that heads most of its buckets. That connects a group of near
    copies of any size with one comparison per member.
-2. Circles that still hold several components are cut into tiles of bounded size. There, signatures shortlist the
+2. A circle in which many vertices stay apart, as when they share no more than a long passage, is a crowd. It is
+   split by its members' rarest shingles, which loses no link (prefix and position filters; Xiao et al., 2008), and
+   the parts are treated as circles again.
+3. Circles that still hold several components are cut into tiles of bounded size. There, signatures shortlist the
    pairs from different components, and the sets decide. A circle's largest component isn't tiled against itself.
 """
 
@@ -19,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.llm.batches import flat_bytes, list_array, map_groups, map_texts, whole_text
@@ -31,7 +34,10 @@ from backhaul.operators.joins import lookup, salted_lookup
 # A side of a tile holds about this load, a vertex counting as its shingles plus a fixed share: 500 at most.
 _CHUNK_LOAD = 2_000_000
 _VERTEX_LOAD = 4_000
+# A circle is a crowd when more chunks than this lie outside its heaviest component.
+_CROWD_CHUNKS = 4
 _TILE = ("head", "low", "high")
+_ALL_BANDS = -1
 # Signatures rule a pair out only when they agree this many standard deviations less than a true link would.
 _SHORTLIST_DEVIATIONS = 5
 # 2^32 divided by the golden ratio; the top byte of a product with it depends on all bits.
@@ -147,8 +153,8 @@ def _classify(docs: DataFrame, signed: DataFrame, hashing: MinMaxHash) -> DataFr
     members = _circles(vertices, hashing)
     sets = _sets_of(docs, vertices.join(members.select("vertex").distinct(), "vertex"), hashing)
 
-    stars = connected_components(_link_to_heads(members, sets, hashing))
-    tiles = _tiles(settle(with_root(members, stars))).join(vertices.select("vertex", "signature"), "vertex")
+    stars, unsettled = _narrow_down(members, sets, hashing)
+    tiles = _tiles(unsettled).join(vertices.select("vertex", "signature"), "vertex")
     schema = "head long, low long, high long, vertex long, root long, partners array<long>"
     shortlists = settle(map_groups(tiles, _TILE, partial(_shortlist, hashing), schema))
     bridges = settle(map_groups(shortlists.join(sets, "vertex"), _TILE, partial(_confirm, hashing), LINKS))
@@ -157,7 +163,7 @@ def _classify(docs: DataFrame, signed: DataFrame, hashing: MinMaxHash) -> DataFr
 
 
 def _circles(vertices: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """Each ``vertex`` with each ``head`` of its shared buckets, and a bit for all ``bands`` in which they meet."""
+    """Each ``vertex`` with each ``head`` of its shared buckets, their ``meetings``, and a bit for those ``bands``."""
     banded = vertices.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(hashing.bands - 1))))
     values = F.substring("signature", F.col("band") * hashing.band_values + 1, hashing.band_values)
     entries = banded.select("vertex", "n_shingles", "band", F.xxhash64("band", values).alias("bucket"))
@@ -165,7 +171,7 @@ def _circles(vertices: DataFrame, hashing: MinMaxHash) -> DataFrame:
     shared = settle(buckets.where("count > 1"))
     headed = lookup(entries, shared.drop("count"), "bucket", salt_from="vertex", counts=shared)
     meetings = headed.where("head IS NOT NULL").groupBy("head", "vertex", "n_shingles")
-    return settle(meetings.agg(F.expr("bit_or(shiftleft(1L, band)) AS bands")))
+    return settle(meetings.agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"), F.count("*").alias("meetings")))
 
 
 def _sets_of(docs: DataFrame, vertices: DataFrame, hashing: MinMaxHash) -> DataFrame:
@@ -179,18 +185,52 @@ def _sets_of(docs: DataFrame, vertices: DataFrame, hashing: MinMaxHash) -> DataF
 def _link_to_heads(members: DataFrame, sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
     """The confirmed links between each vertex and the head that it meets in most buckets."""
     meetings = members.where("vertex != head").groupBy("vertex")
-    tries = settle(meetings.agg(F.expr("max_by(head, struct(bit_count(bands), -head)) AS root")))
+    tries = settle(meetings.agg(F.expr("max_by(head, struct(meetings, -head)) AS root")))
     heads = sets.selectExpr("vertex AS root", "shingles AS other")
     paired = salted_lookup(tries.join(sets, "vertex"), heads, "root", "vertex", counts=tries.groupBy("root").count())
     sizes = [F.size(own).cast("long") for own in (F.array_intersect("shingles", "other"), "shingles", "other")]
     return paired.where(hashing.is_link(*sizes)).select("vertex", "root")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """The members of circles with several components, repeated for each tile (``low``, ``high``) of their ``chunk``.
-
-    The chunks of a circle's heaviest component are numbered last and meet only the chunks of the other components.
+def _narrow_down(members: DataFrame, sets: DataFrame, hashing: MinMaxHash) -> tuple[DataFrame, DataFrame]:
+    """The components that comparisons with heads give, and the members of the circles that these leave unsettled."""
+    stars = connected_components(_link_to_heads(members, sets, hashing))
+    unsettled, is_crowd = _unsettled(members, stars), F.col("light_chunks") > _CROWD_CHUNKS
+    crowded = unsettled.where(is_crowd).select("vertex").distinct()
+    if crowded.isEmpty():
+        return stars, unsettled
+    parts = _circles_of_rare_shingles(sets.join(crowded, "vertex", "left_semi"), hashing)
+    stars = connected_components(stars.union(_link_to_heads(parts, sets, hashing)))
+    # A vertex may head a circle of either kind, so these get negative numbers.
+    renumbered = _unsettled(parts.withColumn("head", -1 - F.col("head")), stars)
+    return stars, unsettled.where(~is_crowd).unionByName(renumbered)
+
+
+def _circles_of_rare_shingles(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
+    """Circles like those of ``_circles``, such that any two of the ``sets`` that link have one in common.
+
+    With all sets in order from rare to frequent, two of them share at most the ``rest`` of either from their first
+    common shingle on. A set enters a shingle's bucket only if that rest could link it with the smallest set there,
+    which is the head.
     """
+    entries = sets.selectExpr("vertex", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle")
+    repeated = settle(entries.groupBy("shingle").count().where("count > 1"))
+    counted = lookup(entries, repeated, "shingle", salt_from="vertex", counts=repeated).where("count IS NOT NULL")
+    from_the_end = F.row_number().over(Window.partitionBy("vertex").orderBy(F.desc("count"), "shingle"))
+    ranked, rest, size = counted.withColumn("rest", from_the_end.cast("long")), F.col("rest"), F.col("n_shingles")
+    prefixes = settle(ranked.where(hashing.is_link(rest, size, rest)).drop("count"))
+
+    smallest = F.min(F.struct("n_shingles", "vertex")).alias("smallest")
+    buckets = settle(prefixes.groupBy("shingle").agg(F.count("*").alias("count"), smallest).where("count > 1"))
+    headed = lookup(prefixes, buckets.drop("count"), "shingle", salt_from="vertex", counts=buckets)
+    entered = headed.where(hashing.is_link(rest, size, F.col("smallest.n_shingles")))
+    meetings = entered.groupBy(F.col("smallest.vertex").alias("head"), "vertex", "n_shingles")
+    return settle(meetings.agg(F.lit(_ALL_BANDS).cast("long").alias("bands"), F.count("*").alias("meetings")))
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of circles with several ``components``, with their ``root`` and their circle's numbers of chunks."""
+    members = settle(with_root(members, components))
     loads = members.groupBy("head", "root").agg(
         F.sum(F.col("n_shingles") + _VERTEX_LOAD).alias("load"), F.count("*").alias("count")
     )
@@ -201,8 +241,14 @@ def _tiles(members: DataFrame) -> DataFrame:
         F.ceil((F.sum("load") - F.max("load")) / _CHUNK_LOAD).alias("light_chunks"),
     )
     mixed = settle(circles.where("light_chunks > 0"))
-    unsettled = lookup(members, mixed, "head", salt_from="vertex", counts=mixed).where("heaviest IS NOT NULL")
+    return lookup(members, mixed, "head", salt_from="vertex", counts=mixed).where("heaviest IS NOT NULL")
 
+
+def _tiles(unsettled: DataFrame) -> DataFrame:
+    """The ``unsettled`` members, repeated for each tile (``low``, ``high``) of their ``chunk``.
+
+    The chunks of a circle's heaviest component are numbered last and meet only the chunks of the other components.
+    """
     is_heavy, light, heavy = F.col("root") == F.col("heaviest"), F.col("light_chunks"), F.col("heavy_chunks")
     draw = F.xxhash64("vertex")
     chunk = F.when(is_heavy, light + F.pmod(draw, heavy)).otherwise(F.pmod(draw, light))

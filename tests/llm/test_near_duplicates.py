@@ -39,7 +39,9 @@ def test_odd_rows_and_pairs_at_the_threshold_match_brute_force(spark, tmp_path):
     assert (21, 4, 20, False) in expected_rows(rows, 2)
 
 
-def test_chains_borderline_groups_and_a_common_passage_lose_no_link(spark, crowded, monkeypatch):
+@pytest.mark.parametrize("crowd_chunks", [1, 100])
+def test_chains_borderline_groups_and_a_common_passage_lose_no_link(spark, crowded, monkeypatch, crowd_chunks):
+    monkeypatch.setattr(near_duplicates, "_CROWD_CHUNKS", crowd_chunks)
     monkeypatch.setattr(near_duplicates, "_CHUNK_LOAD", 50_000)
     chain = [prose(1, 150)]
     for step in range(25):
@@ -53,6 +55,31 @@ def test_chains_borderline_groups_and_a_common_passage_lose_no_link(spark, crowd
     assert Counter(map(tuple, found.collect())) == expected_rows(rows, 2)
 
 
+def test_rare_shingles_bring_every_linked_pair_into_one_circle(spark):
+    draw = random.Random(2)
+    sets = [set(draw.sample(range(start, start + 14), draw.randint(1, 13))) for start in (0, 3, 40) for _ in range(90)]
+    table = small_table(spark, enumerate(map(sorted, sets)), "vertex long, shingles array<long>")
+    members = records(near_duplicates._circles_of_rare_shingles(table, MinMaxHash()))
+    heads = [{row["head"] for row in members if row["vertex"] == vertex} for vertex in range(len(sets))]
+    links = [(one, other) for one, other in jaccard_links(sets) if one != other]
+
+    assert len(links) > 100 and all(heads[one] & heads[other] for one, other in links)
+
+
+def test_texts_that_share_only_a_long_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    tiled, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_CHUNK_LOAD", 20_000)
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda unsettled: tiled.append(unsettled) or tiles(unsettled))
+    tails = [" ".join(f"own{number}x{place}" for place in range(8 + number % 30)) for number in range(900)]
+    rows = [(number, f"{prose(3, 100)} {tail}") for number, tail in enumerate(tails)]
+    found = near_duplicate_components(documents(spark, rows), MinMaxHash(shingle_words=2))
+
+    assert Counter(map(tuple, found.collect())) == expected_rows(rows, 2)
+    # Nearly all rows share a circle at first. None is tiled beyond the size of a crowd, at five rows to a chunk.
+    largest = max(size for _, size in tiled[0].groupBy("head").count().collect())
+    assert largest <= 5 * (near_duplicates._CROWD_CHUNKS + 1)
+
+
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashes(documents(spark, odd_rows() + [(30, prose(30, 200)), (31, edited(prose(30, 200), 0, 2))]))
     kept = records(drop_near_duplicates(docs))
