@@ -49,13 +49,15 @@ class Mix:
         return mixed.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "shuffle_key")
 
     def usage(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""
-        uses = self.picks.groupBy("row_key", "copy").agg(F.count("*").alias("uses"))
+        """Per document: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the words ``taken``, and
+        the ``shards`` that its uses go to, ascending."""
+        uses = self.picks.groupBy("row_key", "copy").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         targets = self.sources.select("source_key", "source_size", "target")
         aimed = lookup(self.roster, targets, "source_key", salt_from="row_key, copy", counts=self.sources)
-        taken = F.col("size") * F.coalesce("uses", F.lit(0))
+        shards = F.coalesce("shards", F.array().cast("array<int>"))
+        taken = F.col("size") * F.size(shards)
         counted = aimed.join(uses, ["row_key", "copy"], "left")
-        return counted.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+        return counted.select("doc_id", "size", "source_size", "target", taken.alias("taken"), shards.alias("shards"))
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -84,7 +86,7 @@ def plan_mix(
 
     A null source is a source of its own, and one without a positive weight gives nothing. A document without words
     (null or empty text) is never taken. Equal rows are separate documents, a null ``doc_id`` is carried along, and
-    an empty table gives an empty mix.
+    an empty table gives an empty mix. Documents that draw the same place in a shuffle go in order of their digests.
     """
     size = F.regexp_count(whole_text("text"), F.lit(WORD_PATTERN)).cast("long")
     rows = roster(docs, doc_id=F.col("doc_id"), source_key=group_key("source"), size=size)

@@ -70,8 +70,9 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def mixture_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the standard mix takes from each document, beside its source's size and target."""
-    return standard_mix(read_corpus_table(spark, data_dir, "documents")).usage()
+    """The words that the standard mix takes from each document, its source's size and target, and its shards."""
+    usage = standard_mix(read_corpus_table(spark, data_dir, "documents")).usage()
+    return usage.withColumn("shards", F.array_join(F.col("shards").cast("array<string>"), ","))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ def interleave_shards(docs: DataFrame, shards: int, stratum: str = "source", see
     The rows of each stratum are shuffled and ranked; rank *r* of *n* stands at (*r* + phase) / *n*, and the order
     of these fractions is cut into equal parts. The phase is drawn per stratum, so that small strata don't pile up
     in the middle shard. The result depends on the seed and the rows' contents, not on how they are partitioned.
+    Equal draws in the shuffle go in order of the rows' digests, and equal fractions in order of their strata.
 
     A null stratum is a stratum of its own. Nulls elsewhere and the length of texts don't matter, and each of
     several equal rows gets its own place. Columns named ``shard`` or ``slot`` are replaced and all others are

@@ -5,9 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from backhaul.llm import mixing
 from backhaul.llm.hypergeometric import hypergeometric, multivariate_hypergeometric
 from backhaul.llm.mixing import plan_mix, split_quotas
 from backhaul.llm.queries import standard_mix
+from backhaul.llm.rows import uniform
 from backhaul.runtime import small_table
 from tests.llm.brute_force import words_of
 from tests.llm.samples import documents, odd_rows, prose, with_clashes
@@ -68,12 +70,37 @@ def test_sources_come_within_half_a_document_of_their_reshared_targets(spark):
 
     assert len(usage) == len(ROWS) and set(uses.values()) == {1, 2}
     assert all(row["taken"] == uses[row["doc_id"]] * row["size"] for row in usage)
+    assert Counter((row["doc_id"], shard) for row in usage for shard in row["shards"]) == Counter(
+        (row["doc_id"], row["shard"]) for row in mixed
+    )
     for place, target in enumerate(reshared_targets(sizes, [5, 2, 1, 5, 2])):
         own = [row for row in usage if row["doc_id"] // 1000 == place]
         assert all((row["source_size"], row["target"]) == pytest.approx((sizes[place], target)) for row in own)
         assert sum(row["taken"] for row in own) == pytest.approx(target, abs=22)
 
 
+def test_the_picks_are_those_of_a_plain_walk_also_when_draws_tie(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "uniform", lambda *identity: F.floor(uniform(*identity) * 20) / 20)
+    weights = small_table(spark, [("a", 3.0), ("b", 1.0), (None, 1.0)], "source string, weight double")
+    mix = plan_mix(documents(spark, ROWS), weights, budget=0.6, block_words=200, shards=3)
+    uses = mix.roster.withColumn("epoch", F.explode(F.lit([0, 1])))
+    drawn = records(uses.withColumn("draw", mixing.uniform(0, "row_key", "copy", "epoch")))
+    shards = {(row["row_key"], row["epoch"]): row["shard"] for row in records(mix.picks)}
+
+    blocks = {}
+    for source in records(mix.sources):
+        own, walked = [row for row in drawn if row["source_key"] == source["source_key"]], 0
+        for row in sorted(own, key=lambda row: (row["epoch"], row["draw"], row["row_key"])):
+            if (middle := walked + row["size"] / 2) < source["target"]:
+                block = int(middle / source["target"] * source["quota"])
+                blocks[row["row_key"], row["epoch"]] = row["source_key"], block
+            walked += row["size"]
+
+    assert shards.keys() == blocks.keys()
+    dealt = Counter((source, shard) for source, _, shard in {(*block, shards[use]) for use, block in blocks.items()})
+    assert dealt == {(source, shard): count for shard, source, count in split_quotas(mix.sources, 3, 0).collect()}
+
+
 def test_shards_are_mixed_and_reruns_agree_under_other_partitions(spark, crowded):
     weights = small_table(spark, [("a", 1.0), ("b", 1.0), ("é", 0.0)], "source string, weight double")
 

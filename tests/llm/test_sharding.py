@@ -3,8 +3,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from backhaul.llm import sharding
 from backhaul.llm.queries import shard_manifest
+from backhaul.llm.rows import group_key, roster, uniform
 from backhaul.llm.sharding import interleave_shards, write_shards
 from tests.llm.samples import as_folder, documents, odd_rows, with_clashes
 from tests.support import records
@@ -30,6 +33,24 @@ def test_every_shard_and_every_stretch_of_it_matches_the_mixture(spark):
             assert {source: counts[source] for source in SIZES} == pytest.approx(due, abs=2)
 
 
+@pytest.mark.parametrize("steps", [2**53, 1], ids=["distinct draws", "all draws tie"])
+def test_the_places_are_those_of_a_plain_sort(spark, monkeypatch, steps):
+    monkeypatch.setattr(sharding, "uniform", lambda *identity: F.floor(uniform(*identity) * steps) / steps)
+    docs = documents(spark, ROWS)
+    listed = roster(docs, doc_id=F.col("doc_id"), source=F.col("source"), stratum=group_key("source"))
+    draws = {"draw": sharding.uniform(0, "row_key", "copy"), "phase": sharding.uniform(0, "stratum")}
+
+    ranks, line = Counter(), []
+    for row in sorted(records(listed.withColumns(draws)), key=lambda row: (row["draw"], row["row_key"])):
+        source = row["source"]
+        line.append(((ranks[source] + row["phase"]) / SIZES[source], row["stratum"], row["doc_id"], source))
+        ranks[source] += 1
+    found = sorted(records(interleave_shards(docs, 8)), key=lambda row: (row["shard"], row["slot"]))
+
+    assert_gapless_and_even(found, 8)
+    assert [(row["doc_id"], row["source"]) for row in found] == [place[2:] for place in sorted(line)]
+
+
 def test_places_depend_on_the_seed_but_not_on_partitions(spark):
     def places(df, seed):
         return set(interleave_shards(df, 3, seed=seed).collect())
