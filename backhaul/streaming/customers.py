@@ -2,8 +2,8 @@
 
 Each job catches up with the feed and returns its table. Run it again with the same ``out_dir`` to continue; the
 result depends on neither arrival order nor batch boundaries. A customer's orders are never gathered in the
-state of one task, since a reseller may place a third of them: affected customers are recomputed with the batch
-operators instead.
+state of one task, since a reseller may place a third of them: counts are added to the stored ones, and
+whatever can't be added up is recomputed for the affected customers with the batch operators.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,14 +83,20 @@ def stream_feature_store_upsert(
 def stream_weekly_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each customer's orders and returns per Monday-to-Sunday week of order time. No week ever closes."""
+    """Keep each customer's orders and returns per Monday-to-Sunday week of order time. No week ever closes.
+
+    A batch adds its own counts to those stored before it, so no order is counted again, not even in a replay.
+    """
     store, keys = Store(spark, out_dir).within("weekly_activity"), [CUSTOMER, "week_end"]
+    weeks = StreamTable(store, "weeks", keys, cluster_by=CUSTOMER)
 
     def changes(batch: Batch) -> DataFrame:
-        touched = with_sql(batch.orders.select(CUSTOMER, "order_date"), {"is_touched": "true"})
-        rows = batch.so_far(batch.orders).unionByName(touched, allowMissingColumns=True)
-        weeks = with_sql(rows, {"week_end": week_end("order_date")}).groupBy(*keys)
-        return weeks.agg(*named(_COUNTS | {"is_touched": "any(is_touched)"})).where("is_touched").drop("is_touched")
+        added = with_sql(batch.orders, {"week_end": week_end("order_date")}).groupBy(*keys).agg(*named(_COUNTS))
+        stored = weeks.near(batch.orders, batch.number - 1)
+        if stored is None:
+            return added
+        both = added.alias("added").join(stored.alias("stored"), keys, "left")
+        return both.selectExpr(*keys, *(f"added.{name} + zeroifnull(stored.{name}) AS {name}" for name in _COUNTS))
 
     dated = order_stream(spark, data_dir, files_per_batch).where("order_date IS NOT NULL").select(*ROW_IDS, LABEL)
-    return follow(dated, store, StreamTable(store, "weeks", keys), changes)
+    return follow(dated, store, weeks, changes)

@@ -25,10 +25,6 @@ def _bucket(key: str) -> Column:
     return F.pmod(F.hash(key), F.lit(_BUCKETS))
 
 
-def _clustered(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn(_BUCKET, _bucket(key)).orderBy(_BUCKET, "order_id")
-
-
 def _in_buckets_of(clustered: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     buckets = [str(number) for (number,) in wanted.select(_bucket(key)).distinct().collect()]
     return clustered.where(f"{_BUCKET} IN ({', '.join(buckets) or -1})").drop(_BUCKET)
@@ -123,10 +119,14 @@ class StreamTable:
         return [*self._segments(up_to - span, after), self._name(up_to, span)]
 
     def _put(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._store.write(name, _clustered(rows, self._cluster_by) if self._cluster_by else rows)
+        if self._cluster_by:
+            rows = rows.withColumn(_BUCKET, _bucket(self._cluster_by)).orderBy(_BUCKET, *self._keys or ["order_id"])
+        return self._store.write(name, rows)
 
     def _current(self, segments: Sequence[str]) -> DataFrame:
         rows = self._store.spark.read.parquet(*map(self._store.location, segments))
         if self._keys and len(segments) > 1:
-            return pick_per_key(rows, self._keys, [_BATCH]).select(*rows.columns)
+            # Grouping by the bucket too lets a search's filter on it reach the files.
+            keys = [*self._keys, _BUCKET] if self._cluster_by in self._keys else self._keys
+            return pick_per_key(rows, keys, [_BATCH]).select(*rows.columns)
         return rows

@@ -103,6 +103,17 @@ def test_a_keyed_table_reads_back_only_to_its_last_merge(spark, tmp_path):
     assert not any("batch-0000000001" in path for path in table.read().inputFiles())
 
 
+def test_a_search_in_a_keyed_table_skips_other_buckets_and_later_batches(spark, tmp_path, capsys):
+    table = StreamTable(Store(spark, tmp_path), "table", keys=["k"], cluster_by="k")
+    for batch in (1, 2, 3):
+        table.write(batch, small_table(spark, [("a", batch), ("b", -batch)], "k string, v int"))
+    found = table.near(spark.sql("SELECT 'a' AS k"), 2)
+    found.explain("formatted")
+
+    assert records(found) == [{"k": "a", "v": 2}]
+    assert "EqualTo(_bucket" in capsys.readouterr().out
+
+
 def test_after_many_batches_a_search_reads_few_segments_and_only_its_buckets(spark, tmp_path):
     table = StreamTable(Store(spark, tmp_path), "table", cluster_by="customer_id", fan_in=3)
     for batch in range(1, 14):
