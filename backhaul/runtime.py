@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Larger Arrow batches bring no speed, and the JVM and every Python worker keep several times the largest they saw.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 _MAX_CONCURRENT_ACTIONS = 8
 _SPREAD_FROM_BYTES = 1 << 20
 _SPREAD_UP_TO_BYTES = 128 << 20
@@ -34,6 +37,7 @@ def build_session(app_name: str = "backhaul", master: str | None = None, setting
         # The JVM only interprets longer methods, which fused stages over wide rows would produce.
         "spark.sql.codegen.hugeMethodLimit": "8000",
         **STATE_SETTINGS,
+        **SMALL_BATCHES,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
@@ -45,6 +49,23 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
 
 
+@contextmanager
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give the session those of ``settings`` that it has left unset.
+
+    A block takes back only what it added, so blocks that overlap in several threads leave nothing behind. Queries
+    that run meanwhile see the settings too, which therefore must not affect any result.
+    """
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in added:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
