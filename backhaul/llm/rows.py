@@ -9,23 +9,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backhaul.operators.joins import salted_lookup
-from backhaul.runtime import checkpoint, parallelism
+from backhaul.runtime import SMALL_BATCHES, checkpoint, defaulting, parallelism
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_BATCHES}
 _NUMBERS_PER_ROW = 10_000
 # More ranges than tasks, so that hashing them onto tasks comes out even.
 _RANGES_PER_TASK = 8
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """``checkpoint``, after which Spark releases the shuffle files of this step at once: nothing can need them."""
-    settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    """``checkpoint`` in small Arrow batches, after which Spark releases the step's shuffle files: nothing needs them.
+
+    A session that has its own setting for either keeps it, and every session is left as it was found.
+    """
+    with defaulting(df.sparkSession, _WHILE_WRITING):
         return checkpoint(df)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def digest(text: Column) -> Column:

@@ -5,6 +5,7 @@ import pytest
 from backhaul.catalog import sql_definition
 from backhaul.llm import queries, rows
 from backhaul.llm.tables import read_corpus_table
+from backhaul.runtime import SMALL_BATCHES, session_with
 from tests.support import assert_same_rows, records, run_sql, sample_data
 
 
@@ -26,3 +27,13 @@ def test_chat_formatting_sharding_and_mixing_run_no_python_and_pair_no_rows(spar
 
     assert plans.count("Physical Plan") > 10
     assert not any(operator in plans for operator in ("Python", "Pandas", "Arrow", "RDD", "NestedLoop", "Cartesian"))
+
+
+def test_text_jobs_leave_the_settings_of_a_plain_session_as_they_were(spark):
+    plain = session_with(spark, {})
+    for key in SMALL_BATCHES:
+        plain.conf.unset(key)
+    before = plain.conf.getAll
+
+    assert rows.settle(queries.secret_findings(plain, sample_data("sf0.001"))).count()
+    assert plain.conf.getAll == before
