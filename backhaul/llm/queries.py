@@ -1,6 +1,7 @@
 """One job per corpus operator: it runs over a whole table and reports counts and digests that are cheap to compare."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from backhaul.llm.mixing import Mix, plan_mix, repeating_weights
 from backhaul.llm.near_duplicates import MinMaxHash, near_duplicate_components
 from backhaul.llm.passages import remove_repeated_passages
 from backhaul.llm.quality import judge_documents
-from backhaul.llm.secret_scan import BASE_RULES, find_secrets
+from backhaul.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from backhaul.llm.sharding import interleave_shards
 from backhaul.llm.tables import read_corpus_table
 from backhaul.llm.warc import write_archive
@@ -118,7 +119,10 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str, threshold: flo
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    A base finding covers its whole match, so an assignment starts at the name that gives it away.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -127,7 +131,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    rules = [*(replace(rule, spans_lead=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(read_corpus_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

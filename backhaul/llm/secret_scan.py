@@ -20,7 +20,7 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``secret`` pattern that follows a ``lead`` pattern; the span covers the secret alone.
+    """A ``secret`` pattern that follows a ``lead`` pattern; the span covers the secret alone unless ``spans_lead``.
 
     Matches are leftmost and longest and don't overlap within a rule. One whose secret has fewer than ``min_length``
     characters uses up its text but isn't reported.
@@ -30,6 +30,7 @@ class Rule:
     secret: str
     lead: str = ""
     min_length: int = 1
+    spans_lead: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
@@ -78,13 +79,13 @@ class Scanner:
         spans = []
         for number, rule in enumerate(self._rules):
             for extent in self._matches(number, memoryview(text), starts[rule_bits >> number & 1 == 1].tolist()):
-                start, end = (extent - np.searchsorted(continuation_bytes, extent)).tolist()
-                if end - start >= rule.min_length:
-                    spans.append((rule.kind, start, end))
+                start, begin, end = (extent - np.searchsorted(continuation_bytes, extent)).tolist()
+                if end - begin >= rule.min_length:
+                    spans.append((rule.kind, start if rule.spans_lead else begin, end))
         return sorted(spans, key=lambda span: span[1])
 
-    def _matches(self, number: int, text: memoryview, starts: list[int]) -> Iterator[tuple[int, int]]:
-        """The byte extents of a rule's secrets."""
+    def _matches(self, number: int, text: memoryview, starts: list[int]) -> Iterator[tuple[int, int, int]]:
+        """The byte at which each match of a rule starts, the one at which its secret begins, and the end of both."""
         (lead, secret), used_up = self._parts[number], 0
         for start in starts:
             if start < used_up:
@@ -92,7 +93,7 @@ class Scanner:
             for begin in reversed(list(lead.match_ends(text, start))):
                 if (end := max(secret.match_ends(text, begin), default=None)) is not None:
                     used_up = end
-                    yield begin, end
+                    yield start, begin, end
                     break
 
 

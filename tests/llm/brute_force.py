@@ -91,9 +91,9 @@ def cosine_links(rows: list[tuple], threshold: float) -> list[tuple[int, int]]:
     return links
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in BASE_SECRETS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -71,7 +71,7 @@ def test_odd_rows_are_all_scanned_to_their_end(spark, tmp_path):
     found = secret_findings(spark, as_folder(tmp_path, "documents", documents(spark, rows)))
 
     def expected(doc_id, text, *_):
-        spans = base_secrets(text)
+        spans = base_secrets(text, whole_matches=True)
         listed, kinds = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
         return doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed), listed
 
@@ -93,3 +93,11 @@ def test_a_match_that_would_need_the_next_text_is_never_followed(monkeypatch):
     scanner = Scanner(RULES)
     monkeypatch.setattr(Scanner, "_spans", lambda *_: pytest.fail("A start was marked."))
     assert scanner.scan(pa.array(["eyJ" * 350_000, "", ".eyJa.b"])) == [[], [], []]
+
+
+def test_a_reported_assignment_starts_at_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    rows = [(1, f'é token = "{"0f" * 12}" password=short')]
+    (found,) = records(secret_findings(spark, as_folder(tmp_path, "documents", documents(spark, rows))))
+
+    assert (found["n_assign"], found["n_access"], found["n_hex"]) == (1, 0, 1)
+    assert found["spans"] == "assign:2:35,hex:11:35" and found["base_sha256"] == sha256(found["spans"])
