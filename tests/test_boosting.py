@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 
 from backhaul.models import boosting
 from backhaul.models.boosting import BinnedRows, Fit, boost
-from backhaul.models.trees import BLOCK_ROWS, Bins, Block, Boosted, Recipe, add_trees
+from backhaul.models.trees import BLOCK_ROWS, Bins, Block, Boosted, Recipe, Tree, add_trees
 from backhaul.runtime import checkpoint_folder, small_table
 from tests.support import CROWDED, settings
 
@@ -196,3 +196,35 @@ def test_what_a_boosting_task_receives_loads_without_the_package():
 def test_negative_penalties_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Boosted(l2=-1.0)
+
+
+@pytest.mark.parametrize("depth, rows", [(0, 5), (4, 7), (4, 4_000), (8, 4_000)])
+def test_rows_reach_the_leaves_of_a_plain_walk_and_small_trees_need_no_descent(depth, rows, monkeypatch):
+    random, bins = np.random.default_rng(depth), Bins([[0.0], [-1.0, 0.0, 1.0], [-0.5, 0.5]], [3])
+    slots = random.choice([-1, 3, 4, 5], (rows, 1))
+    cells = bins.cells(pa.array(list(random.normal(size=(rows, 3)))), pa.array(list(slots)))
+    nodes = np.arange(2 ** (depth + 1) - 1)
+    cut = random.choice(np.flatnonzero(bins.span), len(nodes)) * (nodes < 2**depth - 1)
+    tree = Tree(cut, np.where(cut > 0, 2 * nodes + 1, nodes), 0.0 * nodes, np.zeros((3, len(nodes))), depth)
+
+    def walk(row, node=0):
+        while split := cut[node]:
+            node = tree.left[node] + (split <= row[bins.column[split]] < split + bins.span[split])
+        return node
+
+    if (depth, rows) == (4, 4_000):
+        monkeypatch.delattr(Tree, "_descend")
+    assert tree.leaves_of(bins, cells).tolist() == list(map(walk, cells.T))
+
+
+@pytest.mark.parametrize("subsample", [0.6, 1.0])
+def test_trees_that_start_together_get_the_sums_of_their_own_draws(subsample):
+    random, bins = np.random.default_rng(1), Bins([[0.0], [-1.0, 0.0, 1.0]], [3])
+    cells = bins.cells(pa.array(list(random.normal(size=(900, 2)))), pa.array(list(random.integers(2, 5, (900, 1)))))
+    block, log_odds = Block.of(cells, random.integers(2, size=900), np.arange(900)), random.normal(size=900)
+    recipe = Recipe(bins, Boosted(subsample=subsample), 2.5, 0)
+    together = block.all_sums(recipe, 5, [recipe.seedling()] * 3, log_odds)
+
+    for number, sums in zip((5, 6, 7), together, strict=True):
+        alone = block.sums(recipe, number, recipe.seedling(), np.zeros(900, int), log_odds)
+        assert all(map(np.array_equal, sums, alone))
