@@ -19,6 +19,8 @@ from backhaul.sources.store import Store
 DEFAULT_NAMESPACE = "backhaul"
 
 _BUCKET_BYTES, _FEWEST_BUCKETS, _MOST_BUCKETS = 256 << 20, 8, 65_536
+# The stored bytes that one task sorts and writes. Shuffled rows take several times as much.
+_TASK_BYTES = 8 << 20
 
 
 class Warehouse:
@@ -34,11 +36,12 @@ class Warehouse:
         """Replace the table ``name`` with a copy of ``df`` and return it. ``source`` is a note kept with the files.
 
         With ``bucket_by``, a search for some keys reads only their buckets, and grouping or joining by the key
-        shuffles nothing. Tasks write even ranges of the sorted rows, so a large key is shared among them.
+        shuffles nothing. Tasks write even ranges of the sorted rows, so a large key or bucket is shared among them.
         """
         layout = ""
         if bucket_by:
-            wanted = max(estimated_bytes(df) / _BUCKET_BYTES, _FEWEST_BUCKETS)
+            size = estimated_bytes(df)
+            wanted = max(size / _BUCKET_BYTES, _FEWEST_BUCKETS)
             buckets, order = min(2 ** math.ceil(math.log2(wanted)), _MOST_BUCKETS), [bucket_by, *sort_by]
             layout = f"CLUSTERED BY ({bucket_by}) SORTED BY ({', '.join(order)}) INTO {buckets} BUCKETS"
         description = {"columns": df.schema.toDDL(), "layout": layout, "source": source}
@@ -46,7 +49,8 @@ class Warehouse:
             if bucket_by:
                 # Spark writes buckets only into a table, so the files are made under a passing name.
                 draft = f"{self._full_name(name)}_draft_{uuid.uuid4().hex}"
-                ranges = df.repartitionByRange(buckets, F.pmod(F.hash(bucket_by), F.lit(buckets)), *order)
+                tasks = min(max(buckets, math.ceil(size / _TASK_BYTES)), _MOST_BUCKETS)
+                ranges = df.repartitionByRange(tasks, F.pmod(F.hash(bucket_by), F.lit(buckets)), *order)
                 ranges.write.bucketBy(buckets, bucket_by).sortBy(*order).saveAsTable(draft, "parquet", path=folder)
                 self._spark.sql(f"DROP TABLE {draft}")
             else:

@@ -73,3 +73,14 @@ def test_a_table_is_replaced_only_by_a_complete_successor(spark, tmp_path):
 def test_a_name_that_is_not_plain_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="plain name"):
         Warehouse(Store(spark, tmp_path), "a; DROP DATABASE b")
+
+
+def test_a_larger_table_is_written_by_more_tasks_into_the_same_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("backhaul.sources.warehouse.estimated_bytes", lambda _: 256 << 20)
+    warehouse = Warehouse(Store(spark, tmp_path), "large")
+    table = warehouse.publish("numbers", spark.range(3_200), "id")
+    per_file = table.selectExpr("input_file_name() AS file").groupBy("file").count()
+
+    assert "INTO 8 BUCKETS" in warehouse.store.read_document("numbers")["layout"]
+    assert max(row["count"] for row in records(per_file)) < 200
+    assert sorted(row["id"] for row in records(table)) == list(range(3_200))
