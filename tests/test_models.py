@@ -6,12 +6,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from backhaul.models import comparison
+from backhaul.models import comparison, risk_model
 from backhaul.models.attribution import explain_boosted, shapley_table
 from backhaul.models.comparison import Candidate, encode_parts, fit_candidates
 from backhaul.models.encoding import FeatureEncoder
 from backhaul.models.learners import Boosted, Forest, Logistic, SearchSpace
-from backhaul.models.risk_model import RiskModel
+from backhaul.models.risk_model import RiskModel, TrainingSet
 from backhaul.runtime import small_table
 from backhaul.sources.store import Store
 from tests.support import CROWDED, by_key, pairwise_auc, records, settings
@@ -168,3 +168,20 @@ def test_timed_candidates_are_not_fitted_side_by_side(orders, monkeypatch):
 
     assert len(spans) == 3
     assert all(ended <= started for (_, ended), (started, _) in itertools.pairwise(spans))
+
+
+def test_a_linear_fit_bounds_the_rows_of_a_task_and_finds_the_same_weights(orders, monkeypatch):
+    encoder, tasks, keep = FeatureEncoder.fit(orders, FEATURES), [], risk_model.checkpoint_in_order
+
+    def counting_tasks(matrix):
+        kept = keep(matrix)
+        tasks.append(kept.rdd.getNumPartitions())
+        return kept
+
+    monkeypatch.setattr(risk_model, "checkpoint_in_order", counting_tasks)
+    training = TrainingSet(encoder, encoder.points(orders))
+    whole = training.fit(Logistic())
+    monkeypatch.setattr(risk_model, "_MOST_TASK_ROWS", 60)
+
+    assert training.fit(Logistic()).place_importances() == pytest.approx(whole.place_importances(), abs=1e-9)
+    assert tasks == [1, 10]
