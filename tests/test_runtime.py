@@ -1,8 +1,10 @@
 """Settings that hold for a block only."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from backhaul.runtime import defaulting
+from backhaul.runtime import SHORT_METHODS, checkpoint, defaulting, session_with
+from backhaul.sources.store import Store
 from tests.support import settings
 
 ROWS_PER_BATCH, ROWS_PER_FILE = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.files.maxRecordsPerFile"
@@ -26,3 +28,26 @@ def test_blocks_that_end_in_the_order_they_began_leave_nothing_behind(spark):
         block.__exit__(None, None, None)
 
     assert spark.conf.getAll == before
+
+
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first = defaulting(spark, {ROWS_PER_BATCH: "7"})
+    first.__enter__()
+    with defaulting(spark, {ROWS_PER_BATCH: "7"}):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(ROWS_PER_BATCH) == "7"
+
+    assert spark.conf.get(ROWS_PER_BATCH, None) is None
+
+
+def test_tables_are_written_with_short_methods_in_any_session(spark, tmp_path, monkeypatch):
+    (limit,), plain, seen, write = SHORT_METHODS, session_with(spark, {}), [], DataFrameWriter.parquet
+    plain.conf.unset(limit)
+
+    def noting_limit(*arguments, **options):
+        seen.append(plain.conf.get(limit))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_limit)
+    Store(plain, tmp_path).write("numbers", checkpoint(plain.range(3)))
+    assert seen == ["8000", "8000"] and plain.conf.get(limit, None) is None
