@@ -40,7 +40,7 @@ def ledger_entries(orders: DataFrame, period_minutes: int) -> DataFrame:
         "returned": flag(f"{LABEL} = 1"),
         "product": "coalesce('#' || product_id, '')",
     }))
-    return keyed.groupBy(*_KEY).transformWithStateInPandas(PeriodLedger(), ddl(ENTRY), "Append", "None")
+    return keyed.groupBy(*_KEY).transformWithState(PeriodLedger(), ddl(ENTRY), "Append", "None")
 
 
 def history_of_entries(entries: DataFrame) -> DataFrame:

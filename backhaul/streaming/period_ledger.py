@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 # An order as the state holds it, in the order of its sequence. Missing values come as 0 and as an empty ``product``.
@@ -16,24 +16,23 @@ class PeriodLedger(StatefulProcessor):
     """Keeps the orders of a key, and emits an ``ENTRY`` for each new one and for those that it comes before.
 
     An entry has the order's history within its period. Orders sent again change nothing. Undated ones have no
-    history and need no state.
+    history and need no state. Most keys have an order or two, so they come as rows: a frame for each would cost more
+    than all the rest.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._orders = handle.getListState("orders", ", ".join(f"{name} {kind}" for name, kind in _ORDER.items()))
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = set()
-        for batch in rows:
-            new.update(zip(*(batch[name].tolist() for name in _ORDER)))
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        new, entry = {tuple(row[name] for name in _ORDER) for row in rows}, Row(*ENTRY)
         _, is_dated, _ = key
         if not is_dated:
-            yield pd.DataFrame([(*key, *order, 0, 0, 0, False) for order in new], columns=list(ENTRY))
+            yield from (entry(*key, *order, 0, 0, 0, False) for order in new)
             return
         known = set(map(tuple, self._orders.get())) if self._orders.exists() else set()
         if new := new - known:
             self._orders.appendList(list(new))
-            yield pd.DataFrame(self._entries(key, sorted(known | new), min(new)), columns=list(ENTRY))
+            yield from (entry(*values) for values in self._entries(key, sorted(known | new), min(new)))
 
     def close(self) -> None:
         pass

@@ -2,15 +2,18 @@
 
 import random
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 
 from backhaul.catalog import sql_definition
 from backhaul.sources.store import Store
 from backhaul.streaming.customers import stream_customer_history
 from backhaul.streaming.events import stream_closed_event_windows
 from backhaul.streaming.keyed_history import stream_stateful_customer_history
+from backhaul.streaming.period_ledger import ENTRY, PeriodLedger
 from backhaul.streaming.tables import StreamTable
 from tests.odd_shop import RESELLER, odd_tables
 from tests.support import assert_same_rows, records, run_sql, settings, write_table
@@ -99,3 +102,15 @@ def test_a_stream_before_its_first_file_has_an_empty_table(spark, tmp_path, stre
     (tmp_path / f"{table}.parquet").mkdir()
     found = stream(spark, str(tmp_path))
     assert found.isEmpty() and len(found.columns) == columns
+
+
+def test_the_ledger_answers_a_late_order_with_plain_rows():
+    state, ledger, key = Mock(get=lambda: [(20, "b", 0, "#p")]), PeriodLedger(), ("c", True, 0)
+    ledger.init(Mock(getListState=lambda *_: state))
+    late = Row(moment=10, order_id="a", returned=1, product="#p")
+
+    assert [entry.asDict() for entry in ledger.handleInputRows(key, iter([late, late]), None)] == [
+        dict(zip(ENTRY, (*key, 10, "a", 1, "#p", 0, 0, 0, False))),
+        dict(zip(ENTRY, (*key, 20, "b", 0, "#p", 1, 1, 10, True))),
+    ]
+    state.appendList.assert_called_once_with([tuple(late)])
