@@ -4,12 +4,13 @@ Every cell is counted under one kind, and a column's type follows from which kin
 and files, so a single odd cell anywhere widens the type, and no value is lost in the conversion.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from backhaul.functions.sql import first_match, is_in, literal
+from backhaul.functions.sql import first_match, is_in, literal, named, with_sql
 from backhaul.functions.text import gap_as_null, is_gap, parse_time, trimmed
 from backhaul.sources.schemas import TIME
 
@@ -39,10 +40,11 @@ _TYPES = {
 
 @dataclass(frozen=True)
 class Evidence:
-    """How many ``cells`` of each kind a column has."""
+    """How many ``cells`` of each kind a column has. It ``is_tidy`` if no cell is padded or spells out a gap."""
 
     column: str
     cells: Mapping[str, int]
+    is_tidy: bool = False
 
     @property
     def inferred_type(self) -> str:
@@ -52,19 +54,38 @@ class Evidence:
 
 
 def gather_evidence(texts: DataFrame) -> list[Evidence]:
-    """Classify every cell of a table of text columns, in one pass whose code doesn't grow with their number."""
-    cells = texts.selectExpr("posexplode(array(*)) AS (place, cell)").selectExpr("place", f"{trimmed('cell')} AS cell")
-    kinds = cells.selectExpr("place", f"{first_match(_CONDITIONS, 'text')} AS kind")
-    counts = {(place, kind): count for place, kind, count in kinds.groupBy("place", "kind").count().collect()}
+    """Classify every cell of a table of text columns, in one pass whose code doesn't grow with their number.
+
+    Equal cells of a column are counted within each batch of rows and classified once.
+    """
+
+    def count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, column in enumerate(batch.columns):
+                spellings, counts = column.value_counts().flatten()
+                yield pa.record_batch({"place": pa.repeat(place, len(counts)), "spelling": spellings, "cells": counts})
+
+    spelled = _numbered(texts).mapInArrow(count_spellings, "place long, spelling string, cells long")
+    kinds = spelled.selectExpr("*", f"{trimmed('spelling')} AS cell").selectExpr(
+        "place", "cells", f"{first_match(_CONDITIONS, 'text')} AS kind", f"spelling <=> {gap_as_null('cell')} AS tidy"
+    )
+    found = kinds.groupBy("place", "kind").agg(*named({"cells": "sum(cells)", "tidy": "every(tidy)"})).collect()
+    counts, untidy = {(row.place, row.kind): row.cells for row in found}, {row.place for row in found if not row.tidy}
     return [
-        Evidence(column, {kind: counts.get((place, kind), 0) for kind in KINDS})
+        Evidence(column, {kind: counts.get((place, kind), 0) for kind in KINDS}, place not in untidy)
         for place, column in enumerate(texts.columns)
     ]
 
 
 def with_inferred_types(texts: DataFrame, evidence: list[Evidence]) -> DataFrame:
     """The table with each cell trimmed and converted to its column's type; missing cells become null."""
-    numbered = texts.toDF(*(f"cell{place}" for place in range(len(evidence))))
-    plain = numbered.selectExpr(*(f"{trimmed(name)} AS {name}" for name in numbered.columns))
-    typed = [f"CAST({gap_as_null(name)} AS {own.inferred_type})" for name, own in zip(plain.columns, evidence)]
+    numbered = _numbered(texts)
+    untidy = [name for name, own in zip(numbered.columns, evidence) if not own.is_tidy]
+    bare = with_sql(numbered, {name: trimmed(name) for name in untidy})
+    plain = with_sql(bare, {name: gap_as_null(name) for name in untidy})
+    typed = [f"CAST({name} AS {own.inferred_type})" for name, own in zip(plain.columns, evidence, strict=True)]
     return plain.selectExpr(*typed).toDF(*texts.columns)
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    return texts.toDF(*(f"cell{place}" for place in range(len(texts.columns))))

@@ -3,9 +3,10 @@ from datetime import date, datetime
 
 import pytest
 
+from backhaul.functions.text import WHITE_SPACE
 from backhaul.plans.warehouse.loading import load_csv_files
 from backhaul.runtime import small_table
-from backhaul.sources.csv_inference import KINDS, gather_evidence
+from backhaul.sources.csv_inference import KINDS, gather_evidence, with_inferred_types
 from backhaul.sources.store import Store
 from tests.support import by_key, records
 
@@ -58,3 +59,16 @@ def test_files_with_only_a_header_give_an_empty_table_of_text(spark, tmp_path):
         ("a", "string", 0),
         ("b", "string", 0),
     ]
+
+
+def test_every_white_space_character_is_trimmed_from_either_end(spark):
+    cells = [[cell] for space in WHITE_SPACE for cell in (f"{space}-7", f"-7{space}")]
+    texts = small_table(spark, cells, "amount string")
+    assert records(with_inferred_types(texts, gather_evidence(texts))) == [{"amount": -7}] * len(cells)
+
+
+def test_tidy_columns_are_not_searched_for_white_space(spark, monkeypatch):
+    texts = small_table(spark, [["12", "two words"]], "amount string, note string")
+    evidence = gather_evidence(texts)
+    monkeypatch.setattr("backhaul.sources.csv_inference.trimmed", lambda cell: f"string(raise_error({cell}))")
+    assert records(with_inferred_types(texts, evidence)) == [{"amount": 12, "note": "two words"}]
