@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from backhaul.catalog import sql_definition
+from backhaul.operators import relabelling
 from backhaul.operators.relabelling import refresh_returns
 from backhaul.plans.signal.scores import relabel_by_risk_signal, rule_risk_signal
 from backhaul.sources.store import Store
+from backhaul.sources.tables import read_history
 from tests.odd_shop import odd_tables
 from tests.support import by_key, records, run_sql, table_of, write_table
 
@@ -77,3 +79,18 @@ def test_refreshed_returns_follow_the_observed_and_stated_frequencies(spark):
     assert shares("return_reason") == pytest.approx({own: reasons.count(own) / 10 for own in reasons}, abs=0.025)
     assert shares("refund_amount") == pytest.approx({10: 0.72, 9: 0.12, 8: 0.10, 7: 0.06}, abs=0.025)
     assert shares("return_date") == pytest.approx({datetime(2025, 1, day): 1 / 13 for day in range(2, 15)}, abs=0.02)
+
+
+def test_a_pass_stores_only_what_is_read_afterwards(spark, odd_shop, monkeypatch):
+    stored, keep = [], relabelling.checkpoint
+
+    def noting_columns(table):
+        stored.append(table.columns)
+        return keep(table)
+
+    monkeypatch.setattr(relabelling, "checkpoint", noting_columns)
+    relabelling.relabel(read_history(spark, odd_shop), passes=2)
+    *_, between, last = stored
+
+    assert not {"signal", "is_returned", "hist_order_count"} & set(between)
+    assert "signal" in last and "customer_id" not in last
