@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from backhaul.operators import quantiles
 from backhaul.operators.joins import align, lookup, with_children
 from backhaul.operators.quantiles import exact_medians, order_statistics, quantile_summaries
 from backhaul.operators.running import Total, running_totals
@@ -106,3 +107,21 @@ def test_every_order_statistic_is_found_among_extreme_and_crowded_values(spark):
     table = small_table(spark, zip([*reversed(values), None, math.nan]), "x double")
 
     assert order_statistics(table, ["x"], range) == [(len(values), dict(enumerate(values)))]
+
+
+def test_many_columns_give_every_order_statistic_without_a_row_for_each_cell(spark, monkeypatch):
+    packed = [1 + step * 2.0**-52 for step in range(9)] + [-1 - 10.0**-power for power in range(3, 15)]
+    values = [-math.inf, -1e308, -5e-324, -0.0, 0.0, 5e-324, *packed, 7.0, 7.0, 1.7e308, math.inf]
+    table = small_table(spark, zip([*values, None, math.nan] * 100), "x double").coalesce(2)
+    scales, counted, count_buckets = (1, -1, 0.5, -0.5, 0.25, -0.25, 0.125), [], quantiles._count_buckets
+
+    def counting_rows(runs, places):
+        counted.append(runs.count())
+        return count_buckets(runs, places)
+
+    monkeypatch.setattr(quantiles, "_count_buckets", counting_rows)
+    *found, empty = order_statistics(table, [*(f"x * {scale}D" for scale in scales), "NULL"], range)
+
+    expected = [sorted(value * scale for value in values * 100) for scale in scales]
+    assert found == [(len(own), dict(enumerate(own))) for own in expected] and empty == (0, {})
+    assert len(counted) > 1 and max(counted) <= 2 * len(scales) * len(values)
