@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from backhaul.operators import splits
+from backhaul.operators.inverted_lists import Points, nearest
 from backhaul.operators.neighbour_index import ListSearch, NeighbourIndex, close_neighbours
 from backhaul.operators.neighbours import nearest_neighbours
 from backhaul.operators.resampling import SIMILARITY_COLUMNS, dilute_returns, interpolate_minority
@@ -202,3 +203,23 @@ def test_four_times_the_points_cost_four_times_the_shuffle(spark):
         return NeighbourIndex.fit(points, 5, size).tiles(points).count()
 
     assert shuffled(16_000) == 4 * shuffled(4_000) == 7 * 16_000
+
+
+@pytest.mark.parametrize("far_out", [3.0, 1e8, 1e25])
+def test_a_tile_ranks_few_of_its_hosts_and_still_tells_the_closest_calls_apart(far_out, monkeypatch):
+    measures = np.random.default_rng(2).standard_normal((4_001, 12))
+    # Twenty points differ by less than single precision shows, and one may lie far from all others.
+    measures[:20], measures[-1, 0] = measures[0] + 1e-9 * measures[20:40], far_out
+    hosts = Points(np.arange(4_001), measures, np.zeros((4_001, 0), int))
+    visitors, ranked = Points(*(own[:300] for own in hosts)), []
+    for name in ("partition", "lexsort"):
+        def counting(values, *others, rank=getattr(np, name), **named):
+            ranked.append(np.size(values))
+            return rank(values, *others, **named)
+
+        monkeypatch.setattr(np, name, counting)
+    found = [indexes.tolist() for indexes, _ in nearest(visitors, hosts, 6)]
+
+    distances = np.square(measures[:300, None] - measures).sum(axis=2)
+    assert found == distances.argsort(axis=1, kind="stable")[:, :6].tolist()
+    assert sum(ranked) < distances.size / 10
