@@ -145,6 +145,18 @@ def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, orders):
     assert importances(4) == importances(16)
 
 
+def test_a_forest_remembers_the_nodes_of_its_rows_and_grows_the_same_trees(orders, monkeypatch):
+    encoder, learner = FeatureEncoder.fit(orders, FEATURES, text="one_hot"), Forest(5, 4, 5)
+    training, estimator = TrainingSet(encoder, encoder.points(orders)), Forest.estimator
+    remembering = training.fit(learner, balance=1).classifier
+    monkeypatch.setattr(Forest, "estimator", lambda *arguments: estimator(*arguments).setCacheNodeIds(False))
+    descending = training.fit(learner, balance=1).classifier
+
+    assert remembering.getCacheNodeIds() and not descending.getCacheNodeIds()
+    assert remembering.toDebugString.splitlines()[1:] == descending.toDebugString.splitlines()[1:]
+    assert remembering.featureImportances == descending.featureImportances
+
+
 def test_boosting_without_any_return_gives_a_constant_low_probability(orders):
     encoder = FeatureEncoder.fit(orders, FEATURES)
     model = RiskModel.fit(Boosted(5), encoder, encoder.points(orders.where("is_returned = 0")), balance=4)
