@@ -187,6 +187,22 @@ def test_bundled_sums_equal_plain_counts_in_a_full_block():
     assert np.array_equal(sums.cells[:, 0], [-recipe.unit * counts, 0 * counts, counts])
 
 
+@pytest.mark.parametrize("buds", [3, 255, 256])
+def test_buds_get_plain_sums_and_many_of_them_need_no_bundles(buds):
+    random, bins, rows = np.random.default_rng(2), Bins([[0.0], [-1.0, 0.0, 1.0]], [3]), 3_000
+    cells = bins.cells(pa.array(list(random.normal(size=(rows, 2)))), pa.array(list(random.integers(2, 5, (rows, 1)))))
+    block, recipe = Block.of(cells, np.ones(rows), np.arange(rows)), Recipe(bins, Boosted(**WHOLE), 1.0, 0)
+    nodes, leaves = np.arange(511), random.integers(255, 511, rows)
+    cut, left = np.where(nodes < 255, 1, 0), np.where(nodes < 255, 2 * nodes + 1, nodes)
+    tree = Tree(cut, left, 0.0 * nodes, np.zeros((3, 511)), 8, list(range(255, 255 + buds)))
+    sums = (block._replace(codes=None) if buds > 3 else block).sums(recipe, 0, tree, leaves, np.zeros(rows))
+
+    each = np.array([-recipe.unit / 2, recipe.unit / 4, 1])
+    counts = [np.bincount(cells[:, leaves == bud].ravel(), minlength=len(bins.column)) for bud in tree.buds]
+    assert np.array_equal(sums.cells, np.multiply.outer(each, counts))
+    assert np.array_equal(sums.nodes, np.multiply.outer(each, np.bincount(leaves, minlength=511)))
+
+
 def test_what_a_boosting_task_receives_loads_without_the_package():
     task = cloudpickle.dumps((Recipe(Bins([[0.0]], [2]), Boosted(), 1.0, 0), Block, add_trees))
     program = "import pickle, sys; sys.modules['backhaul'] = None; pickle.load(sys.stdin.buffer)"
