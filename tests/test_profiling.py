@@ -31,6 +31,13 @@ def test_samples_come_from_the_lowest_ids_that_have_a_value(spark):
     ] == [(1, 1000), (2, 10), (3, 0)]
 
 
+@pytest.mark.parametrize("key", ["id", "IF(id < 3, NULL, id)", "id div 7", "format_string('O%04d', id)"])
+def test_samples_need_no_cells_of_late_rows_even_with_null_or_repeated_keys(spark, key):
+    table = spark.range(1000).selectExpr(f"{key} AS order_id", "IF(id < 300, id div 7, raise_error('late')) AS early")
+
+    assert profiling._sample_values(table, "order_id")["early"] == ["0"] * 5
+
+
 def test_every_column_is_described():
     assert list(DESCRIPTIONS) == list(ORDER_HISTORY)
 
