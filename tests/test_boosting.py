@@ -244,3 +244,29 @@ def test_trees_that_start_together_get_the_sums_of_their_own_draws(subsample):
     for number, sums in zip((5, 6, 7), together, strict=True):
         alone = block.sums(recipe, number, recipe.seedling(), np.zeros(900, int), log_odds)
         assert all(map(np.array_equal, sums, alone))
+
+
+@pytest.fixture(scope="module")
+def large_block():
+    """A quarter of a million rows of twelve measures with 32 ranges each, all of them returns."""
+    rows, bins = 250_000, Bins([list(range(31))] * 12, [])
+    cells = (np.random.default_rng(4).integers(32, size=(12, rows)) + bins.firsts[:-1, None]).astype(np.uint16)
+    return bins, Block.of(cells, np.ones(rows), np.arange(rows))
+
+
+def test_a_large_block_adds_two_measures_at_once_and_its_sums_stay_exact(large_block):
+    bins, block = large_block
+    recipe, rows = Recipe(bins, Boosted(**WHOLE), 1.0, 0), len(block.labels)
+    counts = np.bincount(block.cells.ravel())
+
+    assert len(block.codes) == 6
+    for log_odds, slope, curvature in [(-50.0, -recipe.unit, 0), (0.0, -recipe.unit / 2, recipe.unit / 4)]:
+        sums = block.sums(recipe, 0, recipe.seedling(), np.zeros(rows, int), np.full(rows, log_odds))
+        assert np.array_equal(sums.cells[:, 0], np.multiply.outer([slope, curvature, 1], counts))
+        assert sums.nodes[:, 0].tolist() == [slope * rows, curvature * rows, rows]
+
+
+def test_a_block_is_kept_without_its_cells_and_gets_them_back(large_block):
+    _, block = large_block
+    assert sum(part.nbytes for part in block.stowed()) < block.cells.nbytes
+    assert all(map(np.array_equal, Block.restored(block.stowed()), block))
