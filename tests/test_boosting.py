@@ -270,3 +270,16 @@ def test_a_block_is_kept_without_its_cells_and_gets_them_back(large_block):
     _, block = large_block
     assert sum(part.nbytes for part in block.stowed()) < block.cells.nbytes
     assert all(map(np.array_equal, Block.restored(block.stowed()), block))
+
+
+def test_more_shuffle_partitions_do_not_make_more_boosting_tasks(spark, binned):
+    with settings(spark, CROWDED | {"spark.sql.shuffle.partitions": 200}):
+        blocks = boosting._blocks(spark, [fit(binned, Boosted())])
+    assert blocks.getNumPartitions() == max(2, spark.sparkContext.defaultParallelism)
+
+
+def test_tasks_fill_whole_turns_of_the_cores_and_spare_ones_go_to_the_busiest_rows(spark, binned):
+    cores = spark.sparkContext.defaultParallelism
+    light, heavy = (replace(binned, count=250_000 * cores + more) for more in (0, 1))
+    tasks = boosting._task_counts(spark, [fit(light, Boosted()), *[fit(heavy, Boosted())] * 3])
+    assert tasks == {light: max(2, cores), heavy: 2 * cores}
